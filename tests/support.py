@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -89,3 +93,27 @@ def assert_matches_sql(actual: DataFrame, snapshot: str, statement: str) -> None
     assert got.column_names == wanted.column_names, f"got {got.column_names}, expected {wanted.column_names}"
     assert got.schema.types == wanted.schema.types, f"got {got.schema.types}, expected {wanted.schema.types}"
     assert_rows(got, wanted)
+
+
+class Stopped(Exception):
+    """Stands for the loss of the process in the middle of a job."""
+
+
+@contextmanager
+def stopping_at(owner: object, name: str, call_no: int = 1) -> Iterator[None]:
+    """Expect the block to fail because the `call_no`-th call of the function `owner.name` stops the job."""
+    original, calls = getattr(owner, name), count(1)
+
+    def stop_or_call(*args, **kwargs):
+        if next(calls) == call_no:
+            raise Stopped("stopped on purpose")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, name, stop_or_call), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files of a table, without those of its hidden working data."""
+    files = (path.relative_to(folder) for path in Path(folder).rglob("*.parquet"))
+    return {path for path in files if not any(part.startswith("_") for part in path.parts)}

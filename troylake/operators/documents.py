@@ -24,6 +24,7 @@ _STANDARD_JSON = {
 }
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "'"
+_MAX_TOPIC_PARTITIONS = 100_000
 
 # How `from_json` spells a JSON number that is too large for a double.
 _OVERFLOWS = ('"Infinity"', '"-Infinity"')
@@ -83,6 +84,13 @@ def decode_quotes(rows: DataFrame, document: str, extra_fields: Sequence[str] =
     return parsed.withColumns(values).drop("_fields")
 
 
+def quotes_from_messages(messages: DataFrame) -> DataFrame:
+    """The quotes of the well-formed messages, each with a `quote_id` made from its place in the topic."""
+    quote_id = (F.col("msg_offset") * _MAX_TOPIC_PARTITIONS + F.col("msg_partition")).alias("quote_id")
+    decoded = decode_quotes(messages, "payload").where(~F.col("malformed"))
+    return decoded.select(quote_id, "received_at", "price", "currency", "updated_at")
+
+
 def explode_fields(rows: DataFrame, document: str) -> DataFrame:
     """One row per top-level field of each well-formed `document`, with `field_no`, `field_name` and `json_type`.
 

@@ -21,7 +21,8 @@ QUARANTINE = columns(
 def rejected_rows(quotes: DataFrame, prepared: DataFrame) -> DataFrame:
     """Every raw row that silver's rules drop, with its original text and the first rule that it breaks."""
     live = normalize_quotes(quotes).withColumns({"input_name": F.lit("quotes"), "date_text": F.col("updated_at")})
-    history = normalize_history(prepared).withColumn("input_name", F.lit("history")).drop("currency")
+    without = {name: F.lit(None).cast(QUARANTINE[name].dataType) for name in ("quote_id", "currency")}
+    history = normalize_history(prepared).withColumns({"input_name": F.lit("history"), **without})
     return (
         live.unionByName(history, allowMissingColumns=True)
         .withColumns({"price": F.col("gold_price"), "reason": rejection_reason()})

@@ -18,9 +18,9 @@ def _reader(spark: SparkSession, pattern: str) -> DataFrameReader:
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
 
 
-def list_quote_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """One row per file, with its `file_path`, its modification time as `landed_at` and its whole `body`."""
-    files = _reader(spark, pattern).text(folder, wholetext=True)
+def list_quote_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per `.json` file, with its `file_path`, its modification time as `landed_at` and its whole `body`."""
+    files = _reader(spark, "*.json").text(folder, wholetext=True)
     return files.select(_FILE_PATH, "_metadata.file_modification_time", "value").toDF("file_path", "landed_at", "body")
 
 
@@ -35,7 +35,7 @@ def read_rejected(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _single_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return list_quote_files(spark, folder, "*.json").select("file_path", "body")
+    return list_quote_files(spark, folder).select("file_path", "body")
 
 
 def _line_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,3 +85,15 @@ class FolderTopic:
     @staticmethod
     def _as_records(rows: DataFrame) -> DataFrame:
         return rows.select(F.lit(0).alias("msg_partition"), *QUOTE_MESSAGES.names)
+
+
+def open_topic(address: str) -> Topic:
+    """The topic at `kafka://SERVERS/NAME` or in a folder. Options may follow either as `?option=value&...`."""
+    place, _, query = address.partition("?")
+    options = dict(parse_qsl(query))
+    if not place.startswith("kafka://"):
+        return FolderTopic(place, options)
+    servers, _, name = place.removeprefix("kafka://").partition("/")
+    if not servers or not name:
+        raise ValueError(f"expected kafka://SERVERS/NAME, not {place}")
+    return KafkaTopic(servers, name, options)

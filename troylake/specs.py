@@ -22,6 +22,7 @@ _TEXT_RULES = {
         WHEN regexp_full_match($text, '(?i)[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|[+-]?inf(inity)?')
         THEN TRY_CAST($text AS DOUBLE) END""",
 }
+_ASCII_SPACE = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 _RULE_CALL = re.compile(rf"({'|'.join(_TEXT_RULES)})\((\w+)\)")
 
 
@@ -32,8 +33,12 @@ def spec_names(package: str) -> list[str]:
 
 def spec(package: str, name: str) -> str:
     """The statement of one query, complete in itself."""
-    statement = f"WITH {_read(__package__, 'common')}SELECT * FROM (\n{_read(package, name)})"
-    return _RULE_CALL.sub(_expand, statement)
+    return complete(_read(package, name))
+
+
+def complete(statement: str) -> str:
+    """`statement` with the shared relations in front and the text rules written out."""
+    return _RULE_CALL.sub(_expand, f"WITH {_read(__package__, 'common')}SELECT * FROM (\n{statement})")
 
 
 def _read(package: str, name: str) -> str:
@@ -42,4 +47,4 @@ def _read(package: str, name: str) -> str:
 
 def _expand(call: re.Match[str]) -> str:
     rule, column = call.groups()
-    return _TEXT_RULES[rule].replace("$text", f"trim({column}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))")
+    return _TEXT_RULES[rule].replace("$text", f"trim({column}, {_ASCII_SPACE})")
