@@ -37,8 +37,8 @@ LATER_LOADS = [
 
 
 @pytest.fixture
-def warehouse(spark):
-    return Warehouse.temporary(spark)
+def warehouse(spark, tmp_path):
+    return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
 def silver_of(spark, rows):

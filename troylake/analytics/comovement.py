@@ -49,7 +49,7 @@ def return_correlations(silver: DataFrame, min_weeks: int = 3, tile_size: int =
 def currency_blocs(silver: DataFrame, min_weeks: int = 26, min_correlation: float = 0.95) -> DataFrame:
     """Each currency's bloc: all that are joined to it by chains of close correlation, named after the smallest."""
     series = spool(weekly_returns(silver), "weekly-returns")
-    links = _correlate(series, min_weeks, CURRENCIES_PER_TILE).where(F.col("correlation") >= min_correlation)
+    links = _correlate(series, min_weeks, CURRENCIES_PER_TILE, min_correlation)
     roots = component_roots(links.select("currency_a", "currency_b")).withColumnRenamed("node", "currency")
     members = series.join(roots, "currency", "left").select("currency", F.coalesce("root", "currency").alias("bloc"))
     followers = roots.groupBy(F.col("root").alias("bloc")).count()
@@ -57,14 +57,18 @@ def currency_blocs(silver: DataFrame, min_weeks: int = 26, min_correlation: floa
     return members.join(followers, "bloc", "left").select("currency", "bloc", size)
 
 
-def _correlate(series: DataFrame, min_weeks: int, tile_size: int) -> DataFrame:
+def _correlate(series: DataFrame, min_weeks: int, tile_size: int, at_least: float | None = None) -> DataFrame:
+    def correlate(currencies: pd.DataFrame) -> pd.DataFrame:
+        pairs = _correlate_tiles(currencies, min_weeks)
+        return pairs if at_least is None else pairs[pairs["correlation"] >= at_least]
+
     eligible = series.where(F.size("weeks") >= min_weeks)
     tiles = max(1, math.ceil(eligible.count() / tile_size))
     return (
         eligible.withColumn("tile", F.pmod(F.hash("currency"), F.lit(tiles)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
         .groupBy(F.least("tile", "partner"), F.greatest("tile", "partner"))
-        .applyInPandas(lambda currencies: _correlate_tiles(currencies, min_weeks), _PAIRS)
+        .applyInPandas(correlate, _PAIRS)
     )
 
 

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 
 from troylake.functions.currency import currency_symbol
 from troylake.functions.prices import percent_change, price_change, weighted_mean
-from troylake.functions.text import parse_instant
-from troylake.operators.cleaning import add_calendar, normalize_history, normalize_quotes
+from troylake.operators.cleaning import add_calendar
 from troylake.operators.series import by_day, daily_prices, daily_returns, price_summary, usable_prices
 from troylake.schemas import HISTORY_INGESTION, LIVE_INGESTION, MAIN_CURRENCIES
 
@@ -30,15 +29,14 @@ def _by_period(silver: DataFrame, *period: str) -> DataFrame:
     return add_calendar(usable_prices(silver)).groupBy("currency", *period).agg(*price_summary())
 
 
-def current_price(quotes: DataFrame, prepared: DataFrame) -> DataFrame:
-    """Each currency's latest observation in the raw inputs: by day, then by quote time, then by price."""
-    live = normalize_quotes(quotes).withColumn("event_ts", parse_instant(F.col("updated_at")))
-    observations = live.unionByName(normalize_history(prepared), allowMissingColumns=True)
+def current_price(observations: DataFrame) -> DataFrame:
+    """Each currency's latest observation: by day, then by `event_ts` where there is one, then by price."""
+    order = [name for name in ("event_date", "event_ts") if name in observations.columns]
     return (
         usable_prices(observations)
         .where(F.isnotnull("event_date"))
         .groupBy("currency")
-        .agg(F.max(F.struct("event_date", "event_ts", F.col("gold_price").alias("price"))).alias("latest"))
+        .agg(F.max(F.struct(*order, F.col("gold_price").alias("price"))).alias("latest"))
         .select("currency", "latest.*")
     )
 

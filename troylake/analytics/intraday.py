@@ -106,28 +106,32 @@ def price_validity_periods(quotes: DataFrame) -> DataFrame:
         F.lit(1).alias("instants"),
     )
     in_blocks = _join_periods(instants, "currency", "block")
-    at_rim = (F.col("period") == 0) | F.isnull("valid_to")
-    periods = in_blocks.where(~at_rim).drop("block").unionByName(_join_periods(in_blocks.where(at_rim), "currency"))
-    return periods.select("currency", "valid_from", "valid_to", "last_seen", "price", "instants")
+    at_rim = F.col("is_first") | F.isnull("valid_to")
+    periods = in_blocks.where(~at_rim).unionByName(_join_periods(in_blocks.where(at_rim), "currency"))
+    return periods.drop("block", "is_first")
 
 
 def _join_periods(periods: DataFrame, *scope: str) -> DataFrame:
-    """Join each open period with the next one of its `scope` if the price is the same, and else end it there."""
-    in_order = Window.partitionBy(*scope).orderBy("valid_from")
-    breaks = (F.lag("price").over(in_order) != F.col("price")) | F.lag("valid_to").over(in_order).isNotNull()
-    return (
-        periods.withColumn("breaks", breaks)
-        .withColumn("period", F.count_if("breaks").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*scope, "period")
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.max("valid_to").alias("valid_to"),
-            F.max("last_seen").alias("last_seen"),
-            F.max("price").alias("price"),
-            F.sum("instants").alias("instants"),
-        )
-        .withColumn("valid_to", F.coalesce("valid_to", F.lead("valid_from").over(in_order)))
-    )
+    """Join each open period with the next one of its `scope` if the price is the same, and else end it there.
+
+    Only the last row of each run is kept. The kept row before it tells where the run began, so one sort serves.
+    """
+    in_order = Window.partitionBy(*scope).orderBy("last_seen")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marks = {
+        "goes_on": F.isnull("valid_to") & F.lead("price").over(in_order).eqNullSafe(F.col("price")),
+        "first_from": F.min("valid_from").over(so_far),
+        "next_from": F.lead("valid_from").over(in_order),
+        "counted": F.sum("instants").over(so_far),
+    }
+    began = F.lag("next_from").over(in_order)
+    joined = {
+        "valid_from": F.coalesce(began, "first_from"),
+        "valid_to": F.coalesce("valid_to", "next_from"),
+        "instants": F.col("counted") - F.lag("counted", 1, 0).over(in_order),
+        "is_first": began.isNull(),
+    }
+    return periods.withColumns(marks).where(~F.col("goes_on")).withColumns(joined).drop(*marks)
 
 
 def trailing_range(quotes: DataFrame, span: timedelta = DAY) -> DataFrame:

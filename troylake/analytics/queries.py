@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from troylake.analytics import clipping, comovement, dashboard, estimates, indicators, intraday, rates, thinning
-from troylake.operators.cleaning import build_silver
+from troylake.operators.cleaning import build_silver, timed_observations
 from troylake.operators.history import as_exported, prepare_history
 from troylake.plans.raw_zone import read_sound_files
 from troylake.session import scratch_folder
@@ -20,8 +20,8 @@ TREND_END = date(2023, 12, 31)
 
 def current_price(spark: SparkSession, snapshot: str) -> DataFrame:
     """The latest price in each currency, from live quotes and history together."""
-    quotes = read_input(spark, snapshot, "quotes")
-    return dashboard.current_price(quotes, read_input(spark, snapshot, "history_prepared"))
+    quotes, prepared = read_input(spark, snapshot, "quotes"), read_input(spark, snapshot, "history_prepared")
+    return dashboard.current_price(timed_observations(quotes, prepared))
 
 
 def price_trend(

@@ -36,7 +36,7 @@ OPTIONS = {
     "table": {"help": "the live table to keep", "choices": sorted(LIVE_TABLES)},
     "topic": {"help": "kafka://SERVERS/NAME or a folder, either with optional ?option=value&...", "type": open_topic},
     "warehouse": {"help": "folder of the warehouse"},
-    "year": {"help": "calendar year to reload", "type": int},
+    "year": {"help": "calendar year", "type": int},
 }
 
 

@@ -27,7 +27,7 @@ from troylake.sources.history_csv import read_prepared_history, read_wide_histor
 from troylake.sources.raw_quotes import list_quote_files
 from troylake.sources.silver import silver_table
 from troylake.sources.topic import Topic
-from troylake.sources.warehouse import Warehouse
+from troylake.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from troylake.streaming import landing, monitors, prices
 from troylake.streaming.runs import StreamRun
 
@@ -42,6 +42,7 @@ LIVE_TABLES = {
 }
 
 DASHBOARD_MEASURES = (
+    measures.current_price,
     measures.kpi_cards,
     measures.price_trend,
     measures.daily_movement,
@@ -165,6 +166,12 @@ def correct_history(spark: SparkSession, source: str, silver: str, loaded_at: da
     silver_jobs.apply_history_corrections(silver_table(spark, silver), deliveries, loaded_at)
 
 
+@command
+def compact_silver(spark: SparkSession, year: int, silver: str) -> None:
+    """Rewrite one year of silver into few large files."""
+    silver_table(spark, silver).compact(year)
+
+
 @command
 def quarantine(spark: SparkSession, raw: str, history: str, output: str) -> None:
     """Store the raw rows that silver's rules drop, each with its reason."""
@@ -173,19 +180,19 @@ def quarantine(spark: SparkSession, raw: str, history: str, output: str) -> None
 
 
 @command
-def build_star(spark: SparkSession, silver: str, warehouse: str, database: str = Warehouse.database) -> None:
+def build_star(spark: SparkSession, silver: str, warehouse: str, database: str = DEFAULT_DATABASE) -> None:
     """Replace the three dimensions and the fact table from silver."""
     star.build_star(silver_table(spark, silver).read(), Warehouse(spark, warehouse, database))
 
 
 @command
-def build_flat_fact(spark: SparkSession, silver: str, warehouse: str, database: str = Warehouse.database) -> None:
+def build_flat_fact(spark: SparkSession, silver: str, warehouse: str, database: str = DEFAULT_DATABASE) -> None:
     """Replace the date dimension and the flat fact table from silver."""
     star.build_star(silver_table(spark, silver).read(), Warehouse(spark, warehouse, database), star.FLAT_MODELS)
 
 
 @command
-def update_star(spark: SparkSession, silver: str, warehouse: str, database: str = Warehouse.database) -> None:
+def update_star(spark: SparkSession, silver: str, warehouse: str, database: str = DEFAULT_DATABASE) -> None:
     """Add only silver's new loads to the star."""
     star.load_star_incrementally(silver_table(spark, silver).read(), Warehouse(spark, warehouse, database))
 
@@ -208,7 +215,7 @@ def refresh(
     topic: Topic,
     lake: LakePaths,
     loaded_at: datetime | None = None,
-    database: str = Warehouse.database,
+    database: str = DEFAULT_DATABASE,
 ) -> None:
     """The hourly job: land new quotes, rebuild silver and rebuild the star."""
     refresh_job.refresh(spark, topic, lake, loaded_at, database)

@@ -26,7 +26,6 @@ FEATURE_UNITS = {"move": 0.001, "disagreement": 0.001, "delay_seconds": 1.0}
 _MODEL = columns(feature=STRING, bin=INT, surprise=DOUBLE)
 _LAST_BIN = 60
 _MISSING_BIN = _LAST_BIN + 1
-_MEDIAN_ACCURACY = 200
 
 
 def quote_features(quotes: DataFrame, reach: int = 5) -> DataFrame:
@@ -36,34 +35,29 @@ def quote_features(quotes: DataFrame, reach: int = 5) -> DataFrame:
     what all currencies together imply for that day, and `delay_seconds` the time it took to arrive.
     """
     once = with_instant(quotes).select("quote_id", "currency", "event_ts", "received_at", "price").distinct()
-    once = spool(once, "distinct-quotes")
     comparable = F.isnotnull("event_ts") & F.isnotnull("price") & is_usable_price(F.col("price"))
-    ticks = once.where(comparable).withColumn("tick_date", utc_date(F.col("event_ts")))
-
-    placed = with_local_median(ticks, Series(keys=("currency",), order=("event_ts", "quote_id")), reach)
-    compared = join_null_safe(placed, _implied_log_prices(ticks), ["currency", "tick_date"], "left").select(
+    ticks = with_local_median(once.where(comparable), Series(keys=("currency",), order=("event_ts", "quote_id")), reach)
+    placed = spool(ticks.unionByName(once.where(~comparable), allowMissingColumns=True), "local-medians")
+    dated = placed.withColumn("tick_date", utc_date(F.col("event_ts")))
+    implied = spool(_implied_log_prices(dated.where(comparable)), "implied-prices")
+    return join_null_safe(dated, implied, ["currency", "tick_date"], "left").select(
         *once.columns,
         F.log(F.col("price") / F.col("median_price")).alias("move"),
-        (F.log("price") - F.col("implied")).alias("disagreement"),
+        F.when(comparable, F.log("price") - F.col("implied")).alias("disagreement"),
+        (micros_between(F.col("event_ts"), F.col("received_at")) / micros(SECOND)).alias("delay_seconds"),
     )
-    delay = micros_between(F.col("event_ts"), F.col("received_at")) / micros(SECOND)
-    return compared.unionByName(once.where(~comparable), allowMissingColumns=True).withColumn("delay_seconds", delay)
 
 
 def _implied_log_prices(ticks: DataFrame) -> DataFrame:
-    """Per currency and day: the currency's level in that month plus the market's deviation on that day."""
-
-    def median(value: Column | str) -> Column:
-        return F.percentile_approx(value, 0.5, _MEDIAN_ACCURACY)
-
-    days = (
+    """Per currency and day: the currency's median level in that month plus the market's deviation on that day."""
+    level = F.median("typical").over(Window.partitionBy("currency", F.trunc("tick_date", "month")))
+    market = F.median(F.col("typical") - F.col("level")).over(Window.partitionBy("tick_date"))
+    return (
         ticks.groupBy("currency", "tick_date")
-        .agg(median(F.log("price")).alias("typical"))
-        .withColumn("level", median("typical").over(Window.partitionBy("currency", F.trunc("tick_date", "month"))))
+        .agg(F.avg(F.log("median_price")).alias("typical"))
+        .withColumn("level", level)
+        .select("currency", "tick_date", (F.col("level") + market).alias("implied"))
     )
-    market = days.groupBy("tick_date").agg(median(F.col("typical") - F.col("level")).alias("market"))
-    implied = (F.col("level") + F.col("market")).alias("implied")
-    return days.join(market, "tick_date").select("currency", "tick_date", implied)
 
 
 def _bin(feature: str) -> Column:

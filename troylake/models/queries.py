@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from troylake.models import anomalies, next_day, regimes, volatility
-from troylake.session import scratch_folder, spool
+from troylake.session import scratch_folder
 from troylake.sources.snapshot import read_input
 
 # Backtests hold out the days from here on unless the caller names another day.
@@ -38,7 +38,7 @@ def volatility_forecast(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def quote_anomaly_scores(spark: SparkSession, snapshot: str) -> DataFrame:
     """Every quote with a score for how unusual its price move, its delay and its disagreement with the market are."""
-    features = spool(anomalies.quote_features(read_input(spark, snapshot, "quotes")), "quote-features")
+    features = anomalies.quote_features(read_input(spark, snapshot, "quotes"))
     model = anomalies.model_table(spark, scratch_folder(spark, "anomaly-model"))
     model.replace(anomalies.learn_surprises(features))
     return anomalies.score_quotes(features, model.read())

@@ -22,7 +22,7 @@ _FIT = ("alpha", "beta", "log_likelihood", "next_volatility")
 
 # Starting points from 0 to 1, closer together at both ends, where the likelihood changes fastest.
 _GRID = np.concatenate([[0.0], 1 / (1 + np.exp(np.linspace(8, -8, 25))), [1.0]])
-_REFINEMENTS = 3
+_REFINEMENTS = 4
 
 
 def volatility_forecast(silver: DataFrame, min_returns: int = 30) -> DataFrame:

@@ -39,6 +39,13 @@ def normalize_history(prepared: DataFrame, currency: str = BASE_CURRENCY) -> Dat
     return parsed.withColumns({"currency": F.lit(currency), **tags})
 
 
+def timed_observations(quotes: DataFrame, prepared: DataFrame) -> DataFrame:
+    """The observations of both inputs, not yet validated, with the quote's instant as `event_ts`."""
+    live = normalize_quotes(quotes).withColumn("event_ts", parse_instant(F.col("updated_at")))
+    both = live.unionByName(normalize_history(prepared), allowMissingColumns=True)
+    return both.select(*OBSERVATION.names, "event_ts")
+
+
 def rejection_reason() -> Column:
     """The first quality rule that an observation breaks, or null.
 

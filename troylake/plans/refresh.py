@@ -12,7 +12,7 @@ from troylake.plans.star import build_star
 from troylake.plans.steps import run_steps
 from troylake.sources.silver import silver_table
 from troylake.sources.topic import Topic
-from troylake.sources.warehouse import Warehouse
+from troylake.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from troylake.streaming.landing import land_messages
 from troylake.streaming.runs import StreamRun
 
@@ -22,7 +22,7 @@ def refresh(
     topic: Topic,
     lake: LakePaths,
     loaded_at: datetime | None = None,
-    database: str = Warehouse.database,
+    database: str = DEFAULT_DATABASE,
 ) -> dict[str, float]:
     """Land unseen messages, rebuild silver from the raw zone, and rebuild the star from stored silver.
 

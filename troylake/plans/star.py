@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -73,59 +75,74 @@ def load_star_incrementally(silver: DataFrame, warehouse: Warehouse) -> list[Gro
     none, or a load has changed since it was taken, as after a correction of silver, the star is built in full.
     """
     before = warehouse.row_counts(STAR_MODELS)
-    run_no = _finished_runs(warehouse)
+    journal = _LoadJournal(warehouse)
     with cached(silver.groupBy("ingestion_timestamp").agg(F.count("*").alias("rows"))) as loads:
-        if run_no == 0:
-            _start_over(silver, loads, warehouse)
-        else:
-            _catch_up(silver, loads, warehouse, run_no)
+        if not _catch_up(silver, loads, journal):
+            build_star(silver, warehouse)
+            with journal.taking(loads):
+                log.info("built the star in full")
     after = warehouse.row_counts(STAR_MODELS)
     return [Growth(name, after[name] - before[name], after[name]) for name in STAR_MODELS]
 
 
-def _progress_folder(warehouse: Warehouse) -> str:
-    return f"{warehouse.path(FACT)}/_loads"
+@dataclass(frozen=True)
+class _LoadJournal:
+    """The loads that the fact table holds, in one folder per finished run."""
 
+    warehouse: Warehouse
 
-def _finished_runs(warehouse: Warehouse) -> int:
-    return len(storage.matching(warehouse.spark, f"{_progress_folder(warehouse)}/run-*/_TAKEN"))
+    def _folder(self, run: str) -> str:
+        return f"{self.warehouse.path(FACT)}/_loads/{run}"
 
+    def _finished(self) -> list[str]:
+        markers = storage.matching(self.warehouse.spark, f"{self._folder('*')}/_TAKEN")
+        return [marker.removesuffix("/_TAKEN") for marker in markers]
 
-def _record(loads: DataFrame, warehouse: Warehouse, run_no: int) -> None:
-    """Finish a run. Until the marker stands, a rerun gets the same number and overwrites this run's facts."""
-    folder = f"{_progress_folder(warehouse)}/run-{run_no}"
-    loads.select(*_LOADS.names).hint("rebalance").write.parquet(folder, mode="overwrite")
-    storage.touch(warehouse.spark, f"{folder}/_TAKEN")
+    def _read(self, *folders: str) -> DataFrame:
+        return self.warehouse.spark.read.schema(_LOADS).parquet(*folders)
 
+    def taken(self) -> DataFrame | None:
+        """The loads of all finished runs, or None before the first."""
+        finished = self._finished()
+        return self._read(*finished) if finished else None
 
-def _start_over(silver: DataFrame, loads: DataFrame, warehouse: Warehouse) -> None:
-    build_star(silver, warehouse)
-    _record(loads, warehouse, run_no=0)
+    @contextmanager
+    def taking(self, loads: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+        """Give the run's name and its stored `loads`. They count as taken only once the block has succeeded.
 
+        Until then a rerun gets the same name, and so overwrites whatever facts this run has written.
+        """
+        run = f"run-{len(self._finished())}"
+        loads.select(*_LOADS.names).hint("rebalance").write.parquet(self._folder(run), mode="overwrite")
+        yield run, self._read(self._folder(run))
+        storage.touch(self.warehouse.spark, f"{self._folder(run)}/_TAKEN")
 
-def _catch_up(silver: DataFrame, loads: DataFrame, warehouse: Warehouse, run_no: int) -> None:
-    folders = [f"{_progress_folder(warehouse)}/run-{number}" for number in range(run_no)]
-    taken = warehouse.spark.read.schema(_LOADS).parquet(*folders).withColumnRenamed("rows", "rows_taken")
-    compared = loads.join(taken, "ingestion_timestamp", "full")
+
+def _catch_up(silver: DataFrame, loads: DataFrame, journal: _LoadJournal) -> bool:
+    """Add the loads that are not taken yet. Returns False, having done nothing, if adding cannot do the job."""
+    taken = journal.taken()
+    if taken is None:
+        return False
+    compared = loads.join(taken.withColumnRenamed("rows", "rows_taken"), "ingestion_timestamp", "full")
     is_new = F.isnull("rows_taken")
     changed, earliest_new = compared.agg(
         F.count_if(~is_new & ~F.col("rows").eqNullSafe(F.col("rows_taken"))),
         F.min(F.when(is_new, F.unix_micros("ingestion_timestamp"))),
     ).first()
-
     if changed:
-        log.warning("%d load(s) changed in silver since they were taken; building the star in full", changed)
-        _start_over(silver, loads, warehouse)
-    elif earliest_new is not None:
-        with cached(compared.where(is_new)) as new_loads:
-            recent = silver.where(F.col("ingestion_timestamp") >= F.timestamp_micros(F.lit(earliest_new)))
-            _add_rows(recent.join(new_loads, "ingestion_timestamp", "left_semi"), warehouse, run_no)
-            _record(new_loads, warehouse, run_no)
-
-
-def _add_rows(silver: DataFrame, warehouse: Warehouse, run_no: int) -> None:
-    staging = star.stage_prices(silver)
-    for name, build in DIMENSION_BUILDERS.items():
-        members = build(staging)
-        warehouse.append(name, members.join(warehouse.read(name), members.columns, "left_anti"))
-    warehouse.write_increment(FACT, f"run-{run_no}", star.build_fact(staging, *warehouse.dimensions()))
+        log.warning("%d load(s) have changed in silver since they were taken", changed)
+        return False
+
+    if earliest_new is not None:
+        recent = silver.where(F.col("ingestion_timestamp") >= F.timestamp_micros(F.lit(earliest_new)))
+        with journal.taking(compared.where(is_new)) as (run, new_loads):
+            _add_rows(recent.join(new_loads, "ingestion_timestamp", "left_semi"), journal.warehouse, run)
+    return True
+
+
+def _add_rows(silver: DataFrame, warehouse: Warehouse, run: str) -> None:
+    with cached(star.stage_prices(silver)) as staging:
+        for name, build in DIMENSION_BUILDERS.items():
+            members = build(staging)
+            warehouse.append(name, members.join(warehouse.read(name), members.columns, "left_anti"))
+        warehouse.write_increment(FACT, run, star.build_fact(staging, *warehouse.dimensions()))

@@ -41,7 +41,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _temporary_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+    if not master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors of {master} can reach")
     folder = tempfile.mkdtemp(prefix="troylake-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -15,5 +15,13 @@ def silver_table(spark: SparkSession, path: str, file_format: str = "parquet") -
     Within a year, live quotes lie apart from history. Live rows are the bulk of the table, so correcting history
     never rewrites them, and merging quotes never reads history.
     """
-    feed = F.when(F.col("source") == LIVE_SOURCE, "live").otherwise("history")
-    return Table(spark, path, SILVER, {"year": F.col("year"), "feed": feed}, "event_date", file_format)
+    is_live = F.col("source") == LIVE_SOURCE
+    return Table(
+        spark,
+        path,
+        SILVER,
+        partitions={"year": F.col("year"), "feed": F.when(is_live, "live").otherwise("history")},
+        sorted_by="event_date",
+        clustered_by=F.when(is_live, F.col("event_date")),
+        file_format=file_format,
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -34,7 +35,8 @@ class Table:
     """Rows of `schema` stored at `path`.
 
     `partitions` maps each partition column to the expression that computes it. Its values must be few and plain,
-    such as years, months or bucket numbers. Files are sorted by `sorted_by`, so that range filters skip data.
+    such as years, months or bucket numbers. Within a partition, rows are dealt to files by `clustered_by` and
+    sorted by `sorted_by`, so that many tasks share the write and range filters skip whole files.
     """
 
     spark: SparkSession
@@ -42,6 +44,7 @@ class Table:
     schema: StructType
     partitions: Mapping[str, Column] = field(default_factory=dict)
     sorted_by: str | None = None
+    clustered_by: Column | None = None
     file_format: str = "parquet"
 
     def create(self) -> Table:
@@ -76,7 +79,7 @@ class Table:
         self._publish_staged()
         (name, expression), *inner = self.partitions.items()
         schema = StructType([column for column in self.schema if column.name != name])
-        part = Table(self.spark, f"{self.path}/{name}={value}", schema, dict(inner), self.sorted_by, self.file_format)
+        part = dataclasses.replace(self, path=f"{self.path}/{name}={value}", schema=schema, partitions=dict(inner))
         part.replace(rows.where(expression == value))
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> Extent:
@@ -114,13 +117,15 @@ class Table:
         with cached(rows.select(*self.schema.names)) as changes:
             extent = self._extent(changes)
             if extent.rows and not self._is_staged(revision):
-                combined = combine(self.read(extent), changes).select(*self.schema.names)
-                staging = combined.withColumn("revision", F.lit(revision)).write.partitionBy("revision")
-                staging.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._staging)
-                storage.touch(self.spark, f"{self._staging}/_STAGED")
-                self._publish_staged()
+                self._rewrite(combine(self.read(extent), changes), revision)
         return extent
 
+    def compact(self, value: int | str) -> None:
+        """Rewrite one top-level partition into few large files, after many small inserts."""
+        self._publish_staged()
+        expression = next(iter(self.partitions.values()))
+        self._rewrite(self.read().where(expression == value), revision=f"compact-{uuid.uuid4().hex}")
+
     def side_folder(self, name: str) -> str:
         """A place for working data that lives and goes with the table, hidden from its readers."""
         return f"{self.path}/_work/{name}"
@@ -135,6 +140,12 @@ class Table:
     def _is_staged(self, revision: str) -> bool:
         return self._has_marker("_STAGED") and self._has_marker(f"revision={revision}")
 
+    def _rewrite(self, rows: DataFrame, revision: str) -> None:
+        staging = rows.select(*self.schema.names, F.lit(revision).alias("revision")).write.partitionBy("revision")
+        staging.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._staging)
+        storage.touch(self.spark, f"{self._staging}/_STAGED")
+        self._publish_staged()
+
     def _publish_staged(self) -> None:
         if self._has_marker("_STAGED") and not self._has_marker("_PUBLISHED"):
             self.replace_partitions(self.spark.read.schema(self.schema).parquet(self._staging))
@@ -158,8 +169,10 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)
         if self.partitions:
-            # Unlike `repartition`, this splits a large partition over many tasks and still merges small ones.
-            rows = rows.withColumns(dict(self.partitions)).hint("rebalance", *self.partitions)
+            cluster = {} if self.clustered_by is None else {"_cluster": self.clustered_by}
+            # Unlike `repartition`, this splits a hot partition or cluster over many tasks and merges small ones.
+            rows = rows.withColumns({**self.partitions, **cluster}).hint("rebalance", *self.partitions, *cluster)
+            rows = rows.drop("_cluster")
         if self.sorted_by:
             rows = rows.sortWithinPartitions(*self.partitions, self.sorted_by)
         return rows.write.format(self.file_format).partitionBy(*self.partitions)

@@ -13,6 +13,8 @@ from troylake import schemas
 from troylake.session import scratch_folder
 from troylake.sources import storage
 
+DEFAULT_DATABASE = "gold"
+
 STAGING = "staging"
 DIM_DATE = "dim_date"
 DIM_TIME = "dim_time"
@@ -33,18 +35,20 @@ _SCHEMAS = {
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The star below `location`. The files are the record, so a session without a lasting catalog can read it too."""
+    """The star below `location`. The files are the record, so a session without a lasting catalog can read it too.
+
+    Tables are registered in `database`, or, without one, as views of this session.
+    """
 
     spark: SparkSession
     location: str
-    database: str = "gold"
+    database: str | None = DEFAULT_DATABASE
     file_format: str = "parquet"
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
-        """A warehouse of its own in the shared folder, for trying a build without touching the published one."""
-        location = scratch_folder(spark, "warehouse")
-        return cls(spark, location, database=location.rpartition("/")[2].replace("-", "_"))
+        """A warehouse in the shared folder, for trying a build without touching the published one or the catalog."""
+        return cls(spark, scratch_folder(spark, "warehouse"), database=None)
 
     def path(self, name: str) -> str:
         """The folder of a table."""
@@ -74,9 +78,13 @@ class Warehouse:
 
     def materialize_table(self, name: str, rows: DataFrame) -> None:
         """Create or replace a table."""
-        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self.database, self.location])
         writer = rows.write.format(self.file_format).mode("overwrite")
-        writer.saveAsTable(f"{self.database}.{name}", path=self.path(name), recursiveFileLookup=True)
+        if self.database:
+            self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self.database, self.location])
+            writer.saveAsTable(f"{self.database}.{name}", path=self.path(name), recursiveFileLookup=True)
+        else:
+            writer.save(self.path(name))
+            self._refresh(name)
 
     def write_increment(self, name: str, increment: str, rows: DataFrame) -> None:
         """Add `rows` to a table in a subfolder of their own. Writing the same `increment` again replaces them."""
@@ -89,5 +97,7 @@ class Warehouse:
         self._refresh(name)
 
     def _refresh(self, name: str) -> None:
-        if self.spark.catalog.tableExists(f"{self.database}.{name}"):
+        if not self.database:
+            self.materialize_view(name, self.read(name))
+        elif self.spark.catalog.tableExists(f"{self.database}.{name}"):
             self.spark.catalog.refreshTable(f"{self.database}.{name}")
