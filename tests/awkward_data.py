@@ -30,8 +30,8 @@ def _instant(rng: random.Random) -> datetime:
 
 def _time_text(rng: random.Random, instant: datetime) -> str | None:
     plain = instant.replace(tzinfo=None)
-    zone = timezone(timedelta(minutes=rng.choice([330, -300])))
-    unusual = [instant.astimezone(zone).isoformat(), plain.isoformat(" "), f"\t{plain.isoformat()}Z ", str(plain.date())]
+    zoned = instant.astimezone(timezone(timedelta(minutes=rng.choice([330, -300]))))
+    unusual = [zoned.isoformat(), plain.isoformat(" "), f"\t{plain.isoformat()}Z ", str(plain.date())]
     return rng.choice([f"{plain.isoformat()}Z"] * 10 + unusual + [rng.choice(BAD_TIMES)])
 
 

@@ -14,6 +14,8 @@ from troylake.operators.ordered import BLOCK_ROWS_SETTING
 from troylake.session import build_session
 from troylake.sources.snapshot import INPUTS
 
+TINY_BLOCK_ROWS = "9"
+
 SETTINGS = {
     "spark.master": "local[*]",
     "spark.sql.shuffle.partitions": "4",
@@ -22,7 +24,15 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "3g",
     # The tests run thousands of tiny jobs, for which the optimizing compiler costs more than it saves.
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m -XX:+UseParallelGC -Xmn512m"
+    ),
+    "spark.buffer.pageSize": "1m",
+    # Without Hadoop's native library, every checksum file and every checked rename starts a process.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
@@ -40,7 +50,7 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture
 def tiny_blocks(spark) -> Iterator[None]:
     """Cut ordered series every few rows, so that most rows lie near the end of a block."""
-    spark.conf.set(BLOCK_ROWS_SETTING, "9")
+    spark.conf.set(BLOCK_ROWS_SETTING, TINY_BLOCK_ROWS)
     yield
     spark.conf.unset(BLOCK_ROWS_SETTING)
 

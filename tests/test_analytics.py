@@ -71,9 +71,9 @@ def test_sigma_clipping_of_days_too_large_for_a_task(spark, awkward_snapshot):
 
 @pytest.mark.parametrize("max_levels", [0, 1000])
 def test_sigma_clipping_goes_on_until_nothing_is_removed(spark, max_levels):
-    prices = [100.1] * 50 + [100.0 * 10**power for power in range(1, 13)]
+    prices = [100 + step / 100 for step in range(50)] + [101.5, 1e3, 1e4, 1e5, 1e6, 1e18]
     result = clipping.sigma_clipped_daily_price(quotes_of(spark, ticks_of({None: prices})), 3.0, max_levels)
-    assert_rows(result, [(None, START.date(), 62, 50, 100.1, 12)])
+    assert_rows(result, [(None, START.date(), 56, 50, 100.245, 6)])
 
 
 def test_exponential_moving_averages(spark, snapshot):
@@ -129,7 +129,9 @@ def test_sketches_keep_their_bounds_on_many_values(spark):
     size, number = 300_000, F.col("id")
     price = F.when(number % 1000 == 0, 0.5).when(number % 2100 == 1, 0.25).otherwise(number * 7919 % size + 1.0)
     quotes = spark.range(size, numPartitions=16).select(
-        price.alias("price"), F.lit("USD").alias("currency"), F.format_string("2024-%d", number % 2 + 1).alias("updated_at")
+        price.alias("price"),
+        F.lit("USD").alias("currency"),
+        F.format_string("2024-%d", number % 2 + 1).alias("updated_at"),
     )
     prices = sorted(price for (price,) in rows_of(quotes.select("price")))
 

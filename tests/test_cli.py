@@ -14,7 +14,7 @@ from troylake.session import scratch_folder, shared_folder
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
     """Run a command line in which `@` stands for the test's folder, and require the given exit code."""
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
 
     def run_line(line, exit_code=0):
         assert cli.main(shlex.split(line.replace("@", f"{tmp_path}/"))) == exit_code

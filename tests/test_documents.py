@@ -39,7 +39,8 @@ def test_only_top_level_fields_in_exact_case_count(spark):
 
 def test_anything_but_one_standard_object_is_malformed(spark):
     documents = [None, b'{"currency": "\xff"}', "", "null", "[{}]", '""', "\ufeff{}", "{} {}", "{},{}", '{"price": 1,}']
-    documents += ['{"price": NaN}', '{"price": 01}', "{'price': 1}", '{"a": "\t"}', '{}],"items":[{},{"price": 1}', "{}]}"]
+    documents += ['{"price": NaN}', '{"price": 01}', "{'price': 1}", '{"a": "\t"}']
+    documents += ['{}],"items":[{},{"price": 1}', "{}]}"]
     decoded = decode_quotes(payloads(spark, documents), "payload").drop("payload")
     assert_rows(decoded, [(number, True, None, None, None) for number in range(len(documents))])
 

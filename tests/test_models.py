@@ -35,7 +35,8 @@ def test_price_forecast_holds_up_on_later_days(silver, sample_snapshot, tmp_path
 
     for split, rows in backtest.predictions.toPandas().groupby("split"):
         model, baseline = (
-            math.sqrt((np.log(rows[guess] / rows.actual_price) ** 2).mean()) for guess in ("forecast_price", "previous_price")
+            math.sqrt((np.log(guess / rows.actual_price) ** 2).mean())
+            for guess in (rows.forecast_price, rows.previous_price)
         )
         assert backtest.errors[split] == pytest.approx({"model": model, "baseline": baseline})
         assert model < baseline * {"train": 1, "test": 1.15}[split]

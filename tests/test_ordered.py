@@ -68,7 +68,7 @@ def test_one_key_at_one_position_is_still_split(spark):
 def test_components_of_long_chains_and_hubs(spark):
     rng = random.Random(0)
     shuffled = rng.sample(range(300, 500), 200)
-    edges = [*zip(range(299), range(1, 300)), *zip(shuffled, shuffled[1:]), *((600, spoke) for spoke in range(500, 600))]
+    edges = [*zip(range(299), range(1, 300)), *zip(shuffled, shuffled[1:]), *((600, end) for end in range(500, 600))]
     edges += [(rng.randrange(700, 900), rng.randrange(700, 900)) for _ in range(120)] + [(1000, 1000), (1, 0)]
     groups = components({node for edge in edges for node in edge}, edges)
     expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]

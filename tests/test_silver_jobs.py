@@ -18,8 +18,8 @@ from troylake.operators.history import as_exported
 from troylake.plans import queries, raw_zone
 from troylake.plans import silver as jobs
 from troylake.plans.lake import LakePaths
-from troylake.quality.raw_zone import gated_quotes
-from troylake.sources.raw_quotes import list_quote_files
+from troylake.quality.raw_zone import file_status_report, gated_quotes
+from troylake.sources.raw_quotes import list_quote_files, read_quote_documents
 from troylake.sources.silver import silver_table
 from troylake.sources.table import Table
 from troylake.sources.topic import FolderTopic, KafkaTopic, open_topic
@@ -107,18 +107,24 @@ def test_malformed_document_stops_the_rebuild_before_any_write(silver, lake, nam
 
 
 def test_history_with_other_columns_stops_the_rebuild_before_any_write(silver, lake):
-    write_text(Path(lake.prepared_history) / "swapped.csv", "gold_price,event_date,source,ingestion_type\n2001,2002,,\n")
+    write_text(Path(lake.prepared_history) / "swapped.csv", "gold_price,event_date,source,ingestion_type\n2001,2002,,")
     with pytest.raises(Exception, match="swapped.csv"):
         jobs.rebuild_silver(silver, lake.raw_quotes, lake.prepared_history, NOW)
     assert_rows(stored(silver), STORED)
 
 
-def test_gate_lets_a_load_through_only_while_no_file_is_malformed(spark, silver, lake):
-    assert gated_quotes(list_quote_files(spark, lake.raw_quotes)).count() == len(QUOTES)
+def test_report_foretells_whether_the_gate_opens(spark, lake):
+    def load_allowed():
+        return file_status_report(list_quote_files(spark, lake.raw_quotes)).first().load_allowed
+
+    assert load_allowed()
+    with gated_quotes(read_quote_documents(spark, lake.raw_quotes)) as quotes:
+        assert quotes.count() == len(QUOTES)
+
     write_text(Path(lake.raw_quotes) / "cut.json", '{"price": ')
-    with pytest.raises(CorruptInputError):
-        jobs.merge_quotes(silver, gated_quotes(list_quote_files(spark, lake.raw_quotes)))
-    assert_rows(stored(silver), STORED)
+    assert not load_allowed()
+    with pytest.raises(CorruptInputError), gated_quotes(read_quote_documents(spark, lake.raw_quotes)):
+        pytest.fail("the load must not start")
 
 
 def test_lenient_reader_reports_what_it_leaves_out(spark, lake, caplog):
@@ -139,6 +145,14 @@ def test_merge_inserts_each_unseen_observation_once(spark, silver, monkeypatch,
     assert_rows(stored(silver), STORED + [(*row, *LIVE, NOW) for row in inserted])
 
 
+def test_compaction_keeps_the_rows_in_fewer_files(spark, silver):
+    jobs.merge_quotes(silver, quotes_of(spark, [(4.0, "USD", "2023-05-05")]), NOW)
+    before, files = rows_of(silver.read()), data_files(silver.path)
+    silver.compact(2023)
+    assert_rows(silver.read(), before)
+    assert len(data_files(silver.path)) == len(files) - 1
+
+
 def test_reloading_a_year_touches_no_other(spark, silver):
     other_years = {path for path in data_files(silver.path) if path.parts[0] != "year=2023"}
     no_history = frame(spark, schemas.HISTORY_PREPARED, [])
@@ -210,5 +224,6 @@ def test_topic_addresses(spark):
     with pytest.raises(ValueError):
         open_topic("kafka://a:9092")
 
-    records = frame(spark, "key binary, value binary, partition int, offset long, timestamp timestamp", [(None, b"{}", 2, 7)])
-    assert topic.as_records(records).first().asDict() == dict(msg_partition=2, msg_offset=7, received_at=None, payload=b"{}")
+    connector_columns = "key binary, value binary, partition int, offset long, timestamp timestamp"
+    record = topic.as_records(frame(spark, connector_columns, [(None, b"{}", 2, 7)])).first()
+    assert record.asDict() == {"msg_partition": 2, "msg_offset": 7, "received_at": None, "payload": b"{}"}

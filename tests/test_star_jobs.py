@@ -88,7 +88,8 @@ def test_colliding_currency_keys_stop_the_extract(spark, warehouse):
     name = F.md5(F.col("id").cast("string"))
     sharing = spark.range(200_000).groupBy(currency_key(name)).agg(F.collect_list(name).alias("names"))
     names = sharing.where("size(names) = 2").first().names
-    silver = silver_of(spark, [(date(2024, 1, day), 1.0, name, *LIVE, utc("2024-02-01")) for day, name in zip((1, 2), names)])
+    rows = [(date(2024, 1, day), 1.0, name, *LIVE, utc("2024-02-01")) for day, name in enumerate(names, start=1)]
+    silver = silver_of(spark, rows)
     star.build_star(silver, warehouse)
     assert failures(warehouse, silver) == {"repeated_dimension_key": 1}
     with pytest.raises(KeyCollisionError, match="dim_currency"):

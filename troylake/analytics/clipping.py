@@ -36,7 +36,7 @@ def sigma_clipped_daily_price(
     levels = spool(distinct_ticks(quotes).groupBy("currency", day, "price").count(), "price-levels")
     days = levels.groupBy(*_DAY).agg(
         F.sum("count").alias("ticks"),
-        weighted_mean("price", "count").alias("centre"),
+        F.min("price").alias("centre"),
         (F.count("*") <= max_levels_per_task).alias("fits_a_task"),
     )
     small = _clip_in_tasks(levels, days.where("fits_a_task"), sigmas)
@@ -70,7 +70,7 @@ def _clip_in_tasks(levels: DataFrame, days: DataFrame, sigmas: float) -> DataFra
 def _clip_by_aggregation(levels: DataFrame, days: DataFrame, sigmas: float) -> Iterator[DataFrame]:
     """Yield the days that each pass finds settled, until none is left."""
     unsettled = days.withColumns({"low": F.lit(0.0), "high": F.lit(math.inf)})
-    # Squares are summed around the mean of the pass before, which keeps their digits.
+    # Squares are summed around a centre that is close to the remaining prices, which keeps their digits.
     offset = F.col("price") - F.col("centre")
     deviation = F.sqrt(F.greatest(F.col("mean_square") - F.col("mean_offset") ** 2, F.lit(0.0)))
     mean = F.col("clipped_price")
@@ -93,7 +93,8 @@ def _clip_by_aggregation(levels: DataFrame, days: DataFrame, sigmas: float) -> I
             )
             .withColumns({"low": F.greatest("lowest", mean - reach), "high": F.least("highest", mean + reach)})
         )
-        outcome = spool(moments.withColumn("centre", mean), "clipping")
+        centre = F.when(F.col("low") == F.col("lowest"), F.col("lowest")).otherwise(mean)
+        outcome = spool(moments.withColumn("centre", centre), "clipping")
         settled = (F.col("low") == F.col("lowest")) & (F.col("high") == F.col("highest"))
         yield outcome.where(settled).select(*_DAY, "ticks", "kept_ticks", mean, F.lit(passes).alias("rounds"))
         unsettled = outcome.where(~settled)

@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT currency, CAST(unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY)) AS DATE) AS price_date
+    SELECT
+        currency, CAST(unnest(generate_series(min(event_date), max(event_date), INTERVAL 1 DAY)) AS DATE) AS price_date
     FROM daily
     GROUP BY currency
 )

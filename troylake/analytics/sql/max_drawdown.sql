@@ -1,7 +1,8 @@
 WITH falls AS (
     SELECT *, trough_price / peak_price AS remaining_share
     FROM (
-        SELECT currency, event_date AS trough_date, low_price AS trough_price, max(high_price) OVER earlier AS peak_price
+        SELECT
+            currency, event_date AS trough_date, low_price AS trough_price, max(high_price) OVER earlier AS peak_price
         FROM daily
         WINDOW earlier AS (PARTITION BY currency ORDER BY event_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
     )

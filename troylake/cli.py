@@ -40,9 +40,17 @@ OPTIONS = {
 }
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per entry of `COMMANDS`. Parameters without a default are required."""
     parser = argparse.ArgumentParser(prog="troylake", description="A gold price lakehouse on Spark.")
+    parser.add_argument(
+        "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE", help="override a Spark setting"
+    )
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         subcommand = subcommands.add_parser(name, help=function.__doc__, description=function.__doc__)
@@ -56,11 +64,11 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1 if the data made it stop; any other failure is raised."""
     options = vars(build_parser().parse_args(argv))
-    name = options.pop("command")
+    name, settings = options.pop("command"), dict(options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        COMMANDS[name](build_session(f"troylake {name}"), **options)
+        COMMANDS[name](build_session(f"troylake {name}", settings), **options)
     except DataError as error:
         log.error("%s", error)
         return 1

@@ -19,12 +19,12 @@ from troylake.plans import refresh as refresh_job
 from troylake.plans import silver as silver_jobs
 from troylake.plans.lake import LakePaths
 from troylake.quality.loads import quarantine_table, rejected_rows
-from troylake.quality.raw_zone import file_status_report
+from troylake.quality.raw_zone import file_status_report, gated_quotes
 from troylake.quality.star import integrity_checks
 from troylake.schemas import HISTORY_WIDE
 from troylake.session import cached
 from troylake.sources.history_csv import read_prepared_history, read_wide_history
-from troylake.sources.raw_quotes import list_quote_files
+from troylake.sources.raw_quotes import list_quote_files, read_quote_documents
 from troylake.sources.silver import silver_table
 from troylake.sources.topic import Topic
 from troylake.sources.warehouse import DEFAULT_DATABASE, Warehouse
@@ -148,14 +148,14 @@ def reload_year(
 ) -> None:
     """Replace one year of silver and leave the others untouched."""
     prepared = read_prepared_history(spark, history)
-    with silver_jobs.checked_quotes(spark, raw) as quotes:
+    with gated_quotes(read_quote_documents(spark, raw)) as quotes:
         silver_jobs.reload_year(silver_table(spark, silver), year, quotes, prepared, loaded_at)
 
 
 @command
 def merge_quotes(spark: SparkSession, raw: str, silver: str, loaded_at: datetime | None = None) -> None:
     """Insert the raw quotes that silver does not hold yet."""
-    with silver_jobs.checked_quotes(spark, raw) as quotes:
+    with gated_quotes(read_quote_documents(spark, raw)) as quotes:
         silver_jobs.merge_quotes(silver_table(spark, silver), quotes, loaded_at)
 
 
@@ -175,7 +175,7 @@ def compact_silver(spark: SparkSession, year: int, silver: str) -> None:
 @command
 def quarantine(spark: SparkSession, raw: str, history: str, output: str) -> None:
     """Store the raw rows that silver's rules drop, each with its reason."""
-    with silver_jobs.checked_quotes(spark, raw) as quotes:
+    with gated_quotes(read_quote_documents(spark, raw)) as quotes:
         quarantine_table(spark, output).replace(rejected_rows(quotes, read_prepared_history(spark, history)))
 
 

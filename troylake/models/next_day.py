@@ -94,7 +94,8 @@ def _examples(silver: DataFrame, test_from: date, scale: float) -> DataFrame:
         F.col("avg_price").alias("actual_price"),
         F.when(older[-1].isNotNull(), F.array(*features)).alias("features"),
     )
-    return spool(examples.where(F.isnotnull("features")), "examples").withColumn("features", array_to_vector("features"))
+    complete = spool(examples.where(F.isnotnull("features")), "examples")
+    return complete.withColumn("features", array_to_vector("features"))
 
 
 def _fit(estimator: Estimator, examples: DataFrame, model_path: str) -> tuple[Model | None, float | None]:
@@ -112,8 +113,8 @@ def _fit(estimator: Estimator, examples: DataFrame, model_path: str) -> tuple[Mo
 def _errors(
     scored: DataFrame, prediction: Column, baseline: float, finish: Callable[[Column], Column]
 ) -> dict[str, dict[str, float]]:
-    label = F.col("label")
-    splits = scored.groupBy("split").agg(finish(F.avg((prediction - label) ** 2)), finish(F.avg((baseline - label) ** 2)))
+    measures = [finish(F.avg((guess - F.col("label")) ** 2)) for guess in (prediction, baseline)]
+    splits = scored.groupBy("split").agg(*measures)
     errors = {split: {"model": model, "baseline": base} for split, model, base in splits.collect()}
     for split, error in errors.items():
         log.info("%s error: model %.6f, baseline %.6f", split, error["model"], error["baseline"])

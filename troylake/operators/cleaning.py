@@ -34,7 +34,7 @@ def normalize_quotes(quotes: DataFrame) -> DataFrame:
 def normalize_history(prepared: DataFrame, currency: str = BASE_CURRENCY) -> DataFrame:
     """Turn prepared lines into observations; the raw cells stay as `date_text` and `price_text`."""
     cells = prepared.withColumnsRenamed({"event_date": "date_text", "gold_price": "price_text"})
-    parsed = evaluate_once(cells, event_date=parse_date(F.col("date_text")), gold_price=parse_price(F.col("price_text")))
+    parsed = evaluate_once(cells, event_date=parse_date(cells.date_text), gold_price=parse_price(cells.price_text))
     tags = {name: empty_to_null(F.col(name)) for name in ("source", "ingestion_type")}
     return parsed.withColumns({"currency": F.lit(currency), **tags})
 

@@ -25,11 +25,6 @@ def component_roots(edges: DataFrame) -> DataFrame:
     return links
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
-    reverse = F.struct(F.col("root").alias("node"), F.col("node").alias("root"))
-    return links.select(F.inline(F.array(F.struct("node", "root"), reverse))).toDF("node", "neighbour")
-
-
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node of its neighbourhood."""
     smallest = links.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
@@ -45,5 +40,6 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a smaller neighbour has no other neighbour."""
-    neighbours = _both_ways(links).groupBy("node").agg(F.min("neighbour").alias("smallest"), F.count("*").alias("degree"))
-    return neighbours.where("smallest < node AND degree > 1").isEmpty()
+    ends = links.select(F.posexplode(F.array("node", "root")).alias("side", "end"))
+    neighbours = ends.groupBy("end").agg(F.count_if(F.col("side") == 0).alias("smaller"), F.count("*").alias("all"))
+    return neighbours.where((F.col("smaller") > 0) & (F.col("all") > 1)).isEmpty()

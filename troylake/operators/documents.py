@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from troylake.errors import CorruptInputError
 from troylake.functions.text import parse_price, trim_ascii
 from troylake.operators.relational import evaluate_once
 from troylake.schemas import STRING, columns
@@ -136,10 +135,3 @@ def decode_quote_files(files: DataFrame) -> DataFrame:
         .otherwise("malformed")
     )
     return decode_quotes(files, "body").withColumn("status", status).drop("malformed")
-
-
-def assert_not_corrupt(malformed: DataFrame) -> None:
-    """Raise if there is any `malformed` document, naming the first `file_path` that holds one."""
-    count, example = malformed.agg(F.count("*"), F.min("file_path")).first()
-    if count:
-        raise CorruptInputError(f"{count} malformed quote document(s) in the raw zone, the first in {example}")

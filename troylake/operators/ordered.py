@@ -26,7 +26,8 @@ _BLOCK_ROWS_PER_PARTITION = 256
 
 def _block_sizing(spark: SparkSession) -> tuple[int, int]:
     """The mean rows per block and the most cuts. Both follow the shuffle width, which is sized to the data."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    initial_width = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial_width or spark.conf.get("spark.sql.shuffle.partitions"))
     block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(partitions * _BLOCK_ROWS_PER_PARTITION)))
     return block_rows, min(partitions * _CUTS_PER_PARTITION - 1, MAX_CUTS)
 

@@ -39,7 +39,8 @@ def read_sound_files(files: DataFrame) -> DataFrame:
 
 def packed_store(spark: SparkSession, path: str) -> Table:
     """The store of packed quote files. A silver rebuild can read it as its quote folder."""
-    return Table(spark, path, PACKED_FILES, {"landed_month": F.col("landed_month")})
+    partitions = {"landed_month": F.col("landed_month")}
+    return Table(spark, path, PACKED_FILES, partitions, clustered_by=utc_date(F.col("landed_at")))
 
 
 def pack_quote_files(files: DataFrame, store: Table) -> int:

@@ -30,10 +30,10 @@ def refresh(
     at any point gives the same tables. Returns the seconds of each step.
     """
     silver = silver_table(spark, lake.silver)
-    landing = StreamRun(lake.landing_progress)
+    messages, run = topic.subscribe(spark), StreamRun(lake.landing_progress)
     return run_steps(
         {
-            "land quotes": lambda: land_messages(topic.subscribe(spark), lake.raw_quotes, lake.rejected_quotes, landing),
+            "land quotes": lambda: land_messages(messages, lake.raw_quotes, lake.rejected_quotes, run),
             "rebuild silver": lambda: rebuild_silver(silver, lake.raw_quotes, lake.prepared_history, loaded_at),
             "rebuild star": lambda: build_star(silver.read(), Warehouse(spark, lake.warehouse, database)),
         }

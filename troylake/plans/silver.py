@@ -2,36 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from troylake.operators.cleaning import build_silver, clean, normalize_quotes, stamp_load
-from troylake.operators.documents import assert_not_corrupt, decode_quotes
 from troylake.operators.history import latest_delivered_prices
+from troylake.quality.raw_zone import gated_quotes
 from troylake.schemas import OBSERVATION
-from troylake.session import cached
 from troylake.sources.history_csv import read_prepared_history
 from troylake.sources.raw_quotes import RAW_FORMATS, read_quote_documents
 from troylake.sources.table import Table
 
 
-@contextmanager
-def checked_quotes(spark: SparkSession, folder: str, formats: Sequence[str] = tuple(RAW_FORMATS)) -> Iterator[DataFrame]:
-    """The quotes of a raw folder; raises `CorruptInputError` instead if any document is malformed.
-
-    The three decoded fields are kept for the length of the block, so the check and the load share one parse.
-    """
-    decoded = decode_quotes(read_quote_documents(spark, folder, formats), "document")
-    culprit = F.when(F.col("malformed"), F.col("file_path")).alias("file_path")
-    with cached(decoded.select("price", "currency", "updated_at", culprit)) as quotes:
-        assert_not_corrupt(quotes.where(F.isnotnull("file_path")))
-        yield quotes.drop("file_path")
-
-
 def rebuild_silver(
     silver: Table,
     quote_folder: str,
@@ -41,7 +25,7 @@ def rebuild_silver(
 ) -> None:
     """Replace all of silver from the raw zone. A missing folder or a malformed quote fails before any write."""
     history = read_prepared_history(silver.spark, history_folder)
-    with checked_quotes(silver.spark, quote_folder, raw_formats) as quotes:
+    with gated_quotes(read_quote_documents(silver.spark, quote_folder, raw_formats)) as quotes:
         silver.replace(build_silver(quotes, history, loaded_at))
 
 

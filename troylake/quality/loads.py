@@ -33,7 +33,7 @@ def rejected_rows(quotes: DataFrame, prepared: DataFrame) -> DataFrame:
 
 def quarantine_table(spark: SparkSession, path: str) -> Table:
     """The table of `rejected_rows`. Like silver it is replaced as a whole, so a rerun repeats nothing."""
-    return Table(spark, path, QUARANTINE, {"reason": F.col("reason")})
+    return Table(spark, path, QUARANTINE)
 
 
 def load_reconciliation(quotes: DataFrame, prepared: DataFrame) -> DataFrame:

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from troylake.errors import CorruptInputError
 from troylake.functions.clock import HOUR, floor_time, micros, micros_between, shift_time
-from troylake.operators.documents import assert_not_corrupt, decode_quote_files
+from troylake.operators.documents import decode_quote_files, decode_quotes
+from troylake.session import cached
 
 FILE_STATUSES = ("ok", "malformed", "empty", "ignored")
 
 
 def file_status_report(files: DataFrame) -> DataFrame:
-    """For every status, the number of files and the first path, and whether a load may start."""
+    """For every status, the number of files and the first path, and whether `gated_quotes` would let a load start."""
     has = {status: F.col("status") == status for status in FILE_STATUSES}
     lines = [
         F.struct(
@@ -27,11 +32,18 @@ def file_status_report(files: DataFrame) -> DataFrame:
     return totals.select(F.inline("lines"), "load_allowed")
 
 
-def gated_quotes(files: DataFrame) -> DataFrame:
-    """The quotes of `files` for a load; raises `CorruptInputError`, before the load can write, if one is malformed."""
-    decoded = decode_quote_files(files)
-    assert_not_corrupt(decoded.where(F.col("status") == "malformed"))
-    return decoded.where(F.col("status") == "ok").select("price", "currency", "updated_at")
+@contextmanager
+def gated_quotes(documents: DataFrame) -> Iterator[DataFrame]:
+    """The quotes of raw documents for a load. If any is malformed, this raises before the load can write.
+
+    The three decoded fields are kept for the length of the block, so the check and the load share one parse.
+    """
+    culprit = F.when(F.col("malformed"), F.col("file_path")).alias("culprit")
+    with cached(decode_quotes(documents, "document").select("price", "currency", "updated_at", culprit)) as quotes:
+        count, example = quotes.agg(F.count("culprit"), F.min("culprit")).first()
+        if count:
+            raise CorruptInputError(f"{count} malformed quote document(s) in the raw zone, the first in {example}")
+        yield quotes.drop("culprit")
 
 
 def missed_landing_hours(files: DataFrame) -> DataFrame:

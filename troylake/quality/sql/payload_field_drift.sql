@@ -1,7 +1,7 @@
 WITH sound AS (
     SELECT *, count(*) OVER (PARTITION BY received_month) AS month_messages
     FROM (
-        SELECT document, received_at, CAST(date_trunc('month', received_at AT TIME ZONE 'UTC') AS DATE) AS received_month
+        SELECT *, CAST(date_trunc('month', received_at AT TIME ZONE 'UTC') AS DATE) AS received_month
         FROM decoded_messages
         WHERE NOT malformed
     )

@@ -167,12 +167,9 @@ class Table:
         )
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(*self.schema.names)
-        if self.partitions:
-            cluster = {} if self.clustered_by is None else {"_cluster": self.clustered_by}
-            # Unlike `repartition`, this splits a hot partition or cluster over many tasks and merges small ones.
-            rows = rows.withColumns({**self.partitions, **cluster}).hint("rebalance", *self.partitions, *cluster)
-            rows = rows.drop("_cluster")
+        placement = {**self.partitions, **({} if self.clustered_by is None else {"_cluster": self.clustered_by})}
+        # Unlike `repartition`, this splits a hot partition or cluster over many tasks and merges small ones.
+        rows = rows.select(*self.schema.names).withColumns(placement).hint("rebalance", *placement).drop("_cluster")
         if self.sorted_by:
             rows = rows.sortWithinPartitions(*self.partitions, self.sorted_by)
         return rows.write.format(self.file_format).partitionBy(*self.partitions)

@@ -33,7 +33,7 @@ def monitor_feed_health(messages: DataFrame, path: str, run: StreamRun) -> Table
         )
     )
     table = monthly_table(hours, path, "hour_start")
-    run.consume(hours, lambda changed, _: table.upsert(changed, ["hour_start"]), output_mode="update")
+    run.consume(hours, lambda changed, _: table.upsert(changed, ["hour_start"]), aggregated=True)
     return table
 
 

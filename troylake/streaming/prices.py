@@ -14,7 +14,7 @@ from troylake.functions.prices import weighted_mean
 from troylake.operators.series import TICK_COLUMNS, timed_quotes
 from troylake.sources.table import Table
 from troylake.streaming.runs import StreamRun
-from troylake.streaming.upkeep import CURRENCY_BUCKETS, currency_table, first_seen, fold_into, monthly_table
+from troylake.streaming.upkeep import currency_table, first_seen, fold_into, monthly_table
 
 Transformation = Callable[[DataFrame], DataFrame]
 
@@ -36,9 +36,9 @@ def maintain_current_prices(quotes: DataFrame, path: str, run: StreamRun) -> Tab
 
     def update(changed: DataFrame, _revision: str) -> None:
         # Spark 4.1 cannot cache a batch that still carries the sort order of its aggregation; a shuffle drops it.
-        table.upsert(changed.repartition(CURRENCY_BUCKETS, "currency"), ["currency"])
+        table.upsert(changed.repartition("currency"), ["currency"])
 
-    run.consume(prices, update, output_mode="update")
+    run.consume(prices, update, aggregated=True)
     return table
 
 
