@@ -50,6 +50,7 @@ def quotes() -> list[tuple]:
         rows.append((quote_id, instant + delay, _price(rng), rng.choice(CURRENCIES), _time_text(rng, instant), note))
     rows += rng.choices(rows, k=200) + [rows[0]] * 100
     rows.append((5001, utc("2023-06-01"), 7.0, "ONE", "2023-06-01T00:00:00Z", None))
+    rows.append((5003, utc("2023-06-01"), 7.0, "USD", "0001-01-01T12:00:00Z", None))
     rng.shuffle(rows)
     return rows
 
@@ -101,7 +102,7 @@ def history_wide() -> list[tuple]:
         for delivery, at in delivered.items()
         for line in range(1, 4 * delivery)
     ]
-    return [*lines, (9, 1, utc("2024-01-01"))]
+    return [*lines, (9, 1, utc("2024-01-01")), (9, 2, utc("2024-01-01"), "0001-01-01", "5")]
 
 
 def history_prepared() -> list[tuple]:

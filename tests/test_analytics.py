@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from tests.brute_force import components, select, sigma_clipped, thinned
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql, utc
 from troylake.analytics import clipping, comovement, estimates, queries, thinning
+from troylake.operators.series import daily_prices, distinct_ticks
 from troylake.quality.queries import currency_code_variants
-from troylake.schemas import QUOTES
 from troylake.sources.snapshot import read_input
 from troylake.specs import spec
 
 START = utc("2024-01-01")
+TICKS = "currency string, event_ts timestamp, price double"
 USABLE_QUOTES = "dated_quotes WHERE isfinite(price) AND price > 0"
 CORRELATIONS = spec("troylake.analytics", "currency_return_correlation")
 
@@ -32,11 +33,6 @@ def ticks_of(paths):
     ]
 
 
-def quotes_of(spark, ticks):
-    rows = [(number, at, price, currency, at.isoformat()) for number, (currency, at, price) in enumerate(ticks)]
-    return frame(spark, QUOTES, rows)
-
-
 def test_significant_moves(spark, snapshot):
     expected = thinned(select(snapshot, "SELECT currency, event_ts, price FROM ticks"))
     assert_rows(queries.significant_price_moves(spark, snapshot), expected)
@@ -52,7 +48,7 @@ def test_significant_moves_on_paths_that_never_forget_their_anchor(spark, tiny_b
             "saw": [100.0, 103.0] * 250,
         }
     )
-    assert_rows(thinning.significant_price_moves(quotes_of(spark, ticks)), thinned(ticks))
+    assert_rows(thinning.significant_price_moves(frame(spark, TICKS, ticks)), thinned(ticks))
 
 
 def clipped_days(snapshot):
@@ -65,14 +61,14 @@ def test_sigma_clipping(spark, snapshot):
 
 
 def test_sigma_clipping_of_days_too_large_for_a_task(spark, awkward_snapshot):
-    quotes = read_input(spark, awkward_snapshot, "quotes")
-    assert_rows(clipping.sigma_clipped_daily_price(quotes, max_levels_per_task=10), clipped_days(awkward_snapshot))
+    ticks = distinct_ticks(read_input(spark, awkward_snapshot, "quotes"))
+    assert_rows(clipping.sigma_clipped_daily_price(ticks, max_levels_per_task=10), clipped_days(awkward_snapshot))
 
 
 @pytest.mark.parametrize("max_levels", [0, 1000])
 def test_sigma_clipping_goes_on_until_nothing_is_removed(spark, max_levels):
     prices = [100 + step / 100 for step in range(50)] + [101.5, 1e3, 1e4, 1e5, 1e6, 1e18]
-    result = clipping.sigma_clipped_daily_price(quotes_of(spark, ticks_of({None: prices})), 3.0, max_levels)
+    result = clipping.sigma_clipped_daily_price(frame(spark, TICKS, ticks_of({None: prices})), 3.0, max_levels)
     assert_rows(result, [(None, START.date(), 56, 50, 100.245, 6)])
 
 
@@ -86,7 +82,7 @@ def test_exponential_moving_averages(spark, snapshot):
 
 
 def test_correlations_do_not_depend_on_the_tiling(spark, snapshot):
-    pairs = comovement.return_correlations(read_input(spark, snapshot, "loaded_prices"), tile_size=3)
+    pairs = comovement.return_correlations(daily_prices(read_input(spark, snapshot, "loaded_prices")), tile_size=3)
     assert_matches_sql(pairs, snapshot, CORRELATIONS)
 
 

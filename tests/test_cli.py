@@ -41,13 +41,15 @@ def test_batch_commands(spark, run, tmp_path):
     run(f"update-star {silver} {warehouse}")
     run(f"check-star {silver} {warehouse}")
     run(f"extract {warehouse} --output @extract")
-    run(f"dashboard {silver} --output @dashboard")
+    run(f"dashboard {warehouse} --output @dashboard")
     run(f"quarantine {raw} --output @quarantine")
 
     facts = [("$", 1990.0), ("$", 1995.0), ("$", 2000.0), ("Symbol", 1800.0), ("Symbol", 1800.0)]
     assert_rows(spark.read.parquet(f"{tmp_path}/extract").select("symbol", "price"), facts)
     cards = spark.read.parquet(f"{tmp_path}/dashboard/kpi_cards")
     assert_rows(cards.select("currency", "current_price", "daily_change"), [("USD", 2000.0, 5.0), ("EUR", 1800.0, 0.0)])
+    current = spark.read.parquet(f"{tmp_path}/dashboard/current_price")
+    assert_rows(current, cards.select("currency", "latest_date", "current_price"))
     assert_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("price", "reason"), [(-1.0, "not_positive")])
 
 

@@ -24,7 +24,10 @@ INSTANTS = {
     "2024-01-01T23:30:00-05:00": utc("2024-01-02T04:30:00"),
     "2024-03-05T10:00:00.1234569+05:30": utc("2024-03-05T04:30:00.123456"),
     "2024-03-05T10:00:00.12345": utc("2024-03-05T10:00:00.123450"),
+    "2024-03-05T10:00:00-00:30": utc("2024-03-05T10:30:00"),
+    "2024-03-05T10:00:00+23:59": utc("2024-03-04T10:01:00"),
     "2024-03-05": utc("2024-03-05"),
+    **dict.fromkeys(["2024-03-05T10:00:00+24:00", "2024-03-05T10:00:00+05:60", "2024-03-05T10:00:00+0530"]),
     **dict.fromkeys([None, "", "2024", "2024-3-5", "2024-03-05T10:00", "2024-03-05T24:00:00Z", "10:00:00"]),
     **dict.fromkeys(["2024-03-05T10:00:60Z", "2024-02-30T10:00:00Z", "2024-03-05T10:00:00 UTC"]),
 }

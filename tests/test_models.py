@@ -15,6 +15,7 @@ from tests.brute_force import garch, select
 from tests.support import assert_rows, frame, rows_of, utc
 from troylake.models import anomalies, next_day, queries, regimes
 from troylake.models.volatility import fit_garch
+from troylake.operators.series import daily_prices
 from troylake.schemas import LOADED_PRICES, QUOTES
 from troylake.sources.snapshot import read_input
 
@@ -24,12 +25,12 @@ SPLIT = "if(event_date < DATE '2024-01-01', 'train', 'test')"
 
 
 @pytest.fixture
-def silver(spark, sample_snapshot):
-    return read_input(spark, sample_snapshot, "loaded_prices")
+def daily(spark, sample_snapshot):
+    return daily_prices(read_input(spark, sample_snapshot, "loaded_prices"))
 
 
-def test_price_forecast_holds_up_on_later_days(silver, sample_snapshot, tmp_path):
-    backtest = next_day.forecast_prices(silver, queries.TEST_FROM, str(tmp_path / "model"))
+def test_price_forecast_holds_up_on_later_days(daily, sample_snapshot, tmp_path):
+    backtest = next_day.forecast_prices(daily, queries.TEST_FROM, str(tmp_path / "model"))
     expected = f"SELECT currency, event_date, {SPLIT}, previous_price, avg_price FROM {FROM_SIXTH_DAY}"
     assert_rows(backtest.predictions.drop("forecast_price"), select(sample_snapshot, expected))
 
@@ -43,8 +44,8 @@ def test_price_forecast_holds_up_on_later_days(silver, sample_snapshot, tmp_path
     assert LinearRegressionModel.load(str(tmp_path / "model")).coefficients == backtest.model.coefficients
 
 
-def test_direction_classifier_holds_up_on_later_days(silver, sample_snapshot, tmp_path):
-    backtest = next_day.classify_direction(silver, queries.TEST_FROM, str(tmp_path / "model"))
+def test_direction_classifier_holds_up_on_later_days(daily, sample_snapshot, tmp_path):
+    backtest = next_day.classify_direction(daily, queries.TEST_FROM, str(tmp_path / "model"))
     expected = f"SELECT currency, event_date, {SPLIT}, avg_price > previous_price * (1 + 1e-9) FROM {FROM_SIXTH_DAY}"
     assert_rows(backtest.predictions.drop("rise_probability"), select(sample_snapshot, expected))
 
@@ -58,19 +59,19 @@ def test_direction_classifier_holds_up_on_later_days(silver, sample_snapshot, tm
     assert LogisticRegressionModel.load(str(tmp_path / "model")).coefficients == backtest.model.coefficients
 
 
-def test_forecasts_see_neither_the_day_itself_nor_later_ones(silver, tmp_path):
+def test_forecasts_see_neither_the_day_itself_nor_later_ones(daily, tmp_path):
     day = date(2024, 2, 1)
-    doubled = silver.withColumn("gold_price", F.col("gold_price") * F.when(F.col("event_date") >= day, 2).otherwise(1))
+    doubled = daily.withColumn("avg_price", F.col("avg_price") * F.when(F.col("event_date") >= day, 2).otherwise(1))
     forecasts = [
         next_day.forecast_prices(rows, queries.TEST_FROM, str(tmp_path / name)).predictions
-        for name, rows in (("true", silver), ("doubled", doubled))
+        for name, rows in (("true", daily), ("doubled", doubled))
     ]
     assert_rows(*(rows.where(F.col("event_date") <= day).drop("actual_price") for rows in forecasts))
 
 
 @pytest.mark.parametrize("test_from", [date(2020, 1, 1), date(2024, 1, 20)], ids=["no train rows", "no movement"])
 def test_models_cope_when_there_is_nothing_to_learn(spark, tmp_path, test_from):
-    still = frame(spark, LOADED_PRICES, [(date(2024, 1, day), 5.0, "USD") for day in range(1, 31)])
+    still = daily_prices(frame(spark, LOADED_PRICES, [(date(2024, 1, day), 5.0, "USD") for day in range(1, 31)]))
     forecast = next_day.forecast_prices(still, test_from, str(tmp_path / "price")).predictions
     assert_rows(forecast.select("forecast_price"), [(5.0,)] * 25)
     direction = next_day.classify_direction(still, test_from, str(tmp_path / "direction")).predictions

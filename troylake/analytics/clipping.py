@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from troylake.functions.clock import utc_date
 from troylake.functions.prices import TOLERANCE, weighted_mean
 from troylake.operators.relational import join_null_safe
-from troylake.operators.series import distinct_ticks
 from troylake.session import spool
 
 MAX_LEVELS_PER_TASK = 100_000
@@ -29,11 +28,11 @@ _OUTCOME = "kept_ticks long, clipped_price double, rounds int"
 
 
 def sigma_clipped_daily_price(
-    quotes: DataFrame, sigmas: float = 3.0, max_levels_per_task: int = MAX_LEVELS_PER_TASK
+    ticks: DataFrame, sigmas: float = 3.0, max_levels_per_task: int = MAX_LEVELS_PER_TASK
 ) -> DataFrame:
     """Per currency and UTC day: the mean of the ticks left when none is more than `sigmas` deviations from it."""
     day = utc_date(F.col("event_ts")).alias("tick_date")
-    levels = spool(distinct_ticks(quotes).groupBy("currency", day, "price").count(), "price-levels")
+    levels = spool(ticks.groupBy("currency", day, "price").count(), "price-levels")
     days = levels.groupBy(*_DAY).agg(
         F.sum("count").alias("ticks"),
         F.min("price").alias("centre"),

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from troylake.functions.clock import week_number
-from troylake.functions.prices import TOLERANCE
+from troylake.functions.prices import TOLERANCE, weighted_mean
 from troylake.operators.components import component_roots
-from troylake.operators.series import usable_prices
 from troylake.session import spool
 
 CURRENCIES_PER_TILE = 128
@@ -25,15 +24,15 @@ CURRENCIES_PER_TILE = 128
 _PAIRS = "currency_a string, currency_b string, weeks long, correlation double"
 
 
-def weekly_returns(silver: DataFrame) -> DataFrame:
+def weekly_returns(daily: DataFrame) -> DataFrame:
     """One row per named currency, with the `weeks` that follow a priced week and their log `returns`."""
     in_order = Window.partitionBy("currency").orderBy("week")
     follows = F.lag("week").over(in_order) == F.col("week") - 1
     log_return = F.log(F.col("price") / F.lag("price").over(in_order)).alias("value")
     return (
-        usable_prices(silver.where(F.isnotnull("currency")))
+        daily.where(F.isnotnull("currency"))
         .groupBy("currency", week_number(F.col("event_date")).alias("week"))
-        .agg(F.avg("gold_price").alias("price"))
+        .agg(weighted_mean("avg_price", "observations").alias("price"))
         .withColumn("move", F.when(follows, F.struct("week", log_return)))
         .groupBy("currency")
         .agg(F.collect_list("move").alias("moves"))
@@ -41,14 +40,14 @@ def weekly_returns(silver: DataFrame) -> DataFrame:
     )
 
 
-def return_correlations(silver: DataFrame, min_weeks: int = 3, tile_size: int = CURRENCIES_PER_TILE) -> DataFrame:
+def return_correlations(daily: DataFrame, min_weeks: int = 3, tile_size: int = CURRENCIES_PER_TILE) -> DataFrame:
     """The Pearson correlation of each two currencies over the weeks they share; null if either stands still."""
-    return _correlate(spool(weekly_returns(silver), "weekly-returns"), min_weeks, tile_size)
+    return _correlate(spool(weekly_returns(daily), "weekly-returns"), min_weeks, tile_size)
 
 
-def currency_blocs(silver: DataFrame, min_weeks: int = 26, min_correlation: float = 0.95) -> DataFrame:
+def currency_blocs(daily: DataFrame, min_weeks: int = 26, min_correlation: float = 0.95) -> DataFrame:
     """Each currency's bloc: all that are joined to it by chains of close correlation, named after the smallest."""
-    series = spool(weekly_returns(silver), "weekly-returns")
+    series = spool(weekly_returns(daily), "weekly-returns")
     links = _correlate(series, min_weeks, CURRENCIES_PER_TILE, min_correlation)
     roots = component_roots(links.select("currency_a", "currency_b")).withColumnRenamed("node", "currency")
     members = series.join(roots, "currency", "left").select("currency", F.coalesce("root", "currency").alias("bloc"))

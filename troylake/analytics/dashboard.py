@@ -1,4 +1,7 @@
-"""The measures behind the dashboard. Each is per currency, and averages are over observations, not over days."""
+"""The measures behind the dashboard, most of them over `series.daily_prices`.
+
+Each is per currency. Averages are over observations, not over days, so a busy day weighs more.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 from troylake.functions.currency import currency_symbol
 from troylake.functions.prices import percent_change, price_change, weighted_mean
 from troylake.operators.cleaning import add_calendar
-from troylake.operators.series import by_day, daily_prices, daily_returns, price_summary, usable_prices
+from troylake.operators.series import between_days, by_day, daily_prices, daily_returns, usable_prices
 from troylake.schemas import HISTORY_INGESTION, LIVE_INGESTION, MAIN_CURRENCIES
 
 
@@ -25,8 +28,8 @@ def _combined_summary() -> list[Column]:
     ]
 
 
-def _by_period(silver: DataFrame, *period: str) -> DataFrame:
-    return add_calendar(usable_prices(silver)).groupBy("currency", *period).agg(*price_summary())
+def _by_period(daily: DataFrame, *period: str) -> DataFrame:
+    return add_calendar(daily).groupBy("currency", *period).agg(*_combined_summary())
 
 
 def current_price(observations: DataFrame) -> DataFrame:
@@ -42,21 +45,14 @@ def current_price(observations: DataFrame) -> DataFrame:
 
 
 def price_trend(silver: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
-    """The daily summary from `start` to `end`, both included. On stored silver, other years are not read."""
-    partitioned = "year" in silver.columns
-    if start:
-        silver = silver.where(F.col("event_date") >= start)
-        silver = silver.where(F.col("year") >= start.year) if partitioned else silver
-    if end:
-        silver = silver.where(F.col("event_date") <= end)
-        silver = silver.where(F.col("year") <= end.year) if partitioned else silver
-    return daily_prices(silver)
-
-
-def daily_movement(silver: DataFrame) -> DataFrame:
+    """The daily prices from `start` to `end`, both included."""
+    return daily_prices(between_days(silver, start, end))
+
+
+def daily_movement(daily: DataFrame) -> DataFrame:
     """The change of each day's mean price from the previous observed day, however far back that is."""
     prices = F.col("avg_price"), F.col("previous_price")
-    return daily_returns(silver).select(
+    return daily_returns(daily).select(
         "currency",
         "event_date",
         "avg_price",
@@ -66,9 +62,9 @@ def daily_movement(silver: DataFrame) -> DataFrame:
     )
 
 
-def monthly_average(silver: DataFrame) -> DataFrame:
+def monthly_average(daily: DataFrame) -> DataFrame:
     """The mean price and the number of observations per calendar month."""
-    return _by_period(silver, "year", "month").drop("low_price", "high_price")
+    return _by_period(daily, "year", "month").drop("low_price", "high_price")
 
 
 def monthly_average_by_ingestion(silver: DataFrame) -> DataFrame:
@@ -81,30 +77,30 @@ def monthly_average_by_ingestion(silver: DataFrame) -> DataFrame:
     return months.agg(F.avg("gold_price").alias("avg_price"), *counts)
 
 
-def quarterly_analysis(silver: DataFrame) -> DataFrame:
+def quarterly_analysis(daily: DataFrame) -> DataFrame:
     """The summary per calendar quarter, with the percent change from the previous observed quarter."""
     previous = F.lag("avg_price").over(Window.partitionBy("currency").orderBy("year", "quarter"))
     return (
-        _by_period(silver, "year", "quarter")
+        _by_period(daily, "year", "quarter")
         .withColumn("previous", previous)
         .withColumn("pct_change", percent_change(F.col("avg_price"), F.col("previous")))
         .drop("previous")
     )
 
 
-def currency_analysis(silver: DataFrame) -> DataFrame:
+def currency_analysis(daily: DataFrame) -> DataFrame:
     """Each currency's symbol, price range and covered dates."""
     covered = F.min("event_date").alias("first_date"), F.max("event_date").alias("last_date")
-    summary = usable_prices(silver).groupBy("currency").agg(*price_summary(), *covered)
+    summary = daily.groupBy("currency").agg(*_combined_summary(), *covered)
     symbol = currency_symbol(F.col("currency")).alias("symbol")
     return summary.select(
         "currency", symbol, "observations", "avg_price", "low_price", "high_price", "first_date", "last_date"
     )
 
 
-def kpi_cards(silver: DataFrame) -> DataFrame:
-    """Headline figures from one scan. Silver has no quote time, so the current price is the latest day's high."""
-    days = daily_prices(silver).withColumn("previous_price", F.lag("avg_price").over(by_day()))
+def kpi_cards(daily: DataFrame) -> DataFrame:
+    """Headline figures. Silver has no quote time, so the current price is the latest day's high."""
+    days = daily.withColumn("previous_price", F.lag("avg_price").over(by_day()))
     latest = F.max(F.struct("event_date", "high_price", "avg_price", "previous_price")).alias("latest")
     means = F.col("latest.avg_price"), F.col("latest.previous_price")
     return (
@@ -124,32 +120,32 @@ def kpi_cards(silver: DataFrame) -> DataFrame:
     )
 
 
-def calendar_drilldown(silver: DataFrame) -> DataFrame:
+def calendar_drilldown(daily: DataFrame) -> DataFrame:
     """The summary for all time and for each year, quarter and month. Only monthly rows are rolled up."""
     levels = ["currency", "year", "quarter", "month"]
     grain = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in ("month", "quarter", "year")), F.lit("all"))
     return (
-        _by_period(silver, *levels[1:])
+        _by_period(daily, *levels[1:])
         .groupingSets([levels[:depth] for depth in range(1, len(levels) + 1)], *levels)
         .agg(grain.alias("grain"), *_combined_summary())
         .select("currency", "grain", *levels[1:], "avg_price", "low_price", "high_price", "observations")
     )
 
 
-def monthly_currency_matrix(silver: DataFrame, currencies: Sequence[str] = MAIN_CURRENCIES) -> DataFrame:
+def monthly_currency_matrix(daily: DataFrame, currencies: Sequence[str] = MAIN_CURRENCIES) -> DataFrame:
     """Monthly mean prices with one column per currency, in the shape of the history exports."""
     currency = F.col("currency")
-    means = [F.avg(F.when(currency == code, F.col("gold_price"))).alias(code.lower()) for code in currencies]
-    return add_calendar(usable_prices(silver).where(currency.isin(*currencies))).groupBy("year", "month").agg(*means)
+    means = [F.max(F.when(currency == code, F.col("avg_price"))).alias(code.lower()) for code in currencies]
+    return monthly_average(daily.where(currency.isin(*currencies))).groupBy("year", "month").agg(*means)
 
 
-def year_over_year(silver: DataFrame) -> DataFrame:
+def year_over_year(daily: DataFrame) -> DataFrame:
     """Each month's mean beside that of the same month a year before, and the mean since January."""
     year_before = Window.partitionBy("currency").orderBy(F.col("year") * 12 + F.col("month")).rangeBetween(-12, -12)
     to_date = Window.partitionBy("currency", "year").orderBy("month")
     prior = F.max("avg_price").over(year_before)
     total_to_date = F.sum(F.col("avg_price") * F.col("observations")).over(to_date)
-    return monthly_average(silver).select(
+    return monthly_average(daily).select(
         "currency",
         "year",
         "month",
@@ -160,7 +156,7 @@ def year_over_year(silver: DataFrame) -> DataFrame:
     )
 
 
-def period_returns(silver: DataFrame) -> DataFrame:
+def period_returns(daily: DataFrame) -> DataFrame:
     """Each currency's percent change over the week, month, quarter and year before its latest day, and since new year.
 
     A period starts from the last daily mean at or before its beginning, and is null if the series is younger.
@@ -182,8 +178,7 @@ def period_returns(silver: DataFrame) -> DataFrame:
         for period, day in beginnings.items()
     ]
     return (
-        daily_prices(silver)
-        .withColumn("latest_date", F.max("event_date").over(Window.partitionBy("currency")))
+        daily.withColumn("latest_date", F.max("event_date").over(Window.partitionBy("currency")))
         .groupBy("currency", "latest_date")
         .agg(price_as_of(latest).alias("latest_price"), *changes)
     )

@@ -1,7 +1,4 @@
-"""Indicators over each currency's daily prices.
-
-Silver is first reduced to one row per currency and day, so every window here is bounded by the calendar.
-"""
+"""Indicators over `series.daily_prices`. With one row per currency and day, the calendar bounds every window."""
 
 from __future__ import annotations
 
@@ -13,24 +10,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from troylake.functions.prices import TOLERANCE
-from troylake.operators.series import by_day, daily_prices, daily_returns
+from troylake.operators.series import by_day, daily_returns
 from troylake.schemas import DOUBLE, columns
 
 TRADING_DAYS_PER_YEAR = 252
 
 
-def _daily_means(silver: DataFrame) -> DataFrame:
-    return daily_prices(silver).select("currency", "event_date", "avg_price")
+def _daily_means(daily: DataFrame) -> DataFrame:
+    return daily.select("currency", "event_date", "avg_price")
 
 
-def filled_daily_prices(silver: DataFrame) -> DataFrame:
+def filled_daily_prices(daily: DataFrame) -> DataFrame:
     """A price for every calendar day of a currency's span, both carried forward and interpolated."""
     price = F.col("avg_price")
     gap = F.coalesce(F.datediff(F.lead("event_date").over(by_day()), "event_date"), F.lit(1))
     following = F.coalesce(F.lead(price).over(by_day()), price)
     return (
-        _daily_means(silver)
-        .withColumns({"gap": gap, "following": following})
+        daily.withColumns({"gap": gap, "following": following})
         .withColumn("days_stale", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)))
         .select(
             "currency",
@@ -42,7 +38,7 @@ def filled_daily_prices(silver: DataFrame) -> DataFrame:
     )
 
 
-def moving_averages(silver: DataFrame, fast: int = 50, slow: int = 200) -> DataFrame:
+def moving_averages(daily: DataFrame, fast: int = 50, slow: int = 200) -> DataFrame:
     """Means over the last `fast` and `slow` observed days, and the days on which the fast one crosses the slow."""
 
     def mean_of_last(days: int) -> Column:
@@ -52,27 +48,27 @@ def moving_averages(silver: DataFrame, fast: int = 50, slow: int = 200) -> DataF
     is_high = F.col(f"ma_{fast}") > F.col(f"ma_{slow}") * (1 + TOLERANCE)
     crossing = F.when(is_high != F.lag(is_high).over(by_day()), F.when(is_high, "up").otherwise("down"))
     means = {f"ma_{days}": mean_of_last(days) for days in (fast, slow)}
-    return _daily_means(silver).withColumns(means).withColumn("crossing", crossing)
+    return _daily_means(daily).withColumns(means).withColumn("crossing", crossing)
 
 
-def exponential_moving_averages(silver: DataFrame, spans: Sequence[int] = (12, 26)) -> DataFrame:
+def exponential_moving_averages(daily: DataFrame, spans: Sequence[int] = (12, 26)) -> DataFrame:
     """Exponential means over a currency's whole history. They are recursive, which a window cannot express."""
 
     def smooth(days: pd.DataFrame) -> pd.DataFrame:
         days = days.sort_values("event_date")
         return days.assign(**{f"ema_{span}": days["avg_price"].ewm(span=span, adjust=False).mean() for span in spans})
 
-    daily = _daily_means(silver)
-    schema = columns(daily.schema, **{f"ema_{span}": DOUBLE for span in spans})
-    return daily.groupBy("currency").applyInPandas(smooth, schema)
+    means = _daily_means(daily)
+    schema = columns(means.schema, **{f"ema_{span}": DOUBLE for span in spans})
+    return means.groupBy("currency").applyInPandas(smooth, schema)
 
 
-def rolling_volatility(silver: DataFrame, returns: int = 20) -> DataFrame:
+def rolling_volatility(daily: DataFrame, returns: int = 20) -> DataFrame:
     """The annualized standard deviation of the last `returns` daily log returns."""
     deviation = F.stddev_samp("log_return").over(by_day().rowsBetween(1 - returns, Window.currentRow))
     volatility = F.col("deviation") * math.sqrt(TRADING_DAYS_PER_YEAR)
     return (
-        daily_returns(silver)
+        daily_returns(daily)
         .where(F.isnotnull("previous_date"))
         .withColumns({"window_start": F.lag("event_date", returns - 1).over(by_day()), "deviation": deviation})
         .where(F.isnotnull("window_start"))
@@ -85,23 +81,22 @@ def rolling_volatility(silver: DataFrame, returns: int = 20) -> DataFrame:
     )
 
 
-def _with_previous_record(silver: DataFrame) -> DataFrame:
+def _with_previous_record(daily: DataFrame) -> DataFrame:
     """Daily prices with the highest price of all earlier days, `peak_price`, and the first day it was reached."""
     earliest_first = (-F.unix_date("event_date")).alias("earliness")
     earlier_days = by_day().rowsBetween(Window.unboundedPreceding, -1)
     return (
-        daily_prices(silver)
-        .withColumn("peak", F.max(F.struct("high_price", earliest_first)).over(earlier_days))
+        daily.withColumn("peak", F.max(F.struct("high_price", earliest_first)).over(earlier_days))
         .withColumns(
             {"peak_price": F.col("peak.high_price"), "peak_date": F.date_from_unix_date(-F.col("peak.earliness"))}
         )
     )
 
 
-def record_highs(silver: DataFrame) -> DataFrame:
+def record_highs(daily: DataFrame) -> DataFrame:
     """The days whose high beats every earlier day's. Equalling a record does not count."""
     return (
-        _with_previous_record(silver)
+        _with_previous_record(daily)
         .where(F.isnull("peak_price") | (F.col("high_price") > F.col("peak_price")))
         .select(
             "currency",
@@ -113,7 +108,7 @@ def record_highs(silver: DataFrame) -> DataFrame:
     )
 
 
-def max_drawdown(silver: DataFrame) -> DataFrame:
+def max_drawdown(daily: DataFrame) -> DataFrame:
     """The deepest fall from one day's high to a later day's low, and the first day back at that high."""
     fall = F.struct(
         (F.col("low_price") / F.col("peak_price")).alias("remaining_share"),
@@ -125,7 +120,7 @@ def max_drawdown(silver: DataFrame) -> DataFrame:
     recovered = (F.col("event_date") > F.col("worst.trough_date")) & (F.col("high_price") >= F.col("worst.peak_price"))
     details = ("peak_date", "peak_price", "trough_date", "trough_price", "remaining_share")
     return (
-        _with_previous_record(silver)
+        _with_previous_record(daily)
         .where(F.isnotnull("peak_price"))
         .withColumn("worst", F.min(fall).over(Window.partitionBy("currency")))
         .where("worst.remaining_share < 1")
@@ -134,12 +129,11 @@ def max_drawdown(silver: DataFrame) -> DataFrame:
     )
 
 
-def yearly_trend_fit(silver: DataFrame, min_days: int = 10) -> DataFrame:
+def yearly_trend_fit(daily: DataFrame, min_days: int = 10) -> DataFrame:
     """A least-squares line through each year's log prices, given as its price on January 1 and its yearly factor."""
     y, x = F.log("avg_price"), F.dayofyear("event_date") - 1
     return (
-        _daily_means(silver)
-        .groupBy("currency", F.year("event_date").alias("year"))
+        daily.groupBy("currency", F.year("event_date").alias("year"))
         .agg(
             F.count("*").alias("days"),
             F.exp(F.regr_intercept(y, x)).alias("start_price"),

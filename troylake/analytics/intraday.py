@@ -1,4 +1,4 @@
-"""Statistics over ticks, in order of instant and then price. No step sorts a whole currency in one task."""
+"""Statistics over `series.distinct_ticks`, in order of instant and then price. No task gets a whole currency."""
 
 from __future__ import annotations
 
@@ -12,28 +12,24 @@ from troylake.functions.prices import strays
 from troylake.operators.ordered import Series
 from troylake.operators.quantiles import exact_quantiles, sorted_median
 from troylake.operators.relational import evaluate_once, join_null_safe
-from troylake.operators.series import TICK_COLUMNS, TICK_SERIES, distinct_ticks, prices_in_force
+from troylake.operators.series import TICK_COLUMNS, TICK_SERIES, prices_in_force
 
 
-def daily_candles(quotes: DataFrame) -> DataFrame:
+def daily_candles(ticks: DataFrame) -> DataFrame:
     """Open, high, low and close per currency and UTC day, with the earliest instants of the high and the low."""
     in_order = F.struct("event_ts", "price")
-    return (
-        distinct_ticks(quotes)
-        .groupBy("currency", utc_date(F.col("event_ts")).alias("tick_date"))
-        .agg(
-            F.min(in_order)["price"].alias("open_price"),
-            F.max("price").alias("high_price"),
-            F.min("price").alias("low_price"),
-            F.max(in_order)["price"].alias("close_price"),
-            F.min(F.struct(-F.col("price"), "event_ts"))["event_ts"].alias("high_at"),
-            F.min(F.struct("price", "event_ts"))["event_ts"].alias("low_at"),
-            F.count("*").alias("ticks"),
-        )
+    return ticks.groupBy("currency", utc_date(F.col("event_ts")).alias("tick_date")).agg(
+        F.min(in_order)["price"].alias("open_price"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max(in_order)["price"].alias("close_price"),
+        F.min(F.struct(-F.col("price"), "event_ts"))["event_ts"].alias("high_at"),
+        F.min(F.struct("price", "event_ts"))["event_ts"].alias("low_at"),
+        F.count("*").alias("ticks"),
     )
 
 
-def time_weighted_daily_price(quotes: DataFrame) -> DataFrame:
+def time_weighted_daily_price(ticks: DataFrame) -> DataFrame:
     """Each day's mean price weighted by how long it was in force. A price carries over midnight."""
     instant = F.col("event_ts")
     midnight = floor_time(instant, DAY)
@@ -43,13 +39,13 @@ def time_weighted_daily_price(quotes: DataFrame) -> DataFrame:
     covered = F.coalesce(F.sum(ended), F.lit(0)) + final
     area = F.coalesce(F.sum(ended * F.col("previous.price")), F.lit(0.0)) + final * F.max_by("price", instant)
     return (
-        TICK_SERIES.with_previous(prices_in_force(quotes))
+        TICK_SERIES.with_previous(prices_in_force(ticks))
         .groupBy("currency", utc_date(instant).alias("tick_date"))
         .agg((covered / micros(SECOND)).alias("covered_seconds"), (area / covered).alias("weighted_price"))
     )
 
 
-def largest_tick_moves(quotes: DataFrame, top: int = 10) -> DataFrame:
+def largest_tick_moves(ticks: DataFrame, top: int = 10) -> DataFrame:
     """Each currency's `top` moves from one tick to the next. Rises and falls rank alike, earlier ones first.
 
     Spark applies a limit on a rank within each task before the shuffle, so a busy currency is never gathered.
@@ -57,7 +53,7 @@ def largest_tick_moves(quotes: DataFrame, top: int = 10) -> DataFrame:
     prices = F.col("price"), F.col("previous_price")
     ranking = Window.partitionBy("currency").orderBy(F.desc("move_factor"), "event_ts", "price")
     return (
-        TICK_SERIES.with_previous(distinct_ticks(quotes))
+        TICK_SERIES.with_previous(ticks)
         .withColumns({"previous_ts": F.col("previous.event_ts"), "previous_price": F.col("previous.price")})
         .where("price != previous_price")
         .withColumn("move_factor", F.greatest(*prices) / F.least(*prices))
@@ -81,22 +77,22 @@ def with_local_median(rows: DataFrame, series: Series, reach: int) -> DataFrame:
     return ranked.select(*rows.columns, sorted_median(F.col("ranked")).alias("median_price"))
 
 
-def price_spikes(quotes: DataFrame, reach: int = 5, tolerance: float = 0.05) -> DataFrame:
+def price_spikes(ticks: DataFrame, reach: int = 5, tolerance: float = 0.05) -> DataFrame:
     """Bad prints: ticks that lie more than `tolerance` from the median of the ticks around them."""
     return (
-        with_local_median(distinct_ticks(quotes), TICK_SERIES, reach)
+        with_local_median(ticks, TICK_SERIES, reach)
         .withColumn("price_ratio", F.col("price") / F.col("median_price"))
         .where(strays(F.col("price_ratio"), tolerance))
     )
 
 
-def price_validity_periods(quotes: DataFrame) -> DataFrame:
+def price_validity_periods(ticks: DataFrame) -> DataFrame:
     """The change history of each currency: from when until when each price was in force.
 
     Periods are formed block by block. Only a block's first and last period can go on in another block, so only
     these are formed again per currency.
     """
-    instants = TICK_SERIES.in_blocks(prices_in_force(quotes)).select(
+    instants = TICK_SERIES.in_blocks(prices_in_force(ticks)).select(
         "currency",
         "block",
         F.col("event_ts").alias("valid_from"),
@@ -134,14 +130,13 @@ def _join_periods(periods: DataFrame, *scope: str) -> DataFrame:
     return periods.withColumns(marks).where(~F.col("goes_on")).withColumns(joined).drop(*marks)
 
 
-def trailing_range(quotes: DataFrame, span: timedelta = DAY) -> DataFrame:
+def trailing_range(ticks: DataFrame, span: timedelta = DAY) -> DataFrame:
     """Each tick with the `low`, `high` and number of `ticks` of its currency over the `span` that ends with it.
 
     A sliding window would visit a whole span for every tick. Instead, time is divided into laps of one span. What
     a tick looks back on is then the start of its own lap and the end of the lap before. Each instant is echoed one
     span later, so both parts are running aggregates within a lap: forward over instants, backward over echoes.
     """
-    ticks = distinct_ticks(quotes)
     totals = {"low": F.min, "high": F.max, "ticks": F.sum}
     instants = ticks.groupBy("currency", "event_ts").agg(
         F.min("price").alias("low"), F.max("price").alias("high"), F.count("*").alias("ticks")
@@ -172,10 +167,10 @@ def trailing_range(quotes: DataFrame, span: timedelta = DAY) -> DataFrame:
     return join_null_safe(ticks, spans, ["currency", "event_ts"]).select(*TICK_COLUMNS, *totals)
 
 
-def monthly_price_quartiles(quotes: DataFrame) -> DataFrame:
+def monthly_price_quartiles(ticks: DataFrame) -> DataFrame:
     """The exact quartiles of the tick prices per currency and UTC month."""
     day = utc_date(F.col("event_ts"))
-    ticks = distinct_ticks(quotes).withColumns({"year": F.year(day), "month": F.month(day)})
+    dated = ticks.withColumns({"year": F.year(day), "month": F.month(day)})
     by_price = Series(keys=("currency", "year", "month"), order=("price", "event_ts"))
-    quartiles = exact_quantiles(ticks, by_price, {"q1_price": 0.25, "median_price": 0.5, "q3_price": 0.75})
+    quartiles = exact_quantiles(dated, by_price, {"q1_price": 0.25, "median_price": 0.5, "q3_price": 0.75})
     return quartiles.withColumnRenamed("size", "ticks")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from troylake.analytics import clipping, comovement, dashboard, estimates, indicators, intraday, rates, thinning
 from troylake.operators.cleaning import build_silver, timed_observations
 from troylake.operators.history import as_exported, prepare_history
+from troylake.operators.series import daily_prices, distinct_ticks
 from troylake.plans.raw_zone import read_sound_files
 from troylake.session import scratch_folder
 from troylake.sources.snapshot import read_input
@@ -18,6 +19,14 @@ TREND_START = date(2022, 7, 1)
 TREND_END = date(2023, 12, 31)
 
 
+def _daily(spark: SparkSession, snapshot: str) -> DataFrame:
+    return daily_prices(read_input(spark, snapshot, "loaded_prices"))
+
+
+def _ticks(spark: SparkSession, snapshot: str) -> DataFrame:
+    return distinct_ticks(read_input(spark, snapshot, "quotes"))
+
+
 def current_price(spark: SparkSession, snapshot: str) -> DataFrame:
     """The latest price in each currency, from live quotes and history together."""
     quotes, prepared = read_input(spark, snapshot, "quotes"), read_input(spark, snapshot, "history_prepared")
@@ -33,47 +42,47 @@ def price_trend(
 
 def daily_movement(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each day's absolute and percent change from the previous observed day."""
-    return dashboard.daily_movement(read_input(spark, snapshot, "loaded_prices"))
+    return dashboard.daily_movement(_daily(spark, snapshot))
 
 
 def monthly_average(spark: SparkSession, snapshot: str) -> DataFrame:
     """The mean price per currency and calendar month."""
-    return dashboard.monthly_average(read_input(spark, snapshot, "loaded_prices"))
+    return dashboard.monthly_average(_daily(spark, snapshot))
 
 
 def quarterly_analysis(spark: SparkSession, snapshot: str) -> DataFrame:
     """Price level, range and change per currency and quarter."""
-    return dashboard.quarterly_analysis(read_input(spark, snapshot, "loaded_prices"))
+    return dashboard.quarterly_analysis(_daily(spark, snapshot))
 
 
 def currency_analysis(spark: SparkSession, snapshot: str) -> DataFrame:
     """The coverage, price range and symbol of each currency."""
-    return dashboard.currency_analysis(read_input(spark, snapshot, "loaded_prices"))
+    return dashboard.currency_analysis(_daily(spark, snapshot))
 
 
 def kpi_cards(spark: SparkSession, snapshot: str) -> DataFrame:
     """Headline figures per currency: current price, latest change, and all-time high, low and mean."""
-    return dashboard.kpi_cards(read_input(spark, snapshot, "loaded_prices"))
+    return dashboard.kpi_cards(_daily(spark, snapshot))
 
 
 def calendar_drilldown(spark: SparkSession, snapshot: str) -> DataFrame:
     """Price summaries per currency for all time and for each year, quarter and month."""
-    return dashboard.calendar_drilldown(read_input(spark, snapshot, "loaded_prices"))
+    return dashboard.calendar_drilldown(_daily(spark, snapshot))
 
 
 def monthly_currency_matrix(spark: SparkSession, snapshot: str) -> DataFrame:
     """The monthly mean prices of the main currencies side by side."""
-    return dashboard.monthly_currency_matrix(read_input(spark, snapshot, "loaded_prices"))
+    return dashboard.monthly_currency_matrix(_daily(spark, snapshot))
 
 
 def year_over_year(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each month's mean price against the year before, with the mean since January."""
-    return dashboard.year_over_year(read_input(spark, snapshot, "loaded_prices"))
+    return dashboard.year_over_year(_daily(spark, snapshot))
 
 
 def period_returns(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each currency's change over the last week, month, quarter and year, and since new year."""
-    return dashboard.period_returns(read_input(spark, snapshot, "loaded_prices"))
+    return dashboard.period_returns(_daily(spark, snapshot))
 
 
 def raw_to_monthly_average(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -85,103 +94,103 @@ def raw_to_monthly_average(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def filled_daily_prices(spark: SparkSession, snapshot: str) -> DataFrame:
     """A daily price series without gaps, both carried forward and interpolated."""
-    return indicators.filled_daily_prices(read_input(spark, snapshot, "loaded_prices"))
+    return indicators.filled_daily_prices(_daily(spark, snapshot))
 
 
 def moving_averages(spark: SparkSession, snapshot: str) -> DataFrame:
     """The 50-day and 200-day moving averages and their crossings."""
-    return indicators.moving_averages(read_input(spark, snapshot, "loaded_prices"))
+    return indicators.moving_averages(_daily(spark, snapshot))
 
 
 def exponential_moving_averages(spark: SparkSession, snapshot: str) -> DataFrame:
     """The 12-day and 26-day exponential moving averages."""
-    return indicators.exponential_moving_averages(read_input(spark, snapshot, "loaded_prices"))
+    return indicators.exponential_moving_averages(_daily(spark, snapshot))
 
 
 def rolling_volatility(spark: SparkSession, snapshot: str) -> DataFrame:
     """The annualized volatility of the last 20 daily returns."""
-    return indicators.rolling_volatility(read_input(spark, snapshot, "loaded_prices"))
+    return indicators.rolling_volatility(_daily(spark, snapshot))
 
 
 def max_drawdown(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each currency's deepest fall from an earlier high, and when it recovered."""
-    return indicators.max_drawdown(read_input(spark, snapshot, "loaded_prices"))
+    return indicators.max_drawdown(_daily(spark, snapshot))
 
 
 def record_highs(spark: SparkSession, snapshot: str) -> DataFrame:
     """The days on which a currency set a new all-time high."""
-    return indicators.record_highs(read_input(spark, snapshot, "loaded_prices"))
+    return indicators.record_highs(_daily(spark, snapshot))
 
 
 def yearly_trend_fit(spark: SparkSession, snapshot: str) -> DataFrame:
     """A growth trend line per currency and year."""
-    return indicators.yearly_trend_fit(read_input(spark, snapshot, "loaded_prices"))
+    return indicators.yearly_trend_fit(_daily(spark, snapshot))
 
 
 def currency_return_correlation(spark: SparkSession, snapshot: str) -> DataFrame:
     """How closely the weekly price moves of each two currencies follow each other."""
-    return comovement.return_correlations(read_input(spark, snapshot, "loaded_prices"))
+    return comovement.return_correlations(_daily(spark, snapshot))
 
 
 def currency_blocs(spark: SparkSession, snapshot: str) -> DataFrame:
     """Groups of currencies that move together, directly or through a chain of partners."""
-    return comovement.currency_blocs(read_input(spark, snapshot, "loaded_prices"))
+    return comovement.currency_blocs(_daily(spark, snapshot))
 
 
 def daily_candles(spark: SparkSession, snapshot: str) -> DataFrame:
     """Open, high, low and close of the live quotes per currency and day."""
-    return intraday.daily_candles(read_input(spark, snapshot, "quotes"))
+    return intraday.daily_candles(_ticks(spark, snapshot))
 
 
 def time_weighted_daily_price(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each day's mean price weighted by how long it was in force."""
-    return intraday.time_weighted_daily_price(read_input(spark, snapshot, "quotes"))
+    return intraday.time_weighted_daily_price(_ticks(spark, snapshot))
 
 
 def largest_tick_moves(spark: SparkSession, snapshot: str) -> DataFrame:
     """The ten largest moves from one tick to the next in each currency."""
-    return intraday.largest_tick_moves(read_input(spark, snapshot, "quotes"))
+    return intraday.largest_tick_moves(_ticks(spark, snapshot))
 
 
 def price_spikes(spark: SparkSession, snapshot: str) -> DataFrame:
     """Ticks that lie more than 5% from the median of the ticks around them."""
-    return intraday.price_spikes(read_input(spark, snapshot, "quotes"))
+    return intraday.price_spikes(_ticks(spark, snapshot))
 
 
 def price_validity_periods(spark: SparkSession, snapshot: str) -> DataFrame:
     """From when until when each price was in force."""
-    return intraday.price_validity_periods(read_input(spark, snapshot, "quotes"))
+    return intraday.price_validity_periods(_ticks(spark, snapshot))
 
 
 def monthly_price_quartiles(spark: SparkSession, snapshot: str) -> DataFrame:
     """The exact median and quartiles of the live prices per currency and month."""
-    return intraday.monthly_price_quartiles(read_input(spark, snapshot, "quotes"))
+    return intraday.monthly_price_quartiles(_ticks(spark, snapshot))
 
 
 def trailing_day_range(spark: SparkSession, snapshot: str) -> DataFrame:
     """Every tick with the low, high and tick count of its currency's preceding 24 hours."""
-    ranges = intraday.trailing_range(read_input(spark, snapshot, "quotes"))
+    ranges = intraday.trailing_range(_ticks(spark, snapshot))
     return ranges.withColumnsRenamed({name: f"{name}_24h" for name in ("low", "high", "ticks")})
 
 
 def significant_price_moves(spark: SparkSession, snapshot: str) -> DataFrame:
     """The ticks that moved at least 1% from the last one kept."""
-    return thinning.significant_price_moves(read_input(spark, snapshot, "quotes"))
+    return thinning.significant_price_moves(_ticks(spark, snapshot))
 
 
 def sigma_clipped_daily_price(spark: SparkSession, snapshot: str) -> DataFrame:
     """Daily mean prices after outliers have been removed until none is left."""
-    return clipping.sigma_clipped_daily_price(read_input(spark, snapshot, "quotes"))
+    return clipping.sigma_clipped_daily_price(_ticks(spark, snapshot))
 
 
 def implied_exchange_rates(spark: SparkSession, snapshot: str) -> DataFrame:
     """The dollar rate that each foreign tick implies together with the latest USD tick."""
-    return rates.implied_exchange_rates(read_input(spark, snapshot, "quotes"))
+    return rates.implied_exchange_rates(_ticks(spark, snapshot))
 
 
 def daily_exchange_rates(spark: SparkSession, snapshot: str) -> DataFrame:
     """The dollar rate that silver's daily mean prices imply for each currency."""
-    return rates.daily_exchange_rates(read_input(spark, snapshot, "loaded_prices"))
+    return rates.daily_exchange_rates(_daily(spark, snapshot))
 
 
 def approx_price_quantiles(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from troylake.functions.clock import DAY, HOUR, floor_time, shift_time
 from troylake.operators.ordered import Series
-from troylake.operators.series import TICK_COLUMNS, daily_prices, timed_quotes
+from troylake.operators.series import TICK_COLUMNS
 from troylake.schemas import BASE_CURRENCY
 
 
@@ -21,12 +21,12 @@ def pair_with_base(prices: DataFrame, period: str, price: str) -> DataFrame:
     return prices.where(~is_base).join(dollars, period).select("currency", period, price, "usd_price", rate)
 
 
-def daily_exchange_rates(silver: DataFrame) -> DataFrame:
+def daily_exchange_rates(daily: DataFrame) -> DataFrame:
     """The rate implied by the daily means, for the days that a currency shares with the dollar."""
-    return pair_with_base(daily_prices(silver), "event_date", "avg_price")
+    return pair_with_base(daily, "event_date", "avg_price")
 
 
-def implied_exchange_rates(quotes: DataFrame, max_age: timedelta = HOUR) -> DataFrame:
+def implied_exchange_rates(ticks: DataFrame, max_age: timedelta = HOUR) -> DataFrame:
     """Each foreign tick with the latest USD tick that is neither later nor more than `max_age` older.
 
     This as-of join compares no pairs. Both sides are merged into one series per day, along which the latest USD
@@ -36,7 +36,7 @@ def implied_exchange_rates(quotes: DataFrame, max_age: timedelta = HOUR) -> Data
     lap = max(DAY, max_age)
     last_use = F.when(is_foreign, instant).otherwise(shift_time(instant, max_age))
     merged = (
-        timed_quotes(quotes.where(F.isnotnull("currency")))
+        ticks.where(F.isnotnull("currency"))
         .groupBy("currency", "event_ts", F.when(is_foreign, F.col("price")).alias("foreign_price"))
         .agg(F.max("price").alias("price"))
         .select(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troylake.functions.prices import TOLERANCE
-from troylake.operators.series import TICK_SERIES, distinct_ticks
+from troylake.operators.series import TICK_SERIES
 
 _SUMMARIES = (
     "currency string, block int, size long, "
@@ -32,11 +32,11 @@ _STATES = "currency string, block int, anchor double, kept long, skipped long"
 _MOVES = "currency string, move_no long, event_ts long, price double, previous_price double, skipped_ticks long"
 
 
-def significant_price_moves(quotes: DataFrame, threshold: float = 0.01) -> DataFrame:
+def significant_price_moves(ticks: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Each currency's first tick, and every tick at least `threshold` above or below the last one kept."""
     band = Band(1 - threshold, 1 + threshold)
     blocks = (
-        TICK_SERIES.in_blocks(distinct_ticks(quotes))
+        TICK_SERIES.in_blocks(ticks)
         .select("currency", "block", F.unix_micros("event_ts").alias("event_ts"), "price")
         .groupBy("currency", "block")
     )

@@ -7,7 +7,6 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from troylake.analytics import dashboard as measures
 from troylake.catalog import QUERIES
 from troylake.errors import DataError
 from troylake.operators.documents import quotes_from_messages
@@ -17,6 +16,7 @@ from troylake.plans import history as history_jobs
 from troylake.plans import raw_zone, star
 from troylake.plans import refresh as refresh_job
 from troylake.plans import silver as silver_jobs
+from troylake.plans.dashboard import store_dashboard
 from troylake.plans.lake import LakePaths
 from troylake.quality.loads import quarantine_table, rejected_rows
 from troylake.quality.raw_zone import file_status_report, gated_quotes
@@ -41,16 +41,6 @@ LIVE_TABLES = {
     "feed-sessions": monitors.track_feed_sessions,
 }
 
-DASHBOARD_MEASURES = (
-    measures.current_price,
-    measures.kpi_cards,
-    measures.price_trend,
-    measures.daily_movement,
-    measures.monthly_average,
-    measures.quarterly_analysis,
-    measures.currency_analysis,
-)
-
 _ROWS_SHOWN = 50
 
 
@@ -222,11 +212,9 @@ def refresh(
 
 
 @command
-def dashboard(spark: SparkSession, silver: str, output: str) -> None:
-    """Store each of the dashboard's measures over silver in a subfolder of the output."""
-    rows = silver_table(spark, silver).read()
-    for measure in DASHBOARD_MEASURES:
-        _deliver(measure(rows), f"{output}/{measure.__name__}")
+def dashboard(spark: SparkSession, warehouse: str, output: str) -> None:
+    """Store each of the dashboard's measures in a subfolder of the output."""
+    store_dashboard(Warehouse(spark, warehouse), output)
 
 
 @command

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 ASCII_SPACE = " \t\n\v\f\r"
 
 _DAY = r"(?s)\A\s*(?!0000)\d{4}(?:-\d\d?(?:-\d\d?(?:[T ].*+)?)?)?\s*\z"
-_INSTANT = r"\A\s*(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?\s*\z"
+_INSTANT = r"\A\s*(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?\s*\z"
 _NUMBER = r"(?i)\A\s*(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:e[+-]?\d++)?|nan|[+-]?inf(?:inity)?)\s*\z"
 _INTEGER = r"\A\s*[+-]?\d+\s*\z"
 
@@ -35,13 +35,19 @@ def parse_date(text: Column) -> Column:
 def parse_instant(text: Column) -> Column:
     """The moment of an ISO 8601 text. No zone means UTC, and a bare date means midnight."""
     bare = trim_ascii(text)
-    zoned = (
-        F.when(text.contains("Z"), text)
-        .when(F.length(bare) == len("yyyy-MM-dd"), F.concat(bare, F.lit("T00:00:00Z")))
-        .when(F.substring(bare, -len("+HH:mm"), 1).isin("+", "-"), bare)
-        .otherwise(F.concat(bare, F.lit("Z")))
+    clock, offset = F.left(bare, F.length(bare) - len("+HH:mm")), F.right(bare, F.lit(len("+HH:mm")))
+    offset_micros = offset.try_cast("interval hour to minute").cast("long") * 60_000_000
+
+    def in_utc(start: Column, rest: str = "Z") -> Column:
+        return F.concat(start, F.lit(rest)).try_cast("timestamp")
+
+    instant = (
+        F.when(text.contains("Z"), text.try_cast("timestamp"))
+        .when(F.length(bare) == len("yyyy-MM-dd"), in_utc(bare, "T00:00:00Z"))
+        .when(offset.substr(1, 1).isin("+", "-"), F.timestamp_micros(F.unix_micros(in_utc(clock)) - offset_micros))
+        .otherwise(in_utc(bare))
     )
-    return F.when(text.rlike(_INSTANT), zoned.try_cast("timestamp"))
+    return F.when(text.rlike(_INSTANT), instant)
 
 
 def parse_price(text: Column) -> Column:

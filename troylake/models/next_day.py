@@ -18,9 +18,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from troylake.functions.currency import is_currency_code
 from troylake.functions.prices import TOLERANCE
-from troylake.operators.series import by_day, daily_prices
+from troylake.operators.series import by_day, coded_currencies
 from troylake.session import spool
 
 log = logging.getLogger(__name__)
@@ -44,13 +43,13 @@ class Backtest:
     errors: dict[str, dict[str, float]]
 
 
-def forecast_prices(silver: DataFrame, test_from: date, model_path: str) -> Backtest:
+def forecast_prices(daily: DataFrame, test_from: date, model_path: str) -> Backtest:
     """Fit a ridge regression of the log return on the days before `test_from` and store it at `model_path`.
 
     The error is the root mean square of the log of forecast over actual. The baseline repeats the previous price.
     """
     log_return = F.log(F.col("actual_price") / F.col("previous_price"))
-    examples = _examples(silver, test_from, _PRICE_SCALE).withColumn("label", log_return)
+    examples = _examples(daily, test_from, _PRICE_SCALE).withColumn("label", log_return)
     model, _ = _fit(LinearRegression(regParam=0.001, solver="normal"), examples, model_path)
     scored = model.transform(examples) if model else examples.withColumn("prediction", F.lit(0.0))
 
@@ -59,13 +58,13 @@ def forecast_prices(silver: DataFrame, test_from: date, model_path: str) -> Back
     return Backtest(model, predictions, _errors(scored, F.col("prediction"), 0.0, F.sqrt))
 
 
-def classify_direction(silver: DataFrame, test_from: date, model_path: str) -> Backtest:
+def classify_direction(daily: DataFrame, test_from: date, model_path: str) -> Backtest:
     """Fit a logistic regression of a rise on the days before `test_from` and store it at `model_path`.
 
     The error is the mean squared error of the probability. The baseline is the share of rises in the train rows.
     """
     rose = F.col("actual_price") > F.col("previous_price") * (1 + TOLERANCE)
-    examples = _examples(silver, test_from, _DIRECTION_SCALE).withColumns({"rose": rose, "label": rose.cast("double")})
+    examples = _examples(daily, test_from, _DIRECTION_SCALE).withColumns({"rose": rose, "label": rose.cast("double")})
     estimator = LogisticRegression(regParam=0.05, tol=1e-4, family="binomial")
     model, share_of_rises = _fit(estimator, examples, model_path)
     if model:
@@ -78,7 +77,7 @@ def classify_direction(silver: DataFrame, test_from: date, model_path: str) -> B
     return Backtest(model, predictions, _errors(scored, F.col("rise_probability"), share_of_rises, lambda mean: mean))
 
 
-def _examples(silver: DataFrame, test_from: date, scale: float) -> DataFrame:
+def _examples(daily: DataFrame, test_from: date, scale: float) -> DataFrame:
     """One row per currency and day that has `EARLIER_DAYS` before it. The features never see the day's own price."""
     previous, *older = (F.lag("avg_price", back).over(by_day()) for back in range(1, EARLIER_DAYS + 1))
     features = [
@@ -86,7 +85,7 @@ def _examples(silver: DataFrame, test_from: date, scale: float) -> DataFrame:
         F.log(F.datediff("event_date", F.lag("event_date").over(by_day()))),
         *((F.weekday("event_date") == weekday).cast("double") for weekday in (0, 5, 6)),
     ]
-    examples = daily_prices(silver.where(is_currency_code(F.col("currency")))).select(
+    examples = coded_currencies(daily).select(
         "currency",
         "event_date",
         F.when(F.col("event_date") < test_from, "train").otherwise("test").alias("split"),

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from troylake.models import anomalies, next_day, regimes, volatility
+from troylake.operators.series import daily_prices
 from troylake.session import scratch_folder
 from troylake.sources.snapshot import read_input
 
@@ -14,26 +15,30 @@ from troylake.sources.snapshot import read_input
 TEST_FROM = date(2024, 1, 1)
 
 
+def _daily(spark: SparkSession, snapshot: str) -> DataFrame:
+    return daily_prices(read_input(spark, snapshot, "loaded_prices"))
+
+
 def next_day_price_forecast(spark: SparkSession, snapshot: str, test_from: date = TEST_FROM) -> DataFrame:
     """A forecast of each day's price from the days before it, beside the actual price."""
-    silver = read_input(spark, snapshot, "loaded_prices")
-    return next_day.forecast_prices(silver, test_from, scratch_folder(spark, "price-model")).predictions
+    daily = _daily(spark, snapshot)
+    return next_day.forecast_prices(daily, test_from, scratch_folder(spark, "price-model")).predictions
 
 
 def price_direction_classifier(spark: SparkSession, snapshot: str, test_from: date = TEST_FROM) -> DataFrame:
     """The probability that each day's price rises, beside what it did."""
-    silver = read_input(spark, snapshot, "loaded_prices")
-    return next_day.classify_direction(silver, test_from, scratch_folder(spark, "direction-model")).predictions
+    daily = _daily(spark, snapshot)
+    return next_day.classify_direction(daily, test_from, scratch_folder(spark, "direction-model")).predictions
 
 
 def market_regime_clusters(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each currency's months in three regimes of growth and volatility."""
-    return regimes.market_regimes(read_input(spark, snapshot, "loaded_prices"))
+    return regimes.market_regimes(_daily(spark, snapshot))
 
 
 def volatility_forecast(spark: SparkSession, snapshot: str) -> DataFrame:
     """A GARCH(1,1) fit and the next day's volatility for each currency."""
-    return volatility.volatility_forecast(read_input(spark, snapshot, "loaded_prices"))
+    return volatility.volatility_forecast(_daily(spark, snapshot))
 
 
 def quote_anomaly_scores(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -10,17 +10,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from troylake.functions.currency import is_currency_code
-from troylake.operators.series import daily_returns
+from troylake.operators.series import coded_currencies, daily_returns
 from troylake.session import spool
 
 FEATURES = ("growth", "volatility")
 
 
-def monthly_behaviour(silver: DataFrame, max_gap_days: int = 7, min_returns: int = 5) -> DataFrame:
+def monthly_behaviour(daily: DataFrame, max_gap_days: int = 7, min_returns: int = 5) -> DataFrame:
     """Per currency and month: the mean daily growth factor and the standard deviation of the log returns."""
     return (
-        daily_returns(silver.where(is_currency_code(F.col("currency"))))
+        daily_returns(coded_currencies(daily))
         .where(F.datediff("event_date", "previous_date") <= max_gap_days)
         .groupBy("currency", F.year("event_date").alias("year"), F.month("event_date").alias("month"))
         .agg(
@@ -33,12 +32,12 @@ def monthly_behaviour(silver: DataFrame, max_gap_days: int = 7, min_returns: int
     )
 
 
-def market_regimes(silver: DataFrame, regimes: int = 3, restarts: int = 4) -> DataFrame:
+def market_regimes(daily: DataFrame, regimes: int = 3, restarts: int = 4) -> DataFrame:
     """Each currency-month with its `regime`, numbered from 0 by rising volatility.
 
     k-means can settle in a poor split, so it is started several times and the tightest result is taken.
     """
-    months = spool(monthly_behaviour(silver), "currency-months")
+    months = spool(monthly_behaviour(daily), "currency-months")
     moments = months.agg(*(F.array(F.avg(name), F.stddev_pop(name)).alias(name) for name in FEATURES)).first()
     if not any(deviation for _, deviation in moments):
         return months.withColumn("regime", F.lit(0))
@@ -46,7 +45,7 @@ def market_regimes(silver: DataFrame, regimes: int = 3, restarts: int = 4) -> Da
     standardized = [(F.col(name) - mean) / (deviation or 1.0) for name, (mean, deviation) in moments.asDict().items()]
     points = months.withColumn("features", array_to_vector(F.array(*standardized)))
 
-    @inheritable_thread_target(silver.sparkSession)
+    @inheritable_thread_target(daily.sparkSession)
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=regimes, seed=seed, maxIter=100, tol=1e-3).fit(points)
 

@@ -25,7 +25,7 @@ _GRID = np.concatenate([[0.0], 1 / (1 + np.exp(np.linspace(8, -8, 25))), [1.0]])
 _REFINEMENTS = 4
 
 
-def volatility_forecast(silver: DataFrame, min_returns: int = 30) -> DataFrame:
+def volatility_forecast(daily: DataFrame, min_returns: int = 30) -> DataFrame:
     """Per currency whose price moves: the most likely `alpha` and `beta`, and the next day's volatility."""
 
     @F.pandas_udf(", ".join(f"{name} double" for name in _FIT))
@@ -33,7 +33,7 @@ def volatility_forecast(silver: DataFrame, min_returns: int = 30) -> DataFrame:
         return pd.DataFrame(map(fit_garch, series), columns=_FIT)
 
     return (
-        daily_returns(silver)
+        daily_returns(daily)
         .where(F.isnotnull("log_return"))
         .groupBy("currency")
         .agg(
@@ -43,7 +43,7 @@ def volatility_forecast(silver: DataFrame, min_returns: int = 30) -> DataFrame:
         )
         .where((F.col("return_count") >= min_returns) & (F.col("base_variance") > TOLERANCE**2))
         # The series are few bytes but much work, so they must not be coalesced into one task.
-        .repartition(silver.sparkSession.sparkContext.defaultParallelism)
+        .repartition(daily.sparkSession.sparkContext.defaultParallelism)
         .withColumn("fit", fit("returns"))
         .select("currency", "return_count", "base_variance", "fit.*")
     )

@@ -51,11 +51,11 @@ def _parse_object(rows: DataFrame, text: Column, shape: T.DataType) -> DataFrame
     middle element of an array, between two seals made from its own hash. Anything but one whole value either
     breaks the array or displaces a seal.
     """
-    digest = F.xxhash64("_text").cast("string")
-    seal = F.concat(F.lit('{"_seal":"'), digest, F.lit('"}'))
+    hashed = rows.withColumn("_text", text).withColumn("_digest", F.hex(F.xxhash64("_text")))
+    seal = F.concat(F.lit('{"_seal":"'), "_digest", F.lit('"}'))
     sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), "_text", F.lit(","), seal, F.lit("]}"))
-    envelope = F.from_json(sealed, columns(items=T.ArrayType(shape), corrupt=STRING), _STANDARD_JSON)
-    parsed = evaluate_once(rows.withColumn("_text", text), _envelope=envelope, _digest=digest)
+    schema = columns(items=T.ArrayType(shape), corrupt=STRING)
+    parsed = evaluate_once(hashed, _envelope=F.from_json(sealed, schema, _STANDARD_JSON))
 
     opening, fields, closing = (F.get("_envelope.items", index) for index in range(3))
     sealed_in = (opening["_seal"] == F.col("_digest")) & (closing["_seal"] == F.col("_digest"))

@@ -90,25 +90,31 @@ class Series:
         only the replaced columns and be able to combine its own results, as `sum`, `min`, `max` and `max_by` are.
         What the other blocks contribute enters a block as an extra row at either end.
         """
+        backward = backward or {}
+        aggregates = forward | backward
+
+        def over(before: WindowSpec, after: WindowSpec) -> dict[str, Column]:
+            return {name: value.over(after if name in backward else before) for name, value in aggregates.items()}
+
+        def up_to_row(direction: Callable[[str], Column]) -> WindowSpec:
+            in_order = Window.partitionBy(*self.keys, "block").orderBy(*map(direction, ("_end", *self.order)))
+            return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
         blocks = self.in_blocks(rows).drop("before_block")
-        aggregates = {**forward, **(backward or {})}
-        totals = blocks.groupBy(*self.keys, "block").agg(*(value.alias(name) for name, value in aggregates.items()))
-
-        passes = [(forward, self.earlier_blocks(), -1, F.asc)]
-        if backward:
-            passes.append((backward, self.later_blocks(), 1, F.desc))
-        seeded, results = blocks.withColumn("_end", F.lit(0)), {}
-        for values, other_blocks, end, direction in passes:
-            carried = [value.over(other_blocks).alias(name) for name, value in values.items()]
-            seeds = totals.select(*self.keys, "block", F.lit(end).alias("_end"), *carried)
-            seeded = seeded.unionByName(seeds, allowMissingColumns=True)
-            so_far = (
-                Window.partitionBy(*self.keys, "block")
-                .orderBy(*map(direction, ("_end", *self.order)))
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            )
-            results |= {name: value.over(so_far) for name, value in values.items()}
-        return seeded.withColumns(results).where(F.col("_end") == 0).drop("block", "_end")
+        carried = (
+            blocks.groupBy(*self.keys, "block")
+            .agg(*(value.alias(name) for name, value in aggregates.items()))
+            .withColumns(over(self.earlier_blocks(), self.later_blocks()))
+            .dropna(how="all", subset=list(aggregates))
+            .withColumn("_end", F.explode(F.lit([-1, 1])))
+        )
+        return (
+            blocks.withColumn("_end", F.lit(0))
+            .unionByName(carried, allowMissingColumns=True)
+            .withColumns(over(up_to_row(F.asc), up_to_row(F.desc)))
+            .where(F.col("_end") == 0)
+            .drop("block", "_end")
+        )
 
     def with_nearby(self, rows: DataFrame, name: str, reach: int, value: Callable[[WindowSpec], Column]) -> DataFrame:
         """Add column `name` as `value(window)`, a window expression that looks at most `reach` rows either way.

@@ -1,13 +1,18 @@
-"""The two price series that the reports start from: ticks from live quotes, and days from silver.
+"""The two price series that the analytics start from: ticks from live quotes, and daily prices from silver.
 
+Deriving them is most of the work, so a job that runs several analytics can store them once and pass them to each.
 Currencies match exactly and null is a currency of its own. Prices of different currencies are never mixed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+import operator
+from datetime import date
+
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from troylake.functions.currency import is_currency_code
 from troylake.functions.prices import is_usable_price
 from troylake.functions.text import parse_instant
 from troylake.operators.ordered import Series
@@ -32,9 +37,9 @@ def distinct_ticks(quotes: DataFrame) -> DataFrame:
     return timed_quotes(quotes).select(*TICK_COLUMNS).distinct()
 
 
-def prices_in_force(quotes: DataFrame) -> DataFrame:
+def prices_in_force(ticks: DataFrame) -> DataFrame:
     """One tick per currency and instant. Of several prices at one instant the highest comes last and stays."""
-    return timed_quotes(quotes).groupBy("currency", "event_ts").agg(F.max("price").alias("price"))
+    return ticks.groupBy("currency", "event_ts").agg(F.max("price").alias("price"))
 
 
 def usable_prices(silver: DataFrame) -> DataFrame:
@@ -42,22 +47,31 @@ def usable_prices(silver: DataFrame) -> DataFrame:
     return silver.where(is_usable_price(F.col("gold_price")))
 
 
-def price_summary() -> list[Column]:
-    """Aggregates of silver rows: `avg_price`, `low_price`, `high_price` and `observations`."""
-    return [
-        F.avg("gold_price").alias("avg_price"),
-        F.min("gold_price").alias("low_price"),
-        F.max("gold_price").alias("high_price"),
-        F.count("*").alias("observations"),
-    ]
+def between_days(silver: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """The rows from `start` to `end`, both included and both optional. Stored silver skips the other years."""
+    for bound, keeps in ((start, operator.ge), (end, operator.le)):
+        if bound:
+            silver = silver.where(keeps(F.col("event_date"), bound))
+            if "year" in silver.columns:
+                silver = silver.where(keeps(F.col("year"), bound.year))
+    return silver
 
 
 def daily_prices(silver: DataFrame) -> DataFrame:
-    """The price summary per currency and observed day.
+    """Per currency and observed day: the `avg_price`, `low_price` and `high_price` of its usable `observations`.
 
     However many rows a currency has, it has one row per calendar day here, so windows over `by_day` stay small.
     """
-    return usable_prices(silver).groupBy("currency", "event_date").agg(*price_summary())
+    return (
+        usable_prices(silver)
+        .groupBy("currency", "event_date")
+        .agg(
+            F.avg("gold_price").alias("avg_price"),
+            F.min("gold_price").alias("low_price"),
+            F.max("gold_price").alias("high_price"),
+            F.count("*").alias("observations"),
+        )
+    )
 
 
 def by_day() -> WindowSpec:
@@ -65,10 +79,15 @@ def by_day() -> WindowSpec:
     return Window.partitionBy("currency").orderBy("event_date")
 
 
-def daily_returns(silver: DataFrame) -> DataFrame:
+def coded_currencies(daily: DataFrame) -> DataFrame:
+    """The days of currencies with a proper code. It is tested once per day, not pushed down to every silver row."""
+    return evaluate_once(daily, is_coded=is_currency_code(F.col("currency"))).where("is_coded").drop("is_coded")
+
+
+def daily_returns(daily: DataFrame) -> DataFrame:
     """Daily mean prices with the `previous_date`, `previous_price` and `log_return`, null on a first day."""
     previous = F.lag("avg_price").over(by_day())
-    return daily_prices(silver).select(
+    return daily.select(
         "currency",
         "event_date",
         "avg_price",

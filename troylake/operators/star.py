@@ -79,3 +79,8 @@ def join_star(fact: DataFrame, dim_date: DataFrame, dim_time: DataFrame, dim_cur
         .join(dim_currency, "currency_id", "left")
         .select("full_date", "day", "month", "year", "full_time", "currency_name", "symbol", "price", "exchangeRate")
     )
+
+
+def as_observations(resolved: DataFrame) -> DataFrame:
+    """The rows of `join_star` under silver's column names, so that the analytics can read the warehouse too."""
+    return resolved.select("full_date", "price", "currency_name").toDF("event_date", "gold_price", "currency")

@@ -87,7 +87,9 @@ def spool(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions inside the block. The lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+    # Without this, a small result would be kept in as many pieces as the shuffle is wide.
+    with setting(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
     try:
         yield rows
     finally:

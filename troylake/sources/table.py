@@ -6,7 +6,6 @@ import dataclasses
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -22,12 +21,12 @@ MAX_BROADCAST_FINGERPRINTS = 4_000_000
 
 @dataclass(frozen=True)
 class Extent:
-    """Where some rows belong in a table: their partition folders and their range of the sort column."""
+    """Where some rows belong in a table: their partition folders, and their first and last day since the epoch."""
 
     folders: list[str]
     rows: int
-    low: Any
-    high: Any
+    first_day: int
+    last_day: int
 
 
 @dataclass(frozen=True, eq=False)
@@ -36,7 +35,7 @@ class Table:
 
     `partitions` maps each partition column to the expression that computes it. Its values must be few and plain,
     such as years, months or bucket numbers. Within a partition, rows are dealt to files by `clustered_by` and
-    sorted by `sorted_by`, so that many tasks share the write and range filters skip whole files.
+    sorted by the date column `sorted_by`, so that many tasks share the write and date filters skip whole files.
     """
 
     spark: SparkSession
@@ -92,7 +91,8 @@ class Table:
             extent = self._extent(rows)
             stored = self.read(extent)
             if self.sorted_by:
-                stored = stored.where(F.col(self.sorted_by).between(extent.low, extent.high))
+                days = (F.date_from_unix_date(F.lit(day)) for day in (extent.first_day, extent.last_day))
+                stored = stored.where(F.col(self.sorted_by).between(*days))
             if extent.rows <= MAX_BROADCAST_FINGERPRINTS:
                 fingerprints = F.broadcast(rows.select(F.xxhash64(*keys).alias("_fingerprint")))
                 stored = stored.join(fingerprints, F.xxhash64(*keys) == F.col("_fingerprint"), "left_semi")
@@ -152,18 +152,18 @@ class Table:
             storage.touch(self.spark, f"{self._staging}/_PUBLISHED")
 
     def _extent(self, rows: DataFrame) -> Extent:
-        value = F.col(self.sorted_by) if self.sorted_by else F.lit(0)
+        day = F.unix_date(self.sorted_by) if self.sorted_by else F.lit(0)
         groups = (
             rows.groupBy(*(expression.alias(name) for name, expression in self.partitions.items()))
-            .agg(F.count("*").alias("rows"), F.min(value).alias("low"), F.max(value).alias("high"))
+            .agg(F.count("*").alias("rows"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
             .where("rows > 0")
             .collect()
         )
         return Extent(
             folders=["/".join([self.path, *(f"{name}={group[name]}" for name in self.partitions)]) for group in groups],
             rows=sum(group.rows for group in groups),
-            low=min((group.low for group in groups), default=None),
-            high=max((group.high for group in groups), default=None),
+            first_day=min((group.first_day for group in groups), default=0),
+            last_day=max((group.last_day for group in groups), default=0),
         )
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
