@@ -1,6 +1,7 @@
 """The command line, from an empty folder to a checked warehouse."""
 
 import shlex
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -92,6 +93,13 @@ def test_named_query(run, sample_snapshot, capsys):
     assert "rows_kept" in capsys.readouterr().out
 
 
+def test_every_command_and_query_is_documented():
+    root = Path(__file__).parents[1]
+    for names, document in ((cli.COMMANDS, "README.md"), (cli.QUERIES, "docs/queries.md")):
+        text = (root / document).read_text(encoding="utf-8")
+        assert [name for name in names if f"`{name}`" not in text] == []
+
+
 def test_scratch_data_goes_to_the_configured_folder(spark):
     assert scratch_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -45,7 +45,7 @@ def test_anything_but_one_standard_object_is_malformed(spark):
     assert_rows(decoded, [(number, True, None, None, None) for number in range(len(documents))])
 
 
-def test_damaged_documents_are_judged_like_a_strict_parser_would(spark):
+def test_damaged_documents_are_marked_as_a_strict_parser_would(spark):
     rng, documents = random.Random(0), []
     for _ in range(5000):
         text = '{"price": -1.5e2, "currency": "a\\"b\\\\", "tags": [true, null, {"x": "\\u00e9"}], "updatedAt": ""}'
@@ -54,11 +54,11 @@ def test_damaged_documents_are_judged_like_a_strict_parser_would(spark):
             text = text[:at] + rng.choice(["", *"{}[]\",:\\' \n0e.-x/"]) + text[at + rng.choice([0, 1, 1, 5]) :]
         documents.append(text)
     rows = payloads(spark, documents)
-    verdicts = [(number, not is_one_object(text)) for number, text in enumerate(documents)]
+    expected = [(number, not is_one_object(text)) for number, text in enumerate(documents)]
 
-    assert_rows(decode_quotes(rows, "payload").select("id", "malformed"), verdicts)
-    assert_rows(mark_malformed(rows, "payload").select("id", "malformed"), verdicts)
-    sound = [(number,) for number, malformed in verdicts if not malformed]
+    assert_rows(decode_quotes(rows, "payload").select("id", "malformed"), expected)
+    assert_rows(mark_malformed(rows, "payload").select("id", "malformed"), expected)
+    sound = [(number,) for number, malformed in expected if not malformed]
     assert_rows(explode_fields(rows, "payload").select("id").distinct(), sound)
 
 

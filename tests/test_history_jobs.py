@@ -1,5 +1,6 @@
 """From history CSV files to the raw zone, the archive and a first silver table."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -86,6 +87,15 @@ def test_bad_input_leaves_the_prepared_files_alone(spark, exports, lake, tmp_pat
     assert read_prepared_history(spark, lake.prepared_history).count() == 6
 
 
+def test_mistyped_output_folder_is_not_replaced(spark, exports, lake, tmp_path):
+    for job in (history.prepare_history_files, history.archive_history_files):
+        with pytest.raises(DataError, match="also holds a.csv"):
+            job(spark, exports, exports)
+    with pytest.raises(DataError, match="refusing to replace"):
+        history.backfill_history(spark, exports, replace(lake, silver=str(tmp_path)))
+    assert (Path(exports) / "a.csv").read_text() == EXPORT
+
+
 def test_archive_makes_price_numeric_only_where_there_is_one(spark, exports, lake):
     history.archive_history_files(spark, exports, lake.history_archive)
     assert spark.read.parquet(lake.history_archive).dtypes == [("Date", "string"), ("USD", "string"), ("EUR", "string")]

@@ -33,7 +33,7 @@ BLOCKWISE = [
 
 def final_plan(rows):
     """The plan as it ran, after adaptive changes."""
-    rows.collect()
+    rows.toArrow()
     with redirect_stdout(io.StringIO()) as text:
         rows.explain()
     return text.getvalue().partition("== Initial Plan ==")[0]

@@ -134,7 +134,7 @@ def test_lenient_reader_reports_what_it_leaves_out(spark, lake, caplog):
     assert "left out 1 malformed and 1 empty" in caplog.text
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+@pytest.mark.parametrize("broadcast_limit", [0, 3, 1000], ids=["no day", "the earlier day", "all days"])
 def test_merge_inserts_each_unseen_observation_once(spark, silver, monkeypatch, broadcast_limit):
     monkeypatch.setattr("troylake.sources.table.MAX_BROADCAST_FINGERPRINTS", broadcast_limit)
     quotes = [(NAN, None, "2023-05-05"), (NAN, "", "2023-05-05"), (2.0, "USD", "2023-05-05"), (4.0, "USD", "2025")] * 2
@@ -217,6 +217,15 @@ def test_publishing_appends_at_new_offsets(spark, tmp_path):
     assert topic.read(spark).select("msg_offset").distinct().count() == 4
 
 
+def test_failed_publish_raises_and_leaves_the_topic_as_it_was(spark, tmp_path):
+    topic, quotes = FolderTopic(str(tmp_path / "topic")), quotes_of(spark, [(1.0, "USD"), (2.0, "USD")])
+    raw_zone.publish_quotes(quotes, topic)
+    failing = quotes.withColumn("note", F.when(F.col("price") > 1, F.raise_error("cannot write")).otherwise("fine"))
+    with pytest.raises(Exception, match="cannot write"):
+        raw_zone.publish_quotes(failing, topic)
+    assert topic.read(spark).count() == 2
+
+
 def test_topic_addresses(spark):
     topic = open_topic("kafka://a:9092,b:9092/quotes?maxOffsetsPerTrigger=5")
     assert topic == KafkaTopic("a:9092,b:9092", "quotes", {"maxOffsetsPerTrigger": "5"})

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import os
 from collections import Counter
 from datetime import date
 from decimal import Decimal
@@ -103,6 +104,12 @@ def test_rebuild_replaces_the_catalog_tables(spark, warehouse):
     assert spark.table(STAGING).columns[:3] == ["event_date", "price_usd", "currency"]
 
 
+def test_warehouse_at_a_relative_path(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path), database="relative")
+    star.build_star(silver_of(spark, FIRST_LOAD), warehouse, [DIM_DATE])
+    assert_rows(spark.table("relative.dim_date"), spark.read.parquet(str(tmp_path / DIM_DATE)))
+
+
 def test_build_stops_at_a_failed_model(spark, warehouse, caplog):
     with caplog.at_level(logging.INFO, "troylake"), stopping_at(Warehouse, "materialize_table", call_no=2):
         star.build_star(silver_of(spark, FIRST_LOAD), warehouse)

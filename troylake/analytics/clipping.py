@@ -33,13 +33,15 @@ def sigma_clipped_daily_price(
     """Per currency and UTC day: the mean of the ticks left when none is more than `sigmas` deviations from it."""
     day = utc_date(F.col("event_ts")).alias("tick_date")
     levels = spool(ticks.groupBy("currency", day, "price").count(), "price-levels")
-    days = levels.groupBy(*_DAY).agg(
+    sizes = levels.groupBy(*_DAY).agg(
         F.sum("count").alias("ticks"),
         F.min("price").alias("centre"),
         (F.count("*") <= max_levels_per_task).alias("fits_a_task"),
     )
+    days = spool(sizes, "day-sizes")
     small = _clip_in_tasks(levels, days.where("fits_a_task"), sigmas)
-    return reduce(DataFrame.unionByName, _clip_by_aggregation(levels, days.where("NOT fits_a_task"), sigmas), small)
+    large = _clip_by_aggregation(levels, days.where("NOT fits_a_task"), sigmas)
+    return reduce(DataFrame.unionByName, large, small)
 
 
 def _clip_in_tasks(levels: DataFrame, days: DataFrame, sigmas: float) -> DataFrame:

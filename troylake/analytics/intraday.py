@@ -102,8 +102,8 @@ def price_validity_periods(ticks: DataFrame) -> DataFrame:
         F.lit(1).alias("instants"),
     )
     in_blocks = _join_periods(instants, "currency", "block")
-    at_rim = F.col("is_first") | F.isnull("valid_to")
-    periods = in_blocks.where(~at_rim).unionByName(_join_periods(in_blocks.where(at_rim), "currency"))
+    at_edge = F.col("is_first") | F.isnull("valid_to")
+    periods = in_blocks.where(~at_edge).unionByName(_join_periods(in_blocks.where(at_edge), "currency"))
     return periods.drop("block", "is_first")
 
 

@@ -26,6 +26,7 @@ from troylake.session import cached
 from troylake.sources.history_csv import read_prepared_history, read_wide_history
 from troylake.sources.raw_quotes import list_quote_files, read_quote_documents
 from troylake.sources.silver import silver_table
+from troylake.sources.storage import require_replaceable
 from troylake.sources.topic import Topic
 from troylake.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from troylake.streaming import landing, monitors, prices
@@ -52,6 +53,7 @@ def command(function: Callable[..., None]) -> Callable[..., None]:
 
 def _deliver(rows: DataFrame, output: str | None = None) -> None:
     if output:
+        require_replaceable(rows.sparkSession, output)
         rows.write.parquet(output, mode="overwrite")
     else:
         rows.show(_ROWS_SHOWN, truncate=False)

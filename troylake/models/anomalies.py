@@ -29,13 +29,15 @@ _MISSING_BIN = _LAST_BIN + 1
 
 
 def quote_features(quotes: DataFrame, reach: int = 5) -> DataFrame:
-    """One row per quote with its features, which are null where its price or instant is unusable.
+    """One row per quote with its features, which are null where its price, currency or instant is unusable.
 
     `move` is the log ratio of its price to the median of the quotes around it, `disagreement` the log ratio to
     what all currencies together imply for that day, and `delay_seconds` the time it took to arrive.
     """
     once = with_instant(quotes).select("quote_id", "currency", "event_ts", "received_at", "price").distinct()
-    comparable = F.isnotnull("event_ts") & F.isnotnull("price") & is_usable_price(F.col("price"))
+    # Quotes without a currency are a mix of all currencies, so their prices cannot be compared with each other.
+    complete = F.isnotnull("event_ts") & is_usable_price(F.col("price")) & (F.col("currency") != "")
+    comparable = F.coalesce(complete, F.lit(False))
     ticks = with_local_median(once.where(comparable), Series(keys=("currency",), order=("event_ts", "quote_id")), reach)
     placed = spool(ticks.unionByName(once.where(~comparable), allowMissingColumns=True), "local-medians")
     dated = placed.withColumn("tick_date", utc_date(F.col("event_ts")))

@@ -44,7 +44,7 @@ class Backtest:
 
 
 def forecast_prices(daily: DataFrame, test_from: date, model_path: str) -> Backtest:
-    """Fit a ridge regression of the log return on the days before `test_from` and store it at `model_path`.
+    """Fit a ridge regression of the log return on the days before `test_from` and store it at a new `model_path`.
 
     The error is the root mean square of the log of forecast over actual. The baseline repeats the previous price.
     """
@@ -59,7 +59,7 @@ def forecast_prices(daily: DataFrame, test_from: date, model_path: str) -> Backt
 
 
 def classify_direction(daily: DataFrame, test_from: date, model_path: str) -> Backtest:
-    """Fit a logistic regression of a rise on the days before `test_from` and store it at `model_path`.
+    """Fit a logistic regression of a rise on the days before `test_from` and store it at a new `model_path`.
 
     The error is the mean squared error of the probability. The baseline is the share of rises in the train rows.
     """

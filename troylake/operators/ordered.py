@@ -129,11 +129,11 @@ class Series:
             return F.lag(marker, distance).over(window).isNull() | F.lead(marker, distance).over(window).isNull()
 
         blocks = self.in_blocks(rows).drop("before_block")
-        inner = blocks.withColumns({name: value(window), "_rim": near_end(reach)}).where(~F.col("_rim"))
-        rim = (
-            blocks.withColumns({"_rim": near_end(reach), "_visible": near_end(2 * reach)})
+        inner = blocks.withColumns({name: value(window), "_at_edge": near_end(reach)}).where(~F.col("_at_edge"))
+        edges = (
+            blocks.withColumns({"_at_edge": near_end(reach), "_visible": near_end(2 * reach)})
             .where("_visible")
             .withColumn(name, value(Window.partitionBy(*self.keys).orderBy(*self.order)))
-            .where("_rim")
+            .where("_at_edge")
         )
-        return inner.select(*rows.columns, name).unionByName(rim.select(*rows.columns, name))
+        return inner.select(*rows.columns, name).unionByName(edges.select(*rows.columns, name))

@@ -13,6 +13,7 @@ from troylake.functions.delimited import cell_text, csv_cells
 from troylake.functions.text import trim_ascii
 from troylake.operators.history import DATE_COLUMN
 from troylake.schemas import HISTORY_PREPARED, STRING, columns
+from troylake.sources.storage import require_replaceable
 
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -25,6 +26,7 @@ def read_wide_history(spark: SparkSession, path: str) -> DataFrame:
 
     Spark's reader applies the first file's header to all files, which would mislabel currencies as soon as an
     export changes its columns. Here each file's cells follow its own header, and columns that it lacks are null.
+    Spark still logs a warning for each file that is narrower than the widest.
     """
     file_headers = _file_headers(spark, path)
     headers = file_headers.groupBy("header").agg(F.min("_file").alias("first_file")).limit(MAX_HEADERS + 1).collect()
@@ -83,9 +85,11 @@ def read_prepared_history(spark: SparkSession, path: str) -> DataFrame:
 
 def write_prepared_history(prepared: DataFrame, path: str) -> None:
     """Replace the prepared CSV at `path`."""
+    require_replaceable(prepared.sparkSession, path)
     prepared.select(*HISTORY_PREPARED.names).write.csv(path, mode="overwrite", **CSV_DIALECT)
 
 
 def write_history_archive(wide: DataFrame, path: str) -> None:
     """Replace the full-width Parquet archive at `path`."""
+    require_replaceable(wide.sparkSession, path)
     wide.write.parquet(path, mode="overwrite")

@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from troylake.errors import DataError
+
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its file system and from the root, as Spark's readers and writers understand it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at `path`."""
     file_system, location = _locate(spark, path)
@@ -30,6 +42,16 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def require_replaceable(spark: SparkSession, path: str, partitions: Iterable[str] = ()) -> None:
+    """Raise unless `path` holds nothing but the output of a Spark write, so that a mistyped path loses no data."""
+    file_system, location = _locate(spark, path)
+    written_by_spark = ("_", ".", "part-", *(f"{name}=" for name in partitions))
+    for entry in file_system.listStatus(location) if file_system.exists(location) else ():
+        name = entry.getPath().getName()
+        if not name.startswith(written_by_spark):
+            raise DataError(f"refusing to replace {path}, which also holds {name}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, location = _locate(spark, path)

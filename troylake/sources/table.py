@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import dataclasses
 import uuid
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +19,30 @@ from troylake.sources import storage
 # Up to this many 8-byte key fingerprints are broadcast to thin out stored rows before they are shuffled.
 MAX_BROADCAST_FINGERPRINTS = 4_000_000
 
+_TASKS_PER_CLUSTER = 4
+
+
+def _date(days_since_epoch: int) -> Column:
+    return F.date_from_unix_date(F.lit(days_since_epoch))
+
 
 @dataclass(frozen=True)
 class Extent:
-    """Where some rows belong in a table: their partition folders, and their first and last day since the epoch."""
+    """Where some rows belong in a table: their partition folders, and their number on each day since the epoch."""
 
     folders: list[str]
-    rows: int
-    first_day: int
-    last_day: int
+    rows_by_day: Counter[int]
+
+    @property
+    def rows(self) -> int:
+        """The number of rows."""
+        return self.rows_by_day.total()
+
+    def day_beyond(self, limit: int) -> int | None:
+        """The first day by whose end there are more than `limit` rows."""
+        days = sorted(self.rows_by_day)
+        totals = accumulate(self.rows_by_day[day] for day in days)
+        return next((day for day, total in zip(days, totals, strict=True) if total > limit), None)
 
 
 @dataclass(frozen=True, eq=False)
@@ -67,6 +83,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table; partitions without new rows vanish."""
+        storage.require_replaceable(self.spark, self.path, self.partitions)
         self._writer(rows).mode("overwrite").save(self.path, partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -78,7 +95,7 @@ class Table:
         self._publish_staged()
         (name, expression), *inner = self.partitions.items()
         schema = StructType([column for column in self.schema if column.name != name])
-        part = dataclasses.replace(self, path=f"{self.path}/{name}={value}", schema=schema, partitions=dict(inner))
+        part = replace(self, path=f"{self.path}/{name}={value}", schema=schema, partitions=dict(inner))
         part.replace(rows.where(expression == value))
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> Extent:
@@ -89,14 +106,7 @@ class Table:
         self._publish_staged()
         with cached(rows):
             extent = self._extent(rows)
-            stored = self.read(extent)
-            if self.sorted_by:
-                days = (F.date_from_unix_date(F.lit(day)) for day in (extent.first_day, extent.last_day))
-                stored = stored.where(F.col(self.sorted_by).between(*days))
-            if extent.rows <= MAX_BROADCAST_FINGERPRINTS:
-                fingerprints = F.broadcast(rows.select(F.xxhash64(*keys).alias("_fingerprint")))
-                stored = stored.join(fingerprints, F.xxhash64(*keys) == F.col("_fingerprint"), "left_semi")
-            self.append(join_null_safe(rows, stored.select(*keys).distinct(), keys, "left_anti"))
+            self.append(join_null_safe(rows, self._possible_matches(rows, keys, extent), keys, "left_anti"))
         return extent
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> Extent:
@@ -151,24 +161,37 @@ class Table:
             self.replace_partitions(self.spark.read.schema(self.schema).parquet(self._staging))
             storage.touch(self.spark, f"{self._staging}/_PUBLISHED")
 
+    @property
+    def _day(self) -> Column:
+        return F.col(self.sorted_by) if self.sorted_by else _date(0)
+
     def _extent(self, rows: DataFrame) -> Extent:
-        day = F.unix_date(self.sorted_by) if self.sorted_by else F.lit(0)
-        groups = (
-            rows.groupBy(*(expression.alias(name) for name, expression in self.partitions.items()))
-            .agg(F.count("*").alias("rows"), F.min(day).alias("first_day"), F.max(day).alias("last_day"))
-            .where("rows > 0")
-            .collect()
-        )
-        return Extent(
-            folders=["/".join([self.path, *(f"{name}={group[name]}" for name in self.partitions)]) for group in groups],
-            rows=sum(group.rows for group in groups),
-            first_day=min((group.first_day for group in groups), default=0),
-            last_day=max((group.last_day for group in groups), default=0),
-        )
+        folders, rows_by_day = set(), Counter()
+        for *values, day, count in rows.groupBy(*self.partitions.values(), F.unix_date(self._day)).count().collect():
+            folders.add("/".join([self.path, *map("{}={}".format, self.partitions, values)]))
+            rows_by_day[day] += count
+        return Extent(sorted(folders), rows_by_day)
+
+    def _possible_matches(self, rows: DataFrame, keys: Sequence[str], extent: Extent) -> DataFrame:
+        """The distinct stored keys that could equal those of `rows`.
+
+        A batch mostly holds the latest day, with a thin tail of late rows. Stored rows of the tail's days are checked
+        against its broadcast fingerprints inside the scan, so that a few late rows do not shuffle weeks of data.
+        """
+        days = extent.rows_by_day or [0]
+        stored = self.read(extent).where(self._day.between(_date(min(days)), _date(max(days))))
+        dense_from = extent.day_beyond(MAX_BROADCAST_FINGERPRINTS)
+        in_tail = F.lit(True) if dense_from is None else self._day < _date(dense_from)
+        fingerprints = F.broadcast(rows.where(in_tail).select(F.xxhash64(*keys).alias("_fingerprint")))
+        thinned = stored.where(in_tail).join(fingerprints, F.xxhash64(*keys) == F.col("_fingerprint"), "left_semi")
+        return thinned.union(stored.where(~in_tail)).select(*keys).distinct()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        placement = {**self.partitions, **({} if self.clustered_by is None else {"_cluster": self.clustered_by})}
-        # Unlike `repartition`, this splits a hot partition or cluster over many tasks and merges small ones.
+        placement = dict(self.partitions)
+        if self.clustered_by is not None:
+            salt = F.pmod(F.hash(*self.schema.names), F.lit(_TASKS_PER_CLUSTER))
+            placement["_cluster"] = F.when(self.clustered_by.isNotNull(), F.struct(self.clustered_by, salt))
+        # Unlike `repartition`, this splits whatever is still too large over more tasks and merges small pieces.
         rows = rows.select(*self.schema.names).withColumns(placement).hint("rebalance", *placement).drop("_cluster")
         if self.sorted_by:
             rows = rows.sortWithinPartitions(*self.partitions, self.sorted_by)

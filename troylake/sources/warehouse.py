@@ -80,8 +80,10 @@ class Warehouse:
         """Create or replace a table."""
         writer = rows.write.format(self.file_format).mode("overwrite")
         if self.database:
-            self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self.database, self.location])
-            writer.saveAsTable(f"{self.database}.{name}", path=self.path(name), recursiveFileLookup=True)
+            # The catalog would resolve a relative path against its own folder.
+            location = storage.qualified(self.spark, self.location)
+            self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self.database, location])
+            writer.saveAsTable(f"{self.database}.{name}", path=f"{location}/{name}", recursiveFileLookup=True)
         else:
             writer.save(self.path(name))
             self._refresh(name)

@@ -89,11 +89,11 @@ def raise_price_alerts(
 
     Silver is reduced to one row per currency and day when the run starts, and is not read again per batch.
     """
-    yardsticks = spool(_last_daily_means(silver, max_age_days), "daily-means")
+    daily_means = spool(_last_daily_means(silver, max_age_days), "daily-means")
     alerts = (
         timed_quotes(quotes)
         .withColumn("tick_date", utc_date(F.col("event_ts")))
-        .join(yardsticks, ["currency", "tick_date"])
+        .join(daily_means, ["currency", "tick_date"])
         .select(*TICK_COLUMNS, "reference_date", "reference_price")
         .withColumn("price_ratio", F.col("price") / F.col("reference_price"))
         .where(strays(F.col("price_ratio"), tolerance))
