@@ -167,6 +167,19 @@ class TestRefresh:
         expected = [("00:05:07", "E£", float(price)) for price in range(1, 5)] + [("00:05:07", "$", 9.0)]
         assert_rows(facts.select("full_time", "symbol", "price"), expected)
 
+    def test_incremental_runs_take_over_from_a_full_one(self, spark, lake, tmp_path):
+        refresh.refresh(spark, self.send(tmp_path, 1), lake, utc("2024-04-02T01:00:00"))
+        refresh.refresh_incrementally(spark, self.send(tmp_path, 2), lake, utc("2024-04-02T02:00:00"))
+        written = data_files(tmp_path)
+        with stopping_at(refresh, "merge_quotes"):
+            refresh.refresh_incrementally(spark, self.send(tmp_path, 3), lake)
+        refresh.refresh_incrementally(spark, self.send(tmp_path, 4), lake, utc("2024-04-02T04:00:00"))
+
+        facts = star.extract_for_dashboard(Warehouse(spark, lake.warehouse))
+        expected = [("01:00:00", 9.0), ("01:00:00", 1.0), ("02:00:00", 2.0), ("04:00:00", 3.0), ("04:00:00", 4.0)]
+        assert_rows(facts.select("full_time", "price"), expected)
+        assert written < data_files(tmp_path)
+
     def test_corrupt_raw_zone_skips_silver_and_the_star(self, spark, lake, tmp_path):
         write_text(Path(lake.raw_quotes) / "cut.json", '{"price": ')  # Made up: an upload that broke off.
         with pytest.raises(CorruptInputError):

@@ -213,6 +213,18 @@ def refresh(
     refresh_job.refresh(spark, topic, lake, loaded_at, database)
 
 
+@command
+def refresh_incrementally(
+    spark: SparkSession,
+    topic: Topic,
+    lake: LakePaths,
+    loaded_at: datetime | None = None,
+    database: str = DEFAULT_DATABASE,
+) -> None:
+    """The hourly job for a large lake: land new quotes and add only these to silver and the star."""
+    refresh_job.refresh_incrementally(spark, topic, lake, loaded_at, database)
+
+
 @command
 def dashboard(spark: SparkSession, warehouse: str, output: str) -> None:
     """Store each of the dashboard's measures in a subfolder of the output."""

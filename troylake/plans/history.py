@@ -47,4 +47,4 @@ def backfill_history(
 def load_all_currencies(silver: Table, wide: DataFrame, loaded_at: datetime | None = None) -> None:
     """Add the prices of every currency column of an export to silver, except those that it already holds."""
     cells = tag_lineage(unpivot_history(wide, currency_columns(wide)), HISTORY_SOURCE, HISTORY_INGESTION)
-    silver.insert_missing(stamp_load(clean(cells), loaded_at), OBSERVATION.names)
+    silver.insert_missing(silver.arranged(stamp_load(clean(cells), loaded_at)), OBSERVATION.names)

@@ -12,6 +12,7 @@ class LakePaths:
     raw_quotes: str
     rejected_quotes: str
     landing_progress: str
+    merge_progress: str
     prepared_history: str
     history_archive: str
     silver: str
@@ -24,6 +25,7 @@ class LakePaths:
             raw_quotes=f"{root}/raw/quotes",
             rejected_quotes=f"{root}/raw/rejected",
             landing_progress=f"{root}/progress/landing",
+            merge_progress=f"{root}/progress/merge",
             prepared_history=f"{root}/raw/history",
             history_archive=f"{root}/archive/history",
             silver=f"{root}/silver",

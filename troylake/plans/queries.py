@@ -15,10 +15,12 @@ from troylake.operators.documents import decode_quotes
 from troylake.operators.history import as_exported, history_file_prices
 from troylake.operators.profile import describe_columns, preview
 from troylake.plans import history, raw_zone, star
+from troylake.plans.lake import LakePaths
+from troylake.plans.refresh import refresh_incrementally
 from troylake.schemas import LOADED_PRICES
 from troylake.session import scratch_folder
 from troylake.sources.silver import silver_table
-from troylake.sources.snapshot import REPLAY_TIME, read_input
+from troylake.sources.snapshot import REPLAY_TIME, input_path, read_input
 from troylake.sources.topic import FolderTopic
 from troylake.sources.warehouse import DIM_CURRENCY, DIM_DATE, DIM_TIME, FACT, FLAT_FACT, Warehouse
 
@@ -110,3 +112,10 @@ def build_flat_fact(spark: SparkSession, snapshot: str) -> DataFrame:
 def dashboard_extract(spark: SparkSession, snapshot: str) -> DataFrame:
     """Build the star and resolve its facts into the flat data set that the dashboard reads."""
     return star.extract_for_dashboard(_warehouse(spark, snapshot, *star.STAR_MODELS))
+
+
+def incremental_refresh(spark: SparkSession, snapshot: str, loaded_at: datetime = REPLAY_TIME) -> DataFrame:
+    """Run the incremental hourly job from the topic into a new lake, and return its facts with their attributes."""
+    topic, lake = FolderTopic(input_path(snapshot, "quote_messages")), LakePaths.under(scratch_folder(spark, "lake"))
+    refresh_incrementally(spark, topic, lake, loaded_at, database=None)
+    return star.extract_for_dashboard(Warehouse(spark, lake.warehouse)).drop("day", "month", "year")

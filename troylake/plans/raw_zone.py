@@ -51,7 +51,7 @@ def pack_quote_files(files: DataFrame, store: Table) -> int:
     month = month_label(utc_date(F.col("landed_at")))
     taken = files.where(is_quote_file(F.col("file_path"))).withColumn("landed_month", month)
     keys = ["landed_month", "file_path"]
-    extent = store.insert_missing(taken, keys)
+    extent = store.insert_missing(store.arranged(taken), keys)
     stored = store.read(extent).join(taken, keys, "left_semi").count()
     if stored != extent.rows:
         raise DataError(f"took {extent.rows} quote files but {store.path} holds {stored} of them")

@@ -1,4 +1,4 @@
-"""The hourly job from the topic to the warehouse. Any scheduler can call it and retry it."""
+"""The hourly job from the topic to the warehouse, in full or incrementally. Any scheduler can call it and retry it."""
 
 from __future__ import annotations
 
@@ -6,10 +6,12 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from troylake.operators.documents import decode_quotes
 from troylake.plans.lake import LakePaths
-from troylake.plans.silver import rebuild_silver
-from troylake.plans.star import build_star
+from troylake.plans.silver import merge_quotes, rebuild_silver
+from troylake.plans.star import build_star, load_star_incrementally
 from troylake.plans.steps import run_steps
+from troylake.sources.raw_quotes import stream_landed
 from troylake.sources.silver import silver_table
 from troylake.sources.topic import Topic
 from troylake.sources.warehouse import DEFAULT_DATABASE, Warehouse
@@ -22,7 +24,7 @@ def refresh(
     topic: Topic,
     lake: LakePaths,
     loaded_at: datetime | None = None,
-    database: str = DEFAULT_DATABASE,
+    database: str | None = DEFAULT_DATABASE,
 ) -> dict[str, float]:
     """Land unseen messages, rebuild silver from the raw zone, and rebuild the star from stored silver.
 
@@ -38,3 +40,31 @@ def refresh(
             "rebuild star": lambda: build_star(silver.read(), Warehouse(spark, lake.warehouse, database)),
         }
     )
+
+
+def refresh_incrementally(
+    spark: SparkSession,
+    topic: Topic,
+    lake: LakePaths,
+    loaded_at: datetime | None = None,
+    database: str | None = DEFAULT_DATABASE,
+) -> dict[str, float]:
+    """Land unseen messages, merge only these into silver, and add only the new loads to the star.
+
+    This is the hourly job for a lake that has outgrown `refresh`: nothing old is parsed or written again. Stored
+    rows keep their load times, and history is left to its own jobs. Returns the seconds of each step.
+    """
+    silver = silver_table(spark, lake.silver).create()
+    messages, run = topic.subscribe(spark), StreamRun(lake.landing_progress)
+
+    def merge_landed() -> None:
+        quotes = decode_quotes(stream_landed(spark, lake.raw_quotes), "document").drop("document")
+        StreamRun(lake.merge_progress).consume(quotes, lambda batch, _: merge_quotes(silver, batch, loaded_at))
+
+    return run_steps(
+        {
+            "land quotes": lambda: land_messages(messages, lake.raw_quotes, lake.rejected_quotes, run),
+            "merge into silver": merge_landed,
+            "update star": lambda: load_star_incrementally(silver.read(), Warehouse(spark, lake.warehouse, database)),
+        }
+    )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from troylake.functions.text import trim_ascii
 from troylake.schemas import LANDED_MESSAGES, REJECTED_MESSAGES, STRING, columns
+from troylake.sources.storage import stream_files
 
 _FILE_PATH = "_metadata.file_path"
 
@@ -29,6 +30,11 @@ def read_landed(spark: SparkSession, folder: str) -> DataFrame:
     return _reader(spark, "*.parquet").schema(LANDED_MESSAGES).parquet(folder)
 
 
+def stream_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed messages as a stream, for a job that takes each landed file once."""
+    return stream_files(spark, folder, LANDED_MESSAGES, recursiveFileLookup="true", pathGlobFilter="*.parquet")
+
+
 def read_rejected(spark: SparkSession, folder: str) -> DataFrame:
     """The malformed messages that were set aside, each with its position and `payload`."""
     return _reader(spark, "*.parquet").schema(REJECTED_MESSAGES).parquet(folder)

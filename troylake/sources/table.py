@@ -77,18 +77,28 @@ class Table:
             return storage.no_rows(self.spark, self.schema)
         return reader.load(folders, basePath=self.path).select(*self.schema.names)
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """`rows` dealt to tasks by partition and cluster, so that writing them gives few, large files."""
+        placement = dict(self.partitions)
+        if self.clustered_by is not None:
+            salt = F.pmod(F.hash(*self.schema.names), F.lit(_TASKS_PER_CLUSTER))
+            placement["_cluster"] = F.when(self.clustered_by.isNotNull(), F.struct(self.clustered_by, salt))
+        # Unlike `repartition`, this splits whatever is still too large over more tasks and merges small pieces.
+        placed = rows.select(*self.schema.names).withColumns(placement).hint("rebalance", *placement)
+        return placed.select(*self.schema.names)
+
     def append(self, rows: DataFrame) -> None:
-        """Add `rows`."""
+        """Add `rows` from the tasks that hold them, without a shuffle."""
         self._writer(rows).mode("append").save(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the whole table; partitions without new rows vanish."""
         storage.require_replaceable(self.spark, self.path, self.partitions)
-        self._writer(rows).mode("overwrite").save(self.path, partitionOverwriteMode="static")
+        self._writer(self.arranged(rows)).mode("overwrite").save(self.path, partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall into and leave the others untouched."""
-        self._writer(rows).mode("overwrite").save(self.path, partitionOverwriteMode="dynamic")
+        self._writer(self.arranged(rows)).mode("overwrite").save(self.path, partitionOverwriteMode="dynamic")
 
     def replace_partition(self, value: int | str, rows: DataFrame) -> None:
         """Replace one top-level partition with those of `rows` that belong to it, even if none does."""
@@ -187,12 +197,7 @@ class Table:
         return thinned.union(stored.where(~in_tail)).select(*keys).distinct()
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        placement = dict(self.partitions)
-        if self.clustered_by is not None:
-            salt = F.pmod(F.hash(*self.schema.names), F.lit(_TASKS_PER_CLUSTER))
-            placement["_cluster"] = F.when(self.clustered_by.isNotNull(), F.struct(self.clustered_by, salt))
-        # Unlike `repartition`, this splits whatever is still too large over more tasks and merges small pieces.
-        rows = rows.select(*self.schema.names).withColumns(placement).hint("rebalance", *placement).drop("_cluster")
+        rows = rows.select(*self.schema.names).withColumns(dict(self.partitions))
         if self.sorted_by:
             rows = rows.sortWithinPartitions(*self.partitions, self.sorted_by)
         return rows.write.format(self.file_format).partitionBy(*self.partitions)
