@@ -46,6 +46,11 @@ def test_blockwise_queries_scan_the_quotes_once(spark, awkward_snapshot, name):
     assert not re.search("note#|CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("name", ["currency_code_variants", "daily_exchange_rates", "payload_field_drift"])
+def test_rows_and_their_totals_share_one_scan(spark, awkward_snapshot, name):
+    assert final_plan(QUERIES[name](spark, awkward_snapshot)).count("FileScan") == 1
+
+
 @pytest.mark.parametrize("name", ["largest_tick_moves", "sample_quotes_by_currency"])
 def test_rankings_are_cut_before_the_shuffle(spark, awkward_snapshot, name):
     assert re.search("WindowGroupLimit .* Partial", final_plan(QUERIES[name](spark, awkward_snapshot)))

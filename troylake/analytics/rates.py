@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from troylake.functions.clock import DAY, HOUR, floor_time, shift_time
 from troylake.operators.ordered import Series
+from troylake.operators.relational import shared
 from troylake.operators.series import TICK_COLUMNS
 from troylake.schemas import BASE_CURRENCY
 
@@ -23,7 +24,7 @@ def pair_with_base(prices: DataFrame, period: str, price: str) -> DataFrame:
 
 def daily_exchange_rates(daily: DataFrame) -> DataFrame:
     """The rate implied by the daily means, for the days that a currency shares with the dollar."""
-    return pair_with_base(daily, "event_date", "avg_price")
+    return pair_with_base(shared(daily), "event_date", "avg_price")
 
 
 def implied_exchange_rates(ticks: DataFrame, max_age: timedelta = HOUR) -> DataFrame:

@@ -14,7 +14,7 @@ from troylake.analytics.intraday import with_local_median
 from troylake.functions.clock import SECOND, micros, micros_between, utc_date
 from troylake.functions.prices import is_usable_price
 from troylake.operators.ordered import Series
-from troylake.operators.relational import join_null_safe
+from troylake.operators.relational import join_null_safe, shared
 from troylake.operators.series import with_instant
 from troylake.schemas import DOUBLE, INT, STRING, columns
 from troylake.session import spool
@@ -53,13 +53,11 @@ def quote_features(quotes: DataFrame, reach: int = 5) -> DataFrame:
 def _implied_log_prices(ticks: DataFrame) -> DataFrame:
     """Per currency and day: the currency's median level in that month plus the market's deviation on that day."""
     level = F.median("typical").over(Window.partitionBy("currency", F.trunc("tick_date", "month")))
-    market = F.median(F.col("typical") - F.col("level")).over(Window.partitionBy("tick_date"))
-    return (
-        ticks.groupBy("currency", "tick_date")
-        .agg(F.avg(F.log("median_price")).alias("typical"))
-        .withColumn("level", level)
-        .select("currency", "tick_date", (F.col("level") + market).alias("implied"))
-    )
+    typical = ticks.groupBy("currency", "tick_date").agg(F.avg(F.log("median_price")).alias("typical"))
+    days = shared(typical.withColumn("level", level))
+    market = days.groupBy("tick_date").agg(F.percentile_approx(F.col("typical") - F.col("level"), 0.5).alias("market"))
+    implied = (F.col("level") + F.col("market")).alias("implied")
+    return days.join(market, "tick_date").select("currency", "tick_date", implied)
 
 
 def _bin(feature: str) -> Column:

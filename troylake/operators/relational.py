@@ -18,6 +18,15 @@ def evaluate_once(rows: DataFrame, **expressions: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def shared(aggregated: DataFrame) -> DataFrame:
+    """Let several branches of a plan use the same aggregation, such as its rows and their totals.
+
+    Catalyst would push each branch's own filters and columns down to the scan and so read the input once per
+    branch. Behind a generator the branches stay alike, and Spark reuses their shuffle.
+    """
+    return aggregated.select(F.inline(F.array(F.struct("*"))))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join on `keys` in which null matches null. The keys are taken from `left`."""
     aliases = {key: f"_right_{key}" for key in keys}

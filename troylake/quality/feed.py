@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troylake.functions.clock import HOUR, SECOND, micros, micros_between, utc_date
 from troylake.functions.currency import canonical_code
 from troylake.operators.documents import explode_fields
 from troylake.operators.ordered import Series
+from troylake.operators.relational import shared
 from troylake.operators.series import with_instant
 
 
@@ -19,7 +20,7 @@ def payload_field_drift(messages: DataFrame) -> DataFrame:
     month = F.trunc(utc_date(F.col("received_at")), "month").alias("received_month")
     # Each message has one leading row, even if it has no field, so the month's total needs no second parse.
     leads_message = F.coalesce("field_no", F.lit(0)) == 0
-    return (
+    fields = shared(
         explode_fields(messages, "payload")
         .groupBy(month, "field_name", "json_type")
         .agg(
@@ -28,8 +29,12 @@ def payload_field_drift(messages: DataFrame) -> DataFrame:
             F.min("received_at").alias("first_seen"),
             F.max("received_at").alias("last_seen"),
         )
-        .withColumn("share", F.col("messages") / F.sum("led").over(Window.partitionBy("received_month")))
-        .where(F.isnotnull("field_name"))
+    )
+    months = fields.groupBy("received_month").agg(F.sum("led").alias("well_formed"))
+    return (
+        fields.where(F.isnotnull("field_name"))
+        .join(months, "received_month")
+        .withColumn("share", F.col("messages") / F.col("well_formed"))
         .select("received_month", "field_name", "json_type", "messages", "share", "first_seen", "last_seen")
     )
 
@@ -57,14 +62,12 @@ def late_quote_report(quotes: DataFrame, late_after: timedelta = HOUR) -> DataFr
 
 def currency_code_variants(quotes: DataFrame) -> DataFrame:
     """The spellings of each code that has several, with the most used one. Only distinct spellings reach Python."""
-    same_code = Window.partitionBy("code")
-    most_used = F.min_by("spelling", F.struct(-F.col("quote_count"), "spelling"))
-    return (
+    spellings = shared(
         quotes.where(F.isnotnull("currency"))
         .groupBy(F.col("currency").alias("spelling"))
         .agg(F.count_distinct("quote_id").alias("quote_count"))
         .withColumn("code", canonical_code("spelling"))
-        .withColumns({"main_spelling": most_used.over(same_code), "spellings": F.count("*").over(same_code)})
-        .where("spellings > 1")
-        .select("spelling", "code", "quote_count", "main_spelling")
     )
+    most_used = F.min_by("spelling", F.struct(-F.col("quote_count"), "spelling")).alias("main_spelling")
+    codes = spellings.groupBy("code").agg(most_used, F.count("*").alias("spellings")).where("spellings > 1")
+    return spellings.join(codes, "code").select("spelling", "code", "quote_count", "main_spelling")

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from troylake.errors import CorruptInputError
-from troylake.functions.clock import HOUR, floor_time, micros, micros_between, shift_time
+from troylake.functions.clock import HOUR, floor_time, micros, micros_between, shift_time, utc_date
 from troylake.operators.documents import decode_quote_files, decode_quotes
+from troylake.operators.relational import shared
 from troylake.session import cached
 
 FILE_STATUSES = ("ok", "malformed", "empty", "ignored")
@@ -49,19 +50,25 @@ def gated_quotes(documents: DataFrame) -> Iterator[DataFrame]:
 def missed_landing_hours(files: DataFrame) -> DataFrame:
     """The runs of hours in which no usable file landed, with the number of unusable ones that did.
 
-    Files are counted per hour first, so the one series that is sorted has at most 8,784 rows a year.
+    Files are counted per hour first, and hours are sorted year by year. A gap that reaches back into an earlier
+    year starts after that year's last covered hour.
     """
-    usable = F.col("status") == "ok"
-    hours = (
+    hour, year = F.col("hour"), F.year(utc_date(F.col("hour")))
+    hours = shared(
         decode_quote_files(files)
         .groupBy(floor_time(F.col("landed_at"), HOUR).alias("hour"))
-        .agg(F.bool_or(usable).alias("covered"), F.count("*").alias("files"))
+        .agg(F.bool_or(F.col("status") == "ok").alias("covered"), F.count("*").alias("files"))
+    )
+    covered_hour = F.when(F.col("covered"), hour)
+    year_ends = hours.groupBy(year).agg(F.max(covered_hour).alias("last")).select(F.collect_list("last")).scalar()
+    earlier_in_year = Window.partitionBy(year).orderBy(hour).rowsBetween(Window.unboundedPreceding, -1)
+    last_covered = F.coalesce(
+        F.max(covered_hour).over(earlier_in_year), F.array_max(F.filter("year_ends", lambda end: end < hour))
     )
-    covered_hour = F.when(F.col("covered"), F.col("hour"))
-    last_covered = F.max(covered_hour).over(Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1))
     missed = (micros_between(F.col("gap_start"), F.max(covered_hour)) / micros(HOUR)).cast("long")
     return (
-        hours.withColumn("gap_start", shift_time(last_covered, HOUR))
+        hours.withColumn("year_ends", year_ends)
+        .withColumn("gap_start", shift_time(last_covered, HOUR))
         .groupBy("gap_start")
         .agg(
             F.max(covered_hour).alias("gap_end"),
