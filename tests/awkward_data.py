@@ -46,7 +46,7 @@ def quotes() -> list[tuple]:
     for quote_id in range(0, 5000, 2):
         instant = _instant(rng)
         delay = timedelta(minutes=rng.choice([0, 0, 0, 15, -15, 60, 75, 120, 3000]))
-        note = rng.choice([None] * 8 + ["", 'two\nlines, "quoted" \\   \x00 金 🪙'])
+        note = rng.choice([None] * 8 + ["", 'two\nlines, "quoted" \\ \u2028 \x00 金 🪙'])
         rows.append((quote_id, instant + delay, _price(rng), rng.choice(CURRENCIES), _time_text(rng, instant), note))
     rows += rng.choices(rows, k=200) + [rows[0]] * 100
     rows.append((5001, utc("2023-06-01"), 7.0, "ONE", "2023-06-01T00:00:00Z", None))
@@ -115,10 +115,10 @@ def history_prepared() -> list[tuple]:
 def history_files() -> list[tuple]:
     bodies = [
         "",
-        "﻿\n\n",
+        "\ufeff\n\n",
         ",USD,EUR",
         "Date\n2023-01-02\n",
-        "﻿\r\n,USD,,USD\r\n2023-01-02,1,2,3,4\r\n\r\n2023-1-3, 5 \r\n,,,\r\n2023-1-3, 5 ",
+        "\ufeff\r\n,USD,,USD\r\n2023-01-02,1,2,3,4\r\n\r\n2023-1-3, 5 \r\n,,,\r\n2023-1-3, 5 ",
         '"day, first","E""UR",JPY\n"2023-01-02","1,234.50","7"\n2024,"",-8\ntotal,"a ""b"", c",+9\n',
         ",A,B,C,D\n2023,2023,1e3,2023-01-02,\n2024,2024-05,NaN,x,\n",
     ]

@@ -57,6 +57,10 @@ def test_exact_quantiles(rows):
     assert_rows(exact_quantiles(rows, SERIES, fractions), expected)
 
 
+def test_blocks_are_the_same_however_the_rows_are_dealt_to_tasks(rows):
+    assert_rows(SERIES.in_blocks(rows.repartition(7)), SERIES.in_blocks(rows.coalesce(1)))
+
+
 def test_one_key_at_one_position_is_still_split(spark):
     size = 200_000
     crowd = spark.range(size).select(F.lit("hot").alias("key"), F.lit(0).alias("position"), F.col("id").alias("value"))

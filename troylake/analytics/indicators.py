@@ -85,12 +85,9 @@ def _with_previous_record(daily: DataFrame) -> DataFrame:
     """Daily prices with the highest price of all earlier days, `peak_price`, and the first day it was reached."""
     earliest_first = (-F.unix_date("event_date")).alias("earliness")
     earlier_days = by_day().rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        daily.withColumn("peak", F.max(F.struct("high_price", earliest_first)).over(earlier_days))
-        .withColumns(
-            {"peak_price": F.col("peak.high_price"), "peak_date": F.date_from_unix_date(-F.col("peak.earliness"))}
-        )
-    )
+    peaks = daily.withColumn("peak", F.max(F.struct("high_price", earliest_first)).over(earlier_days))
+    peak_date = F.date_from_unix_date(-F.col("peak.earliness"))
+    return peaks.withColumns({"peak_price": F.col("peak.high_price"), "peak_date": peak_date})
 
 
 def record_highs(daily: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ and it mostly learns that a day which jumped away from the days before it falls
 from __future__ import annotations
 
 import logging
+from calendar import MONDAY, SATURDAY, SUNDAY
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -83,7 +84,7 @@ def _examples(daily: DataFrame, test_from: date, scale: float) -> DataFrame:
     features = [
         *(F.tanh(F.log(price / previous) / scale) for price in older),
         F.log(F.datediff("event_date", F.lag("event_date").over(by_day()))),
-        *((F.weekday("event_date") == weekday).cast("double") for weekday in (0, 5, 6)),
+        *((F.weekday("event_date") == int(weekday)).cast("double") for weekday in (MONDAY, SATURDAY, SUNDAY)),
     ]
     examples = coded_currencies(daily).select(
         "currency",
