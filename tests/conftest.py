@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -14,8 +14,6 @@ from troylake.operators.ordered import BLOCK_ROWS_SETTING
 from troylake.session import build_session
 from troylake.sources.snapshot import INPUTS
 
-TINY_BLOCK_ROWS = "9"
-
 SETTINGS = {
     "spark.master": "local[*]",
     "spark.sql.shuffle.partitions": "4",
@@ -47,12 +45,12 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
-@pytest.fixture
-def tiny_blocks(spark) -> Iterator[None]:
-    """Cut ordered series every few rows, so that most rows lie near the end of a block."""
-    spark.conf.set(BLOCK_ROWS_SETTING, TINY_BLOCK_ROWS)
-    yield
-    spark.conf.unset(BLOCK_ROWS_SETTING)
+@pytest.fixture(scope="session")
+def finely_cut(spark) -> SparkSession:
+    """A session that cuts ordered series every few rows, so that most rows lie near the end of a block."""
+    session = spark.newSession()
+    session.conf.set(BLOCK_ROWS_SETTING, "9")
+    return session
 
 
 @pytest.fixture(scope="session")
@@ -61,18 +59,13 @@ def sample_snapshot() -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_folder(tmp_path_factory) -> str:
+def awkward_snapshot(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     for name, schema in INPUTS.items():
         write_parquet(folder / f"{name}.parquet", schema, getattr(awkward_data, name)())
     return str(folder)
 
 
-@pytest.fixture
-def awkward_snapshot(awkward_folder, tiny_blocks) -> str:
-    return awkward_folder
-
-
 @pytest.fixture(scope="session")
 def empty_snapshot(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
@@ -81,7 +74,15 @@ def empty_snapshot(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.fixture(params=["sample", "awkward"])
-def snapshot(request) -> str:
-    """Both the sample tables and the small, awkward ones."""
-    return request.getfixturevalue(f"{request.param}_snapshot")
+@pytest.fixture(scope="package")
+def outcomes(request, spark, finely_cut, sample_snapshot, awkward_snapshot, empty_snapshot) -> dict[tuple, Future]:
+    """The finished checks of the package's selected `side_by_side` tests."""
+    inputs = {
+        "sample": (spark, sample_snapshot),
+        "awkward": (finely_cut, awkward_snapshot),
+        "empty": (spark, empty_snapshot),
+    }
+    tests = [item for item in request.session.items if request.node in item.listchain()]
+    cases = [item.callspec.params["case"] for item in tests if "outcomes" in item.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {(check, name, extra): pool.submit(check, *inputs[name], *extra) for check, name, extra in cases}

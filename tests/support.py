@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from itertools import count
@@ -95,6 +95,26 @@ def assert_matches_sql(actual: DataFrame, snapshot: str, statement: str) -> None
     assert_rows(got, wanted)
 
 
+def side_by_side(*snapshots: str, each: Iterable[str] | None = None) -> Callable[[Callable], Callable]:
+    """Make `check(spark, snapshot)` a test on each named snapshot, or `check(spark, snapshot, name)` for `each` name.
+
+    Small queries spend most of their time planning, on a single core. So the `outcomes` fixture runs all such
+    checks in threads, and each test reports one outcome. A check must not patch anything or change the session.
+    """
+    arguments = [()] if each is None else [(name,) for name in each]
+
+    def as_test(check: Callable) -> Callable:
+        cases = [(check, snapshot, extra) for extra in arguments for snapshot in snapshots]
+
+        @pytest.mark.parametrize("case", cases, ids=lambda case: "-".join([*case[2], case[1]]))
+        def test(outcomes, case):
+            outcomes[case].result()
+
+        return test
+
+    return as_test
+
+
 class Stopped(Exception):
     """Stands for the loss of the process in the middle of a job."""
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import components, select, sigma_clipped, thinned
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql, utc
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql, side_by_side, utc
 from troylake.analytics import clipping, comovement, estimates, queries, thinning
 from troylake.operators.series import daily_prices, distinct_ticks
 from troylake.quality.queries import currency_code_variants
@@ -33,12 +33,13 @@ def ticks_of(paths):
     ]
 
 
+@side_by_side("sample", "awkward")
 def test_significant_moves(spark, snapshot):
     expected = thinned(select(snapshot, "SELECT currency, event_ts, price FROM ticks"))
     assert_rows(queries.significant_price_moves(spark, snapshot), expected)
 
 
-def test_significant_moves_on_paths_that_never_forget_their_anchor(spark, tiny_blocks):
+def test_significant_moves_on_paths_that_never_forget_their_anchor(finely_cut):
     rng = random.Random(0)
     ticks = ticks_of(
         {
@@ -48,7 +49,7 @@ def test_significant_moves_on_paths_that_never_forget_their_anchor(spark, tiny_b
             "saw": [100.0, 103.0] * 250,
         }
     )
-    assert_rows(thinning.significant_price_moves(frame(spark, TICKS, ticks)), thinned(ticks))
+    assert_rows(thinning.significant_price_moves(frame(finely_cut, TICKS, ticks)), thinned(ticks))
 
 
 def clipped_days(snapshot):
@@ -56,13 +57,15 @@ def clipped_days(snapshot):
     return [(currency, day, *sigma_clipped(prices)) for currency, day, prices in days]
 
 
+@side_by_side("sample", "awkward")
 def test_sigma_clipping(spark, snapshot):
     assert_rows(queries.sigma_clipped_daily_price(spark, snapshot), clipped_days(snapshot))
 
 
-def test_sigma_clipping_of_days_too_large_for_a_task(spark, awkward_snapshot):
-    ticks = distinct_ticks(read_input(spark, awkward_snapshot, "quotes"))
-    assert_rows(clipping.sigma_clipped_daily_price(ticks, max_levels_per_task=10), clipped_days(awkward_snapshot))
+@side_by_side("awkward")
+def test_sigma_clipping_of_days_too_large_for_a_task(spark, snapshot):
+    ticks = distinct_ticks(read_input(spark, snapshot, "quotes"))
+    assert_rows(clipping.sigma_clipped_daily_price(ticks, max_levels_per_task=10), clipped_days(snapshot))
 
 
 @pytest.mark.parametrize("max_levels", [0, 1000])
@@ -72,6 +75,7 @@ def test_sigma_clipping_goes_on_until_nothing_is_removed(spark, max_levels):
     assert_rows(result, [(None, START.date(), 56, 50, 100.245, 6)])
 
 
+@side_by_side("sample", "awkward")
 def test_exponential_moving_averages(spark, snapshot):
     expected, levels = [], {}
     for currency, day, price in select(snapshot, "SELECT currency, event_date, avg_price FROM daily ORDER BY 2"):
@@ -81,11 +85,13 @@ def test_exponential_moving_averages(spark, snapshot):
     assert_rows(queries.exponential_moving_averages(spark, snapshot), expected)
 
 
+@side_by_side("sample", "awkward")
 def test_correlations_do_not_depend_on_the_tiling(spark, snapshot):
     pairs = comovement.return_correlations(daily_prices(read_input(spark, snapshot, "loaded_prices")), tile_size=3)
     assert_matches_sql(pairs, snapshot, CORRELATIONS)
 
 
+@side_by_side("sample", "awkward")
 def test_currency_blocs(spark, snapshot):
     names = [name for (name,) in select(snapshot, "SELECT DISTINCT currency FROM usable WHERE currency IS NOT NULL")]
     pairs = rows_of(run_sql(snapshot, CORRELATIONS))
@@ -94,6 +100,7 @@ def test_currency_blocs(spark, snapshot):
     assert_rows(queries.currency_blocs(spark, snapshot), [(name, min(bloc), len(bloc)) for name, bloc in blocs.items()])
 
 
+@side_by_side("sample", "awkward")
 def test_currency_code_variants(spark, snapshot):
     codes = defaultdict(dict)
     counted = "SELECT currency, count(DISTINCT quote_id) FROM quotes WHERE currency IS NOT NULL GROUP BY 1 ORDER BY 1"
@@ -108,6 +115,7 @@ def test_currency_code_variants(spark, snapshot):
     assert_rows(currency_code_variants(spark, snapshot), expected)
 
 
+@side_by_side("sample", "awkward")
 def test_quantile_estimates_are_prices_near_the_right_rank(spark, snapshot):
     sorted_prices = f"SELECT currency, year(event_date), list(price ORDER BY price) FROM {USABLE_QUOTES} GROUP BY ALL"
     groups = {(currency, year): prices for currency, year, prices in select(snapshot, sorted_prices) if year}
@@ -141,6 +149,7 @@ def test_sketches_keep_their_bounds_on_many_values(spark):
     assert abs(stuck.estimated_count - size / 1000) <= 0.0005 * size
 
 
+@side_by_side("sample", "awkward")
 def test_distinct_price_estimates(spark, snapshot):
     periods = f"SELECT *, unnest([strftime(event_date, '%Y-%m'), 'all']) AS period FROM {USABLE_QUOTES}"
     counted = f"SELECT currency, period, count(*), count(DISTINCT price) FROM ({periods}) WHERE event_date IS NOT NULL"
@@ -150,6 +159,7 @@ def test_distinct_price_estimates(spark, snapshot):
     assert not exact
 
 
+@side_by_side("sample", "awkward")
 def test_stuck_quotes(spark, snapshot):
     counts = Counter(select(snapshot, f"SELECT currency, price FROM {USABLE_QUOTES}"))
     total, reported = counts.total(), rows_of(queries.approx_stuck_quotes(spark, snapshot))
@@ -159,6 +169,7 @@ def test_stuck_quotes(spark, snapshot):
         assert counts[currency, price] >= 0.0005 * total >= abs(estimate - counts[currency, price])
 
 
+@side_by_side("sample", "awkward")
 def test_sample_is_fair_and_repeatable(spark, snapshot):
     quotes = {row[0]: row for row in select(snapshot, "SELECT quote_id, currency, price, updated_at FROM quotes")}
     ids = defaultdict(list)

@@ -12,11 +12,12 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import functions as F
 
 from tests.brute_force import garch, select
-from tests.support import assert_rows, frame, rows_of, utc
+from tests.support import assert_rows, frame, rows_of, side_by_side, utc
 from troylake.models import anomalies, next_day, queries, regimes
 from troylake.models.volatility import fit_garch
 from troylake.operators.series import daily_prices
 from troylake.schemas import LOADED_PRICES, QUOTES
+from troylake.session import scratch_folder
 from troylake.sources.snapshot import read_input
 
 CODED_DAYS = "daily WHERE regexp_full_match(currency, '[A-Z]{3}')"
@@ -24,15 +25,16 @@ FROM_SIXTH_DAY = f"{CODED_DAYS} QUALIFY row_number() OVER (PARTITION BY currency
 SPLIT = "if(event_date < DATE '2024-01-01', 'train', 'test')"
 
 
-@pytest.fixture
-def daily(spark, sample_snapshot):
-    return daily_prices(read_input(spark, sample_snapshot, "loaded_prices"))
+def daily_of(spark, snapshot):
+    return daily_prices(read_input(spark, snapshot, "loaded_prices"))
 
 
-def test_price_forecast_holds_up_on_later_days(daily, sample_snapshot, tmp_path):
-    backtest = next_day.forecast_prices(daily, queries.TEST_FROM, str(tmp_path / "model"))
+@side_by_side("sample")
+def test_price_forecast_holds_up_on_later_days(spark, snapshot):
+    daily, model_path = daily_of(spark, snapshot), scratch_folder(spark, "model")
+    backtest = next_day.forecast_prices(daily, queries.TEST_FROM, model_path)
     expected = f"SELECT currency, event_date, {SPLIT}, previous_price, avg_price FROM {FROM_SIXTH_DAY}"
-    assert_rows(backtest.predictions.drop("forecast_price"), select(sample_snapshot, expected))
+    assert_rows(backtest.predictions.drop("forecast_price"), select(snapshot, expected))
 
     for split, rows in backtest.predictions.toPandas().groupby("split"):
         model, baseline = (
@@ -41,13 +43,15 @@ def test_price_forecast_holds_up_on_later_days(daily, sample_snapshot, tmp_path)
         )
         assert backtest.errors[split] == pytest.approx({"model": model, "baseline": baseline})
         assert model < baseline * {"train": 1, "test": 1.15}[split]
-    assert LinearRegressionModel.load(str(tmp_path / "model")).coefficients == backtest.model.coefficients
+    assert LinearRegressionModel.load(model_path).coefficients == backtest.model.coefficients
 
 
-def test_direction_classifier_holds_up_on_later_days(daily, sample_snapshot, tmp_path):
-    backtest = next_day.classify_direction(daily, queries.TEST_FROM, str(tmp_path / "model"))
+@side_by_side("sample")
+def test_direction_classifier_holds_up_on_later_days(spark, snapshot):
+    daily, model_path = daily_of(spark, snapshot), scratch_folder(spark, "model")
+    backtest = next_day.classify_direction(daily, queries.TEST_FROM, model_path)
     expected = f"SELECT currency, event_date, {SPLIT}, avg_price > previous_price * (1 + 1e-9) FROM {FROM_SIXTH_DAY}"
-    assert_rows(backtest.predictions.drop("rise_probability"), select(sample_snapshot, expected))
+    assert_rows(backtest.predictions.drop("rise_probability"), select(snapshot, expected))
 
     predictions = backtest.predictions.toPandas()
     share = predictions[predictions.split == "train"].rose.mean()
@@ -56,14 +60,15 @@ def test_direction_classifier_holds_up_on_later_days(daily, sample_snapshot, tmp
         model, baseline = (((guess - rows.rose) ** 2).mean() for guess in (rows.rise_probability, share))
         assert backtest.errors[split] == pytest.approx({"model": model, "baseline": baseline})
         assert model < baseline * {"train": 1, "test": 1.05}[split]
-    assert LogisticRegressionModel.load(str(tmp_path / "model")).coefficients == backtest.model.coefficients
+    assert LogisticRegressionModel.load(model_path).coefficients == backtest.model.coefficients
 
 
-def test_forecasts_see_neither_the_day_itself_nor_later_ones(daily, tmp_path):
-    day = date(2024, 2, 1)
+@side_by_side("sample")
+def test_forecasts_see_neither_the_day_itself_nor_later_ones(spark, snapshot):
+    daily, day = daily_of(spark, snapshot), date(2024, 2, 1)
     doubled = daily.withColumn("avg_price", F.col("avg_price") * F.when(F.col("event_date") >= day, 2).otherwise(1))
     forecasts = [
-        next_day.forecast_prices(rows, queries.TEST_FROM, str(tmp_path / name)).predictions
+        next_day.forecast_prices(rows, queries.TEST_FROM, scratch_folder(spark, name)).predictions
         for name, rows in (("true", daily), ("doubled", doubled))
     ]
     assert_rows(*(rows.where(F.col("event_date") <= day).drop("actual_price") for rows in forecasts))
@@ -97,6 +102,7 @@ def tightest_split(points, restarts=200):
     return min(costs)
 
 
+@side_by_side("sample", "awkward")
 def test_regimes_are_tight_and_ordered_by_volatility(spark, snapshot):
     result = queries.market_regime_clusters(spark, snapshot)
     months = f"""
@@ -120,6 +126,7 @@ def best_likelihood_on_a_grid(returns):
     return max(garch(returns, 0.999 * total * part, 0.999 * total * (1 - part))[0] for total in steps for part in steps)
 
 
+@side_by_side("sample", "awkward")
 def test_volatility_forecast(spark, snapshot):
     series = """
         SELECT currency, list(move ORDER BY event_date)
@@ -146,6 +153,7 @@ def test_garch_recovers_planted_parameters():
     assert likelihood >= max(garch(returns, alpha + a, beta + b)[0] for a in steps for b in steps) - 0.1
 
 
+@side_by_side("sample", "awkward")
 def test_every_quote_gets_a_score(spark, snapshot):
     scored = queries.quote_anomaly_scores(spark, snapshot).where("anomaly_score BETWEEN 0 AND 100")
     assert_rows(scored.select("quote_id"), select(snapshot, "SELECT DISTINCT quote_id FROM quotes"))

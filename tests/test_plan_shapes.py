@@ -1,13 +1,9 @@
 """Properties of the physical plans that decide whether the jobs hold up on large data."""
 
-import io
 import re
-from contextlib import redirect_stdout
 from datetime import date
 
-import pytest
-
-from tests.support import assert_rows
+from tests.support import assert_rows, side_by_side
 from troylake.analytics.dashboard import price_trend
 from troylake.catalog import QUERIES
 from troylake.operators.cleaning import add_calendar
@@ -34,26 +30,24 @@ BLOCKWISE = [
 def final_plan(rows):
     """The plan as it ran, after adaptive changes."""
     rows.toArrow()
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue().partition("== Initial Plan ==")[0]
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize("name", BLOCKWISE)
-def test_blockwise_queries_scan_the_quotes_once(spark, awkward_snapshot, name):
-    plan = final_plan(QUERIES[name](spark, awkward_snapshot))
+@side_by_side("awkward", each=BLOCKWISE)
+def test_blockwise_queries_scan_the_quotes_once(spark, snapshot, name):
+    plan = final_plan(QUERIES[name](spark, snapshot))
     assert plan.count("FileScan") == 1
     assert not re.search("note#|CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", plan)
 
 
-@pytest.mark.parametrize("name", ["currency_code_variants", "daily_exchange_rates", "payload_field_drift"])
-def test_rows_and_their_totals_share_one_scan(spark, awkward_snapshot, name):
-    assert final_plan(QUERIES[name](spark, awkward_snapshot)).count("FileScan") == 1
+@side_by_side("awkward", each=["currency_code_variants", "daily_exchange_rates", "payload_field_drift"])
+def test_rows_and_their_totals_share_one_scan(spark, snapshot, name):
+    assert final_plan(QUERIES[name](spark, snapshot)).count("FileScan") == 1
 
 
-@pytest.mark.parametrize("name", ["largest_tick_moves", "sample_quotes_by_currency"])
-def test_rankings_are_cut_before_the_shuffle(spark, awkward_snapshot, name):
-    assert re.search("WindowGroupLimit .* Partial", final_plan(QUERIES[name](spark, awkward_snapshot)))
+@side_by_side("awkward", each=["largest_tick_moves", "sample_quotes_by_currency"])
+def test_rankings_are_cut_before_the_shuffle(spark, snapshot, name):
+    assert re.search("WindowGroupLimit .* Partial", final_plan(QUERIES[name](spark, snapshot)))
 
 
 def test_headline_figures_need_one_scan_and_no_join(spark, awkward_snapshot):

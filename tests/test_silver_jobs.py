@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import select
-from tests.support import NAN, assert_rows, data_files, frame, rows_of, stopping_at, utc, write_text
+from tests.support import NAN, assert_rows, data_files, frame, rows_of, side_by_side, stopping_at, utc, write_text
 from troylake import schemas
 from troylake.errors import CorruptInputError, DataError
 from troylake.operators.cleaning import add_calendar
@@ -200,6 +200,7 @@ def test_packing_notices_lost_documents(spark, lake, tmp_path, monkeypatch):
         raw_zone.pack_quote_files(list_quote_files(spark, lake.raw_quotes), raw_zone.packed_store(spark, str(tmp_path)))
 
 
+@side_by_side("sample", "awkward")
 def test_published_quotes_come_back_unchanged(spark, snapshot):
     messages = rows_of(queries.publish_quotes(spark, snapshot))
     assert_rows([row[1:] for row in messages], select(snapshot, "SELECT price, currency, updated_at, note FROM quotes"))

@@ -1,45 +1,22 @@
 """Every query against the plain SQL that states its result, and on inputs without any row."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-import pytest
-
-from tests.conftest import TINY_BLOCK_ROWS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, side_by_side
 from troylake.catalog import QUERIES
-from troylake.operators.ordered import BLOCK_ROWS_SETTING
 from troylake.specs import spec, spec_names
 
 PACKAGES = ("troylake.plans", "troylake.streaming", "troylake.analytics", "troylake.quality")
 STATEMENTS = {name: spec(package, name) for package in PACKAGES for name in spec_names(package)}
-CASES = [(name, tables) for name in STATEMENTS for tables in ("sample", "awkward")]
-CASES += [(name, "empty") for name in QUERIES]
-
-
-def check(session, name, folder):
-    result = QUERIES[name](session, folder)
-    if name in STATEMENTS:
-        assert_matches_sql(result, folder, STATEMENTS[name])
-    elif name == "star_integrity_checks":
-        assert [row.passed for row in result.collect()] == [True] * 6
-    else:
-        assert result.collect() == []
 
 
-@pytest.fixture(scope="module")
-def outcomes(request, spark, sample_snapshot, awkward_folder, empty_snapshot):
-    """The selected cases, run side by side: small queries spend most of their time planning, on a single core."""
-    finely_cut = spark.newSession()
-    finely_cut.conf.set(BLOCK_ROWS_SETTING, TINY_BLOCK_ROWS)
-    folders = {"sample": sample_snapshot, "awkward": awkward_folder, "empty": empty_snapshot}
-    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(6) as pool:
-        return {
-            (name, tables): pool.submit(check, finely_cut if tables == "awkward" else spark, name, folders[tables])
-            for name, tables in selected
-        }
+@side_by_side("sample", "awkward", "empty", each=STATEMENTS)
+def test_query_matches_its_statement(spark, snapshot, name):
+    assert_matches_sql(QUERIES[name](spark, snapshot), snapshot, STATEMENTS[name])
 
 
-@pytest.mark.parametrize("case", CASES, ids="-".join)
-def test_query(outcomes, case):
-    outcomes[case].result()
+@side_by_side("empty", each=[name for name in QUERIES if name not in STATEMENTS])
+def test_query_without_a_statement_accepts_empty_inputs(spark, snapshot, name):
+    rows = QUERIES[name](spark, snapshot).collect()
+    if name == "star_integrity_checks":
+        assert [row.passed for row in rows] == [True] * 6
+    else:
+        assert rows == []

@@ -12,7 +12,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import murmur3_key, select
-from tests.support import INF, NAN, assert_rows, data_files, frame, rows_of, stopping_at, utc, write_parquet, write_text
+from tests.support import (
+    INF,
+    NAN,
+    assert_rows,
+    data_files,
+    frame,
+    rows_of,
+    side_by_side,
+    stopping_at,
+    utc,
+    write_parquet,
+    write_text,
+)
 from troylake import schemas
 from troylake.errors import CorruptInputError, KeyCollisionError
 from troylake.functions.currency import currency_key
@@ -57,16 +69,19 @@ def failures(warehouse, silver):
     return {name: count for name, count, _ in rows_of(integrity_checks(warehouse, silver)) if count}
 
 
+@side_by_side("sample", "awkward")
 def test_fact_has_one_keyed_row_per_silver_row(spark, snapshot):
     assert_rows(queries.build_star_schema(spark, snapshot), facts_of(select(snapshot, "FROM loaded_prices")))
 
 
+@side_by_side("sample", "awkward")
 def test_currency_dimension(spark, snapshot):
     names = select(snapshot, "SELECT DISTINCT currency FROM loaded_prices WHERE currency IS NOT NULL")
     expected = [(murmur3_key(name), name, {"USD": "$", "EGP": "E£"}.get(name, "Symbol")) for (name,) in names]
     assert_rows(queries.build_dim_currency(spark, snapshot), expected)
 
 
+@side_by_side("sample", "awkward")
 def test_integrity_checks_of_a_correct_star(spark, snapshot):
     facts = facts_of(select(snapshot, "FROM loaded_prices"))
     counts = {
