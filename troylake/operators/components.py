@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from troylake.session import spool
+from troylake.session import Workspace
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -19,10 +19,12 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node != root")
-    links = spool(links, "links")
-    while not _are_stars(links):
-        links = spool(_small_star(_large_star(links)), "links")
-    return links
+    with Workspace("links") as work:
+        links = work.spool(links)
+        while not _are_stars(links):
+            superseded, links = links, work.spool(_small_star(_large_star(links)))
+            work.discard(superseded)
+        return work.keep(links)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A hash table of this many rows of a few numbers takes about 200 MB.
+MAX_BROADCAST_ROWS = 2_000_000
+
 
 def evaluate_once(rows: DataFrame, **expressions: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row.
@@ -34,6 +37,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast if it has few enough of them; else its join shuffles."""
+    return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks as CSV headers may."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -7,12 +7,16 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from troylake.sources.storage import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Results do not depend on these settings; speed and the display of timestamps do.
 DEFAULT_SETTINGS = {
@@ -29,6 +33,7 @@ DEFAULT_SETTINGS = {
 }
 
 _SETTING_LOCK = threading.RLock()
+_RUNNING_SPOOLS: Counter[SparkSession] = Counter()
 
 
 def build_session(app_name: str = "troylake", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -79,11 +84,66 @@ def spool(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors, and gives later joins the table's true size.
     """
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+class Workspace(AbstractContextManager):
+    """Spools for the steps of one job. They are removed when the `with` block ends, or earlier on request."""
+
+    def __init__(self, purpose: str) -> None:
+        self._purpose = purpose
+        self._folders: dict[DataFrame, str] = {}
+
+    def spool(self, rows: DataFrame) -> DataFrame:
+        """Like the function `spool`, for a table that the job's result does not read."""
+        folder = scratch_folder(rows.sparkSession, self._purpose)
+        table = _write_and_read(rows, folder)
+        self._folders[table] = folder
+        return table
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let one of this workspace's tables outlive it."""
+        del self._folders[table]
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables that this workspace has made."""
+        for table in tables:
+            file_system, folder = locate(table.sparkSession, self._folders.pop(table))
+            file_system.delete(folder, True)
+
+    def __exit__(self, *failure: object) -> None:
+        self.discard(*self._folders)
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    with _freeing_shuffles(rows.sparkSession):
+        rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files when it ends, and not at some later garbage collection.
+
+    Writes are long and may overlap, so they are counted instead of taking turns as in `setting`.
+    """
+    with _SETTING_LOCK:
+        managed = spark in _RUNNING_SPOOLS or spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "false"
+        if managed:
+            _RUNNING_SPOOLS[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _SETTING_LOCK:
+            if managed:
+                _RUNNING_SPOOLS[spark] -= 1
+                if not _RUNNING_SPOOLS[spark]:
+                    del _RUNNING_SPOOLS[spark]
+                    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the actions inside the block. The lineage stays, so lost blocks are recomputed."""

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from troylake.errors import DataError
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
@@ -20,31 +20,31 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` with its file system and from the root, as Spark's readers and writers understand it."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at `path`."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.isFile(location)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
 def require_replaceable(spark: SparkSession, path: str, partitions: Iterable[str] = ()) -> None:
     """Raise unless `path` holds nothing but the output of a Spark write, so that a mistyped path loses no data."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     written_by_spark = ("_", ".", "part-", *(f"{name}=" for name in partitions))
     for entry in file_system.listStatus(location) if file_system.exists(location) else ():
         name = entry.getPath().getName()
@@ -54,13 +54,13 @@ def require_replaceable(spark: SparkSession, path: str, partitions: Iterable[str
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.create(location).close()
 
 
