@@ -1,6 +1,6 @@
 """The gap-weighted subsequence kernel on words (Lodhi et al., "Text Classification using String Kernels", 2002).
 
-Two words are alike if they hold the same three characters in the same order, even with other characters in between.
+Two words are alike if they hold the same few characters in the same order, even with other characters in between.
 Every skipped character lowers the weight of such a subsequence, and a word's two ends count as characters.
 """
 
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -23,17 +24,18 @@ _CHARACTERS_AT_ONCE = 4096
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    """Subsequences skip at most `max_gaps` characters, and each of those multiplies their weight by `decay`.
+    """Subsequences have `length` characters and skip at most `max_gaps`, each of which scales them by `decay`.
 
     The kernel is normalised and raised to `degree`, so that it is 1 for equal words and near 0 for chance likeness.
     """
 
-    decay: float = 0.7
+    length: int = 4
+    decay: float = 0.9
     max_gaps: int = 2
-    degree: int = 3
+    degree: int = 2
 
     def __post_init__(self) -> None:
-        if not 0 < self.decay <= 1 or not 0 <= self.max_gaps < 1 << _GAP_BITS or self.degree < 1:
+        if not 0 < self.decay <= 1 or not 0 <= self.max_gaps < 1 << _GAP_BITS or self.degree < 1 or self.length < 2:
             raise ValueError(f"not a subsequence kernel: {self}")
 
     def features(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -41,11 +43,11 @@ class SubsequenceKernel:
         characters = np.frombuffer(f" {'  '.join(words)} ".encode("utf-32-le"), "<u4").astype(np.uint64)
         owner = np.repeat(np.arange(len(words)), [len(word) + 2 for word in words])
         entries = []
-        for second, third in combinations(range(1, self.max_gaps + 3), 2):
-            first = np.flatnonzero(owner[:-third] == owner[third:])
-            hashes = combine(combine(characters[first], characters[first + second]), characters[first + third])
+        for steps in combinations(range(1, self.length + self.max_gaps), self.length - 1):
+            first = np.flatnonzero(owner[: -steps[-1]] == owner[steps[-1] :])
+            hashes = reduce(combine, (characters[first + step] for step in steps), characters[first])
             feature = (hashes >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
-            entries.append((owner[first] << _FEATURE_BITS | feature) << _GAP_BITS | third - 2)
+            entries.append((owner[first] << _FEATURE_BITS | feature) << _GAP_BITS | steps[-1] - len(steps))
         entries = np.sort(np.concatenate(entries))
         firsts = run_starts(entries >> _GAP_BITS)
         by_gaps = self.decay ** np.arange(1 << _GAP_BITS)

@@ -5,14 +5,16 @@ recognised with letters put in or left out. Signs inside words are dropped, and
 kernel is approximated on a set of landmark words (the Nystrom method; Williams and Seeger, 2001), which makes the
 machine linear and a sentence's margin a sum over its words. A text is as toxic as its worst sentence.
 
-The machine learns from sentences. Where a label belongs to a longer text, all sentences of a clean text are clean and
-at least one of a toxic text is toxic; which ones is settled over a few rounds (Andrews et al., 2002).
+The machine learns from sentences. Where a label belongs to a longer text, all sentences of a clean text are clean,
+and the toxic sentences of a toxic text are those with the words that best explain the labels. These words are also
+shown to it with a character inserted, which sets how far from a known insult it still raises the alarm.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,11 @@ _REMEMBERED_WORDS = 400_000
 _SCORE_SLOPE = 3.0
 _ROUNDS = 4
 _NEWTON_STEPS = 30
+_STEMS = SubsequenceKernel(length=5, max_gaps=0)
+_CLEAN_DISCOUNT = 20
+_MIN_EVIDENCE = 3
+# Stands for any inserted character; no word contains it.
+_INSERTED = "*"
 # What is left of a text's say in the choice of landmarks each time that one of its words is chosen.
 _SAY_LEFT = 0.8
 
@@ -41,11 +48,13 @@ _SAY_LEFT = 0.8
 class Training:
     """The machine sees, of each class, at most `examples_per_class` whole texts and `characters_per_class` characters.
 
-    It has at most `landmarks` landmarks, and `cost` weighs its errors against the width of its margin.
+    Of those, it trains on about `sentences_per_class` sentences with at most `landmarks` landmarks. `cost` weighs its
+    errors against the width of its margin.
     """
 
     examples_per_class: int = 3000
     characters_per_class: int = 4_000_000
+    sentences_per_class: int = 4000
     landmarks: int = 384
     cost: float = 10.0
     kernel: SubsequenceKernel = SubsequenceKernel()
@@ -126,10 +135,10 @@ class _Sentences:
         return np.bincount(self.sentence, per_word[self.word], len(self.text))
 
     def kernel_rows(self, chosen: np.ndarray, landmarks: Landmarks) -> np.ndarray:
-        """The kernel of each `chosen` sentence with each landmark."""
-        entries = chosen[self.sentence]
-        row_of = (np.cumsum(chosen) - 1)[self.sentence[entries]]
-        rows, done = np.zeros((np.count_nonzero(chosen), landmarks.count), np.float32), 0
+        """The kernel of each of the ascending `chosen` sentences with each landmark."""
+        entries = np.isin(self.sentence, chosen)
+        row_of = chosen.searchsorted(self.sentence[entries])
+        rows, done = np.zeros((len(chosen), landmarks.count), np.float32), 0
         for values in landmarks.compare(self.vocabulary[self.word[entries]]):
             firsts = run_starts(own := row_of[done : done + len(values)])
             rows[own[firsts]] += np.add.reduceat(values, firsts)
@@ -153,66 +162,82 @@ class _Scorer:
         sentences = _Sentences(texts)
         if len(self.known) > _REMEMBERED_WORDS:
             self.known.clear()
-        new = [word for word in sentences.vocabulary if word not in self.known]
-        self.known.update(zip(new, self.landmarks.weigh(new, self.coefficients).tolist()))
-        totals = sentences.total(np.fromiter(map(self.known.__getitem__, sentences.vocabulary), float))
-        worst, margins = _highest_of_each(sentences.text, totals), np.full(len(texts), self.bias)
-        margins[sentences.text[worst]] += totals[worst]
-        return margins
+        effects = np.fromiter(map(self.known.get, sentences.vocabulary, repeat(np.nan)), float)
+        new = np.isnan(effects)
+        effects[new] = self.landmarks.weigh(sentences.vocabulary[new], self.coefficients)
+        self.known.update(zip(sentences.vocabulary[new], effects[new].tolist()))
+        return self.bias + _highest(sentences.text, sentences.total(effects), len(texts))
 
 
-def _highest_of_each(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The position of the highest value in each group."""
-    order = np.lexsort([-values, groups])
-    return order[run_starts(groups[order])]
+def _highest(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """The highest value in each of `count` groups, whose members stand together; 0 for an empty group."""
+    highest, firsts = np.zeros(count), run_starts(groups)
+    highest[groups[firsts]] = np.maximum.reduceat(values, firsts)
+    return highest
 
 
 def _fit(sentences: _Sentences, labels: np.ndarray, training: Training) -> ToxicityModel:
-    """Alternate between training on the chosen sentences and choosing them, and further landmarks, by the result."""
-    in_toxic = labels[sentences.text]
+    """Train a few times, each time with more of the clean sentences and words that come closest to an alarm."""
+    in_toxic, vocabulary = labels[sentences.text], sentences.vocabulary
     if in_toxic.all() or not in_toxic.any():
         return ToxicityModel(training.kernel, (), (), 1.0 if in_toxic.any() else -1.0)
 
-    effects = _telling_words(sentences, labels, max(training.landmarks // 2, 1))
-    chosen_words = np.flatnonzero(effects)
-    margins, clean = sentences.total(effects) - np.inf, np.zeros_like(in_toxic)
+    chosen = _telling_words(sentences, labels, max(training.landmarks // 2, 1))
+    toxic = np.flatnonzero(in_toxic & (sentences.total(np.isin(np.arange(len(vocabulary)), chosen)) > 0))
+    toxic = toxic[:: -(-len(toxic) // training.sentences_per_class)]
+    disguised = [f"{word[:at]}{_INSERTED}{word[at:]}" for word in vocabulary[chosen] for at in range(1, len(word))]
+    effects = Landmarks(training.kernel, vocabulary[chosen]).weigh(vocabulary, np.ones(len(chosen)))
+    clean, unused = toxic[:0], np.flatnonzero(~in_toxic)
     for rounds_left in range(_ROUNDS, 0, -1):
-        worst = np.zeros_like(in_toxic)
-        worst[_highest_of_each(sentences.text, sentences.total(effects))] = True
-        clean |= worst & ~in_toxic
-        chosen = clean | in_toxic & (worst | (margins > 0))
-
-        # The clean words that come closest to an alarm become landmarks, so that the machine can tell them apart.
-        alarming = np.bincount(sentences.word, clean[sentences.sentence], len(effects)) ** 0.5 * effects
-        alarming[chosen_words] = 0
-        added = np.argsort(-alarming, kind="stable")[: (training.landmarks - len(chosen_words)) // rounds_left]
-        chosen_words = np.concatenate([chosen_words, added[alarming[added] > 0]])
-
-        words = sentences.vocabulary[chosen_words]
-        landmarks = Landmarks(training.kernel, words)
-        projection = _inverse_root(np.concatenate(list(landmarks.compare(words))))
-        weights, bias = _linear_svm(sentences.kernel_rows(chosen, landmarks) @ projection, in_toxic[chosen], training.cost)
-        effects = landmarks.weigh(sentences.vocabulary, projection @ weights)
-        margins = sentences.total(effects) + bias
-    return ToxicityModel(training.kernel, tuple(words), tuple((projection @ weights).tolist()), bias)
+        added = _top(unused, sentences.total(effects), -(-training.sentences_per_class // _ROUNDS))
+        clean, unused = np.union1d(clean, added), np.setdiff1d(unused, added)
+        harmless = np.setdiff1d(sentences.word[np.isin(sentences.sentence, clean)], chosen)
+        chosen = np.append(chosen, _top(harmless, effects, (training.landmarks - len(chosen)) // rounds_left))
+
+        landmarks = Landmarks(training.kernel, vocabulary[chosen])
+        projection = _inverse_root(np.concatenate(list(landmarks.compare(vocabulary[chosen]))))
+        rows = [*(sentences.kernel_rows(side, landmarks) for side in (clean, toxic)), *landmarks.compare(disguised)]
+        points = np.concatenate(rows, dtype=np.float32) @ projection
+        weights, bias = _linear_svm(points, np.arange(len(points)) >= len(clean), training.cost)
+        if rounds_left > 1:
+            effects = landmarks.weigh(vocabulary, projection @ weights)
+    return ToxicityModel(training.kernel, tuple(vocabulary[chosen]), tuple((projection @ weights).tolist()), bias)
+
+
+def _top(candidates: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    return candidates[np.argsort(-values[candidates], kind="stable")[:count]]
 
 
 def _telling_words(sentences: _Sentences, labels: np.ndarray, count: int) -> np.ndarray:
-    """A positive merit for up to `count` words that stand in many toxic texts and few clean ones, and 0 for the rest.
+    """Up to `count` words that are the likeliest reasons why texts were labelled toxic.
 
-    A text counts less each time that one of its words is chosen, so that copies of one text cannot claim them all.
+    A word is a candidate if its evidence comes near the best of a text that it stands in. A text has less of a say
+    each time that one of its words is chosen, so that copies of one text cannot claim all the places.
     """
     size = len(sentences.vocabulary)
-    text, word = np.divmod(np.unique(sentences.text[sentences.sentence] * size + sentences.word), size)
+    pairs = np.sort(sentences.text[sentences.sentence] * size + sentences.word)
+    text, word = np.divmod(pairs[run_starts(pairs)], size)
     toxic, clean = (np.bincount(word[labels[text] == value], minlength=size) for value in (True, False))
-    purity = (toxic / (toxic + (clean + 0.5) * toxic.sum() / clean.sum())) ** 8
     text, word = text[labels[text]], word[labels[text]]
-    merits, say = np.zeros(size), np.ones(len(labels))
-    for _ in range(min(count, np.count_nonzero(toxic))):
-        best = np.argmax(np.bincount(word, say[text], size) * purity * (merits == 0))
-        merits[best] = toxic[best] * purity[best]
-        say[text[word == best]] *= _SAY_LEFT
-    return merits
+    evidence = _evidence(sentences.vocabulary, toxic, clean)[word]
+    share = evidence / _highest(text, evidence, len(labels))[text]
+    strong = (share >= 0.5) & (evidence >= min(_MIN_EVIDENCE, evidence.max()))
+    text, word, share = text[strong], word[strong], share[strong]
+
+    chosen, say = [], np.ones(len(labels))
+    while share.any() and len(chosen) < count:
+        chosen.append(np.argmax(np.bincount(word, say[text] * share)))
+        say[text[word == chosen[-1]]] *= _SAY_LEFT
+        share[word == chosen[-1]] = 0
+    return np.array(chosen)
+
+
+def _evidence(vocabulary: np.ndarray, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """The toxic texts that have a word, or its most telling stem, heavily discounted for the clean ones that do."""
+    discount = _CLEAN_DISCOUNT * toxic.sum() / clean.sum()
+    word, stem, _ = _STEMS.features(vocabulary)
+    of_stems = np.bincount(stem, toxic[word]) / (1 + discount * np.bincount(stem, clean[word]))
+    return np.maximum(toxic / (1 + discount * clean), _highest(word, of_stems[stem], len(vocabulary)))
 
 
 def _inverse_root(gram: np.ndarray) -> np.ndarray:
