@@ -29,17 +29,18 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # A replay has a fixed cost for each merge of the vocabulary, so it should serve a lot of text.
 _REPLAY_BYTES = 8 << 20
-_REMEMBERED_PIECES = 300_000
+_REMEMBERED_WORDS = 1_000_000
+_CELLS_AT_ONCE = 1 << 18
 _NONE = -1
 
 
 class Vocabulary:
     """Tokens by id. The id is also the rank: of two possible merges, that with the smaller resulting id comes first."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, ranks: dict[bytes, int]) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
-        self.ranks, self.pattern = ranks, pattern
+        self.ranks = ranks
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         merges = sorted(
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
@@ -50,10 +51,10 @@ class Vocabulary:
         self._pairs, self._merged = np.array([*merges, (np.iinfo(np.int64).max, _NONE)]).T.copy()
 
     @classmethod
-    def load(cls, path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
+    def load(cls, path: str) -> Vocabulary:
         """Read a local `.tiktoken` file: a token in Base64 and its rank on each line. Executors do not need the file."""
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that each pair merges into, or -1."""
@@ -109,24 +110,44 @@ def _lengths(arrays: pa.Array) -> np.ndarray:
 
 
 class _Encoder:
-    """Encodes the texts of one task, and remembers the tokens of a bounded number of pieces."""
+    """Encodes the texts of one task, and remembers the tokens of a bounded number of words."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self.vocabulary, self.split = vocabulary, regex.compile(vocabulary.pattern).findall
-        self._forget()
-
-    def _forget(self) -> None:
-        self.numbers: dict[str, int] = defaultdict(count().__next__)
-        self.tokens = pa.array([], pa.list_(pa.int32()))
+        self.vocabulary, self.split = vocabulary, regex.compile(SPLIT_PATTERN).findall
+        self.words, self.tokens = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self.may_end_space = np.zeros(256, bool)
+        self.may_end_space[[space.encode()[-1] for space in regex.findall(r"\s", "".join(map(chr, range(0x3001))))]] = True
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        if len(self.numbers) > _REMEMBERED_PIECES:
-            self._forget()
-        numbered = [np.fromiter(map(self.numbers.__getitem__, self.split(text.as_py())), np.int32) for text in texts]
-        if new := [piece.encode() for piece in list(self.numbers)[len(self.tokens) :]]:
-            self.tokens = pa.concat_arrays([self.tokens, _Replay(self.vocabulary, new).run()])
-        pieces = self.tokens.take(np.concatenate(numbered))
-        return pa.ListArray.from_arrays(pieces.offsets.take(offsets_of([len(own) for own in numbered])), pieces.values)
+        words, firsts = self._words(texts)
+        known = min(len(self.words), _REMEMBERED_WORDS)
+        numbered = pa.concat_arrays([self.words[:known], words]).dictionary_encode()
+        self.words = numbered.dictionary
+        self.tokens = pa.concat_arrays([self.tokens[:known], self._encode_words(self.words[known:])])
+        return _joined(self.tokens.take(numbered.indices[known:]), firsts)
+
+    def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Cut before each space that follows no white space, where a piece always ends. Also gives each text's offset."""
+        data = np.frombuffer(b"".join(texts.cast(pa.large_binary()).to_pylist()), np.uint8)
+        borders = offsets_of(pc.binary_length(texts).to_numpy())
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[1:-1] = (data[1:] == ord(" ")) & ~self.may_end_space[data[:-1]]
+        cuts[borders] = True
+        cuts = np.flatnonzero(cuts).astype(np.int32)
+        return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)), cuts.searchsorted(borders)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        numbers, pieces, firsts = defaultdict(count().__next__), [], [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            pieces.extend(map(numbers.__getitem__, self.split(word)))
+            firsts.append(len(pieces))
+        tokens = _Replay(self.vocabulary, [piece.encode() for piece in numbers]).run()
+        return _joined(tokens.take(np.array(pieces, np.int32)), firsts)
+
+
+def _joined(parts: pa.ListArray, firsts: Sequence[int]) -> pa.ListArray:
+    """The lists from each of `firsts` up to the next as one list."""
+    return pa.ListArray.from_arrays(parts.offsets.take(firsts), parts.values)
 
 
 class _Replay:
@@ -137,7 +158,7 @@ class _Replay:
         self.borders = offsets_of([len(piece) + 1 for piece in pieces])
         self.tokens = vocabulary.byte_ids[np.frombuffer(b" ".join([b"", *pieces, b""]), np.uint8)]
         # A piece that is a token stands for itself, whether or not merges lead to it.
-        whole = np.array([vocabulary.ranks.get(piece, _NONE) for piece in pieces])
+        whole = np.array([vocabulary.ranks.get(piece, _NONE) for piece in pieces], np.int32)
         self.tokens[1:][np.repeat(whole != _NONE, np.diff(self.borders))] = _NONE
         self.tokens[self.borders[:-1][whole != _NONE] + 1] = whole[whole != _NONE]
         self.tokens[self.borders] = _NONE
@@ -148,7 +169,8 @@ class _Replay:
         self.merges = np.full_like(cells, _NONE)
         self.index: dict[int, list[np.ndarray]] = {}
         self.waiting: list[int] = []
-        self._index(cells[:-1])
+        for first in range(0, len(cells), _CELLS_AT_ONCE):
+            self._index(cells[:-1][first : first + _CELLS_AT_ONCE])
 
     def run(self) -> pa.ListArray:
         """Apply all merges in the order of their rank, and return the tokens of each piece."""
