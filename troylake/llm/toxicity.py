@@ -31,6 +31,8 @@ from troylake.session import Workspace
 _MAX_SENTENCE_WORDS = 32
 _MIN_SPACED_LETTERS = 4
 _REMEMBERED_WORDS = 400_000
+# A sentence without words is clean, with a full margin.
+_BIAS = -1.0
 # A margin of 1 becomes a score of 0.95.
 _SCORE_SLOPE = 3.0
 _ROUNDS = 4
@@ -180,7 +182,7 @@ def _fit(sentences: _Sentences, labels: np.ndarray, training: Training) -> Toxic
     """Train a few times, each time with more of the clean sentences and words that come closest to an alarm."""
     in_toxic, vocabulary = labels[sentences.text], sentences.vocabulary
     if in_toxic.all() or not in_toxic.any():
-        return ToxicityModel(training.kernel, (), (), 1.0 if in_toxic.any() else -1.0)
+        return ToxicityModel(training.kernel, (), (), -_BIAS if in_toxic.any() else _BIAS)
 
     chosen = _telling_words(sentences, labels, max(training.landmarks // 2, 1))
     toxic = np.flatnonzero(in_toxic & (sentences.total(np.isin(np.arange(len(vocabulary)), chosen)) > 0))
@@ -198,10 +200,10 @@ def _fit(sentences: _Sentences, labels: np.ndarray, training: Training) -> Toxic
         projection = _inverse_root(np.concatenate(list(landmarks.compare(vocabulary[chosen]))))
         rows = [*(sentences.kernel_rows(side, landmarks) for side in (clean, toxic)), *landmarks.compare(disguised)]
         points = np.concatenate(rows, dtype=np.float32) @ projection
-        weights, bias = _linear_svm(points, np.arange(len(points)) >= len(clean), training.cost)
+        weights = _linear_svm(points, np.arange(len(points)) >= len(clean), training.cost)
         if rounds_left > 1:
             effects = landmarks.weigh(vocabulary, projection @ weights)
-    return ToxicityModel(training.kernel, tuple(vocabulary[chosen]), tuple((projection @ weights).tolist()), bias)
+    return ToxicityModel(training.kernel, tuple(vocabulary[chosen]), tuple((projection @ weights).tolist()), _BIAS)
 
 
 def _top(candidates: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
@@ -246,19 +248,20 @@ def _inverse_root(gram: np.ndarray) -> np.ndarray:
     return (vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])).astype(np.float32)
 
 
-def _linear_svm(points: np.ndarray, positive: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
-    """Weights and bias for the squared hinge loss, by Newton's method (Keerthi and DeCoste, 2005)."""
-    signed = np.column_stack([points, np.ones(len(points))])
-    signed[~positive] *= -1
+def _linear_svm(points: np.ndarray, positive: np.ndarray, cost: float) -> np.ndarray:
+    """Weights for the squared hinge loss and the fixed `_BIAS`, by Newton's method (Keerthi and DeCoste, 2005)."""
+    signs = np.where(positive, 1.0, -1.0)
+    signed, wanted = points * signs[:, None], 1 - signs * _BIAS
 
     def loss(weights: np.ndarray) -> float:
-        return weights @ weights + cost * np.square(np.maximum(1 - signed @ weights, 0)).sum()
+        return weights @ weights + cost * np.square(np.maximum(wanted - signed @ weights, 0)).sum()
 
     weights = np.zeros(signed.shape[1])
     for _ in range(_NEWTON_STEPS):
-        support = signed[signed @ weights < 1]
-        goal = np.linalg.solve(np.eye(len(weights)) / cost + support.T @ support, support.sum(axis=0))
+        short = signed @ weights <= wanted
+        support = signed[short]
+        goal = np.linalg.solve(np.eye(len(weights)) / cost + support.T @ support, wanted[short] @ support)
         if np.allclose(goal, weights):
             break
         weights = min((weights + (goal - weights) / 2**halvings for halvings in range(8)), key=loss)
-    return weights[:-1], float(weights[-1])
+    return weights
