@@ -8,15 +8,22 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # The arrays made from a slice take some twenty times its text. Each row counts extra for what is kept per row.
 SLICE_BYTES = 1 << 20
 _ROW_BYTES = 128
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Step = Callable[[pa.RecordBatch], pa.RecordBatch]
 
 
+def prefer_small_transfers(spark: SparkSession) -> None:
+    """Send texts to Python in batches of 8 MB, unless the session says otherwise. Each step holds several batches."""
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, "8m")
+
+
 def map_slices(rows: DataFrame, step: Step, schema: str) -> DataFrame:
     """Apply `step` to `rows` in non-empty slices of about `SLICE_BYTES`. A longer row is passed whole."""
     return rows.mapInArrow(lambda batches: map(step, _slices(batches)), schema)

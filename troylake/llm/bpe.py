@@ -28,7 +28,7 @@ from troylake.llm.batches import SLICE_BYTES, lists, offsets_of, portions, run_s
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A replay has a fixed cost for each merge of the vocabulary, so it should serve a lot of text.
-_REPLAY_BYTES = 8 << 20
+_REPLAY_BYTES = 10 << 20
 _REMEMBERED_WORDS = 1_000_000
 _CELLS_AT_ONCE = 1 << 18
 _NONE = -1

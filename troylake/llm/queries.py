@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from troylake.llm import bpe, hyperminhash, mixing, quality_rules, relative_lz, sparse_suffixes, toxicity, url_filter, warc
+from troylake.llm.batches import prefer_small_transfers
 from troylake.llm.corpus import whole_text, words_of
 from troylake.session import scratch_folder
 from troylake.sources.snapshot import REPLAY_TIME, input_path
@@ -93,6 +94,7 @@ def bpe_round_trip(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def token_report(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     """For each row: `doc_id`, `n_tokens`, `ids_sha256`, `decoded_sha256` and the `token_ids`. Null text has no tokens."""
+    prefer_small_transfers(docs.sparkSession)
     ids = F.col("token_ids")
     return docs.select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("token_ids")).select(
         "doc_id",
