@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import components, select, sigma_clipped, thinned
 from tests.support import assert_matches_sql, assert_rows, frame, rows_of, run_sql, side_by_side, utc
 from troylake.analytics import clipping, comovement, estimates, queries, thinning
-from troylake.operators.series import daily_prices, distinct_ticks
+from troylake.operators.series import daily_prices
 from troylake.quality.queries import currency_code_variants
 from troylake.sources.snapshot import read_input
 from troylake.specs import spec
@@ -52,6 +52,17 @@ def test_significant_moves_on_paths_that_never_forget_their_anchor(finely_cut):
     assert_rows(thinning.significant_price_moves(frame(finely_cut, TICKS, ticks)), thinned(ticks))
 
 
+def test_rush_at_one_instant_is_cut_into_pieces_and_not_sent_through_one_task(spark):
+    rush = [("USD", START + timedelta(days=1), 97 + step / 10_000) for step in range(60_000)]
+    ticks = ticks_of({"USD": [97.2, 97.4]}) + rush + [("USD", START + timedelta(days=2), 101.6)]
+    rows = frame(spark, TICKS, ticks)
+    assert_rows(thinning.significant_price_moves(rows, piece_rows=1000), thinned(ticks))
+
+    summaries = thinning._reachable_entries(thinning._in_pieces(rows, 1000), thinning.Band(0.99, 1.01))
+    largest_piece, entries = summaries.agg(F.max("size"), F.sum(F.size("entries"))).first()
+    assert largest_piece == 1000 and entries < len(rush) / 100
+
+
 def clipped_days(snapshot):
     days = select(snapshot, "SELECT currency, tick_date, list(price) FROM ticks GROUP BY ALL")
     return [(currency, day, *sigma_clipped(prices)) for currency, day, prices in days]
@@ -62,17 +73,12 @@ def test_sigma_clipping(spark, snapshot):
     assert_rows(queries.sigma_clipped_daily_price(spark, snapshot), clipped_days(snapshot))
 
 
-@side_by_side("awkward")
-def test_sigma_clipping_of_days_too_large_for_a_task(spark, snapshot):
-    ticks = distinct_ticks(read_input(spark, snapshot, "quotes"))
-    assert_rows(clipping.sigma_clipped_daily_price(ticks, max_levels_per_task=10), clipped_days(snapshot))
-
-
-@pytest.mark.parametrize("max_levels", [0, 1000])
-def test_sigma_clipping_goes_on_until_nothing_is_removed(spark, max_levels):
-    prices = [100 + step / 100 for step in range(50)] + [101.5, 1e3, 1e4, 1e5, 1e6, 1e18]
-    result = clipping.sigma_clipped_daily_price(frame(spark, TICKS, ticks_of({None: prices})), 3.0, max_levels)
-    assert_rows(result, [(None, START.date(), 56, 50, 100.245, 6)])
+def test_sigma_clipping_goes_on_until_nothing_is_removed_at_any_magnitude(spark):
+    usual = [100 + step / 100 for step in range(50)]
+    paths = {None: usual + [101.5, 1e3, 1e4, 1e5, 1e6, 1e18], "huge": usual + [1e200], "top": [1.7e308, 1.5e308]}
+    result = clipping.sigma_clipped_daily_price(frame(spark, TICKS, ticks_of(paths)))
+    expected = [(None, 56, 50, 100.245, 6), ("huge", 51, 50, 100.245, 1), ("top", 2, 2, 1.6e308, 0)]
+    assert_rows(result.drop("tick_date"), expected)
 
 
 @side_by_side("sample", "awkward")

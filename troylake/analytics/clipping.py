@@ -1,101 +1,82 @@
 """Daily means that bad prints cannot spoil: outliers are removed again and again until none is left.
 
-Ticks are first counted per price level. A day with few levels is then clipped inside one task. A day with more is
-never gathered; it is clipped by repeated aggregation, which carries only a price interval from pass to pass.
+Ticks are first counted per price level. No day is ever gathered in a task: each pass is an aggregation, and only an
+interval of prices per day is carried to the next. The levels of settled days are dropped as the passes go on.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
 from functools import reduce
-from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from troylake.functions.clock import utc_date
 from troylake.functions.prices import TOLERANCE, weighted_mean
 from troylake.operators.relational import join_null_safe
-from troylake.session import spool
-
-MAX_LEVELS_PER_TASK = 100_000
+from troylake.session import Workspace, spool
 
 _DAY = ("currency", "tick_date")
-_OUTCOME = "kept_ticks long, clipped_price double, rounds int"
+
+# Below this share of a pass's scale, squares of prices would vanish.
+_SMALLEST_SHARE = 1e-100
 
 
-def sigma_clipped_daily_price(
-    ticks: DataFrame, sigmas: float = 3.0, max_levels_per_task: int = MAX_LEVELS_PER_TASK
-) -> DataFrame:
+def sigma_clipped_daily_price(ticks: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Per currency and UTC day: the mean of the ticks left when none is more than `sigmas` deviations from it."""
+    if sigmas < 1:
+        raise ValueError("less than one deviation could remove all ticks of a day")
     day = utc_date(F.col("event_ts")).alias("tick_date")
-    levels = spool(ticks.groupBy("currency", day, "price").count(), "price-levels")
-    sizes = levels.groupBy(*_DAY).agg(
-        F.sum("count").alias("ticks"),
-        F.min("price").alias("centre"),
-        (F.count("*") <= max_levels_per_task).alias("fits_a_task"),
-    )
-    days = spool(sizes, "day-sizes")
-    small = _clip_in_tasks(levels, days.where("fits_a_task"), sigmas)
-    large = _clip_by_aggregation(levels, days.where("NOT fits_a_task"), sigmas)
-    return reduce(DataFrame.unionByName, large, small)
-
-
-def _clip_in_tasks(levels: DataFrame, days: DataFrame, sigmas: float) -> DataFrame:
-    def clip(prices: np.ndarray, counts: np.ndarray) -> tuple[int, float, int]:
-        for passes in count():
-            ticks = counts.sum()
-            mean = (prices * counts).sum() / ticks
-            distances = np.abs(prices - mean)
-            kept = distances <= sigmas * math.sqrt((distances**2 * counts).sum() / ticks) + TOLERANCE * mean
-            if kept.all():
-                return ticks, mean, passes
-            prices, counts = prices[kept], counts[kept]
+    with Workspace("clipping") as work:
+        levels = work.spool(ticks.groupBy("currency", day, "price").count())
+        stored_levels = levels.count()
+        days = levels.groupBy(*_DAY).agg(F.sum("count").alias("ticks"), F.min("price"), F.max("price"))
+        days = days.toDF(*_DAY, "ticks", "low", "high").withColumns({"centre": F.col("low"), "rounds": F.lit(0)})
+        settled = []
+        while True:
+            outcome = work.spool(_clip_once(levels, days, sigmas))
+            settled.append(outcome.where("settled").select(*_DAY, "ticks", "kept_ticks", "clipped_price", "rounds"))
+            days = outcome.where("NOT settled")
+            open_levels = days.agg(F.sum("levels")).first()[0]
+            if not open_levels:
+                return spool(reduce(DataFrame.union, settled), "clipped-prices")
+            if 4 * open_levels < stored_levels:
+                levels, stored_levels = work.spool(join_null_safe(levels, days, _DAY, "left_semi")), open_levels
 
-    @F.pandas_udf(_OUTCOME)
-    def clip_days(prices: pd.Series, counts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip, prices, counts), columns=["kept_ticks", "clipped_price", "rounds"])
-
-    return (
-        join_null_safe(levels, days.select(*_DAY), _DAY, "left_semi")
-        .groupBy(*_DAY)
-        .agg(F.sum("count").alias("ticks"), F.collect_list(F.struct("price", "count")).alias("levels"))
-        .withColumn("outcome", clip_days("levels.price", "levels.count"))
-        .select(*_DAY, "ticks", "outcome.*")
-    )
 
+def _clip_once(levels: DataFrame, days: DataFrame, sigmas: float) -> DataFrame:
+    """Narrow each day's interval from `low` to `high` by one round, and mark it `settled` if that removes nothing.
 
-def _clip_by_aggregation(levels: DataFrame, days: DataFrame, sigmas: float) -> Iterator[DataFrame]:
-    """Yield the days that each pass finds settled, until none is left."""
-    unsettled = days.withColumns({"low": F.lit(0.0), "high": F.lit(math.inf)})
-    # Squares are summed around a centre that is close to the remaining prices, which keeps their digits.
-    offset = F.col("price") - F.col("centre")
-    deviation = F.sqrt(F.greatest(F.col("mean_square") - F.col("mean_offset") ** 2, F.lit(0.0)))
-    mean = F.col("clipped_price")
+    Offsets are taken from a `centre` and divided by `high`, so their squares keep their digits and cannot overflow.
+    Where an outlier has left either far from the remaining prices, the pass only sets them anew and counts no round.
+    """
+    lowest, highest, scale = F.col("lowest"), F.col("highest"), F.col("high")
+    offset = (F.col("price") - F.col("centre")) / scale
+    mean = F.col("centre") + F.col("mean_offset") * scale
+    deviation = F.sqrt(F.greatest(F.col("mean_square") - F.col("mean_offset") ** 2, F.lit(0.0))) * scale
     reach = sigmas * deviation + TOLERANCE * mean
-    for passes in count():
-        if unsettled.isEmpty():
-            return
-        moments = (
-            join_null_safe(levels, unsettled.select(*_DAY, "ticks", "centre", "low", "high"), _DAY)
-            .where("price BETWEEN low AND high")
-            .withColumns({"offset": offset, "square": offset * offset})
-            .groupBy(*_DAY, "ticks")
-            .agg(
-                F.sum("count").alias("kept_ticks"),
-                weighted_mean("price", "count").alias("clipped_price"),
-                weighted_mean("offset", "count").alias("mean_offset"),
-                weighted_mean("square", "count").alias("mean_square"),
-                F.min("price").alias("lowest"),
-                F.max("price").alias("highest"),
-            )
-            .withColumns({"low": F.greatest("lowest", mean - reach), "high": F.least("highest", mean + reach)})
+    precise = F.col("centre").between(lowest, highest) & (highest / scale > _SMALLEST_SHARE)
+    removes = precise & ((lowest < mean - reach) | (highest > mean + reach))
+    outcome = {
+        "clipped_price": mean,
+        "settled": precise & ~removes,
+        "rounds": F.col("rounds") + removes.cast("int"),
+        "centre": F.when(precise, mean).otherwise(lowest),
+        "low": F.greatest(lowest, F.when(precise, mean - reach)),
+        "high": F.least(highest, F.when(precise, mean + reach)),
+    }
+    return (
+        join_null_safe(levels, days.select(*_DAY, "ticks", "rounds", "centre", "low", "high"), _DAY)
+        .where("price BETWEEN low AND high")
+        .withColumns({"offset": offset, "square": offset * offset})
+        .groupBy(*_DAY, "ticks", "rounds", "centre", "high")
+        .agg(
+            F.count("*").alias("levels"),
+            F.sum("count").alias("kept_ticks"),
+            weighted_mean("offset", "count").alias("mean_offset"),
+            weighted_mean("square", "count").alias("mean_square"),
+            F.min("price").alias("lowest"),
+            F.max("price").alias("highest"),
         )
-        centre = F.when(F.col("low") == F.col("lowest"), F.col("lowest")).otherwise(mean)
-        outcome = spool(moments.withColumn("centre", centre), "clipping")
-        settled = (F.col("low") == F.col("lowest")) & (F.col("high") == F.col("highest"))
-        yield outcome.where(settled).select(*_DAY, "ticks", "kept_ticks", mean, F.lit(passes).alias("rounds"))
-        unsettled = outcome.where(~settled)
+        .withColumns(outcome)
+    )

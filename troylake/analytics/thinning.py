@@ -1,56 +1,79 @@
 """Thin the tick history to the ticks that moved far enough from the last one kept.
 
 Whether a tick is kept depends on the last kept price, the anchor, and so on the currency's whole past. The
-chain is still computed block by block, exactly, in three steps:
-
-1. Whatever anchor a block is entered with, the first tick it keeps is a new high or low of the block, set before
-   its prices have spread wider than the band. For each such entry, the block works out how it would be left.
-2. One pass per currency streams over these summaries and finds the anchor with which each block is entered.
-3. Each block replays its ticks from that anchor.
-
-Prices that wander at random set about the square root of their number as new highs and lows.
+chain is still computed exactly, on pieces of a fixed number of ticks:
+
+1. Whatever anchor a piece is entered with, the first tick it keeps is a new high or low of the piece, set before
+   its prices have spread wider than the band. For each such entry, the piece works out how it would be left.
+2. In a rush at one instant every tick is an entry. So a first pass per currency sees only an outline of each piece,
+   with the entries in a fixed number of groups, and follows the ranges in which the anchor can lie.
+3. A second pass gets the groups that the first could not rule out, and finds the anchor that enters each piece.
+4. Each piece replays its ticks from that anchor.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from troylake.functions.prices import TOLERANCE
+from troylake.operators.relational import join_null_safe, shared
 from troylake.operators.series import TICK_SERIES
 
+_PIECE = ["currency", "block", "part"]
+_PER_GROUP = ("lows", "highs", "least_anchors", "most_anchors")
+_PER_ENTRY = ("entries", "anchors", "kept", "skipped")
+_OUTLINE_GROUPS = 128
+
+_KEY = "currency string, block int, part long"
 _SUMMARIES = (
-    "currency string, block int, size long, "
-    "entries array<double>, anchors array<double>, kept array<long>, skipped array<long>"
+    f"{_KEY}, size long, entries array<double>, anchors array<double>, kept array<long>, skipped array<long>, "
+    f"group_size int, {', '.join(f'{name} array<double>' for name in _PER_GROUP)}"
 )
-_STATES = "currency string, block int, anchor double, kept long, skipped long"
+_STATES = f"{_KEY}, anchor double, kept long, skipped long"
 _MOVES = "currency string, move_no long, event_ts long, price double, previous_price double, skipped_ticks long"
 
 
-def significant_price_moves(ticks: DataFrame, threshold: float = 0.01) -> DataFrame:
-    """Each currency's first tick, and every tick at least `threshold` above or below the last one kept."""
-    band = Band(1 - threshold, 1 + threshold)
-    blocks = (
-        TICK_SERIES.in_blocks(ticks)
-        .select("currency", "block", F.unix_micros("event_ts").alias("event_ts"), "price")
-        .groupBy("currency", "block")
-    )
-    states = (
-        blocks.applyInPandas(lambda block: _summarize(block, band), _SUMMARIES)
-        .repartition("currency")
-        .sortWithinPartitions("currency", "block")
-        .mapInPandas(lambda summaries: _enter_blocks(summaries, band), _STATES)
-        .groupBy("currency", "block")
-    )
-    moves = blocks.cogroup(states).applyInPandas(lambda block, state: _replay(block, state, band), _MOVES)
+def significant_price_moves(ticks: DataFrame, threshold: float = 0.01, piece_rows: int = 1 << 16) -> DataFrame:
+    """Each currency's first tick, and every tick at least `threshold` above or below the last one kept.
+
+    No more than `piece_rows` ticks are in one pandas frame; the result does not depend on it.
+    """
+    band, pieces = Band(1 - threshold, 1 + threshold), _in_pieces(ticks, piece_rows)
+    states = _along_currencies(_reachable_entries(pieces, band), partial(_enter_pieces, band), _STATES).groupBy(*_PIECE)
+    moves = pieces.cogroup(states).applyInPandas(lambda piece, state: _replay(piece, state, band), _MOVES)
     return moves.withColumn("event_ts", F.timestamp_micros("event_ts"))
 
 
+def _in_pieces(ticks: DataFrame, piece_rows: int) -> GroupedData:
+    part = F.floor((F.row_number().over(TICK_SERIES.within_block()) - 1) / piece_rows)
+    numbered = TICK_SERIES.in_blocks(ticks).withColumn("part", part)
+    return numbered.select(*_PIECE, F.unix_micros("event_ts").alias("event_ts"), "price").groupBy(*_PIECE)
+
+
+def _along_currencies(pieces: DataFrame, follow: Callable, schema: str) -> DataFrame:
+    return pieces.repartition("currency").sortWithinPartitions(*_PIECE).mapInPandas(follow, schema)
+
+
+def _reachable_entries(pieces: GroupedData, band: Band) -> DataFrame:
+    """The summary of each piece, without the groups of entries that the chain cannot enter by."""
+    summaries = shared(pieces.applyInPandas(lambda piece: _summarize(piece, band), _SUMMARIES).repartition(*_PIECE))
+    outlines = summaries.select(*_PIECE, *_PER_GROUP)
+    scouted = _along_currencies(outlines, partial(_scout, band), f"{_KEY}, reachable array<boolean>")
+
+    def is_reachable(_: Column, entry: Column) -> Column:
+        return F.col("reachable")[F.floor(entry / F.col("group_size")).cast("int")]
+
+    lists = (F.filter(name, is_reachable).alias(name) for name in _PER_ENTRY)
+    return join_null_safe(summaries, scouted, _PIECE, "left").select(*_PIECE, "size", *lists)
+
+
 @dataclass(frozen=True)
 class Band:
     """The ratios to the anchor between which a price is not worth keeping."""
@@ -88,15 +111,15 @@ class Band:
         return found
 
 
-def _in_order(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    instants, prices = block["event_ts"].to_numpy(), block["price"].to_numpy()
+def _in_order(piece: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    instants, prices = piece["event_ts"].to_numpy(), piece["price"].to_numpy()
     order = np.lexsort((prices, instants))
     return instants[order], prices[order]
 
 
-def _summarize(block: pd.DataFrame, band: Band) -> pd.DataFrame:
-    """For each entry of a block: its price, the final anchor, the ticks kept, and the ticks skipped at the end."""
-    _, prices = _in_order(block)
+def _summarize(piece: pd.DataFrame, band: Band) -> pd.DataFrame:
+    """For each entry of a piece: its price, the final anchor, the ticks kept, and the ticks skipped at the end."""
+    _, prices = _in_order(piece)
     lows, highs = np.minimum.accumulate(prices)[:-1], np.maximum.accumulate(prices)[:-1]
     still_narrow = highs / lows < band.high / band.low * (1 + TOLERANCE)
     entries = np.flatnonzero(np.append(True, still_narrow & ((prices[1:] < lows) | (prices[1:] > highs))))
@@ -107,37 +130,73 @@ def _summarize(block: pd.DataFrame, band: Band) -> pd.DataFrame:
     while goes_on[last[entries]].any():
         last, hops = last[last], hops + hops[last]
 
+    group_size = -(-len(entries) // _OUTLINE_GROUPS)
+    groups = np.arange(0, len(entries), group_size)
     summary = {
-        "currency": block["currency"].iloc[0],
-        "block": block["block"].iloc[0],
+        **{name: piece[name].iloc[0] for name in _PIECE},
         "size": len(prices),
         "entries": prices[entries],
         "anchors": prices[last[entries]],
         "kept": hops[entries] + 1,
         "skipped": len(prices) - 1 - last[entries],
+        "group_size": group_size,
+        "lows": np.minimum.accumulate(np.minimum.reduceat(prices[entries], groups)),
+        "highs": np.maximum.accumulate(np.maximum.reduceat(prices[entries], groups)),
+        "least_anchors": np.minimum.reduceat(prices[last[entries]], groups),
+        "most_anchors": np.maximum.reduceat(prices[last[entries]], groups),
     }
     return pd.DataFrame([summary])
 
 
-def _enter_blocks(batches: Iterator[pd.DataFrame], band: Band) -> Iterator[pd.DataFrame]:
-    """The state before each block: the anchor, the ticks kept so far, and the ticks skipped since the anchor."""
+def _scout(band: Band, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each piece, which of its groups may hold the entry. Doubts about rounding count in favour of a group."""
+    below, above = 1 - TOLERANCE, 1 + TOLERANCE
+    for outlines in batches:
+        reachable = []
+        for piece in outlines.itertuples():
+            if piece.block == piece.part == 0:
+                least = most = np.array([np.inf])
+            # An anchor outlasts a group if it lies between these two.
+            floors, ceilings = piece.highs / band.high, piece.lows / band.low
+            least = np.maximum(least[:, None], np.append(0, floors * below))
+            most = np.minimum(most[:, None], np.append(np.inf, ceilings * above))
+            standing = least <= most
+            breaks = standing[:, :-1] & ((least[:, :-1] <= floors * above) | (most[:, :-1] >= ceilings * below))
+            reachable.append(breaks.any(axis=0))
+            least, most = _few_ranges(
+                np.append(least[standing[:, -1], -1], piece.least_anchors[reachable[-1]]),
+                np.append(most[standing[:, -1], -1], piece.most_anchors[reachable[-1]]),
+            )
+        yield outlines[_PIECE].assign(reachable=reachable)
+
+
+def _few_ranges(least: np.ndarray, most: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ranges that cover the given ones and leave out only the widest gaps between them."""
+    least, most = np.sort(least), np.sort(most)
+    gaps = least[1:] - most[:-1]
+    widest = np.sort(np.argsort(-gaps)[: min(_OUTLINE_GROUPS, np.count_nonzero(gaps > 0))])
+    return np.append(least[0], least[widest + 1]), np.append(most[widest], most[-1])
+
+
+def _enter_pieces(band: Band, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The state before each piece: the anchor, the ticks kept so far, and the ticks skipped since the anchor."""
     for summaries in batches:
         states = []
         for summary in summaries.itertuples():
-            if summary.block == 0:
+            if summary.block == summary.part == 0:
                 anchor, kept, skipped = np.nan, 0, 0
-            states.append((summary.currency, summary.block, anchor, kept, skipped))
+            states.append((summary.currency, summary.block, summary.part, anchor, kept, skipped))
             entry = band.first_outside(summary.entries, anchor)
             if entry < len(summary.entries):
                 anchor, kept, skipped = summary.anchors[entry], kept + summary.kept[entry], summary.skipped[entry]
             else:
                 skipped += summary.size
-        yield pd.DataFrame(states, columns=["currency", "block", "anchor", "kept", "skipped"])
+        yield pd.DataFrame(states, columns=[*_PIECE, "anchor", "kept", "skipped"])
 
 
-def _replay(block: pd.DataFrame, states: pd.DataFrame, band: Band) -> pd.DataFrame:
+def _replay(piece: pd.DataFrame, states: pd.DataFrame, band: Band) -> pd.DataFrame:
     (state,) = states.itertuples()
-    instants, prices = _in_order(block)
+    instants, prices = _in_order(piece)
     following = band.next_outside(prices)
     chain = [band.first_outside(prices, state.anchor)]
     while chain[-1] < len(prices):
