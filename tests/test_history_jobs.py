@@ -2,14 +2,15 @@
 
 from dataclasses import replace
 from datetime import date
+from itertools import permutations
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import assert_rows, data_files, stopping_at, utc, write_text
+from tests.support import assert_rows, data_files, frame, stopping_at, utc, write_text
 from troylake.errors import DataError
-from troylake.operators.history import name_date_column
+from troylake.operators.history import name_date_column, split_cells, split_lines
 from troylake.operators.profile import profile_nulls, profile_shape
 from troylake.plans import history
 from troylake.plans.lake import LakePaths
@@ -54,10 +55,26 @@ def test_each_file_follows_its_own_header(spark, tmp_path):
     assert [row.null_count for row in profile_nulls(lines).orderBy("column_no").collect()] == [0, 0, 1, 2, 2, 3]
 
 
+def test_any_number_of_header_orders(spark, tmp_path):
+    codes = ["USD", "EUR", "GBP", "JPY", "EGP"]
+    for number, order in enumerate(permutations(codes)):
+        write_text(tmp_path / f"{number:03}.csv", f",{','.join(order)}\n2024,{','.join(order)}\n")
+    assert_rows(read_wide_history(spark, str(tmp_path)), [("2024", *codes)] * 120)
+
+
+def test_files_and_file_bodies_are_split_alike(spark, tmp_path):
+    body = ',USD,EUR\n2024-01-02,"12,4\n  \n,USD,EUR\n2024-01-03,1\r2,"5"\r\n'  # Made up, with a stray quote.
+    write_text(tmp_path / "a.csv", body)
+    lines = [("2024-01-02", '"12', "4"), ("  ", None, None), (None, "USD", "EUR"), ("2024-01-03", "1\r2", "5")]
+    assert_rows(read_wide_history(spark, str(tmp_path)), lines)
+    cells = split_cells(split_lines(frame(spark, "file_id long, body string", [(1, body)]))).where("line_no > 0")
+    assert_rows(cells.select("cell"), [(cell,) for line in lines for cell in line])
+
+
 def test_profile_of_an_export(spark, exports):
     lines = read_wide_history(spark, exports)
     assert_rows(profile_nulls(lines), [("Date", 1, 0, 6, 3), ("USD", 2, 1, 6, 3), ("EUR", 3, 1, 6, 3)])
-    assert_rows(profile_shape(lines), [(6, 3, "Date string, USD string, EUR string")])
+    assert_rows(profile_shape(lines), [(6, 3, "Date string, USD string, EUR double")])
     assert name_date_column(spark.read.csv(exports, header=True)).columns == lines.columns
 
 

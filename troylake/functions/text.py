@@ -58,3 +58,10 @@ def parse_price(text: Column) -> Column:
 def is_integer(text: Column) -> Column:
     """Whether `text` is an optional sign and digits."""
     return text.rlike(_INTEGER)
+
+
+def narrowest_type(text: Column) -> Column:
+    """Aggregate: the first of `integer`, `double`, `date` and `string` that fits every text that is not null."""
+    tests = {"integer": is_integer(text), "double": parse_price(text).isNotNull(), "date": parse_date(text).isNotNull()}
+    fitting = (F.when(F.bool_and(F.when(text.isNotNull(), fits)), name) for name, fits in tests.items())
+    return F.coalesce(*fitting, F.lit("string"))

@@ -7,20 +7,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from troylake.functions.text import narrowest_type
 from troylake.operators.relational import named
 
 
 def describe_columns(rows: DataFrame) -> str:
-    """The column names and types as one line of text."""
-    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+    """The column names and types as one line of text, as in `profile_shape`."""
+    return profile_shape(rows).first()["columns"]
 
 
 def profile_shape(rows: DataFrame) -> DataFrame:
-    """One row with the `row_count`, the `column_count` and the `columns` with their types."""
+    """One row with the `row_count`, the `column_count` and the `columns`. A text column's type is inferred."""
+    described = (
+        F.concat(F.lit(f"{name} "), narrowest_type(named(name)) if kind == "string" else F.lit(kind))
+        for name, kind in rows.dtypes
+    )
     return rows.agg(
         F.count("*").alias("row_count"),
         F.lit(len(rows.columns)).alias("column_count"),
-        F.lit(describe_columns(rows)).alias("columns"),
+        F.concat_ws(", ", *described).alias("columns"),
     )
 
 

@@ -5,77 +5,71 @@ Cells are read and written as text, with their white space. They never span line
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from troylake.errors import DataError
 from troylake.functions.delimited import cell_text, csv_cells
-from troylake.functions.text import trim_ascii
 from troylake.operators.history import DATE_COLUMN
-from troylake.schemas import HISTORY_PREPARED, STRING, columns
+from troylake.operators.relational import evaluate_once
+from troylake.schemas import HISTORY_PREPARED
+from troylake.session import spool
 from troylake.sources.storage import require_replaceable
 
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Exports of one feed share a few headers. Far more means that the files have no header line.
-MAX_HEADERS = 10_000
-
 
 def read_wide_history(spark: SparkSession, path: str) -> DataFrame:
     """The lines of headed CSV files of any width, with an unnamed first column called `Date`.
 
     Spark's reader applies the first file's header to all files, which would mislabel currencies as soon as an
     export changes its columns. Here each file's cells follow its own header, and columns that it lacks are null.
-    Spark still logs a warning for each file that is narrower than the widest.
+    The files are read once. Only the distinct column names, which make up the schema, leave the cluster.
     """
-    file_headers = _file_headers(spark, path)
-    headers = file_headers.groupBy("header").agg(F.min("_file").alias("first_file")).limit(MAX_HEADERS + 1).collect()
-    if not 0 < len(headers) <= MAX_HEADERS:
-        raise DataError(f"expected between 1 and {MAX_HEADERS} different CSV headers in {path}")
-    layouts = [(row.header, _column_names(row.header)) for row in sorted(headers, key=lambda row: row.first_file)]
-
-    slots = [f"_c{index}" for index in range(max(len(header) for header, _ in layouts))]
-    reader = spark.read.schema(columns(**dict.fromkeys(slots, STRING)))
-    lines = reader.csv(path, recursiveFileLookup=True, **CSV_DIALECT)
-    if len(layouts) == 1:
-        return lines.toDF(*layouts[0][1])
-
-    spellings: dict[str, str] = {}
-    for _, names in layouts:
-        for name in names:
-            spellings.setdefault(name.lower(), name)
-    slots_by_header = spark.createDataFrame(
-        [(header, {name.lower(): index for index, name in enumerate(names)}) for header, names in layouts],
-        "header array<string>, slot map<string, int>",
-    )
-    return (
-        lines.select(F.col("_metadata.file_path").alias("_file"), F.array(*slots).alias("cells"))
-        .join(file_headers.join(slots_by_header, "header"), "_file")
-        .select(*(F.get("cells", F.col("slot")[key]).alias(name) for key, name in spellings.items()))
+    lines = spool(_numbered_lines(spark, path), "history-lines")
+    first_lines = lines.where("in_first_split").groupBy("file").agg(F.min("position"), F.min_by("line", "position"))
+    headers = first_lines.toDF("file", "header_position", "line").withColumn("names", _column_names(F.col("line")))
+    headers = spool(headers.drop("line"), "history-headers")
+
+    mentions = headers.select("file", F.posexplode("names").alias("index", "name"))
+    firsts = mentions.groupBy(F.lower("name").alias("key")).agg(F.min(F.struct("file", "index", "name")).alias("first"))
+    firsts = sorted(firsts.collect(), key=lambda row: row.first)
+    if not firsts:
+        raise DataError(f"found no CSV header in {path}")
+
+    keys = F.transform("names", lambda name: F.lower(name))
+    slots = F.array(*(F.array_position("keys", row.key).cast("int") - 1 for row in firsts))
+    layouts = headers.withColumn("keys", keys).select("file", "header_position", slots.alias("slots"))
+    data = evaluate_once(lines.join(layouts, "file").where("position != header_position"), cells=csv_cells(F.col("line")))
+    cells = (cell_text(F.get("cells", F.col("slots")[index])).alias(row.first.name) for index, row in enumerate(firsts))
+    return data.select(*cells)
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The non-empty lines of all files. `position` is unique and rises within a split of a file."""
+    lines = spark.read.text(path, recursiveFileLookup=True, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+        F.monotonically_increasing_id().alias("position"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
     )
+    return lines.where("line != ''")
 
 
-def _file_headers(spark: SparkSession, path: str) -> DataFrame:
-    """The cells of each file's first non-blank line."""
-    first_line = F.min_by("value", "position")
-    return (
-        spark.read.text(path, recursiveFileLookup=True)
-        .where((F.col("_metadata.file_block_start") == 0) & (trim_ascii(F.col("value")) != ""))
-        .select(F.col("_metadata.file_path").alias("_file"), "value", F.monotonically_increasing_id().alias("position"))
-        .groupBy("_file")
-        .agg(F.transform(csv_cells(first_line), cell_text).alias("header"))
-    )
+def _column_names(header: Column) -> Column:
+    """Distinct names for the cells of a header: unnamed and repeated ones are told apart by their position."""
 
+    def add_name(names: Column, cell: Column) -> Column:
+        index = F.size(names).cast("string")
 
-def _column_names(header: list[str | None]) -> list[str]:
-    """Distinct names for the cells of a header: unnamed and repeated ones are told apart by their position."""
-    names: list[str] = []
-    for index, cell in enumerate(header):
-        name = cell or (f"_c{index}" if index else DATE_COLUMN)
-        while name.lower() in map(str.lower, names):
-            name = f"{name}{index}"
-        names.append(name)
-    return names
+        def is_taken(name: Column) -> Column:
+            return F.exists(names, lambda earlier: F.lower(earlier) == F.lower(name))
+
+        name = F.coalesce(cell_text(cell), F.when(index == "0", DATE_COLUMN), F.concat(F.lit("_c"), index))
+        numbered = F.aggregate(names, name, lambda tried, _: F.when(is_taken(tried), F.concat(tried, index)).otherwise(tried))
+        return F.array_append(names, F.when(is_taken(name), numbered).otherwise(name))
+
+    return F.aggregate(csv_cells(header), F.array().cast("array<string>"), add_name)
 
 
 def read_prepared_history(spark: SparkSession, path: str) -> DataFrame:
