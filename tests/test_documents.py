@@ -32,6 +32,8 @@ def test_only_top_level_fields_in_exact_case_count(spark):
         '{"price": {"amount": 1}, "currency": "E\\u00a3"}': (None, "E£", None),
         '{"price": "1,234.50", "currency": ["a", 1]}': (None, '["a",1]', None),
         '{"pr\\u0069ce": 1e400, "corrupt": "no", "_seal": "x"}': (INF, None, None),
+        '{"price": -1e400}': (-INF, None, None),
+        '{"price": "\\"Infinity\\""}': (None, None, None),
     }
     decoded = decode_quotes(payloads(spark, cases), "payload").drop("payload")
     assert_rows(decoded, [(number, False, *fields) for number, fields in enumerate(cases.values())])

@@ -57,6 +57,10 @@ def test_headline_figures_need_one_scan_and_no_join(spark, awkward_snapshot):
     assert "GreaterThan(gold_price,0.0)" in plan
 
 
+def test_price_filter_reaches_the_scan_of_the_quotes(spark, awkward_snapshot):
+    assert "GreaterThan(price,0.0)" in final_plan(QUERIES["current_price"](spark, awkward_snapshot))
+
+
 def test_trend_reads_only_the_years_in_range(spark, awkward_snapshot, tmp_path):
     silver = silver_table(spark, str(tmp_path))
     silver.replace(add_calendar(read_input(spark, awkward_snapshot, "loaded_prices")))

@@ -27,7 +27,7 @@ def tag_lineage(rows: DataFrame, source: str, ingestion_type: str) -> DataFrame:
 
 def normalize_quotes(quotes: DataFrame) -> DataFrame:
     """Add the observation columns to live quotes. The day counts as written, whatever its offset."""
-    dated = evaluate_once(quotes, event_date=parse_date(F.col("updated_at")), gold_price=F.col("price"))
+    dated = evaluate_once(quotes, event_date=parse_date(F.col("updated_at"))).withColumn("gold_price", F.col("price"))
     return tag_lineage(dated, LIVE_SOURCE, LIVE_INGESTION)
 
 
@@ -56,9 +56,14 @@ def rejection_reason() -> Column:
     return F.coalesce(*(F.when(rule, reason) for rule, reason in zip(broken, REJECTION_REASONS, strict=True)))
 
 
+def is_valid_observation() -> Column:
+    """True exactly where `rejection_reason` is null, in a form that Spark can push into a scan."""
+    return (F.col("gold_price") > 0) & F.col("event_date").isNotNull()
+
+
 def keep_valid_prices(observations: DataFrame) -> DataFrame:
     """Keep the observations that have a day and a price above zero."""
-    return observations.where(rejection_reason().isNull())
+    return observations.where(is_valid_observation())
 
 
 def dedupe_rows(observations: DataFrame) -> DataFrame:

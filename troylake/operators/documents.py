@@ -1,11 +1,13 @@
 """Quote documents: JSON objects with a `price`, a `currency` and the time `updatedAt`.
 
 A document is malformed unless it is valid UTF-8 and exactly one standard JSON object. Missing or wrongly typed
-fields do not make it malformed. Of a name given twice, the last counts.
+fields do not make it malformed. Of a name given twice, the last counts. Spark's parser also refuses numbers of
+over 1,000 digits, nesting over 1,000 levels deep and names of over 50,000 characters.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +25,6 @@ _STANDARD_JSON = {
 }
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "'"
-_MAX_TOPIC_PARTITIONS = 100_000
 
 # How `from_json` spells a JSON number that is too large for a double.
 _OVERFLOWS = ('"Infinity"', '"-Infinity"')
@@ -73,9 +74,11 @@ def decode_quotes(rows: DataFrame, document: str, extra_fields: Sequence[str] =
     parsed = _parse_object(rows, _utf8_text(document), _text_fields("price", "currency", "updatedAt", *extra_fields))
     fields = F.col("_fields")
     price = fields["price"]
+    # A string may hold the very text that stands for an overflow; only reading it as a number tells them apart.
+    as_number = F.from_json(F.col(document).cast("string"), "price double", _STANDARD_JSON)["price"]
     values = {
         "malformed": fields.isNull(),
-        "price": parse_price(F.when(price.isin(*_OVERFLOWS), F.btrim(price, F.lit('"'))).otherwise(price)),
+        "price": F.when(price.isin(*_OVERFLOWS) & (F.abs(as_number) == math.inf), as_number).otherwise(parse_price(price)),
         "currency": fields["currency"],
         "updated_at": fields["updatedAt"],
         **{name: fields[name] for name in extra_fields},
@@ -84,8 +87,8 @@ def decode_quotes(rows: DataFrame, document: str, extra_fields: Sequence[str] =
 
 
 def quotes_from_messages(messages: DataFrame) -> DataFrame:
-    """The quotes of the well-formed messages, each with a `quote_id` made from its place in the topic."""
-    quote_id = (F.col("msg_offset") * _MAX_TOPIC_PARTITIONS + F.col("msg_partition")).alias("quote_id")
+    """The quotes of the well-formed messages, each with its partition and offset as its `quote_id`."""
+    quote_id = F.struct("msg_partition", "msg_offset").alias("quote_id")
     decoded = decode_quotes(messages, "payload").where(~F.col("malformed"))
     return decoded.select(quote_id, "received_at", "price", "currency", "updated_at")
 
