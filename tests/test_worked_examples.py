@@ -1,13 +1,15 @@
 """Results that were worked out by hand, at the boundaries where an off-by-one would hide."""
 
-from datetime import date
+import math
+from datetime import date, timedelta
 
 import pytest
 
 from tests.support import NAN, assert_rows, frame, utc
 from troylake.analytics import dashboard, indicators, intraday, rates
 from troylake.operators.series import daily_prices
-from troylake.schemas import LOADED_PRICES
+from troylake.quality import feed, loads, raw_zone
+from troylake.schemas import LOADED_PRICES, QUOTE_FILES, QUOTES
 
 TICKS = "currency string, event_ts timestamp, price double"
 NOON, EVENING, NEXT_NOON = utc("2024-03-01T12:00:00"), utc("2024-03-01T18:00:00"), utc("2024-03-02T12:00:00")
@@ -63,3 +65,96 @@ def test_dollar_tick_serves_for_exactly_one_hour_even_past_midnight(spark):
     rows = [("USD", quoted, 50.0), ("USD", quoted, 100.0), *(("EUR", at, 90.0) for at in rate_at)]
     implied = rates.implied_exchange_rates(frame(spark, TICKS, rows))
     assert_rows(implied.select("event_ts", "exchange_rate"), rate_at.items())
+
+
+def daily_of(spark, prices, currency="USD"):
+    return daily_prices(frame(spark, LOADED_PRICES, [(day, price, currency) for day, price in prices]))
+
+
+def every_third_day(prices):
+    return [(date(2020, 1, 1) + timedelta(days=3 * number), price) for number, price in enumerate(prices)]
+
+
+def test_period_starts_from_the_last_price_at_or_before_its_first_day(spark):
+    days = [date(2023, 12, 31), date(2024, 1, 1), date(2024, 2, 29), date(2024, 3, 24), date(2024, 3, 25), date(2024, 3, 31)]
+    returns = dashboard.period_returns(daily_of(spark, zip(days, [50.0, 60.0, 80.0, 100.0, 110.0, 120.0])))
+    assert_rows(returns, [("USD", days[-1], 120.0, 20.0, 50.0, 140.0, None, 140.0)])
+
+
+def test_daily_rate_needs_a_dollar_price_of_the_same_day(spark):
+    first, second = date(2024, 3, 1), date(2024, 3, 2)
+    prices = [(first, 100.0, "USD"), (first, 300.0, "USD"), (first, 180.0, "EUR"), (second, 9.0, "EUR"), (first, 7.0)]
+    found = rates.daily_exchange_rates(daily_prices(frame(spark, LOADED_PRICES, prices)))
+    assert_rows(found, [("EUR", first, 180.0, 200.0, 0.9)])
+
+
+def test_moving_averages_count_observed_days_and_cross_only_once_both_exist(spark):
+    prices = every_third_day([100.0] * 200 + [200.0] + [50.0] * 2)
+    rows = indicators.moving_averages(daily_of(spark, prices)).orderBy("event_date").collect()
+    expected = {
+        48: (None, None, None),
+        49: (100.0, None, None),
+        198: (100.0, None, None),
+        199: (100.0, 100.0, None),
+        200: (102.0, 100.5, "up"),
+        201: (101.0, 100.25, None),
+        202: (100.0, 100.0, "down"),
+    }
+    assert {number: tuple(rows[number][3:]) for number in expected} == expected
+
+
+def test_volatility_begins_on_the_twenty_first_day(spark):
+    prices = every_third_day([100.0] + [200.0] * 21)
+    one_doubling = math.log(2) * math.sqrt(252 / 20)
+    expected = [("USD", prices[20][0], prices[1][0], one_doubling), ("USD", prices[21][0], prices[2][0], 0.0)]
+    assert_rows(indicators.rolling_volatility(daily_of(spark, prices)), expected)
+
+
+def test_no_other_month_stands_in_for_the_one_a_year_before(spark):
+    prices = [((2022, 2), 5.0), ((2023, 1), 10.0), ((2024, 1), 10.0), ((2024, 1), 30.0), ((2024, 2), 50.0)]
+    months = dashboard.year_over_year(daily_of(spark, [(date(*month, 1), price) for month, price in prices]))
+    expected = [("USD", 2024, 1, 20.0, 10.0, 2.0, 20.0), ("USD", 2024, 2, 50.0, None, None, 30.0)]
+    assert_rows(months.where("year = 2024"), expected)
+
+
+def test_row_is_late_from_its_eighth_day(spark):
+    evening, midnight = utc("2024-03-09T23:59:59"), utc("2024-03-10T00:00:00")
+    rows = [(date(2024, 3, day), 1.0, "USD", "feed", "", at) for day, at in [(2, evening), (9, evening), (2, midnight)]]
+    expected = [
+        (date(2024, 3, 9), "feed", 1, 2, 0, date(2024, 3, 2), date(2024, 3, 9)),
+        (date(2024, 3, 10), "feed", 1, 1, 1, date(2024, 3, 2), date(2024, 3, 2)),
+    ]
+    assert_rows(loads.load_audit(frame(spark, LOADED_PRICES, rows)), expected)
+
+
+def test_weekend_does_not_make_a_source_stale(spark):
+    friday, thursday, wednesday = date(2024, 3, 1), date(2024, 2, 29), utc("2024-03-06T12:00:00")
+    rows = [
+        (friday, 1.0, "USD", "feed", "", NOON),
+        (thursday, 1.0, "EUR", "feed", "", NOON),
+        (friday, NAN, "EUR", "feed", "", NOON),
+        (friday, 1.0, "EUR", "feed", "", wednesday + timedelta(seconds=1)),
+    ]
+    expected = [("feed", "USD", friday, NOON, 2, False), ("feed", "EUR", thursday, NOON, 3, True)]
+    assert_rows(loads.source_freshness(frame(spark, LOADED_PRICES, rows), wednesday), expected)
+
+
+def test_landing_gap_across_new_year_counts_only_its_own_unusable_files(spark):
+    files = [
+        ("a.json", "2023-12-31T22:59:59", "{}"),
+        ("b.json", "2023-12-31T22:59:59", ""),
+        ("c.json", "2023-12-31T23:00:00", ""),
+        ("d.txt", "2024-01-01T01:59:59", "{}"),
+        ("e.txt", "2024-01-01T02:00:00", "{}"),
+        ("f.json", "2024-01-01T02:30:00", "{}"),
+        ("g.json", "2024-01-01T03:59:59", "{}"),
+        ("h.json", "2024-01-01T09:00:00", ""),
+    ]
+    gaps = raw_zone.missed_landing_hours(frame(spark, QUOTE_FILES, [(path, utc(at), body) for path, at, body in files]))
+    assert_rows(gaps, [(utc("2023-12-31T23:00:00"), utc("2024-01-01T02:00:00"), 3, 2)])
+
+
+def test_quote_exactly_one_hour_old_is_not_late_and_equal_arrivals_are_in_order(spark):
+    arrivals = [(NOON, "11:00:00"), (NOON, "10:59:59.5"), (NOON, "12:00:01"), (EVENING, "12:00:01"), (EVENING, "12:00:00")]
+    rows = [(number, at, None, "USD", f"2024-03-01T{clock}Z") for number, (at, clock) in enumerate(arrivals)]
+    assert_rows(feed.late_quote_report(frame(spark, QUOTES, rows * 2)), [("USD", NOON.date(), 5, 3, 1, 1, 21_600.0)])
