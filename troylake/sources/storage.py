@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from troylake.errors import DataError
 
+# A stream takes a backlog in batches of this many bytes for each core of the cluster.
+BATCH_BYTES_PER_CORE = 64 << 20
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects for `path`."""
@@ -18,6 +24,11 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def locate_in_task(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a `qualified` path, for Python tasks, which cannot ask Hadoop."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` with its file system and from the root, as Spark's readers and writers understand it."""
     file_system, location = locate(spark, path)
@@ -70,7 +81,9 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def stream_files(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """Parquet data at `path`, a growing folder or a single file, as a stream."""
+    """Parquet data at `path`, a growing folder or a single file, as a stream in batches of bounded size."""
+    if not any(name.lower().endswith("pertrigger") for name in options):
+        options["maxBytesPerTrigger"] = str(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     if is_file(spark, path):
         # The file source takes folders and patterns only, so a single file is given as a pattern.
         path = f"{path[:-1]}[{path[-1]}]"

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from troylake.schemas import QUOTE_MESSAGES
 from troylake.sources import storage
 
+# A stream takes a backlog in batches of this many messages for each core of the cluster.
+BATCH_MESSAGES_PER_CORE = 500_000
+
 
 class Topic(Protocol):
     """An append-only log of keyless binary messages."""
@@ -24,7 +27,7 @@ class Topic(Protocol):
         """All records that the topic holds now."""
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        """The records as a stream, from the earliest on."""
+        """The records as a stream, from the earliest on, in batches of bounded size."""
 
 
 @dataclass(frozen=True)
@@ -43,8 +46,12 @@ class KafkaTopic:
         return self.as_records(spark.read.format("kafka").load(**self._options(subscribe=self.name)))
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        options = self._options(subscribe=self.name, startingOffsets="earliest")
-        return self.as_records(spark.readStream.format("kafka").load(**options))
+        return self.as_records(spark.readStream.format("kafka").load(**self.stream_options(spark)))
+
+    def stream_options(self, spark: SparkSession) -> dict[str, str]:
+        """The connector's options for a subscription."""
+        batch_size = BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+        return self._options(subscribe=self.name, startingOffsets="earliest", maxOffsetsPerTrigger=str(batch_size))
 
     @staticmethod
     def as_records(rows: DataFrame) -> DataFrame:
