@@ -9,7 +9,7 @@ import pytest
 from tests.support import assert_rows, utc, write_parquet, write_text
 from troylake import cli
 from troylake.schemas import HISTORY_WIDE, QUOTES
-from troylake.session import scratch_folder, shared_folder
+from troylake.session import Workspace, scratch_folder, shared_folder
 
 
 @pytest.fixture
@@ -57,15 +57,16 @@ def test_batch_commands(spark, run, tmp_path):
 def test_single_steps(spark, run, tmp_path, capsys):
     run("explore-history --exports @exports")
     run("preview-history --exports @exports")
-    assert "Date string, USD string, EUR string" in capsys.readouterr().out
+    assert "Date date, USD integer, EUR string" in capsys.readouterr().out
 
     run("prepare-history --exports @exports --history @history")
     run("archive-history --exports @exports --output @archive")
     run("land --topic @topic --raw @raw --rejected @rejected --progress @progress")
-    run("rebuild-silver --raw @raw --history @history --silver @silver")
-    run("build-star --silver @silver --warehouse @warehouse --database steps")
-    run("build-flat-fact --silver @silver --warehouse @warehouse --database steps")
+    run("rebuild-silver --raw @raw --history @history --silver @silver --table-format orc")
+    for build in ("build-star", "build-flat-fact", "publish-catalog"):
+        run(f"{build} --silver @silver --warehouse @warehouse --database steps --table-format orc")
     assert spark.table("steps.fact").count() == spark.table("steps.flat_fact").count() == 4
+    assert spark.read.orc(f"{tmp_path}/silver").count() == spark.read.orc(f"{tmp_path}/warehouse/fact").count() == 4
 
 
 def test_stream_commands(spark, run, tmp_path):
@@ -86,6 +87,9 @@ def test_corrupt_raw_zone_gives_an_exit_code(run, tmp_path):
     run("check-raw --raw @raw", exit_code=1)
     run("pack --raw @raw --output @packed")
     run("merge-quotes --raw @packed --silver @silver", exit_code=1)
+    run("prepare-history --exports @exports --history @history")
+    run("recover-raw --raw @raw --history @history --quarantine @quarantine --silver @silver")
+    run("rebuild-silver --raw @raw --history @history --quarantine @quarantine --silver @silver")
 
 
 def test_named_query(run, sample_snapshot, capsys):
@@ -104,6 +108,18 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
     assert scratch_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_workspace_removes_its_own_tables_except_those_kept(spark):
+    def stored():
+        return list(Path(spark.conf.get("spark.checkpoint.dir")).glob("short-lived-*"))
+
+    with Workspace("short-lived") as work:
+        first, _, third = (work.spool(spark.range(size)) for size in (1, 2, 3))
+        work.discard(first)
+        assert len(stored()) == 2
+        work.keep(third)
+    assert len(stored()) == 1 and third.count() == 3
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

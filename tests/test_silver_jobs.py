@@ -18,7 +18,9 @@ from troylake.operators.history import as_exported
 from troylake.plans import queries, raw_zone
 from troylake.plans import silver as jobs
 from troylake.plans.lake import LakePaths
-from troylake.quality.raw_zone import file_status_report, gated_quotes
+from troylake.quality.raw_zone import folder_status_report, gated_observations, gated_quotes
+from troylake.session import Workspace, setting
+from troylake.sources.history_csv import read_prepared_history
 from troylake.sources.raw_quotes import list_quote_files, read_quote_documents
 from troylake.sources.silver import silver_table
 from troylake.sources.table import Table
@@ -106,25 +108,52 @@ def test_malformed_document_stops_the_rebuild_before_any_write(silver, lake, nam
     assert_rows(stored(silver), STORED)
 
 
-def test_history_with_other_columns_stops_the_rebuild_before_any_write(silver, lake):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_history_with_other_columns_stops_a_load_before_any_write(spark, silver, lake, adaptive):
     write_text(Path(lake.prepared_history) / "swapped.csv", "gold_price,event_date,source,ingestion_type\n2001,2002,,")
-    with pytest.raises(Exception, match="swapped.csv"):
-        jobs.rebuild_silver(silver, lake.raw_quotes, lake.prepared_history, NOW)
+    with setting(spark, "spark.sql.adaptive.enabled", adaptive):
+        with pytest.raises(Exception, match="swapped.csv"):
+            jobs.rebuild_silver(silver, lake.raw_quotes, lake.prepared_history, NOW)
+        with pytest.raises(Exception, match="swapped.csv"):
+            jobs.reload_year(silver, 2023, quotes_of(spark, []), read_prepared_history(spark, lake.prepared_history))
     assert_rows(stored(silver), STORED)
 
 
 def test_report_foretells_whether_the_gate_opens(spark, lake):
-    def load_allowed():
-        return file_status_report(list_quote_files(spark, lake.raw_quotes)).first().load_allowed
-
-    assert load_allowed()
-    with gated_quotes(read_quote_documents(spark, lake.raw_quotes)) as quotes:
-        assert quotes.count() == len(QUOTES)
+    def report():
+        return folder_status_report(spark, lake.raw_quotes).drop("first_path")
+
+    write_text(Path(lake.raw_quotes) / "a b+c%20=é" / "nothing.json", "")
+    write_text(Path(lake.raw_quotes) / "a b+c%20=é" / "two.jsonl", "{}\n{}\n")
+    counts = {"ok": len(QUOTES) + 1, "malformed": 0, "empty": 2, "ignored": 1}
+    assert_rows(report(), [(*count, True) for count in counts.items()])
+    assert gated_quotes(read_quote_documents(spark, lake.raw_quotes)).count() == len(QUOTES) + 2
+
+    write_text(Path(lake.raw_quotes) / "cut.jsonl", '{}\n{"price": ')
+    assert_rows(report(), [(*count, False) for count in {**counts, "malformed": 1}.items()])
+    with pytest.raises(CorruptInputError):
+        gated_quotes(read_quote_documents(spark, lake.raw_quotes))
+
+
+def test_gate_stores_only_distinct_observations(spark, lake):
+    with Workspace("gate") as work:
+        observations = gated_observations(read_quote_documents(spark, lake.raw_quotes), work)
+        assert spark.read.parquet(*observations.inputFiles()).count() == 4
+
+
+def test_recovery_quarantines_once_and_loads_a_repaired_file(spark, silver, lake):
+    cut, quarantine = Path(lake.raw_quotes) / "cut.json", jobs.document_quarantine(spark, lake.quarantined_quotes)
+    write_text(cut, '{"price": ')
+    inputs = read_quote_documents(spark, lake.raw_quotes), read_prepared_history(spark, lake.prepared_history)
+    with stopping_at(Table, "replace"):
+        jobs.recover_raw_zone(silver, *inputs, quarantine, NOW)
+    jobs.recover_raw_zone(silver, *inputs, quarantine, NOW)
+    assert_rows(stored(silver), REBUILT)
+    assert_rows(quarantine.read().select("document"), [(cut.read_text(),)])
 
-    write_text(Path(lake.raw_quotes) / "cut.json", '{"price": ')
-    assert not load_allowed()
-    with pytest.raises(CorruptInputError), gated_quotes(read_quote_documents(spark, lake.raw_quotes)):
-        pytest.fail("the load must not start")
+    write_text(cut, '{"price": 7, "updatedAt": "2020"}')
+    jobs.rebuild_silver(silver, lake.raw_quotes, lake.prepared_history, NOW, quarantine=quarantine)
+    assert_rows(stored(silver), [*REBUILT, (date(2020, 1, 1), 7.0, None, *LIVE, NOW)])
 
 
 def test_lenient_reader_reports_what_it_leaves_out(spark, lake, caplog):
@@ -148,9 +177,14 @@ def test_merge_inserts_each_unseen_observation_once(spark, silver, monkeypatch,
 def test_compaction_keeps_the_rows_in_fewer_files(spark, silver):
     jobs.merge_quotes(silver, quotes_of(spark, [(4.0, "USD", "2023-05-05")]), NOW)
     before, files = rows_of(silver.read()), data_files(silver.path)
+    with stopping_at(Table, "_overwrite"):
+        silver.compact(2023)
     silver.compact(2023)
     assert_rows(silver.read(), before)
-    assert len(data_files(silver.path)) == len(files) - 1
+    assert len(compacted := data_files(silver.path)) == len(files) - 1
+    for year in (2023, 1999):
+        silver.compact(year)
+    assert data_files(silver.path) == compacted
 
 
 def test_reloading_a_year_touches_no_other(spark, silver):
@@ -183,10 +217,12 @@ def test_corrections_survive_a_stop_that_loses_the_old_partition(spark, silver):
 
 
 def test_packed_files_replace_the_originals_as_input(spark, silver, lake, tmp_path):
+    write_text(Path(lake.raw_quotes) / "deep" / "nothing.json", "")
     originals = set(Path(lake.raw_quotes).rglob("*"))
     store = raw_zone.packed_store(spark, str(tmp_path / "packed"))
     for _ in range(2):
-        assert raw_zone.pack_quote_files(list_quote_files(spark, lake.raw_quotes), store) == len(QUOTES) + 1
+        assert raw_zone.pack_quote_files(list_quote_files(spark, lake.raw_quotes), store) == len(QUOTES) + 2
+    assert store.read().where("body = ''").count() == 1
     assert len(data_files(store.path)) == 1
     assert set(Path(lake.raw_quotes).rglob("*")) == originals
 

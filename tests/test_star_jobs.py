@@ -6,6 +6,7 @@ import os
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -26,15 +27,21 @@ from tests.support import (
     write_text,
 )
 from troylake import schemas
-from troylake.errors import CorruptInputError, KeyCollisionError
+from troylake.errors import CorruptInputError, DataError, KeyCollisionError
 from troylake.functions.currency import currency_key
+from troylake.operators.cleaning import add_calendar
+from troylake.operators.history import as_exported
 from troylake.plans import queries, refresh, star
+from troylake.plans.dashboard import store_dashboard
 from troylake.plans.lake import LakePaths
+from troylake.plans.silver import apply_history_corrections
+from troylake.plans.star_updates import load_star_incrementally
 from troylake.quality.queries import star_integrity_checks
 from troylake.quality.star import integrity_checks
 from troylake.sources import storage
+from troylake.sources.silver import silver_table
 from troylake.sources.topic import FolderTopic
-from troylake.sources.warehouse import DIM_DATE, FACT, STAGING, Warehouse
+from troylake.sources.warehouse import DIM_DATE, DIM_TIME, FACT, STAGING, Warehouse
 from troylake.streaming import landing
 
 LIVE = ("gold_api", "stream")
@@ -133,27 +140,74 @@ def test_build_stops_at_a_failed_model(spark, warehouse, caplog):
     assert not storage.exists(spark, warehouse.path(FACT))
 
 
-def test_incremental_load_adds_nothing_twice_after_a_stop(spark, warehouse):
-    everything = silver_of(spark, FIRST_LOAD + LATER_LOADS)
-    star.load_star_incrementally(silver_of(spark, FIRST_LOAD), warehouse)
+@pytest.fixture
+def stored_silver(spark, tmp_path):
+    table = silver_table(spark, str(tmp_path / "silver"))
+    table.append(add_calendar(silver_of(spark, FIRST_LOAD)))
+    return table
+
+
+def test_incremental_load_adds_nothing_twice_after_a_stop(spark, stored_silver, warehouse):
+    load_star_incrementally(stored_silver, warehouse)
     first_files = data_files(warehouse.location)
     assert spark.table(f"{warehouse.database}.{FACT}").count() == len(FIRST_LOAD)
 
+    stored_silver.append(add_calendar(silver_of(spark, LATER_LOADS)))
     with stopping_at(storage, "touch"):
-        star.load_star_incrementally(everything, warehouse)
-    star.load_star_incrementally(everything, warehouse)
-
-    totals = dict(zip(star.STAR_MODELS, (2, 2, 2, 5)))
-    assert star.load_star_incrementally(everything, warehouse) == [(name, 0, total) for name, total in totals.items()]
+        load_star_incrementally(stored_silver, warehouse)
+    load_star_incrementally(stored_silver, warehouse)
     assert_rows(spark.table(f"{warehouse.database}.{FACT}"), facts_of(FIRST_LOAD + LATER_LOADS))
     assert first_files < data_files(warehouse.location)
 
+    # A run without new loads must not open these files, so they are made unreadable.
+    for folder in (stored_silver.path, warehouse.path(FACT)):
+        for path in data_files(folder):
+            (folder / path).write_bytes(b"made-up junk")
+    totals = dict(zip(star.STAR_MODELS, (2, 2, 2, 5)))
+    assert load_star_incrementally(stored_silver, warehouse) == [(name, 0, total) for name, total in totals.items()]
+
 
-def test_incremental_load_starts_over_after_a_full_build_or_a_correction(spark, warehouse):
-    star.build_star(silver_of(spark, FIRST_LOAD), warehouse)
-    for rows in (FIRST_LOAD + LATER_LOADS, FIRST_LOAD[1:] + LATER_LOADS[:1]):
-        star.load_star_incrementally(silver_of(spark, rows), warehouse)
+def test_incremental_load_follows_a_full_build_and_replacements_of_silver(spark, stored_silver, warehouse):
+    star.build_star(stored_silver, warehouse)
+    for rows in (FIRST_LOAD + LATER_LOADS, FIRST_LOAD[1:] + LATER_LOADS[:1], LATER_LOADS[:1]):
+        stored_silver.replace(add_calendar(silver_of(spark, rows)))
+        sizes = {name: total for name, _, total in load_star_incrementally(stored_silver, warehouse)}
         assert_rows(warehouse.read(FACT), facts_of(rows))
+    assert sizes == dict.fromkeys(star.STAR_MODELS, 1)
+
+
+def test_correction_of_history_leaves_the_live_facts_untouched(spark, stored_silver, warehouse):
+    live_files = []
+    for price, loaded_at in ((8.0, utc("2024-04-01T01:00:00")), (9.0, utc("2024-04-01T02:00:00"))):
+        delivery = frame(spark, schemas.HISTORY_WIDE, [(1, 1, loaded_at, "2024-03-01", str(price))])
+        apply_history_corrections(stored_silver, as_exported(delivery), loaded_at)
+        load_star_incrementally(stored_silver, warehouse)
+        live_files.append(data_files(f"{warehouse.path(FACT)}/part=2024_live"))
+    assert live_files[0] == live_files[1] != set()
+    assert_rows(warehouse.read(FACT), facts_of([*FIRST_LOAD, (date(2024, 3, 1), 9.0, "USD", "", "", loaded_at)]))
+    assert_rows(warehouse.read(DIM_TIME).select("time_id"), [(100000,), (20000,)])
+
+
+def test_silver_and_staging_have_lasting_names(spark, stored_silver, warehouse):
+    star.build_star(stored_silver, warehouse, [DIM_DATE])
+    stored_silver.append(add_calendar(silver_of(spark, LATER_LOADS)))
+    other = spark.newSession()
+    assert_rows(other.table(f"{warehouse.database}.{STAGING}"), FIRST_LOAD + LATER_LOADS)
+    assert other.table(f"{warehouse.database}.silver").where("year = 2020").count() == 1
+
+
+def test_folders_with_foreign_files_are_not_replaced(spark, stored_silver, warehouse, tmp_path):
+    star.build_star(stored_silver, warehouse)
+    jobs = [
+        (tmp_path / "dashboard" / "price_trend", partial(store_dashboard, warehouse, str(tmp_path / "dashboard"))),
+        (Path(warehouse.path(FACT)), partial(star.build_star, stored_silver, warehouse, [FACT])),
+        (Path(warehouse.path(FACT)), partial(load_star_incrementally, stored_silver, warehouse)),
+    ]
+    for folder, job in jobs:
+        write_text(folder / "notes.txt", "keep me")
+        with pytest.raises(DataError, match="also holds notes.txt"):
+            job()
+        assert (folder / "notes.txt").exists()
 
 
 class TestRefresh:

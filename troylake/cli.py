@@ -28,12 +28,14 @@ OPTIONS = {
     "name": {"help": "one of: %(choices)s", "choices": sorted(QUERIES), "metavar": "NAME"},
     "output": {"help": "folder for the result"},
     "progress": {"help": "folder in which the stream keeps its position"},
+    "quarantine": {"help": "folder of the malformed raw documents that loads pass over"},
     "raw": {"help": "folder of the raw quotes"},
     "rejected": {"help": "folder for malformed messages"},
     "silver": {"help": "folder of the silver table"},
     "snapshot": {"help": "folder with one Parquet table per input"},
     "source": {"help": "Parquet file or folder to read"},
     "table": {"help": "the live table to keep", "choices": sorted(LIVE_TABLES)},
+    "table_format": {"help": "file format of silver and the star (default: %(default)s)"},
     "topic": {"help": "kafka://SERVERS/NAME or a folder, either with optional ?option=value&...", "type": open_topic},
     "warehouse": {"help": "folder of the warehouse"},
     "year": {"help": "calendar year", "type": int},

@@ -18,18 +18,20 @@ from troylake.plans import refresh as refresh_job
 from troylake.plans import silver as silver_jobs
 from troylake.plans.dashboard import store_dashboard
 from troylake.plans.lake import LakePaths
+from troylake.plans.star_updates import load_star_incrementally
 from troylake.quality.loads import quarantine_table, rejected_rows
-from troylake.quality.raw_zone import file_status_report, gated_quotes
+from troylake.quality.raw_zone import folder_status_report, gated_quotes
 from troylake.quality.star import integrity_checks
-from troylake.schemas import HISTORY_WIDE
+from troylake.schemas import HISTORY_FILES, HISTORY_WIDE
 from troylake.session import cached
 from troylake.sources.history_csv import read_prepared_history, read_wide_history
 from troylake.sources.raw_quotes import list_quote_files, read_quote_documents
 from troylake.sources.silver import silver_table
-from troylake.sources.storage import require_replaceable
+from troylake.sources.storage import require_replaceable, stream_files
 from troylake.sources.topic import Topic
 from troylake.sources.warehouse import DEFAULT_DATABASE, Warehouse
 from troylake.streaming import landing, monitors, prices
+from troylake.streaming.deliveries import ingest_history_deliveries
 from troylake.streaming.runs import StreamRun
 
 COMMANDS: dict[str, Callable[..., None]] = {}
@@ -80,8 +82,8 @@ def land(spark: SparkSession, topic: Topic, raw: str, rejected: str, progress: s
 
 @command
 def check_raw(spark: SparkSession, raw: str) -> None:
-    """Report on the raw quote files, and fail if one is malformed."""
-    _require(file_status_report(list_quote_files(spark, raw)), "load_allowed")
+    """Report on all files of the raw zone, and fail if one would stop a load."""
+    _require(folder_status_report(spark, raw), "load_allowed")
 
 
 @command
@@ -117,88 +119,146 @@ def archive_history(spark: SparkSession, exports: str, output: str) -> None:
 
 
 @command
-def backfill(spark: SparkSession, exports: str, lake: LakePaths, loaded_at: datetime | None = None) -> None:
+def backfill(
+    spark: SparkSession, exports: str, lake: LakePaths, loaded_at: datetime | None = None, table_format: str = "parquet"
+) -> None:
     """Set up a lake from the history exports alone."""
-    history_jobs.backfill_history(spark, exports, lake, loaded_at)
+    history_jobs.backfill_history(spark, exports, lake, loaded_at, table_format)
 
 
 @command
-def load_currencies(spark: SparkSession, exports: str, silver: str, loaded_at: datetime | None = None) -> None:
+def load_currencies(
+    spark: SparkSession, exports: str, silver: str, loaded_at: datetime | None = None, table_format: str = "parquet"
+) -> None:
     """Add every currency column of the history exports to silver."""
-    history_jobs.load_all_currencies(silver_table(spark, silver), read_wide_history(spark, exports), loaded_at)
+    table = silver_table(spark, silver, table_format)
+    history_jobs.load_all_currencies(table, read_wide_history(spark, exports), loaded_at)
 
 
 @command
-def rebuild_silver(spark: SparkSession, raw: str, history: str, silver: str, loaded_at: datetime | None = None) -> None:
+def rebuild_silver(
+    spark: SparkSession,
+    raw: str,
+    history: str,
+    silver: str,
+    quarantine: str | None = None,
+    loaded_at: datetime | None = None,
+    table_format: str = "parquet",
+) -> None:
     """Replace silver from the raw quotes and the prepared history."""
-    silver_jobs.rebuild_silver(silver_table(spark, silver), raw, history, loaded_at)
+    set_aside = silver_jobs.document_quarantine(spark, quarantine) if quarantine else None
+    silver_jobs.rebuild_silver(silver_table(spark, silver, table_format), raw, history, loaded_at, quarantine=set_aside)
+
+
+@command
+def recover_raw(
+    spark: SparkSession,
+    raw: str,
+    history: str,
+    quarantine: str,
+    silver: str,
+    loaded_at: datetime | None = None,
+    table_format: str = "parquet",
+) -> None:
+    """Quarantine the malformed raw quotes, and replace silver from the rest and the prepared history."""
+    documents, prepared = read_quote_documents(spark, raw), read_prepared_history(spark, history)
+    set_aside = silver_jobs.document_quarantine(spark, quarantine)
+    silver_jobs.recover_raw_zone(silver_table(spark, silver, table_format), documents, prepared, set_aside, loaded_at)
 
 
 @command
 def reload_year(
-    spark: SparkSession, year: int, raw: str, history: str, silver: str, loaded_at: datetime | None = None
+    spark: SparkSession,
+    year: int,
+    raw: str,
+    history: str,
+    silver: str,
+    loaded_at: datetime | None = None,
+    table_format: str = "parquet",
 ) -> None:
     """Replace one year of silver and leave the others untouched."""
     prepared = read_prepared_history(spark, history)
-    with gated_quotes(read_quote_documents(spark, raw)) as quotes:
-        silver_jobs.reload_year(silver_table(spark, silver), year, quotes, prepared, loaded_at)
+    quotes = gated_quotes(read_quote_documents(spark, raw))
+    silver_jobs.reload_year(silver_table(spark, silver, table_format), year, quotes, prepared, loaded_at)
 
 
 @command
-def merge_quotes(spark: SparkSession, raw: str, silver: str, loaded_at: datetime | None = None) -> None:
+def merge_quotes(
+    spark: SparkSession, raw: str, silver: str, loaded_at: datetime | None = None, table_format: str = "parquet"
+) -> None:
     """Insert the raw quotes that silver does not hold yet."""
-    with gated_quotes(read_quote_documents(spark, raw)) as quotes:
-        silver_jobs.merge_quotes(silver_table(spark, silver), quotes, loaded_at)
+    quotes = gated_quotes(read_quote_documents(spark, raw))
+    silver_jobs.merge_quotes(silver_table(spark, silver, table_format), quotes, loaded_at)
 
 
 @command
-def correct_history(spark: SparkSession, source: str, silver: str, loaded_at: datetime | None = None) -> None:
+def correct_history(
+    spark: SparkSession, source: str, silver: str, loaded_at: datetime | None = None, table_format: str = "parquet"
+) -> None:
     """Apply a Parquet log of history deliveries to silver, so that each day holds its latest price."""
     deliveries = as_exported(spark.read.schema(HISTORY_WIDE).parquet(source))
-    silver_jobs.apply_history_corrections(silver_table(spark, silver), deliveries, loaded_at)
+    silver_jobs.apply_history_corrections(silver_table(spark, silver, table_format), deliveries, loaded_at)
 
 
 @command
-def compact_silver(spark: SparkSession, year: int, silver: str) -> None:
+def compact_silver(spark: SparkSession, year: int, silver: str, table_format: str = "parquet") -> None:
     """Rewrite one year of silver into few large files."""
-    silver_table(spark, silver).compact(year)
+    silver_table(spark, silver, table_format).compact(year)
 
 
 @command
 def quarantine(spark: SparkSession, raw: str, history: str, output: str) -> None:
     """Store the raw rows that silver's rules drop, each with its reason."""
-    with gated_quotes(read_quote_documents(spark, raw)) as quotes:
-        quarantine_table(spark, output).replace(rejected_rows(quotes, read_prepared_history(spark, history)))
+    quotes = gated_quotes(read_quote_documents(spark, raw))
+    quarantine_table(spark, output).replace(rejected_rows(quotes, read_prepared_history(spark, history)))
 
 
 @command
-def build_star(spark: SparkSession, silver: str, warehouse: str, database: str = DEFAULT_DATABASE) -> None:
+def build_star(
+    spark: SparkSession, silver: str, warehouse: str, database: str = DEFAULT_DATABASE, table_format: str = "parquet"
+) -> None:
     """Replace the three dimensions and the fact table from silver."""
-    star.build_star(silver_table(spark, silver).read(), Warehouse(spark, warehouse, database))
+    star.build_star(silver_table(spark, silver, table_format), Warehouse(spark, warehouse, database, table_format))
 
 
 @command
-def build_flat_fact(spark: SparkSession, silver: str, warehouse: str, database: str = DEFAULT_DATABASE) -> None:
+def build_flat_fact(
+    spark: SparkSession, silver: str, warehouse: str, database: str = DEFAULT_DATABASE, table_format: str = "parquet"
+) -> None:
     """Replace the date dimension and the flat fact table from silver."""
-    star.build_star(silver_table(spark, silver).read(), Warehouse(spark, warehouse, database), star.FLAT_MODELS)
+    table = silver_table(spark, silver, table_format)
+    star.build_star(table, Warehouse(spark, warehouse, database, table_format), star.FLAT_MODELS)
+
+
+@command
+def update_star(
+    spark: SparkSession, silver: str, warehouse: str, database: str = DEFAULT_DATABASE, table_format: str = "parquet"
+) -> None:
+    """Carry only silver's new loads and corrections into the star."""
+    table = silver_table(spark, silver, table_format)
+    load_star_incrementally(table, Warehouse(spark, warehouse, database, table_format))
 
 
 @command
-def update_star(spark: SparkSession, silver: str, warehouse: str, database: str = DEFAULT_DATABASE) -> None:
-    """Add only silver's new loads to the star."""
-    star.load_star_incrementally(silver_table(spark, silver).read(), Warehouse(spark, warehouse, database))
+def publish_catalog(
+    spark: SparkSession, silver: str, warehouse: str, database: str = DEFAULT_DATABASE, table_format: str = "parquet"
+) -> None:
+    """Publish silver, staging and the star in the database, and show their columns and sizes."""
+    target = Warehouse(spark, warehouse, database, table_format)
+    _deliver(star.publish_catalog(silver_table(spark, silver, table_format), target))
 
 
 @command
-def check_star(spark: SparkSession, silver: str, warehouse: str) -> None:
+def check_star(spark: SparkSession, silver: str, warehouse: str, table_format: str = "parquet") -> None:
     """Run all integrity checks of the star, and fail if one does."""
-    _require(integrity_checks(Warehouse(spark, warehouse), silver_table(spark, silver).read()), "passed")
+    table = silver_table(spark, silver, table_format)
+    _require(integrity_checks(Warehouse(spark, warehouse, file_format=table_format), table.read()), "passed")
 
 
 @command
-def extract(spark: SparkSession, warehouse: str, output: str | None = None) -> None:
+def extract(spark: SparkSession, warehouse: str, output: str | None = None, table_format: str = "parquet") -> None:
     """Resolve the facts through the dimensions into one flat table."""
-    _deliver(star.extract_for_dashboard(Warehouse(spark, warehouse)), output)
+    _deliver(star.extract_for_dashboard(Warehouse(spark, warehouse, file_format=table_format)), output)
 
 
 @command
@@ -208,9 +268,10 @@ def refresh(
     lake: LakePaths,
     loaded_at: datetime | None = None,
     database: str = DEFAULT_DATABASE,
+    table_format: str = "parquet",
 ) -> None:
     """The hourly job: land new quotes, rebuild silver and rebuild the star."""
-    refresh_job.refresh(spark, topic, lake, loaded_at, database)
+    refresh_job.refresh(spark, topic, lake, loaded_at, database, table_format)
 
 
 @command
@@ -220,26 +281,48 @@ def refresh_incrementally(
     lake: LakePaths,
     loaded_at: datetime | None = None,
     database: str = DEFAULT_DATABASE,
+    table_format: str = "parquet",
 ) -> None:
     """The hourly job for a large lake: land new quotes and add only these to silver and the star."""
-    refresh_job.refresh_incrementally(spark, topic, lake, loaded_at, database)
+    refresh_job.refresh_incrementally(spark, topic, lake, loaded_at, database, table_format)
 
 
 @command
-def dashboard(spark: SparkSession, warehouse: str, output: str) -> None:
+def dashboard(spark: SparkSession, warehouse: str, output: str, table_format: str = "parquet") -> None:
     """Store each of the dashboard's measures in a subfolder of the output."""
-    store_dashboard(Warehouse(spark, warehouse), output)
+    store_dashboard(Warehouse(spark, warehouse, file_format=table_format), output)
 
 
 @command
 def stream_silver(
-    spark: SparkSession, topic: Topic, silver: str, rejected: str, progress: str, every: str | None = None
+    spark: SparkSession,
+    topic: Topic,
+    silver: str,
+    rejected: str,
+    progress: str,
+    every: str | None = None,
+    table_format: str = "parquet",
 ) -> None:
     """Feed silver straight from the topic."""
-    table = silver_table(spark, silver)
+    table = silver_table(spark, silver, table_format)
     landing.ingest_into_silver(topic.subscribe(spark), table, rejected, StreamRun(progress, every))
 
 
+@command
+def stream_history(
+    spark: SparkSession,
+    source: str,
+    silver: str,
+    output: str,
+    progress: str,
+    every: str | None = None,
+    table_format: str = "parquet",
+) -> None:
+    """Take delivered history files into silver, and keep their ledger, column types and rejects in the output."""
+    files = stream_files(spark, source, HISTORY_FILES)
+    ingest_history_deliveries(files, silver_table(spark, silver, table_format), output, StreamRun(progress, every))
+
+
 @command
 def stream_table(
     spark: SparkSession, table: str, topic: Topic, output: str, progress: str, every: str | None = None
@@ -258,10 +341,16 @@ def stream_closed_hours(
 
 @command
 def stream_alerts(
-    spark: SparkSession, topic: Topic, silver: str, output: str, progress: str, every: str | None = None
+    spark: SparkSession,
+    topic: Topic,
+    silver: str,
+    output: str,
+    progress: str,
+    every: str | None = None,
+    table_format: str = "parquet",
 ) -> None:
     """Log the quotes that stray from the last daily mean in silver."""
-    quotes, stored = quotes_from_messages(topic.subscribe(spark)), silver_table(spark, silver).read()
+    quotes, stored = quotes_from_messages(topic.subscribe(spark)), silver_table(spark, silver, table_format).read()
     monitors.raise_price_alerts(quotes, stored, output, StreamRun(progress, every))
 
 

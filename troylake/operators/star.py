@@ -6,6 +6,8 @@ data, so Spark broadcasts them while their stored size allows it and otherwise s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,11 +61,13 @@ def lookup_currency_key(staging: DataFrame, dim_currency: DataFrame) -> DataFram
     return staging.join(keys, "currency", "left")
 
 
-def build_fact(staging: DataFrame, dim_date: DataFrame, dim_time: DataFrame, dim_currency: DataFrame) -> DataFrame:
-    """One fact per staging row, with its three keys. The exchange rate is always 1.0."""
+def build_fact(
+    staging: DataFrame, dim_date: DataFrame, dim_time: DataFrame, dim_currency: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One fact per staging row, with its three keys and any columns to `keep`. The exchange rate is always 1.0."""
     keyed = lookup_currency_key(lookup_time_key(lookup_date_key(staging, dim_date), dim_time), dim_currency)
     rate = F.lit(1).cast(schemas.FACT["exchangeRate"].dataType)
-    return keyed.withColumns({"price": F.col("price_usd"), "exchangeRate": rate}).select(*schemas.FACT.names)
+    return keyed.withColumns({"price": F.col("price_usd"), "exchangeRate": rate}).select(*schemas.FACT.names, *keep)
 
 
 def build_flat_fact(staging: DataFrame, dim_date: DataFrame) -> DataFrame:

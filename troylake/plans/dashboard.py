@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from troylake.analytics import dashboard
 from troylake.operators.series import daily_prices
 from troylake.operators.star import as_observations
 from troylake.plans.star import extract_for_dashboard
+from troylake.sources.storage import require_replaceable
 from troylake.sources.warehouse import Warehouse
 
 
@@ -15,7 +18,7 @@ def store_dashboard(warehouse: Warehouse, folder: str) -> None:
     The facts are scanned once, for the price trend. The other six measures are derived from that small table.
     """
     trend = f"{folder}/price_trend"
-    daily_prices(as_observations(extract_for_dashboard(warehouse))).write.parquet(trend, mode="overwrite")
+    _replace(daily_prices(as_observations(extract_for_dashboard(warehouse))), trend)
     daily = warehouse.spark.read.parquet(trend)
     measures = {
         "current_price": dashboard.current_price(daily.withColumnRenamed("high_price", "gold_price")),
@@ -26,4 +29,9 @@ def store_dashboard(warehouse: Warehouse, folder: str) -> None:
         "kpi_cards": dashboard.kpi_cards(daily),
     }
     for name, rows in measures.items():
-        rows.write.parquet(f"{folder}/{name}", mode="overwrite")
+        _replace(rows, f"{folder}/{name}")
+
+
+def _replace(rows: DataFrame, path: str) -> None:
+    require_replaceable(rows.sparkSession, path)
+    rows.write.parquet(path, mode="overwrite")

@@ -29,12 +29,12 @@ def archive_history_files(spark: SparkSession, exports: str, archive: str) -> No
 
 
 def backfill_history(
-    spark: SparkSession, exports: str, lake: LakePaths, loaded_at: datetime | None = None
+    spark: SparkSession, exports: str, lake: LakePaths, loaded_at: datetime | None = None, table_format: str = "parquet"
 ) -> dict[str, float]:
     """Set up a lake from history alone: prepared CSV, archive and a first silver table. Each step replaces."""
     wide = read_wide_history(spark, exports)
     storage.make_folder(spark, lake.raw_quotes)
-    silver = silver_table(spark, lake.silver)
+    silver = silver_table(spark, lake.silver, table_format)
     return run_steps(
         {
             "prepare history": lambda: write_prepared_history(prepare_history(wide), lake.prepared_history),
@@ -47,4 +47,4 @@ def backfill_history(
 def load_all_currencies(silver: Table, wide: DataFrame, loaded_at: datetime | None = None) -> None:
     """Add the prices of every currency column of an export to silver, except those that it already holds."""
     cells = tag_lineage(unpivot_history(wide, currency_columns(wide)), HISTORY_SOURCE, HISTORY_INGESTION)
-    silver.insert_missing(silver.arranged(stamp_load(clean(cells), loaded_at)), OBSERVATION.names)
+    silver.insert_missing(stamp_load(clean(cells), loaded_at), OBSERVATION.names)

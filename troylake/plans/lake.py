@@ -11,6 +11,7 @@ class LakePaths:
 
     raw_quotes: str
     rejected_quotes: str
+    quarantined_quotes: str
     landing_progress: str
     merge_progress: str
     prepared_history: str
@@ -24,6 +25,7 @@ class LakePaths:
         return cls(
             raw_quotes=f"{root}/raw/quotes",
             rejected_quotes=f"{root}/raw/rejected",
+            quarantined_quotes=f"{root}/raw/quarantined",
             landing_progress=f"{root}/progress/landing",
             merge_progress=f"{root}/progress/merge",
             prepared_history=f"{root}/raw/history",

@@ -11,16 +11,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from troylake.operators.cleaning import clean_keeping_time, stamp_load
-from troylake.operators.documents import decode_quotes
+from troylake.operators.documents import decode_quotes, is_quote_file
 from troylake.operators.history import as_exported, history_file_prices
 from troylake.operators.profile import describe_columns, preview
 from troylake.plans import history, raw_zone, star
-from troylake.plans.lake import LakePaths
-from troylake.plans.refresh import refresh_incrementally
-from troylake.schemas import LOADED_PRICES
+from troylake.plans import silver as silver_jobs
+from troylake.quality.raw_zone import trace_files
+from troylake.schemas import HISTORY_PREPARED, LOADED_PRICES
 from troylake.session import scratch_folder
+from troylake.sources.raw_quotes import without_blanks
 from troylake.sources.silver import silver_table
-from troylake.sources.snapshot import REPLAY_TIME, input_path, read_input
+from troylake.sources.snapshot import REPLAY_TIME, read_input
+from troylake.sources.storage import no_rows
 from troylake.sources.topic import FolderTopic
 from troylake.sources.warehouse import DIM_CURRENCY, DIM_DATE, DIM_TIME, FACT, FLAT_FACT, Warehouse
 
@@ -59,6 +61,16 @@ def compact_quote_files(spark: SparkSession, snapshot: str) -> DataFrame:
     return store.read()
 
 
+def recover_raw_zone(spark: SparkSession, snapshot: str, loaded_at: datetime = REPLAY_TIME) -> DataFrame:
+    """Quarantine the raw zone's corrupt files, load the rest into silver, and trace what became of every file."""
+    files = read_input(spark, snapshot, "quote_files")
+    documents = without_blanks(files.where(is_quote_file(files.file_path)).selectExpr("file_path", "body AS document"))
+    silver = silver_table(spark, scratch_folder(spark, "silver"))
+    quarantine = silver_jobs.document_quarantine(spark, scratch_folder(spark, "quarantine"))
+    silver_jobs.recover_raw_zone(silver, documents, no_rows(spark, HISTORY_PREPARED), quarantine, loaded_at)
+    return trace_files(files, quarantine.read())
+
+
 def read_history_files(spark: SparkSession, snapshot: str) -> DataFrame:
     """History files of differing width and column order as one long table of typed prices."""
     return history_file_prices(read_input(spark, snapshot, "history_files"))
@@ -112,10 +124,3 @@ def build_flat_fact(spark: SparkSession, snapshot: str) -> DataFrame:
 def dashboard_extract(spark: SparkSession, snapshot: str) -> DataFrame:
     """Build the star and resolve its facts into the flat data set that the dashboard reads."""
     return star.extract_for_dashboard(_warehouse(spark, snapshot, *star.STAR_MODELS))
-
-
-def incremental_refresh(spark: SparkSession, snapshot: str, loaded_at: datetime = REPLAY_TIME) -> DataFrame:
-    """Run the incremental hourly job from the topic into a new lake, and return its facts with their attributes."""
-    topic, lake = FolderTopic(input_path(snapshot, "quote_messages")), LakePaths.under(scratch_folder(spark, "lake"))
-    refresh_incrementally(spark, topic, lake, loaded_at, database=None)
-    return star.extract_for_dashboard(Warehouse(spark, lake.warehouse)).drop("day", "month", "year")

@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 
 from troylake.operators.documents import decode_quotes
 from troylake.plans.lake import LakePaths
-from troylake.plans.silver import merge_quotes, rebuild_silver
-from troylake.plans.star import build_star, load_star_incrementally
+from troylake.plans.silver import document_quarantine, merge_quotes, rebuild_silver
+from troylake.plans.star import build_star
+from troylake.plans.star_updates import load_star_incrementally
 from troylake.plans.steps import run_steps
 from troylake.sources.raw_quotes import stream_landed
 from troylake.sources.silver import silver_table
@@ -25,19 +26,23 @@ def refresh(
     lake: LakePaths,
     loaded_at: datetime | None = None,
     database: str | None = DEFAULT_DATABASE,
+    table_format: str = "parquet",
 ) -> dict[str, float]:
     """Land unseen messages, rebuild silver from the raw zone, and rebuild the star from stored silver.
 
     Landing resumes from its stored position and the other two steps replace their output, so a retry after a stop
     at any point gives the same tables. Returns the seconds of each step.
     """
-    silver = silver_table(spark, lake.silver)
+    silver, quarantine = silver_table(spark, lake.silver, table_format), document_quarantine(spark, lake.quarantined_quotes)
+    warehouse = Warehouse(spark, lake.warehouse, database, table_format)
     messages, run = topic.subscribe(spark), StreamRun(lake.landing_progress)
     return run_steps(
         {
             "land quotes": lambda: land_messages(messages, lake.raw_quotes, lake.rejected_quotes, run),
-            "rebuild silver": lambda: rebuild_silver(silver, lake.raw_quotes, lake.prepared_history, loaded_at),
-            "rebuild star": lambda: build_star(silver.read(), Warehouse(spark, lake.warehouse, database)),
+            "rebuild silver": lambda: rebuild_silver(
+                silver, lake.raw_quotes, lake.prepared_history, loaded_at, quarantine=quarantine
+            ),
+            "rebuild star": lambda: build_star(silver, warehouse),
         }
     )
 
@@ -48,13 +53,15 @@ def refresh_incrementally(
     lake: LakePaths,
     loaded_at: datetime | None = None,
     database: str | None = DEFAULT_DATABASE,
+    table_format: str = "parquet",
 ) -> dict[str, float]:
     """Land unseen messages, merge only these into silver, and add only the new loads to the star.
 
     This is the hourly job for a lake that has outgrown `refresh`: nothing old is parsed or written again. Stored
     rows keep their load times, and history is left to its own jobs. Returns the seconds of each step.
     """
-    silver = silver_table(spark, lake.silver).create()
+    silver = silver_table(spark, lake.silver, table_format).create()
+    warehouse = Warehouse(spark, lake.warehouse, database, table_format)
     messages, run = topic.subscribe(spark), StreamRun(lake.landing_progress)
 
     def merge_landed() -> None:
@@ -65,6 +72,6 @@ def refresh_incrementally(
         {
             "land quotes": lambda: land_messages(messages, lake.raw_quotes, lake.rejected_quotes, run),
             "merge into silver": merge_landed,
-            "update star": lambda: load_star_incrementally(silver.read(), Warehouse(spark, lake.warehouse, database)),
+            "update star": lambda: load_star_incrementally(silver, warehouse),
         }
     )

@@ -5,35 +5,71 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from troylake.operators.cleaning import build_silver, clean, normalize_quotes, stamp_load
+from troylake.operators.cleaning import build_silver, clean, merge_sources, normalize_history, normalize_quotes, stamp_load
+from troylake.operators.documents import mark_malformed
 from troylake.operators.history import latest_delivered_prices
-from troylake.quality.raw_zone import gated_quotes
-from troylake.schemas import OBSERVATION
+from troylake.quality.raw_zone import gated_observations
+from troylake.schemas import OBSERVATION, STRING, columns
+from troylake.session import Workspace
+from troylake.sources import storage
 from troylake.sources.history_csv import read_prepared_history
 from troylake.sources.raw_quotes import RAW_FORMATS, read_quote_documents
 from troylake.sources.table import Table
 
 
+def document_quarantine(spark: SparkSession, path: str) -> Table:
+    """The malformed documents that loads are to pass over, each unchanged and with the path of its file."""
+    return Table(spark, path, columns(file_path=STRING, document=STRING))
+
+
 def rebuild_silver(
     silver: Table,
     quote_folder: str,
     history_folder: str,
     loaded_at: datetime | None = None,
     raw_formats: Sequence[str] = tuple(RAW_FORMATS),
+    quarantine: Table | None = None,
 ) -> None:
-    """Replace all of silver from the raw zone. A missing folder or a malformed quote fails before any write."""
+    """Replace all of silver from the raw zone, except for the documents in `quarantine`.
+
+    A missing folder, a history file with other columns or a malformed quote fails before silver is touched.
+    """
     history = read_prepared_history(silver.spark, history_folder)
-    with gated_quotes(read_quote_documents(silver.spark, quote_folder, raw_formats)) as quotes:
-        silver.replace(build_silver(quotes, history, loaded_at))
+    _replace_silver(silver, read_quote_documents(silver.spark, quote_folder, raw_formats), history, quarantine, loaded_at)
+
+
+def recover_raw_zone(
+    silver: Table, documents: DataFrame, prepared: DataFrame, quarantine: Table, loaded_at: datetime | None = None
+) -> None:
+    """Unblock a rebuild: copy the malformed `documents` to `quarantine`, once each, and load all others.
+
+    The raw files stay where they are. A load that is given the quarantine passes over exactly the documents in it, so
+    a file that is repaired later is loaded again.
+    """
+    malformed = mark_malformed(documents, "document").where("malformed").drop("malformed")
+    quarantine.create().insert_missing(malformed.distinct(), quarantine.schema.names)
+    _replace_silver(silver, documents, prepared, quarantine, loaded_at)
+
+
+def _replace_silver(
+    silver: Table, documents: DataFrame, prepared: DataFrame, quarantine: Table | None, loaded_at: datetime | None
+) -> None:
+    if quarantine and storage.exists(quarantine.spark, quarantine.path):
+        documents = documents.join(quarantine.read(), quarantine.schema.names, "left_anti")
+    with Workspace("observations") as work:
+        observations = merge_sources(gated_observations(documents, work), work.spool(clean(normalize_history(prepared))))
+        silver.replace(stamp_load(observations, loaded_at))
 
 
 def reload_year(
     silver: Table, year: int, quotes: DataFrame, prepared: DataFrame, loaded_at: datetime | None = None
 ) -> None:
-    """Replace one year of silver from the raw inputs. The files of other years are not touched."""
-    silver.replace_partition(year, build_silver(quotes, prepared, loaded_at))
+    """Replace one year of silver, once the raw inputs have been read. The files of other years are not touched."""
+    with Workspace("observations") as work:
+        rows = build_silver(quotes, prepared, loaded_at)
+        silver.replace_partition(year, work.spool(rows.where(rows["year"] == year)))
 
 
 def merge_quotes(silver: Table, quotes: DataFrame, loaded_at: datetime | None = None) -> None:

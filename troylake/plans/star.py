@@ -1,27 +1,18 @@
-"""Jobs that build the warehouse from silver, in full or load by load."""
+"""Jobs that build the warehouse from silver in full. `star_updates` keeps it current afterwards."""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Callable, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from troylake.errors import KeyCollisionError
 from troylake.operators import star
 from troylake.plans.steps import run_steps
 from troylake.quality.star import repeated_dimension_keys
-from troylake.schemas import LONG, TIMESTAMP, columns
-from troylake.session import cached
-from troylake.sources import storage
-from troylake.sources.warehouse import DIM_CURRENCY, DIM_DATE, DIM_TIME, FACT, FLAT_FACT, STAGING, Warehouse
-
-log = logging.getLogger(__name__)
+from troylake.sources.table import Table
+from troylake.sources.warehouse import DIM_CURRENCY, DIM_DATE, DIM_TIME, FACT, FLAT_FACT, SILVER, STAGING, Warehouse
 
 DIMENSION_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     DIM_DATE: star.build_dim_date,
@@ -31,22 +22,12 @@ DIMENSION_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
 STAR_MODELS = (*DIMENSION_BUILDERS, FACT)
 FLAT_MODELS = (DIM_DATE, FLAT_FACT)
 
-_LOADS = columns(ingestion_timestamp=TIMESTAMP, rows=LONG)
-
-
-class Growth(NamedTuple):
-    """What one incremental run did to one table."""
-
-    table_name: str
-    added_rows: int
-    total_rows: int
-
 
-def build_star(silver: DataFrame, warehouse: Warehouse, models: Sequence[str] = STAR_MODELS) -> dict[str, float]:
-    """Publish the staging view, then create or replace `models` in order. Returns the seconds of each."""
-    staging = star.stage_prices(silver)
-    tables = {name: partial(_materialize, name, staging, warehouse) for name in models}
-    return run_steps({STAGING: partial(warehouse.materialize_view, STAGING, staging), **tables})
+def build_star(silver: Table | DataFrame, warehouse: Warehouse, models: Sequence[str] = STAR_MODELS) -> dict[str, float]:
+    """Publish the staging view, then create or replace `models` from it, in order. Returns the seconds of each."""
+    staging = cache(partial(warehouse.publish_staging, silver))
+    tables = {name: lambda name=name: _materialize(name, staging(), warehouse) for name in models}
+    return run_steps({STAGING: staging, **tables})
 
 
 def _materialize(model: str, staging: DataFrame, warehouse: Warehouse) -> None:
@@ -67,82 +48,7 @@ def extract_for_dashboard(warehouse: Warehouse) -> DataFrame:
     return star.join_star(warehouse.read(FACT), *warehouse.dimensions())
 
 
-def load_star_incrementally(silver: DataFrame, warehouse: Warehouse) -> list[Growth]:
-    """Bring the star up to date with silver by adding only the loads that it has not taken yet.
-
-    Progress is the list of loads taken, with their sizes, rather than a latest date or time, so a late load of an
-    old day is found like any other. The list lies inside the fact table and goes when that is replaced. If there is
-    none, or a load has changed since it was taken, as after a correction of silver, the star is built in full.
-    """
-    before = warehouse.row_counts(STAR_MODELS)
-    journal = _LoadJournal(warehouse)
-    with cached(silver.groupBy("ingestion_timestamp").agg(F.count("*").alias("rows"))) as loads:
-        if not _catch_up(silver, loads, journal):
-            build_star(silver, warehouse)
-            with journal.taking(loads):
-                log.info("built the star in full")
-    after = warehouse.row_counts(STAR_MODELS)
-    return [Growth(name, after[name] - before[name], after[name]) for name in STAR_MODELS]
-
-
-@dataclass(frozen=True)
-class _LoadJournal:
-    """The loads that the fact table holds, in one folder per finished run."""
-
-    warehouse: Warehouse
-
-    def _folder(self, run: str) -> str:
-        return f"{self.warehouse.path(FACT)}/_loads/{run}"
-
-    def _finished(self) -> list[str]:
-        markers = storage.matching(self.warehouse.spark, f"{self._folder('*')}/_TAKEN")
-        return [marker.removesuffix("/_TAKEN") for marker in markers]
-
-    def _read(self, *folders: str) -> DataFrame:
-        return self.warehouse.spark.read.schema(_LOADS).parquet(*folders)
-
-    def taken(self) -> DataFrame | None:
-        """The loads of all finished runs, or None before the first."""
-        finished = self._finished()
-        return self._read(*finished) if finished else None
-
-    @contextmanager
-    def taking(self, loads: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-        """Give the run's name and its stored `loads`. They count as taken only once the block has succeeded.
-
-        Until then a rerun gets the same name, and so overwrites whatever facts this run has written.
-        """
-        run = f"run-{len(self._finished())}"
-        loads.select(*_LOADS.names).hint("rebalance").write.parquet(self._folder(run), mode="overwrite")
-        yield run, self._read(self._folder(run))
-        storage.touch(self.warehouse.spark, f"{self._folder(run)}/_TAKEN")
-
-
-def _catch_up(silver: DataFrame, loads: DataFrame, journal: _LoadJournal) -> bool:
-    """Add the loads that are not taken yet. Returns False, having done nothing, if adding cannot do the job."""
-    taken = journal.taken()
-    if taken is None:
-        return False
-    compared = loads.join(taken.withColumnRenamed("rows", "rows_taken"), "ingestion_timestamp", "full")
-    is_new = F.isnull("rows_taken")
-    changed, earliest_new = compared.agg(
-        F.count_if(~is_new & ~F.col("rows").eqNullSafe(F.col("rows_taken"))),
-        F.min(F.when(is_new, F.unix_micros("ingestion_timestamp"))),
-    ).first()
-    if changed:
-        log.warning("%d load(s) have changed in silver since they were taken", changed)
-        return False
-
-    if earliest_new is not None:
-        recent = silver.where(F.col("ingestion_timestamp") >= F.timestamp_micros(F.lit(earliest_new)))
-        with journal.taking(compared.where(is_new)) as (run, new_loads):
-            _add_rows(recent.join(new_loads, "ingestion_timestamp", "left_semi"), journal.warehouse, run)
-    return True
-
-
-def _add_rows(silver: DataFrame, warehouse: Warehouse, run: str) -> None:
-    with cached(star.stage_prices(silver)) as staging:
-        for name, build in DIMENSION_BUILDERS.items():
-            members = build(staging)
-            warehouse.append(name, members.join(warehouse.read(name), members.columns, "left_anti"))
-        warehouse.write_increment(FACT, run, star.build_fact(staging, *warehouse.dimensions()))
+def publish_catalog(silver: Table, warehouse: Warehouse) -> DataFrame:
+    """Publish silver, staging and the star in the warehouse's database, and describe their columns and sizes."""
+    build_star(silver, warehouse)
+    return warehouse.describe([SILVER, STAGING, *STAR_MODELS])

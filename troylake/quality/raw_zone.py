@@ -2,23 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from troylake.errors import CorruptInputError
 from troylake.functions.clock import HOUR, floor_time, micros, micros_between, shift_time, utc_date
-from troylake.operators.documents import decode_quote_files, decode_quotes
-from troylake.operators.relational import shared
-from troylake.session import cached
+from troylake.operators.cleaning import is_valid_observation, normalize_quotes
+from troylake.operators.documents import decode_quote_files, decode_quotes, mark_malformed
+from troylake.operators.relational import join_null_safe, shared
+from troylake.schemas import OBSERVATION
+from troylake.session import Workspace, spool
+from troylake.sources.listing import list_files
+from troylake.sources.raw_quotes import RAW_FORMATS, read_quote_documents
 
 FILE_STATUSES = ("ok", "malformed", "empty", "ignored")
 
 
 def file_status_report(files: DataFrame) -> DataFrame:
-    """For every status, the number of files and the first path, and whether `gated_quotes` would let a load start."""
+    """For every status, the number of one-quote files and the first path, and whether a load may start."""
+    return _status_report(decode_quote_files(files))
+
+
+def folder_status_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The same report on a raw zone, from the very documents that a load would read, in all their formats."""
+    path = F.url_decode(F.replace(F.regexp_replace("file_path", "^file:/+", "/"), F.lit("+"), F.lit("%2B")))
+    documents = mark_malformed(read_quote_documents(spark, folder), "document")
+    verdicts = documents.groupBy("file_path").agg(F.bool_or("malformed").alias("malformed"))
+    status = (
+        F.when(F.col("malformed"), "malformed")
+        .when(~F.col("malformed"), "ok")
+        .when(F.substring_index("file_path", ".", -1).isin(*RAW_FORMATS), "empty")
+        .otherwise("ignored")
+    )
+    files, verdicts = (rows.withColumn("file_path", path) for rows in (list_files(spark, folder), verdicts))
+    return _status_report(files.join(verdicts, "file_path", "full").withColumn("status", status))
+
+
+def _status_report(files: DataFrame) -> DataFrame:
     has = {status: F.col("status") == status for status in FILE_STATUSES}
     lines = [
         F.struct(
@@ -29,22 +49,56 @@ def file_status_report(files: DataFrame) -> DataFrame:
         for status, matches in has.items()
     ]
     allowed = (F.count_if(has["malformed"]) == 0).alias("load_allowed")
-    totals = decode_quote_files(files).agg(F.array(*lines).alias("lines"), allowed)
+    totals = files.agg(F.array(*lines).alias("lines"), allowed)
     return totals.select(F.inline("lines"), "load_allowed")
 
 
-@contextmanager
-def gated_quotes(documents: DataFrame) -> Iterator[DataFrame]:
-    """The quotes of raw documents for a load. If any is malformed, this raises before the load can write.
+def gated_quotes(documents: DataFrame) -> DataFrame:
+    """The quotes of raw documents, valid or not and with their repeats. Raises at once if any is malformed."""
+    _refuse(mark_malformed(documents, "document").where("malformed").select("file_path", F.lit(1).alias("count")))
+    return decode_quotes(documents, "document").select("price", "currency", "updated_at")
+
+
+def gated_observations(documents: DataFrame, work: Workspace) -> DataFrame:
+    """The distinct valid observations of raw documents. Raises at once if any is malformed.
 
-    The three decoded fields are kept for the length of the block, so the check and the load share one parse.
+    One pass reduces the documents to these observations and to a count of the malformed ones; only that is stored.
     """
-    culprit = F.when(F.col("malformed"), F.col("file_path")).alias("culprit")
-    with cached(decode_quotes(documents, "document").select("price", "currency", "updated_at", culprit)) as quotes:
-        count, example = quotes.agg(F.count("culprit"), F.min("culprit")).first()
-        if count:
-            raise CorruptInputError(f"{count} malformed quote document(s) in the raw zone, the first in {example}")
-        yield quotes.drop("culprit")
+    quotes = normalize_quotes(decode_quotes(documents, "document")).where(F.col("malformed") | is_valid_observation())
+    culprit = F.when(F.col("malformed"), F.col("file_path")).alias("file_path")
+    reduced = work.spool(quotes.groupBy(*OBSERVATION.names, culprit).count())
+    _refuse(reduced.where(F.isnotnull("file_path")))
+    return reduced.select(*OBSERVATION.names)
+
+
+def _refuse(malformed: DataFrame) -> None:
+    count, example = malformed.agg(F.sum("count"), F.min("file_path")).first()
+    if count:
+        raise CorruptInputError(f"{count} malformed quote document(s) in the raw zone, the first in {example}")
+
+
+def trace_files(files: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """What became of each one-quote file: `ignored`, `empty`, `quarantined`, `invalid`, `loaded` or `duplicate`.
+
+    An observation is loaded from the first file that has it, by landing time and then by path.
+    """
+    quotes = normalize_quotes(decode_quote_files(files))
+    observed = ("event_date", "gold_price", "currency")
+    valid = (F.col("status") == "ok") & is_valid_observation()
+    fields = (F.when(valid, F.col(name)).alias(name) for name in observed)
+    quotes = spool(quotes.select("file_path", "landed_at", "status", *fields), "traced-files")
+    first = F.min(F.struct("landed_at", "file_path"))["file_path"].alias("loaded_from")
+    firsts = spool(quotes.where(F.isnotnull("event_date")).groupBy(*observed).agg(first), "first-files")
+    outcome = (
+        F.when(F.col("status").isin("ignored", "empty"), F.col("status"))
+        .when(F.col("status") == "malformed", F.when(F.col("set_aside"), "quarantined").otherwise("malformed"))
+        .when(F.isnull("loaded_from"), "invalid")
+        .when(F.col("loaded_from") == F.col("file_path"), "loaded")
+        .otherwise("duplicate")
+    )
+    set_aside = quarantined.select("file_path", F.lit(True).alias("set_aside")).distinct()
+    traced = join_null_safe(quotes, firsts, observed, "left").join(set_aside, "file_path", "left")
+    return traced.select("file_path", outcome.alias("outcome"), *observed, "loaded_from")
 
 
 def missed_landing_hours(files: DataFrame) -> DataFrame:

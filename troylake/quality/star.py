@@ -23,6 +23,22 @@ def repeated_dimension_keys(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def stored_rows(warehouse: Warehouse) -> DataFrame:
+    """The keys and the price of each fact, and the key of each dimension member, with their `table_name`."""
+    rows = warehouse.read(FACT).select(F.lit(FACT).alias("table_name"), *DIMENSION_KEYS.values(), "price")
+    for name, key in DIMENSION_KEYS.items():
+        members = warehouse.read(name).select(F.lit(name).alias("table_name"), key)
+        rows = rows.unionByName(members, allowMissingColumns=True)
+    return rows
+
+
+def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows whose number of copies differs between two tables, with `rows_before` and `rows_after`."""
+    both = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))
+    counts = [F.count_if(~F.col("is_after")).alias("rows_before"), F.count_if("is_after").alias("rows_after")]
+    return both.groupBy(*before.columns).agg(*counts).where("rows_before != rows_after")
+
+
 def integrity_checks(warehouse: Warehouse, silver: DataFrame) -> DataFrame:
     """One row per check of the stored star, with its `failures`. A failed check does not stop the others."""
     parts = [

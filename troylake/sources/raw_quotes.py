@@ -1,4 +1,4 @@
-"""Quote documents in the raw zone, at any folder depth. Files of zero bytes are never listed by Spark."""
+"""Quote documents in the raw zone, at any folder depth."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from troylake.functions.text import trim_ascii
-from troylake.schemas import LANDED_MESSAGES, REJECTED_MESSAGES, STRING, columns
+from troylake.schemas import LANDED_MESSAGES, QUOTE_FILES, REJECTED_MESSAGES, STRING, columns
+from troylake.sources.listing import list_files
 from troylake.sources.storage import stream_files
 
 _FILE_PATH = "_metadata.file_path"
@@ -19,10 +20,16 @@ def _reader(spark: SparkSession, pattern: str) -> DataFrameReader:
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter=pattern)
 
 
+def _filled_quote_files(spark: SparkSession, folder: str) -> DataFrame:
+    files = _reader(spark, "*.json").text(folder, wholetext=True)
+    return files.select(_FILE_PATH, "_metadata.file_modification_time", "value").toDF(*QUOTE_FILES.names)
+
+
 def list_quote_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per `.json` file, with its `file_path`, its modification time as `landed_at` and its whole `body`."""
-    files = _reader(spark, "*.json").text(folder, wholetext=True)
-    return files.select(_FILE_PATH, "_metadata.file_modification_time", "value").toDF("file_path", "landed_at", "body")
+    filled = _filled_quote_files(spark, folder)
+    empty = list_files(spark, folder).where((F.col("length") == 0) & F.col("file_path").endswith(".json"))
+    return filled.union(empty.select("file_path", "landed_at", F.lit("")))
 
 
 def read_landed(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +48,7 @@ def read_rejected(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _single_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return list_quote_files(spark, folder).select("file_path", "body")
+    return _filled_quote_files(spark, folder).select("file_path", "body")
 
 
 def _line_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,4 +70,9 @@ def read_quote_documents(spark: SparkSession, folder: str, formats: Sequence[str
     landed messages or packed files. Each format lists the folder once, so name only those in use if it is large.
     """
     parts = [RAW_FORMATS[name](spark, folder).toDF("file_path", "document") for name in formats]
-    return reduce(DataFrame.union, parts).where(trim_ascii(F.col("document")) != "")
+    return without_blanks(reduce(DataFrame.union, parts))
+
+
+def without_blanks(documents: DataFrame) -> DataFrame:
+    """The rows whose `document` is more than white space."""
+    return documents.where(trim_ascii(F.col("document")) != "")

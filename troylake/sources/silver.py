@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from troylake.schemas import LIVE_SOURCE, SILVER
+from troylake.sources import storage
 from troylake.sources.table import Table
 
 
@@ -13,14 +14,18 @@ def silver_table(spark: SparkSession, path: str, file_format: str = "parquet") -
     """The silver table at `path`, partitioned by year and sorted by day.
 
     Within a year, live quotes lie apart from history. Live rows are the bulk of the table, so correcting history
-    never rewrites them, and merging quotes never reads history.
+    never rewrites them, and merging quotes never reads history. A table that another tool has partitioned by year
+    alone keeps that layout.
     """
     is_live = F.col("source") == LIVE_SOURCE
+    partitions = {"year": F.col("year")}
+    if storage.matching(spark, f"{path}/year=*/feed=*") or not storage.matching(spark, f"{path}/year=*/part-*"):
+        partitions["feed"] = F.when(is_live, "live").otherwise("history")
     return Table(
         spark,
         path,
         SILVER,
-        partitions={"year": F.col("year"), "feed": F.when(is_live, "live").otherwise("history")},
+        partitions,
         sorted_by="event_date",
         clustered_by=F.when(is_live, F.col("event_date")),
         file_format=file_format,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
@@ -12,8 +13,9 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from troylake.errors import DataError
 from troylake.operators.relational import join_null_safe
-from troylake.session import cached
+from troylake.session import Workspace
 from troylake.sources import storage
 
 # Up to this many 8-byte key fingerprints are broadcast to thin out stored rows before they are shuffled.
@@ -69,13 +71,46 @@ class Table:
 
     def read(self, extent: Extent | None = None) -> DataFrame:
         """All rows, or those in the partitions of `extent` without listing any other folder."""
-        reader = self.spark.read.format(self.file_format).schema(self.schema)
         if extent is None:
-            return reader.load(self.path).select(*self.schema.names)
-        folders = [folder for folder in extent.folders if storage.exists(self.spark, folder)]
-        if not folders:
+            return self.read_paths([self.path])
+        return self.read_paths([folder for folder in extent.folders if storage.exists(self.spark, folder)])
+
+    def read_paths(self, paths: list[str]) -> DataFrame:
+        """The rows in some of the table's files or folders."""
+        if not paths:
             return storage.no_rows(self.spark, self.schema)
-        return reader.load(folders, basePath=self.path).select(*self.schema.names)
+        reader = self.spark.read.format(self.file_format).schema(self.schema)
+        return reader.load(paths, basePath=self.path).select(*self.schema.names)
+
+    def read_partitions(self, labels: Sequence[str]) -> DataFrame:
+        """The rows in the partitions with these values of `partition_label`."""
+        return self.read(Extent([self._folder(label.split("_")) for label in labels], Counter()))
+
+    def read_from(self, first: str) -> DataFrame:
+        """The rows in the top-level partitions whose value, as text, is `first` or later."""
+        folders = storage.matching(self.spark, self._folder(["*"]))
+        return self.read_paths([folder for folder in folders if folder.rpartition("=")[2] >= first])
+
+    @property
+    def partition_label(self) -> Column:
+        """A row's partition as one text, such as `2024_live`."""
+        return F.concat_ws("_", *self.partitions.values())
+
+    def files(self) -> DataFrame:
+        """Each data `file`, with its `partition_label` as `part`. This lists the table and opens nothing."""
+        listed = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
+        values = (F.regexp_extract("path", f".*/{name}=([^/]*)/", 1) for name in self.partitions)
+        return listed.select(F.concat_ws("_", *values).alias("part"), F.col("path").alias("file"))
+
+    def settled(self) -> Table:
+        """Finish the publication that a stop has interrupted, if any."""
+        if self._has_marker("_STAGED") and not self._has_marker("_PUBLISHED"):
+            self.replace_partitions(self._staged_rows())
+            for marker in storage.matching(self.spark, f"{self._staging}/_VACATED-*"):
+                folder = self._folder(marker.rpartition("_VACATED-")[2].split("_"))
+                storage.no_rows(self.spark, self.schema).write.save(folder, self.file_format, "overwrite")
+            self._mark("_PUBLISHED")
+        return self
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """`rows` dealt to tasks by partition and cluster, so that writing them gives few, large files."""
@@ -92,31 +127,36 @@ class Table:
         self._writer(rows).mode("append").save(self.path)
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the whole table; partitions without new rows vanish."""
+        """Replace the whole table; partitions without new rows vanish. Store `rows` first if reading them can fail."""
         storage.require_replaceable(self.spark, self.path, self.partitions)
-        self._writer(self.arranged(rows)).mode("overwrite").save(self.path, partitionOverwriteMode="static")
+        self._overwrite(self.arranged(rows), "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall into and leave the others untouched."""
-        self._writer(self.arranged(rows)).mode("overwrite").save(self.path, partitionOverwriteMode="dynamic")
+        self._overwrite(self.arranged(rows), "dynamic")
 
     def replace_partition(self, value: int | str, rows: DataFrame) -> None:
         """Replace one top-level partition with those of `rows` that belong to it, even if none does."""
-        self._publish_staged()
+        self.settled()
         (name, expression), *inner = self.partitions.items()
         schema = StructType([column for column in self.schema if column.name != name])
         part = replace(self, path=f"{self.path}/{name}={value}", schema=schema, partitions=dict(inner))
         part.replace(rows.where(expression == value))
 
+    def missing(self, rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> DataFrame:
+        """Those of `rows` whose `keys` no stored row has, or none `among` some. `rows` are read several times."""
+        return self._missing(rows, keys, self._extent(rows), among)
+
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> Extent:
         """Add those of `rows` whose `keys` are not stored yet, so that a repeat adds only what is still missing.
 
         `rows` must be unique in `keys`, and the keys must decide a row's partition and sort value.
         """
-        self._publish_staged()
-        with cached(rows):
+        self.settled()
+        with Workspace("candidates") as work:
+            rows = work.spool(rows.select(*self.schema.names))
             extent = self._extent(rows)
-            self.append(join_null_safe(rows, self._possible_matches(rows, keys, extent), keys, "left_anti"))
+            self.append(self.arranged(self._missing(rows, keys, extent)))
         return extent
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> Extent:
@@ -127,24 +167,53 @@ class Table:
 
         return self.merge(rows, supersede, revision=f"upsert-{uuid.uuid4().hex}")
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], revision: str) -> Extent:
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        revision: str,
+        neighbours: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> Extent:
         """Rewrite the partitions that `rows` fall into as `combine(stored, rows)`.
 
+        If combining reaches across partitions, `neighbours(rows)` must give the stored rows that take part. Their
+        partitions are rewritten too, and may end up empty.
+
         The result is staged in full before it replaces its own input, so a stop at any point loses nothing: the
         next write publishes what was staged. Repeating the latest `revision` does not combine its rows again.
         """
-        self._publish_staged()
-        with cached(rows.select(*self.schema.names)) as changes:
-            extent = self._extent(changes)
+        self.settled()
+        with Workspace("changes") as work:
+            changes = work.spool(rows.select(*self.schema.names))
+            extent = self._extent(changes.unionByName(neighbours(changes)) if neighbours else changes)
             if extent.rows and not self._is_staged(revision):
-                self._rewrite(combine(self.read(extent), changes), revision)
+                self._stage(combine(self.read(extent), changes), revision)
+                if neighbours:
+                    before, after = (side.select(self.partition_label) for side in (self.read(extent), self._staged_rows()))
+                    for (label,) in before.subtract(after).collect():
+                        self._mark(f"_VACATED-{label}")
+                self._mark("_STAGED")
+                self.settled()
         return extent
 
-    def compact(self, value: int | str) -> None:
-        """Rewrite one top-level partition into few large files, after many small inserts."""
-        self._publish_staged()
-        expression = next(iter(self.partitions.values()))
-        self._rewrite(self.read().where(expression == value), revision=f"compact-{uuid.uuid4().hex}")
+    def compact(self, value: int | str, rows_per_file: int = 1_000_000) -> None:
+        """Rewrite one top-level partition into files of about `rows_per_file` rows, unless it has as few already.
+
+        The old files are given up only after as many rows have been staged.
+        """
+        rows = self.settled().read(Extent([self._folder([value])], Counter()))
+        extent = self._extent(rows)
+        tasks = math.ceil(extent.rows / rows_per_file)
+        # A task writes one more file wherever it passes from one inner partition to the next.
+        if not extent.rows or len(rows.inputFiles()) < tasks + len(extent.folders):
+            return
+        self._stage(rows, revision=f"compact-{uuid.uuid4().hex}")
+        if (staged := self._staged_rows().count()) != extent.rows:
+            raise DataError(f"staged {staged} of the {extent.rows} rows of {self._folder([value])}")
+        self._mark("_STAGED")
+        order = [*self.partitions.values(), self._day, F.hash(*self.schema.names)]
+        self._overwrite(self._staged_rows().repartitionByRange(tasks, *order), "dynamic")
+        self._mark("_PUBLISHED")
 
     def side_folder(self, name: str) -> str:
         """A place for working data that lives and goes with the table, hidden from its readers."""
@@ -160,16 +229,18 @@ class Table:
     def _is_staged(self, revision: str) -> bool:
         return self._has_marker("_STAGED") and self._has_marker(f"revision={revision}")
 
-    def _rewrite(self, rows: DataFrame, revision: str) -> None:
+    def _mark(self, name: str) -> None:
+        storage.touch(self.spark, f"{self._staging}/{name}")
+
+    def _stage(self, rows: DataFrame, revision: str) -> None:
         staging = rows.select(*self.schema.names, F.lit(revision).alias("revision")).write.partitionBy("revision")
         staging.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._staging)
-        storage.touch(self.spark, f"{self._staging}/_STAGED")
-        self._publish_staged()
 
-    def _publish_staged(self) -> None:
-        if self._has_marker("_STAGED") and not self._has_marker("_PUBLISHED"):
-            self.replace_partitions(self.spark.read.schema(self.schema).parquet(self._staging))
-            storage.touch(self.spark, f"{self._staging}/_PUBLISHED")
+    def _staged_rows(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._staging)
+
+    def _folder(self, values: Sequence[int | str]) -> str:
+        return "/".join([self.path, *map("{}={}".format, self.partitions, values)])
 
     @property
     def _day(self) -> Column:
@@ -178,23 +249,27 @@ class Table:
     def _extent(self, rows: DataFrame) -> Extent:
         folders, rows_by_day = set(), Counter()
         for *values, day, count in rows.groupBy(*self.partitions.values(), F.unix_date(self._day)).count().collect():
-            folders.add("/".join([self.path, *map("{}={}".format, self.partitions, values)]))
+            folders.add(self._folder(values))
             rows_by_day[day] += count
         return Extent(sorted(folders), rows_by_day)
 
-    def _possible_matches(self, rows: DataFrame, keys: Sequence[str], extent: Extent) -> DataFrame:
-        """The distinct stored keys that could equal those of `rows`.
+    def _missing(self, rows: DataFrame, keys: Sequence[str], extent: Extent, among: Column | None = None) -> DataFrame:
+        """`rows` less those that match a stored key.
 
         A batch mostly holds the latest day, with a thin tail of late rows. Stored rows of the tail's days are checked
         against its broadcast fingerprints inside the scan, so that a few late rows do not shuffle weeks of data.
         """
         days = extent.rows_by_day or [0]
         stored = self.read(extent).where(self._day.between(_date(min(days)), _date(max(days))))
+        stored = stored if among is None else stored.where(among)
         dense_from = extent.day_beyond(MAX_BROADCAST_FINGERPRINTS)
         in_tail = F.lit(True) if dense_from is None else self._day < _date(dense_from)
         fingerprints = F.broadcast(rows.where(in_tail).select(F.xxhash64(*keys).alias("_fingerprint")))
         thinned = stored.where(in_tail).join(fingerprints, F.xxhash64(*keys) == F.col("_fingerprint"), "left_semi")
-        return thinned.union(stored.where(~in_tail)).select(*keys).distinct()
+        return join_null_safe(rows, thinned.union(stored.where(~in_tail)).select(*keys).distinct(), keys, "left_anti")
+
+    def _overwrite(self, rows: DataFrame, partitions: str) -> None:
+        self._writer(rows).mode("overwrite").save(self.path, partitionOverwriteMode=partitions)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.schema.names).withColumns(dict(self.partitions))

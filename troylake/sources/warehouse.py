@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
@@ -10,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from troylake import schemas
-from troylake.session import scratch_folder
+from troylake.operators.star import stage_prices
+from troylake.session import scratch_folder, setting
 from troylake.sources import storage
+from troylake.sources.table import Table
 
 DEFAULT_DATABASE = "gold"
 
+SILVER = "silver"
 STAGING = "staging"
 DIM_DATE = "dim_date"
 DIM_TIME = "dim_time"
@@ -76,28 +80,101 @@ class Warehouse:
         """Publish `rows` as a view for SQL in this session."""
         rows.createOrReplaceTempView(name)
 
+    def publish_staging(self, silver: Table | DataFrame) -> DataFrame:
+        """Publish the staging view and return it. Stored silver and its view get lasting names in the database."""
+        if not (self.database and isinstance(silver, Table)):
+            staging = stage_prices(silver.read() if isinstance(silver, Table) else silver)
+            self.materialize_view(STAGING, staging)
+            return staging
+        self._create_database()
+        table, view = f"{self.database}.{SILVER}", f"{self.database}.{STAGING}"
+        layout = storage.no_rows(self.spark, silver.schema).withColumns(dict(silver.partitions))
+        fields = ", ".join(f"{name} {kind}" for name, kind in layout.dtypes)
+        location = storage.qualified(self.spark, silver.path).replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+        # Readers then find the partitions in the folder, so the catalog need not be told of a new year.
+        with setting(self.spark, "spark.sql.hive.manageFilesourcePartitions", "false"):
+            partitions = ", ".join(silver.partitions)
+            self.spark.sql(
+                f"CREATE TABLE {table} ({fields}) USING {silver.file_format} "
+                f"PARTITIONED BY ({partitions}) LOCATION '{location}'"
+            )
+        names, sources = ", ".join(stage_prices(layout).columns), ", ".join(schemas.LOADED_PRICES.names)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} ({names}) AS SELECT {sources} FROM {table}")
+        return self.spark.table(view)
+
+    def describe(self, names: Iterable[str]) -> DataFrame:
+        """A row for each column of the named relations, with their types, formats and sizes as the catalog has them."""
+        return reduce(DataFrame.union, map(self._describe, names))
+
+    def require_own(self, name: str) -> None:
+        """Raise if the folder of a table holds anything but what the warehouse's writes put there."""
+        storage.require_replaceable(self.spark, self.path(name), ["part"])
+
     def materialize_table(self, name: str, rows: DataFrame) -> None:
-        """Create or replace a table."""
+        """Create or replace a table, unless its folder holds anything that Spark did not write."""
+        self.require_own(name)
         writer = rows.write.format(self.file_format).mode("overwrite")
         if self.database:
+            self._create_database()
             # The catalog would resolve a relative path against its own folder.
-            location = storage.qualified(self.spark, self.location)
-            self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self.database, location])
-            writer.saveAsTable(f"{self.database}.{name}", path=f"{location}/{name}", recursiveFileLookup=True)
+            path = storage.qualified(self.spark, self.path(name))
+            writer.saveAsTable(f"{self.database}.{name}", path=path, recursiveFileLookup=True)
         else:
             writer.save(self.path(name))
             self._refresh(name)
 
-    def write_increment(self, name: str, increment: str, rows: DataFrame) -> None:
-        """Add `rows` to a table in a subfolder of their own. Writing the same `increment` again replaces them."""
-        rows.write.format(self.file_format).mode("overwrite").save(f"{self.path(name)}/{increment}")
-        self._refresh(name)
+    def clear(self, name: str) -> None:
+        """Create or replace a table with no rows."""
+        self.materialize_table(name, storage.no_rows(self.spark, _SCHEMAS[name]))
+
+    def parts(self, name: str) -> list[str]:
+        """The parts of a table that hold anything. A part is a subfolder that can be replaced on its own."""
+        filled = storage.matching(self.spark, f"{self.path(name)}/part=*/{{part-,increment=}}*")
+        return sorted({path.split("/")[-2].removeprefix("part=") for path in filled})
+
+    def add_to_parts(self, name: str, rows: DataFrame, increment: int) -> None:
+        """Add `rows` to the parts named in their column `part`. Writing the same `increment` again replaces them."""
+        self._overwrite_folders(name, rows.withColumn("increment", F.lit(increment)), "part", "increment")
+
+    def replace_parts(self, name: str, rows: DataFrame, emptied: Iterable[str]) -> None:
+        """Replace the parts that `rows` name in their column `part`, and leave nothing in the `emptied` ones."""
+        for part in emptied:
+            nothing = rows.limit(0).write.format(self.file_format).partitionBy("part").mode("overwrite")
+            nothing.save(f"{self.path(name)}/part={part}", partitionOverwriteMode="static")
+        self._overwrite_folders(name, rows, "part")
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add `rows` to a table."""
         rows.select(*_SCHEMAS[name].names).write.format(self.file_format).mode("append").save(self.path(name))
         self._refresh(name)
 
+    def _create_database(self) -> None:
+        location = storage.qualified(self.spark, self.location)
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) LOCATION ?", [self.database, location])
+
+    def _describe(self, name: str) -> DataFrame:
+        rows = self.spark.table(f"{self.database}.{name}")
+        entry = json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.database}.{name} AS JSON").first()[0])
+        size = F.lit(None).cast("long")
+        if "location" in entry:
+            files = self.spark.read.format("binaryFile").load(entry["location"], recursiveFileLookup=True)
+            size = files.agg(F.coalesce(F.sum("length"), F.lit(0))).scalar()
+        fields = (F.struct(F.lit(column).alias("column_name"), F.lit(kind).alias("data_type")) for column, kind in rows.dtypes)
+        return rows.agg(F.count("*").alias("row_count")).withColumn("size_bytes", size).select(
+            F.lit(name).alias("relation_name"),
+            F.inline(F.array(*fields)),
+            F.lit("view" if entry["type"] == "VIEW" else "table").alias("relation_type"),
+            F.lit(entry.get("provider")).cast("string").alias("table_format"),
+            "row_count",
+            "size_bytes",
+        )
+
+    def _overwrite_folders(self, name: str, rows: DataFrame, *by: str) -> None:
+        writer = rows.write.format(self.file_format).partitionBy(*by).mode("overwrite")
+        writer.save(self.path(name), partitionOverwriteMode="dynamic")
+        self._refresh(name)
+
     def _refresh(self, name: str) -> None:
         if not self.database:
             self.materialize_view(name, self.read(name))

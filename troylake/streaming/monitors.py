@@ -11,11 +11,12 @@ from troylake.functions.clock import HOUR, MINUTE, floor_time, shift_time, utc_d
 from troylake.functions.prices import strays
 from troylake.operators.cleaning import normalize_quotes, rejection_reason
 from troylake.operators.documents import decode_quotes
+from troylake.operators.relational import join_null_safe
 from troylake.operators.series import TICK_COLUMNS, by_day, daily_prices, timed_quotes
 from troylake.session import spool
 from troylake.sources.table import Table
 from troylake.streaming.runs import StreamRun
-from troylake.streaming.upkeep import currency_table, first_seen, monthly_table
+from troylake.streaming.upkeep import daily_table, first_seen, monthly_table
 
 
 def monitor_feed_health(messages: DataFrame, path: str, run: StreamRun) -> Table:
@@ -40,8 +41,9 @@ def monitor_feed_health(messages: DataFrame, path: str, run: StreamRun) -> Table
 def track_feed_sessions(quotes: DataFrame, path: str, run: StreamRun, max_gap: timedelta = 30 * MINUTE) -> Table:
     """Keep each currency's runs of ticks that are at most `max_gap` apart. A late tick may join two runs.
 
-    Ticks within one slot of `max_gap` always share a session, so they are first combined slot by slot. What is
-    sorted per currency is then bounded by the calendar, not by the number of ticks.
+    Ticks within one slot of `max_gap` always share a session, so they are first combined slot by slot. A session is
+    stored under the day on which it ends. A batch looks at no day before its earliest tick, and rewrites only the
+    days of its ticks and of the sessions that they extend.
     """
     totals = [
         F.min("first_ts").alias("first_ts"),
@@ -71,12 +73,23 @@ def track_feed_sessions(quotes: DataFrame, path: str, run: StreamRun, max_gap: t
         )
 
     ticks = timed_quotes(quotes).select(*TICK_COLUMNS)
-    table = currency_table(as_sessions(ticks), path)
+    table = daily_table(as_sessions(ticks), path, "last_ts")
+    begin, end = shift_time(F.col("first_ts"), -max_gap), shift_time(F.col("last_ts"), max_gap)
+
+    def within_reach(slots: DataFrame) -> DataFrame:
+        reach = slots.select("currency", begin.alias("begin"), end.alias("end"))
+        reach = reach.withColumn("day", F.explode(F.sequence(utc_date(F.col("begin")), utc_date(F.col("end")))))
+        reach = reach.groupBy("currency", "day").agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+        first_day = slots.agg(utc_date(F.min(begin)).cast("string")).first()[0]
+        stored = table.read_from(first_day) if first_day else slots
+        days = F.explode(F.sequence(utc_date(F.col("first_ts")), utc_date(F.col("last_ts"))))
+        met = join_null_safe(stored.withColumn("day", days), reach, ["currency", "day"])
+        return met.where("first_ts <= end AND last_ts >= begin").select(*slots.columns)
 
     def update(batch: DataFrame, revision: str) -> None:
-        unseen = as_sessions(first_seen(batch, table.side_folder("ticks"), revision))
-        slots = unseen.groupBy("currency", floor_time(F.col("first_ts"), max_gap).alias("slot")).agg(*totals)
-        table.merge(slots, join_up, revision)
+        with first_seen(batch, table.side_folder("ticks"), revision) as unseen:
+            slots = as_sessions(unseen).groupBy("currency", floor_time(F.col("first_ts"), max_gap).alias("slot"))
+            table.merge(slots.agg(*totals), join_up, revision, neighbours=within_reach)
 
     run.consume(ticks, update)
     return table

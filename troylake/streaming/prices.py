@@ -14,7 +14,7 @@ from troylake.functions.prices import weighted_mean
 from troylake.operators.series import TICK_COLUMNS, timed_quotes
 from troylake.sources.table import Table
 from troylake.streaming.runs import StreamRun
-from troylake.streaming.upkeep import currency_table, first_seen, fold_into, monthly_table
+from troylake.streaming.upkeep import currency_table, daily_table, first_seen, fold_into
 
 Transformation = Callable[[DataFrame], DataFrame]
 
@@ -96,10 +96,11 @@ def _summarize_ticks(
 ) -> Table:
     """Turn each tick, the first time it is seen, into a summary of itself and fold that into the table."""
     ticks = timed_quotes(quotes).select(*TICK_COLUMNS)
-    table = monthly_table(as_parts(ticks), path, instant)
+    table = daily_table(as_parts(ticks), path, instant)
 
     def update(batch: DataFrame, revision: str) -> None:
-        fold_into(table, as_parts(first_seen(batch, table.side_folder("ticks"), revision)), combine, revision)
+        with first_seen(batch, table.side_folder("ticks"), revision) as unseen:
+            fold_into(table, as_parts(unseen), combine, revision)
 
     run.consume(ticks, update)
     return table
@@ -132,13 +133,13 @@ def maintain_closed_hours(
         )
 
     usable = timed_quotes(quotes).select("quote_id", "received_at", *TICK_COLUMNS)
-    table = monthly_table(as_hours(usable), path, "hour_start")
-    late_quotes = monthly_table(usable, late_path, "event_ts")
+    table = daily_table(as_hours(usable), path, "hour_start")
+    late_quotes = daily_table(usable, late_path, "event_ts")
 
     def update(batch: DataFrame, revision: str) -> None:
-        unseen = first_seen(batch, table.side_folder("quotes"), revision, keys=["quote_id"])
-        late_quotes.insert_missing(unseen.where(is_late), ["quote_id"])
-        fold_into(table, as_hours(unseen), combine, revision)
+        with first_seen(batch, table.side_folder("quotes"), revision, keys=["quote_id"]) as unseen:
+            late_quotes.insert_missing(unseen.where(is_late), ["quote_id"])
+            fold_into(table, as_hours(unseen), combine, revision)
 
     run.consume(usable, update)
     return table
@@ -161,8 +162,8 @@ def maintain_minute_rates(quotes: DataFrame, path: str, run: StreamRun) -> Table
 
     minute_start = floor_time(F.col("event_ts"), MINUTE).alias("minute_start")
     ticks = timed_quotes(quotes.where(F.isnotnull("currency"))).select("currency", minute_start, "event_ts", "price")
-    table = monthly_table(as_rates(ticks), path, "minute_start")
-    stored_closes = monthly_table(ticks, table.side_folder("closes"), "minute_start")
+    table = daily_table(as_rates(ticks), path, "minute_start")
+    stored_closes = daily_table(ticks, table.side_folder("closes"), "minute_start")
 
     def update(batch: DataFrame, revision: str) -> None:
         touched = fold_into(stored_closes, batch, combine, revision)

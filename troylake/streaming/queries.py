@@ -10,7 +10,7 @@ from troylake.sources.raw_quotes import read_landed, read_rejected
 from troylake.sources.silver import silver_table
 from troylake.sources.snapshot import input_path, read_input, stream_input
 from troylake.sources.topic import FolderTopic
-from troylake.streaming import landing, monitors, prices
+from troylake.streaming import deliveries, landing, monitors, prices
 from troylake.streaming.runs import StreamRun
 
 
@@ -39,6 +39,13 @@ def stream_silver_ingest(spark: SparkSession, snapshot: str) -> DataFrame:
     return silver.read()
 
 
+def ingest_history_deliveries(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Take the history files into a new silver table as they are delivered, and return the ledger of the files."""
+    files, silver = stream_input(spark, snapshot, "history_files"), silver_table(spark, scratch_folder(spark, "silver"))
+    ledger = deliveries.ingest_history_deliveries(files, silver, scratch_folder(spark, "deliveries"), _new_run(spark))
+    return ledger.read().drop("delivered_at")
+
+
 def stream_current_price(spark: SparkSession, snapshot: str) -> DataFrame:
     """A live table of each currency's current price and all-time range."""
     quotes, path = stream_input(spark, snapshot, "quotes"), scratch_folder(spark, "current-prices")
