@@ -18,7 +18,6 @@ from itertools import chain
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +27,7 @@ from pyspark.sql.types import StructType
 from troylake.errors import DataError
 from troylake.operators.relational import broadcast_if_small
 from troylake.session import Workspace
-from troylake.sources import storage
+from troylake.sources.storage import locate_in_task, make_folder, matching, qualified, touch
 
 RECORDS = (
     "file string, offset long, record_type string, record_id string, url string, "
@@ -60,9 +59,9 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime | None = Non
     Each task writes one archive under a hidden name and then renames it, so a retried task leaves no second copy.
     """
     spark = pages.sparkSession
-    if storage.matching(spark, f"{folder}/*"):
+    if matching(spark, f"{folder}/*"):
         raise DataError(f"refusing to write archives into {folder}, which is not empty")
-    storage.make_folder(spark, folder)
+    make_folder(spark, folder)
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     records = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
@@ -73,9 +72,9 @@ def write_warc(pages: DataFrame, folder: str, captured_at: datetime | None = Non
     with Workspace("revisits") as work:
         originals = work.spool(payloads.agg(first, F.count("*").alias("count")).where("count > 1").drop("count"))
         records = records.join(broadcast_if_small(originals), "digest", "left")
-        written = records.mapInArrow(partial(_write_archive, storage.qualified(spark, folder), date), "records long")
+        written = records.mapInArrow(partial(_write_archive, qualified(spark, folder), date), "records long")
         total = written.agg(F.sum("records")).first()[0] or 0
-    storage.touch(spark, f"{folder}/_SUCCESS")
+    touch(spark, f"{folder}/_SUCCESS")
     return total
 
 
@@ -95,17 +94,12 @@ def read_warc(spark: SparkSession, path: str, split_bytes: int = 8 << 20) -> Dat
     return spread.mapInArrow(partial(_read_splits, to_arrow_schema(StructType.fromDDL(RECORDS))), RECORDS)
 
 
-def _locate(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Arrow's file system and path for a qualified Hadoop path, in which nothing is escaped."""
-    return pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
-
-
 def _write_archive(folder: str, date: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = (batch.slice(at, _ROWS_AT_ONCE) for batch in batches for at in range(0, batch.num_rows, _ROWS_AT_ONCE))
     pages = chain.from_iterable(part.to_pylist() for part in parts)
     if (first := next(pages, None)) is None:
         return
-    task, (file_system, root) = TaskContext.get(), _locate(folder)
+    task, (file_system, root) = TaskContext.get(), locate_in_task(folder)
     unfinished = f"{root}/.attempt-{task.taskAttemptId()}"
     with file_system.open_output_stream(unfinished, buffer_size=_READ_BYTES) as archive:
         for count, page in enumerate(chain([first], pages), 1):
@@ -148,7 +142,7 @@ def _read_splits(schema: pa.Schema, batches: Iterable[pa.RecordBatch]) -> Iterat
     records, held = [], 0
     for split in chain.from_iterable(batch.to_pylist() for batch in batches):
         name = unquote(split["file"])
-        file_system, path = _locate(name)
+        file_system, path = locate_in_task(name)
         with file_system.open_input_file(path) as file:
             for offset, content in _Archive(name, file).members(split["start"], split["stop"]):
                 records.append({"file": name, "offset": offset, **_parse(content, name)})
