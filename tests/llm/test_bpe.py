@@ -24,7 +24,8 @@ def test_awkward_texts_get_the_same_ids_whatever_is_remembered(monkeypatch):
     monkeypatch.setattr(bpe, "_REMEMBERED_WORDS", 50)
     rng, vocabulary = random.Random(0), load_vocabulary()
     parts = [*" \n\t\x00\x1c\x85\xa0\u2003\u3000àŅ…1²ß語🙂.", "  ", "'s", "'ll", "the", "e\u0301", "<|endoftext|>"]
-    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(3000)] + ["a" * 5001, " " * 3000, "=-" * 999]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(3000)]
+    texts += ["a" * 5001, " " * 3000, "=-" * 999]
     encoder, expected = bpe._Encoder(vocabulary), encoder_of(vocabulary)
     for batch in (texts[:1500], texts[1500:], texts[:3], [""]):
         assert encoder.encode(pa.array(batch)).to_pylist() == list(map(expected, batch))

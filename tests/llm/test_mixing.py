@@ -26,7 +26,12 @@ def test_excess_is_shared_again_until_no_source_is_over_its_limit(spark):
     # Of 1,700 words, "B" has only 200. That lifts the null source from 567 to 750, above its 700. The rest is 800.
     mixture = plan_mixture(docs, weights, Recipe(budget=0.85, block_words=64))
     totals = mixture.taken().groupBy("source", "source_size", "target").agg(F.sum("taken"), F.max("taken"))
-    expected = [("B", 100, 200.0, 200, 20), ("a", 1250, 800 / 3, 267, 10), ("é", 300, 1600 / 3, 533, 20), (None, 350, 700.0, 700, 20)]
+    expected = [
+        ("B", 100, 200.0, 200, 20),
+        ("a", 1250, 800 / 3, 267, 10),
+        ("é", 300, 1600 / 3, 533, 20),
+        (None, 350, 700.0, 700, 20),
+    ]
     assert_rows(totals, expected)
     assert_rows(mixture.apply(docs).groupBy("source").count(), [("B", 20), ("a", 27), ("é", 53), (None, 70)])
 

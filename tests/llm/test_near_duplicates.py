@@ -29,7 +29,7 @@ def classes_by_all_pairs(texts, width, percent):
 
 
 def families():
-    """Copies of copies with a few words changed each time, so that buckets mix classes and many pairs are close calls."""
+    """Copies of copies with a few words changed each time, so that buckets mix classes and many pairs are close."""
     rng, texts = random.Random(1), ["Two words", "two WORDS", "two", "ÄB c", "äb c", "a b c d"]
     for family, size in enumerate((120, 25, 8)):
         members = [prose(family, 150).split()]
@@ -82,7 +82,11 @@ def test_one_row_of_each_class_stays_unchanged(spark):
 
 
 def mean_estimate(sketcher, shared, own):
-    texts = [" ".join(f"{pair}-{side if n >= shared else ''}-{n}" for n in range(shared + own)) for pair in range(40) for side in "ab"]
+    texts = [
+        " ".join(f"{pair}-{side if n >= shared else ''}-{n}" for n in range(shared + own))
+        for pair in range(40)
+        for side in "ab"
+    ]
     sets = ShingleSets.of(pa.array(texts), 1)
     sketches = sketcher.sketch(sets)
     return sketcher.estimate(sketches[::2], sketches[1::2], sets.sizes[::2], sets.sizes[1::2]).mean()
@@ -103,7 +107,8 @@ def test_collisions_of_short_registers_are_corrected():
 @concurrent
 def test_fingerprints_follow_whole_texts(spark):
     long = prose("whole", 60_000)
-    pairs = [(long, long.replace("a", "A")), (long, prose("whole", 30_000)), (long, prose("other", 99)), (None, " "), ("a", "")]
+    pairs = [(long, other) for other in (long.replace("a", "A"), prose("whole", 30_000), prose("other", 99))]
+    pairs += [(None, " "), ("a", "")]
     texts = frame(spark, "number int, one string, other string", [(number, *pair) for number, pair in enumerate(pairs)])
     prints = texts.select("number", *(minhash.fingerprint(F.col(name)).alias(name) for name in ("one", "other")))
     found = sorted(prints.select("number", minhash.likeness(F.col("one"), F.col("other"))).collect())

@@ -25,7 +25,8 @@ def test_counts_worked_out_by_hand(spark):
 @concurrent
 def test_fixed_rules_at_their_limits_and_the_first_learned_rule_names_the_reason(spark):
     numbers = [str(number) for number in range(50)]
-    texts = [numbers[:49], numbers, ["a"] * 25 + numbers[:25], ["a"] * 26 + numbers[:24], ["#"] + numbers, ["A#"] + numbers]
+    texts = [numbers[:49], numbers, ["a"] * 25 + numbers[:25], ["a"] * 26 + numbers[:24]]
+    texts += [["#", *numbers], ["A#", *numbers]]
     symbols, capitals = Condition("symbols_per_word", ">", 0), Condition("capital_share", ">", 0)
     rules = DecisionList(((symbols, capitals), (symbols,)))
     judged = judge_quality(frame(spark, DOCUMENTS, enumerate(map(" ".join, texts))), rules).orderBy("doc_id").collect()

@@ -71,7 +71,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert good.dtypes == distinct.dtypes == cut.dtypes == mixed.dtypes == docs.dtypes
     assert_rows(good.select("doc_id"), zip([1, 1, 6, 6, 7, None, 10, 11, 12, 13, 14]))
     assert_rows(distinct.select("doc_id"), zip([1, 6, 6, 7, 10, 12, 13, 14]))
-    assert_rows(cut.where("source = 'd'").select("text", "n_chars"), [(t, len(t)) for t in (first, f"{second} ", third)])
+    left = [(text, len(text)) for text in (first, f"{second} ", third)]
+    assert_rows(cut.where("source = 'd'").select("text", "n_chars"), left)
     assert_rows(mixed, cut.union(cut.where("doc_id != 7")))
     digests = [(row.doc_id, hashlib.sha256(row.text.encode()).hexdigest()) for row in mixed.collect()]
     assert_rows(tokens.select("doc_id", "decoded_sha256"), digests)

@@ -48,7 +48,8 @@ def test_disguised_insults_are_caught_after_training_on_plain_sentences(spark):
     labels = frame(spark, LABELS, [(number, int(number < 60)) for number in range(600)])
     model = train_toxicity_model(frame(spark, DOCUMENTS, enumerate(texts)), labels)
 
-    disguises = ["BLOCKHEAD!", "b.l.o.c.k.h.e.a.d", "b l o c k h e a d", "blocxkhead", "nincommpoop", "dimwited", "sc0undrel"]
+    disguises = ["BLOCKHEAD!", "b.l.o.c.k.h.e.a.d", "b l o c k h e a d"]
+    disguises += ["blocxkhead", "nincommpoop", "dimwited", "sc0undrel"]
     assert predictions(spark, model, [sentence("new", word) for word in disguises]) == [1] * len(disguises)
     harmless = [sentence(("new", number)) for number in range(200)] + [sentence("new", "block ahead")]
     assert predictions(spark, model, harmless) == [0] * len(harmless)

@@ -36,7 +36,8 @@ def test_longest_rule_of_the_host_or_a_parent_decides(spark):
 
 @concurrent
 def test_only_anchors_to_other_hosts_are_links(spark):
-    html = """<a href="/own"><A class=x HREF='HTTPS://One.test:8080/a'><a href=//user@two.test?x><a href="http://self.test">
+    html = """<a href="/own"><A class=x HREF='HTTPS://One.test:8080/a'>
+        <a href=//user@two.test?x><a href="http://self.test">
         <link href="http://style.test"><a data-href="http://data.test"><a href="mailto:x@mail.test">"""
     links = host_links(frame(spark, PAGES, [(1, "http://self.test/", html), (2, None, html)]))
     assert_rows(links, [("self.test", "one.test"), ("self.test", "two.test")])
@@ -71,4 +72,5 @@ def test_distrust_runs_against_links_and_trust_outweighs_it(spark):
     pages = frame(spark, PAGES, [*pages, (9, "http://farm/open/", "")])
     seeds = frame(spark, SEEDS, [("bad", "block"), ("good", "allow")])
     judged = judge_urls(pages, rule_table(spark, [("allow", "farm", "/open/")]), seeds)
-    assert_rows(judged.where("verdict = 'block'").select("host", "path"), [("farm", "/"), ("feeder", "/"), ("bad", "/")])
+    blocked = judged.where("verdict = 'block'").select("host", "path")
+    assert_rows(blocked, [("farm", "/"), ("feeder", "/"), ("bad", "/")])

@@ -59,7 +59,8 @@ def test_round_trip_with_revisits(spark):
     folder = scratch_folder(spark, "odd name%41")
     assert warc.write_warc(with_clashing_columns(spark, PAGES, pages).repartition(2), folder) == len(pages)
     expected = [
-        (page_id, kind, original, (html or "").encode() * (kind == "response")) for page_id, _, html, kind, original in pages
+        (page_id, kind, original, (html or "").encode() * (kind == "response"))
+        for page_id, _, html, kind, original in pages
     ]
     for split_bytes in (300, 1 << 30):
         records = warc.read_warc(spark, folder, split_bytes)

@@ -31,6 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _REPLAY_BYTES = 10 << 20
 _REMEMBERED_WORDS = 1_000_000
 _CELLS_AT_ONCE = 1 << 18
+_LAST_SPACE = ord("\N{IDEOGRAPHIC SPACE}")
 _NONE = -1
 
 
@@ -52,7 +53,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, path: str) -> Vocabulary:
-        """Read a local `.tiktoken` file: a token in Base64 and its rank on each line. Executors do not need the file."""
+        """Read a local `.tiktoken` file: a token in Base64 and its rank on each line. Executors do not need it."""
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
@@ -116,7 +117,8 @@ class _Encoder:
         self.vocabulary, self.split = vocabulary, regex.compile(SPLIT_PATTERN).findall
         self.words, self.tokens = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
         self.may_end_space = np.zeros(256, bool)
-        self.may_end_space[[space.encode()[-1] for space in regex.findall(r"\s", "".join(map(chr, range(0x3001))))]] = True
+        spaces = regex.findall(r"\s", "".join(map(chr, range(_LAST_SPACE + 1))))
+        self.may_end_space[[space.encode()[-1] for space in spaces]] = True
 
     def encode(self, texts: pa.Array) -> pa.Array:
         words, firsts = self._words(texts)
@@ -127,14 +129,15 @@ class _Encoder:
         return _joined(self.tokens.take(numbered.indices[known:]), firsts)
 
     def _words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Cut before each space that follows no white space, where a piece always ends. Also gives each text's offset."""
+        """Cut before each space after a non-space, where a piece always ends. Also gives each text's first word."""
         data = np.frombuffer(b"".join(texts.cast(pa.large_binary()).to_pylist()), np.uint8)
         borders = offsets_of(pc.binary_length(texts).to_numpy())
         cuts = np.zeros(len(data) + 1, bool)
         cuts[1:-1] = (data[1:] == ord(" ")) & ~self.may_end_space[data[:-1]]
         cuts[borders] = True
         cuts = np.flatnonzero(cuts).astype(np.int32)
-        return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)), cuts.searchsorted(borders)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        return words, cuts.searchsorted(borders)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         numbers, pieces, firsts = defaultdict(count().__next__), [], [0]

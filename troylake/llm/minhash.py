@@ -72,7 +72,7 @@ def likeness(left: Column, right: Column) -> Column:
     """The Jaccard similarity, from 0 to 1, that two fingerprint columns suggest; null if either is null."""
     starts = F.sequence(F.lit(1), F.length(left), F.lit(_VALUE_BYTES))
     width = F.lit(_VALUE_BYTES)
-    equal = F.aggregate(starts, F.lit(0), lambda n, at: n + (left.substr(at, width) == right.substr(at, width)).cast("int"))
+    equal = F.size(F.filter(starts, lambda at: left.substr(at, width) == right.substr(at, width)))
     return equal * width / F.length(left)
 
 

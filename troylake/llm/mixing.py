@@ -137,7 +137,8 @@ def _slots(sources: DataFrame, recipe: Recipe, work: Workspace) -> DataFrame:
     point = F.conv(F.reverse(F.lpad(F.bin("id"), bits, "0")), 2, 10).cast("long")
     points = sources.sparkSession.range(1 << bits).withColumn("point", point)
     cells = shares.withColumn("cell", F.explode(F.expr(f"sequence(low div {stride}, high div {stride})")))
-    hits = points.withColumn("cell", F.expr(f"point div {stride}")).join(cells, "cell").where("point BETWEEN low AND high")
+    points = points.withColumn("cell", F.expr(f"point div {stride}"))
+    hits = points.join(cells, "cell").where("point BETWEEN low AND high")
     hits = work.spool(hits.select("id", "source", F.expr(f"id div {stride}").alias("bucket"), F.lit(0).alias("mix")))
     ranked = _with_offset(hits, "block", F.lit(1), "source", ["id"], work)
     return ranked.join(_with_offset(hits, "slot", F.lit(1), "mix", ["id"], work).select("id", "slot"), "id")
@@ -166,7 +167,9 @@ def _each_copy(documents: DataFrame) -> DataFrame:
     return documents.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
 
 
-def _with_offset(rows: DataFrame, name: str, amount: Column, group: str, order: list[str], work: Workspace) -> DataFrame:
+def _with_offset(
+    rows: DataFrame, name: str, amount: Column, group: str, order: list[str], work: Workspace
+) -> DataFrame:
     """Add the sum of `amount` over the earlier rows of the `group`, which are ordered by `bucket` and then `order`."""
     totals = rows.groupBy(group, "bucket").agg(F.sum(amount).alias("total"))
     before = F.sum("total").over(Window.partitionBy(group).orderBy("bucket")) - F.col("total")

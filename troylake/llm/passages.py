@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from troylake.llm.batches import map_groups, map_slices, ranges, run_starts
 from troylake.llm.corpus import IDENTITY, identified_texts, identity, unwrap, wrap
 from troylake.llm.words import Words, combine, over_windows
-from troylake.operators.relational import join_null_safe
+from troylake.operators.relational import evaluate_once, join_null_safe
 from troylake.session import Workspace, spool
 
 _MAX_BLOCK_WINDOWS = 1024
@@ -109,7 +109,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """
     gathered = spans.groupBy(*IDENTITY).agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("spans"))
     joined = join_null_safe(wrap(docs, *identity()), gathered, IDENTITY, "left")
-    cut = joined.withColumn("cut", F.arrow_udf(_cut_texts, _CUT)(F.col("row.text").cast("binary"), "spans"))
+    cut = evaluate_once(joined, cut=F.arrow_udf(_cut_texts, _CUT)(F.col("row.text").cast("binary"), "spans"))
     return unwrap(cut, **{name: F.col("cut")[name] for name in cut.schema["cut"].dataType.names})
 
 

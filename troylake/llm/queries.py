@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from troylake.llm import bpe, hyperminhash, mixing, quality_rules, relative_lz, sparse_suffixes, toxicity, url_filter, warc
+from troylake.llm import (
+    bpe,
+    hyperminhash,
+    mixing,
+    quality_rules,
+    relative_lz,
+    sparse_suffixes,
+    toxicity,
+    url_filter,
+    warc,
+)
 from troylake.llm.batches import prefer_small_transfers
 from troylake.llm.corpus import whole_text, words_of
 from troylake.session import scratch_folder
@@ -40,7 +50,7 @@ def load_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
 
 
 def toxicity_scores(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Every document's toxicity. A fifth of the documents is `held_out` of training, so that accuracy can be measured."""
+    """Every document's toxicity. A fifth is `held_out` of training, so that accuracy can be measured."""
     docs = read_table(spark, snapshot, "documents").select("doc_id", "text")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
     model = toxicity.train_toxicity_model(docs, read_labels(spark, snapshot, "toxic").where(~held_out))
@@ -93,7 +103,10 @@ def bpe_round_trip(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def token_report(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
-    """For each row: `doc_id`, `n_tokens`, `ids_sha256`, `decoded_sha256` and the `token_ids`. Null text has no tokens."""
+    """For each row: `doc_id`, `n_tokens`, `ids_sha256`, `decoded_sha256` and the `token_ids`.
+
+    Rows are encoded one by one and whole. A null text has no tokens, and other columns are ignored.
+    """
     prefer_small_transfers(docs.sparkSession)
     ids = F.col("token_ids")
     return docs.select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("token_ids")).select(

@@ -12,8 +12,9 @@ WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 words AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place, len(words) AS total FROM docs),
 windows AS (
     SELECT doc_id, place,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND {width - 1} FOLLOWING)
-            AS content
+        string_agg(word, ' ') OVER (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING
+        ) AS content
     FROM words QUALIFY place + {width} <= total
 ),
 repeats AS (SELECT * FROM windows QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, place) > 1),
@@ -55,8 +56,8 @@ WITH payloads AS (
     SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest FROM pages
 ),
 originals AS (
-    SELECT *, if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS original
-    FROM payloads
+    SELECT *, nullif(if(payload_bytes >= 100, min(page_id) OVER alike, page_id), page_id) AS original
+    FROM payloads WINDOW alike AS (PARTITION BY payload_digest)
 )
 SELECT page_id, payload_bytes, payload_digest, if(original IS NULL, 'response', 'revisit') AS record_type,
     original AS refers_to

@@ -89,7 +89,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `score`, from 0 to 1, and `predicted`, which is 1 from a score of 0.5 on; they replace columns of those names.
+    """Add `score`, from 0 to 1, and `predicted`, which is 1 from 0.5 on. They replace columns of those names.
 
     The score depends on the whole `text` and on nothing else, so null ids and repeated rows are nothing special. A null
     or empty text gets the score of a sentence without words. This is one pass without a shuffle.

@@ -99,7 +99,7 @@ def judge_urls(
     blocked_words: Sequence[str] = BLOCKED_HOST_WORDS,
     propagation: Propagation = Propagation(),
 ) -> DataFrame:
-    """For each row of `pages` (`page_id`, `url`, `html`): its `host`, `path`, `rule`, `verdict`, `trust` and `distrust`.
+    """For each page (`page_id`, `url`, `html`): its `host`, `path`, `rule`, `verdict`, `trust` and `distrust`.
 
     A rule (see `rule_table`) fits its host and all subdomains if the path begins with the rule's. The longest rule
     decides, and of equally long ones a blocking one. Where none fits, the host's standing decides; an unknown host is
@@ -128,7 +128,7 @@ def _lower(text: Column) -> Column:
 
 
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each `host` that has any, the `rules` of itself and its parent domains, as structs that sort by precedence."""
+    """For each `host` that has any, its own `rules` and its parent domains', as structs that sort by precedence."""
     domain, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
     name = F.concat(domain, path)
     rule = F.struct(F.length(name).alias("length"), "verdict", name.alias("rule"), path.alias("path"))
