@@ -76,7 +76,7 @@ def every_third_day(prices):
 
 
 def test_period_starts_from_the_last_price_at_or_before_its_first_day(spark):
-    days = [date(2023, 12, 31), date(2024, 1, 1), date(2024, 2, 29), date(2024, 3, 24), date(2024, 3, 25), date(2024, 3, 31)]
+    days = [date(2023, 12, 31), date(2024, 1, 1), date(2024, 2, 29), *(date(2024, 3, day) for day in (24, 25, 31))]
     returns = dashboard.period_returns(daily_of(spark, zip(days, [50.0, 60.0, 80.0, 100.0, 110.0, 120.0])))
     assert_rows(returns, [("USD", days[-1], 120.0, 20.0, 50.0, 140.0, None, 140.0)])
 
@@ -155,6 +155,7 @@ def test_landing_gap_across_new_year_counts_only_its_own_unusable_files(spark):
 
 
 def test_quote_exactly_one_hour_old_is_not_late_and_equal_arrivals_are_in_order(spark):
-    arrivals = [(NOON, "11:00:00"), (NOON, "10:59:59.5"), (NOON, "12:00:01"), (EVENING, "12:00:01"), (EVENING, "12:00:00")]
+    arrivals = [(NOON, "11:00:00"), (NOON, "10:59:59.5"), (NOON, "12:00:01")]
+    arrivals += [(EVENING, "12:00:01"), (EVENING, "12:00:00")]
     rows = [(number, at, None, "USD", f"2024-03-01T{clock}Z") for number, (at, clock) in enumerate(arrivals)]
     assert_rows(feed.late_quote_report(frame(spark, QUOTES, rows * 2)), [("USD", NOON.date(), 5, 3, 1, 1, 21_600.0)])

@@ -76,9 +76,10 @@ def decode_quotes(rows: DataFrame, document: str, extra_fields: Sequence[str] =
     price = fields["price"]
     # A string may hold the very text that stands for an overflow; only reading it as a number tells them apart.
     as_number = F.from_json(F.col(document).cast("string"), "price double", _STANDARD_JSON)["price"]
+    overflowed = price.isin(*_OVERFLOWS) & (F.abs(as_number) == math.inf)
     values = {
         "malformed": fields.isNull(),
-        "price": F.when(price.isin(*_OVERFLOWS) & (F.abs(as_number) == math.inf), as_number).otherwise(parse_price(price)),
+        "price": F.when(overflowed, as_number).otherwise(parse_price(price)),
         "currency": fields["currency"],
         "updated_at": fields["updatedAt"],
         **{name: fields[name] for name in extra_fields},

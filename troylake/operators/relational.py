@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A hash table of this many rows of a few numbers takes about 200 MB.
-MAX_BROADCAST_ROWS = 2_000_000
+# A hash table of this many rows of a few numbers takes about 150 MB.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def evaluate_once(rows: DataFrame, **expressions: Column) -> DataFrame:

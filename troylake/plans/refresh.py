@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -12,7 +13,7 @@ from troylake.plans.silver import document_quarantine, merge_quotes, rebuild_sil
 from troylake.plans.star import build_star
 from troylake.plans.star_updates import load_star_incrementally
 from troylake.plans.steps import run_steps
-from troylake.sources.raw_quotes import stream_landed
+from troylake.sources.raw_quotes import RAW_FORMATS, stream_landed
 from troylake.sources.silver import silver_table
 from troylake.sources.topic import Topic
 from troylake.sources.warehouse import DEFAULT_DATABASE, Warehouse
@@ -27,20 +28,23 @@ def refresh(
     loaded_at: datetime | None = None,
     database: str | None = DEFAULT_DATABASE,
     table_format: str = "parquet",
+    raw_formats: Sequence[str] = tuple(RAW_FORMATS),
 ) -> dict[str, float]:
     """Land unseen messages, rebuild silver from the raw zone, and rebuild the star from stored silver.
 
     Landing resumes from its stored position and the other two steps replace their output, so a retry after a stop
-    at any point gives the same tables. Returns the seconds of each step.
+    at any point gives the same tables. The raw zone is listed once for each of `raw_formats`; landed messages are
+    `parquet`. Returns the seconds of each step.
     """
-    silver, quarantine = silver_table(spark, lake.silver, table_format), document_quarantine(spark, lake.quarantined_quotes)
+    silver = silver_table(spark, lake.silver, table_format)
+    quarantine = document_quarantine(spark, lake.quarantined_quotes)
     warehouse = Warehouse(spark, lake.warehouse, database, table_format)
     messages, run = topic.subscribe(spark), StreamRun(lake.landing_progress)
     return run_steps(
         {
             "land quotes": lambda: land_messages(messages, lake.raw_quotes, lake.rejected_quotes, run),
             "rebuild silver": lambda: rebuild_silver(
-                silver, lake.raw_quotes, lake.prepared_history, loaded_at, quarantine=quarantine
+                silver, lake.raw_quotes, lake.prepared_history, loaded_at, raw_formats, quarantine
             ),
             "rebuild star": lambda: build_star(silver, warehouse),
         }

@@ -7,7 +7,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from troylake.operators.cleaning import build_silver, clean, merge_sources, normalize_history, normalize_quotes, stamp_load
+from troylake.operators.cleaning import (
+    build_silver,
+    clean,
+    merge_sources,
+    normalize_history,
+    normalize_quotes,
+    stamp_load,
+)
 from troylake.operators.documents import mark_malformed
 from troylake.operators.history import latest_delivered_prices
 from troylake.quality.raw_zone import gated_observations
@@ -37,7 +44,8 @@ def rebuild_silver(
     A missing folder, a history file with other columns or a malformed quote fails before silver is touched.
     """
     history = read_prepared_history(silver.spark, history_folder)
-    _replace_silver(silver, read_quote_documents(silver.spark, quote_folder, raw_formats), history, quarantine, loaded_at)
+    documents = read_quote_documents(silver.spark, quote_folder, raw_formats)
+    _replace_silver(silver, documents, history, quarantine, loaded_at)
 
 
 def recover_raw_zone(
@@ -59,8 +67,8 @@ def _replace_silver(
     if quarantine and storage.exists(quarantine.spark, quarantine.path):
         documents = documents.join(quarantine.read(), quarantine.schema.names, "left_anti")
     with Workspace("observations") as work:
-        observations = merge_sources(gated_observations(documents, work), work.spool(clean(normalize_history(prepared))))
-        silver.replace(stamp_load(observations, loaded_at))
+        live, history = gated_observations(documents, work), work.spool(clean(normalize_history(prepared)))
+        silver.replace(stamp_load(merge_sources(live, history), loaded_at))
 
 
 def reload_year(

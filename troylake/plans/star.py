@@ -23,7 +23,9 @@ STAR_MODELS = (*DIMENSION_BUILDERS, FACT)
 FLAT_MODELS = (DIM_DATE, FLAT_FACT)
 
 
-def build_star(silver: Table | DataFrame, warehouse: Warehouse, models: Sequence[str] = STAR_MODELS) -> dict[str, float]:
+def build_star(
+    silver: Table | DataFrame, warehouse: Warehouse, models: Sequence[str] = STAR_MODELS
+) -> dict[str, float]:
     """Publish the staging view, then create or replace `models` from it, in order. Returns the seconds of each."""
     staging = cache(partial(warehouse.publish_staging, silver))
     tables = {name: lambda name=name: _materialize(name, staging(), warehouse) for name in models}

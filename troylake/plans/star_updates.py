@@ -113,7 +113,8 @@ class _Journal:
 def _sizes(warehouse: Warehouse, journal: _Journal) -> dict[str, int]:
     if not journal.runs():
         return warehouse.row_counts(STAR_MODELS)
-    return {**warehouse.row_counts(DIMENSION_BUILDERS), FACT: journal.read("members").agg(F.sum("facts")).first()[0] or 0}
+    facts = journal.read("members").agg(F.sum("facts")).first()[0] or 0
+    return {**warehouse.row_counts(DIMENSION_BUILDERS), FACT: facts}
 
 
 def _changes(files: DataFrame, journal: _Journal) -> tuple[list[str], list[str]]:

@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
     # Let the batches of a stream, and the jobs of one run, reuse each other's generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # A table of daily partitions would otherwise be listed with one task for each day.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",

@@ -40,7 +40,8 @@ def read_wide_history(spark: SparkSession, path: str) -> DataFrame:
     keys = F.transform("names", lambda name: F.lower(name))
     slots = F.array(*(F.array_position("keys", row.key).cast("int") - 1 for row in firsts))
     layouts = headers.withColumn("keys", keys).select("file", "header_position", slots.alias("slots"))
-    data = evaluate_once(lines.join(layouts, "file").where("position != header_position"), cells=csv_cells(F.col("line")))
+    data = lines.join(layouts, "file").where("position != header_position")
+    data = evaluate_once(data, cells=csv_cells(F.col("line")))
     cells = (cell_text(F.get("cells", F.col("slots")[index])).alias(row.first.name) for index, row in enumerate(firsts))
     return data.select(*cells)
 
@@ -65,8 +66,11 @@ def _column_names(header: Column) -> Column:
         def is_taken(name: Column) -> Column:
             return F.exists(names, lambda earlier: F.lower(earlier) == F.lower(name))
 
+        def number_if_taken(name: Column, _: Column) -> Column:
+            return F.when(is_taken(name), F.concat(name, index)).otherwise(name)
+
         name = F.coalesce(cell_text(cell), F.when(index == "0", DATE_COLUMN), F.concat(F.lit("_c"), index))
-        numbered = F.aggregate(names, name, lambda tried, _: F.when(is_taken(tried), F.concat(tried, index)).otherwise(tried))
+        numbered = F.aggregate(names, name, number_if_taken)
         return F.array_append(names, F.when(is_taken(name), numbered).otherwise(name))
 
     return F.aggregate(csv_cells(header), F.array().cast("array<string>"), add_name)

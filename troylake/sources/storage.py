@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
@@ -41,6 +41,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Those of `paths` that exist. All must lie on one file system."""
+    if not paths:
+        return []
+    file_system, as_path = locate(spark, paths[0])[0], spark._jvm.org.apache.hadoop.fs.Path
+    return [path for path in paths if file_system.exists(as_path(path))]
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether `path` is a single file."""
     file_system, location = locate(spark, path)

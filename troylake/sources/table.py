@@ -73,7 +73,7 @@ class Table:
         """All rows, or those in the partitions of `extent` without listing any other folder."""
         if extent is None:
             return self.read_paths([self.path])
-        return self.read_paths([folder for folder in extent.folders if storage.exists(self.spark, folder)])
+        return self.read_paths(storage.existing(self.spark, extent.folders))
 
     def read_paths(self, paths: list[str]) -> DataFrame:
         """The rows in some of the table's files or folders."""
@@ -189,7 +189,8 @@ class Table:
             if extent.rows and not self._is_staged(revision):
                 self._stage(combine(self.read(extent), changes), revision)
                 if neighbours:
-                    before, after = (side.select(self.partition_label) for side in (self.read(extent), self._staged_rows()))
+                    before = self.read(extent).select(self.partition_label)
+                    after = self._staged_rows().select(self.partition_label)
                     for (label,) in before.subtract(after).collect():
                         self._mark(f"_VACATED-{label}")
                 self._mark("_STAGED")

@@ -160,10 +160,11 @@ class Warehouse:
         if "location" in entry:
             files = self.spark.read.format("binaryFile").load(entry["location"], recursiveFileLookup=True)
             size = files.agg(F.coalesce(F.sum("length"), F.lit(0))).scalar()
-        fields = (F.struct(F.lit(column).alias("column_name"), F.lit(kind).alias("data_type")) for column, kind in rows.dtypes)
-        return rows.agg(F.count("*").alias("row_count")).withColumn("size_bytes", size).select(
+        fields = (F.struct(F.lit(column), F.lit(kind)) for column, kind in rows.dtypes)
+        totals = rows.agg(F.count("*").alias("row_count")).withColumn("size_bytes", size)
+        return totals.select(
             F.lit(name).alias("relation_name"),
-            F.inline(F.array(*fields)),
+            F.inline(F.array(*fields)).alias("column_name", "data_type"),
             F.lit("view" if entry["type"] == "VIEW" else "table").alias("relation_type"),
             F.lit(entry.get("provider")).cast("string").alias("table_format"),
             "row_count",
