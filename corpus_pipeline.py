@@ -28,7 +28,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out all runs of 20 words that occur earlier, and update `n_chars`. A document that loses every word goes."""
-    cut = relative_lz.remove_repeated_substrings(wrap(docs, F.col("doc_id"), F.col("text")), min_words=20)
+    texts = wrap(docs, F.col("doc_id"), F.col("text")).withColumn("row", F.col("row").withField("text", F.lit("")))
+    cut = relative_lz.remove_repeated_substrings(texts, min_words=20)
     left = cut.where("n_removed = 0 OR n_removed < n_words")
     return unwrap(left, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
