@@ -6,10 +6,12 @@ import random
 from collections.abc import Callable
 
 import pytest
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.support import frame
+from troylake.llm.bpe import SPLIT_PATTERN, Vocabulary
 
 DOCUMENTS = "doc_id long, text string, source string"
 LABELS = "doc_id long, label int"
@@ -60,3 +62,9 @@ def odd_documents() -> list[tuple]:
 def with_clashing_columns(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     """A table of `rows` that also has a text column for each of the `CLASHING_NAMES`."""
     return frame(spark, schema, rows).withColumns({name: F.lit("mine") for name in CLASHING_NAMES})
+
+
+def encoder_of(vocabulary: Vocabulary) -> Callable[[str], list[int]]:
+    """How the tiktoken library encodes a text with the same ranks."""
+    encoding = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    return encoding.encode_ordinary

@@ -6,20 +6,14 @@ from itertools import product
 
 import pyarrow as pa
 import pytest
-import tiktoken
 from pyspark.sql import functions as F
 
-from tests.llm.support import DOCUMENTS, concurrent, odd_documents, with_clashing_columns
+from tests.llm.support import DOCUMENTS, concurrent, encoder_of, odd_documents, with_clashing_columns
 from tests.support import assert_rows, frame
 from troylake.llm import bpe
 from troylake.llm.queries import load_vocabulary
 
 
-def encoder_of(vocabulary):
-    encoding = tiktoken.Encoding("test", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
-    return encoding.encode_ordinary
-
-
 def test_awkward_texts_get_the_same_ids_whatever_is_remembered(monkeypatch):
     monkeypatch.setattr(bpe, "_REMEMBERED_WORDS", 50)
     rng, vocabulary = random.Random(0), load_vocabulary()

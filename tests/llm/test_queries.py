@@ -2,17 +2,21 @@
 
 import hashlib
 import os
+from collections import Counter
+from itertools import cycle
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
-from tests.llm.support import DOCUMENTS, concurrent, odd_documents, prose, with_clashing_columns
-from tests.support import assert_rows, write_parquet
-from troylake.llm import queries, statements
+from tests.llm.support import DOCUMENTS, concurrent, encoder_of, odd_documents, prose, with_clashing_columns
+from tests.support import assert_rows, rows_of, write_parquet
+from troylake.llm import quality_rules, queries, statements
 from troylake.session import scratch_folder, spool
 
 
@@ -20,6 +24,10 @@ def sample():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+def sample_texts():
+    return rows_of(pq.read_table(f"{sample()}/documents.parquet", columns=["doc_id", "text"]))
+
+
 def against_sql(query, statement):
     def check(spark):
         with duckdb.connect() as connection:
@@ -49,6 +57,45 @@ def test_held_out_accuracy_of_the_toxicity_scores(spark):
     assert recall[0] >= 0.95 and recall[1] >= 0.6
 
 
+@concurrent
+def test_held_out_accuracy_of_the_quality_rules(spark):
+    docs, labels = queries.read_table(spark, sample(), "documents"), queries.read_labels(spark, sample(), "quality")
+    rules = quality_rules.learn_quality_rules(docs, labels.where("doc_id % 2 = 0"))
+    judged = quality_rules.judge_quality(docs, rules).join(labels.where("doc_id % 2 = 1"), "doc_id")
+    kept = dict(judged.where("n_words >= 50").groupBy("label").agg(F.avg(F.col("kept").cast("int"))).collect())
+    assert kept[1] >= 0.98 and kept[0] <= 0.1
+
+
+@concurrent
+def test_source_mix_against_sharing_again_and_again(spark):
+    rows = queries.source_mix(spark, sample()).collect()
+    assert_rows([row[:2] for row in rows], [(doc_id, len(text.encode().split())) for doc_id, text in sample_texts()])
+    sizes, taken = Counter(), Counter()
+    for row in rows:
+        sizes[row.source] += row.size
+        taken[row.source] += row.taken
+    weights, full = dict(zip(sorted(sizes), cycle([3, 1, 2]))), {}
+    while True:
+        level = (1.5 * sizes.total() - sum(full.values())) / sum(weights[name] for name in weights.keys() - full)
+        targets = {name: level * weight for name, weight in weights.items()} | full
+        if not (over := {name: 2.0 * sizes[name] for name in targets if targets[name] > 2 * sizes[name]}):
+            break
+        full |= over
+    expected = [(name, sizes[name], targets[name]) for name in sizes]
+    assert_rows({(row.source, row.source_size, row.target) for row in rows}, expected)
+    assert all(abs(taken[name] - targets[name]) <= 0.5 for name in sizes)
+    assert all(row.taken <= 2 * row.size for row in rows)
+
+
+@concurrent
+def test_bpe_round_trip(spark):
+    encode, expected = encoder_of(queries.load_vocabulary()), []
+    for doc_id, text in sample_texts():
+        ids = np.array(encode(text), "<u4")
+        expected.append((doc_id, len(ids), *(hashlib.sha256(data).hexdigest() for data in (ids, text.encode()))))
+    assert_rows(queries.bpe_round_trip(spark, sample()), expected)
+
+
 def snapshot_with(spark, labels):
     folder = scratch_folder(spark, "snapshot")
     write_parquet(Path(folder, "labels.parquet"), StructType.fromDDL("doc_id long, quality int"), labels)
