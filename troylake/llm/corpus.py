@@ -17,8 +17,10 @@ def whole_text() -> Column:
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text, as an array."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    """The matches of `WORD` in a text, as an array. Splitting at one character is much faster than the pattern."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def identity() -> list[Column]:

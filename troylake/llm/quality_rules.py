@@ -71,8 +71,10 @@ def _judge(texts: DataFrame, rules: DecisionList) -> DataFrame:
 def _measure(texts: DataFrame) -> DataFrame:
     """Add the counts, the `STATISTICS` and `base_failed`."""
     text, words, lines = F.col("text"), F.col("words"), F.col("lines")
-    split = evaluate_once(texts, words=words_of(text), lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)))
-    split = evaluate_once(split, triples=_sorted_triples(words))
+    filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    split = evaluate_once(texts, words=words_of(text), lines=filled_lines)
+    split = evaluate_once(split, hashed=_hashed_triples(words))
+    split = evaluate_once(split, triples=_suspect_triples(words, F.col("hashed")))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
@@ -93,18 +95,32 @@ def _characters(text: Column, character_class: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{character_class}]+", ""))
 
 
-def _sorted_triples(words: Column) -> Column:
-    """Each run of three `words` with its `start`, sorted so that equal runs are neighbours."""
+def _hashed_triples(words: Column) -> Column:
+    """A number for each run of three `words`, in ascending order: a hash in the high half and the start in the low."""
 
-    def triple(first: Column, start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", first, words[start + 1], words[start + 2]).alias("words"), start.alias("start"))
+    def number(first: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(first, words[start + 1], words[start + 2]), 32).bitwiseOR(start)
 
-    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), triple))
+    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), number))
+
+
+def _suspect_triples(words: Column, hashed: Column) -> Column:
+    """The `words` and `start` of the runs that share their hash, sorted. Sorting texts is too slow for all runs."""
+
+    def shares_hash(number: Column, at: Column) -> Column:
+        differences = (F.shiftrightunsigned(number.bitwiseXOR(F.get(hashed, at + step)), 32) for step in (-1, 1))
+        return F.least(*differences) == 0
+
+    def triple(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, 3)).alias("words"), start.alias("start"))
+
+    starts = F.transform(F.filter(hashed, shares_hash), lambda number: number.bitwiseAND(0xFFFFFFFF).cast("int"))
+    return F.sort_array(F.transform(starts, triple))
 
 
 def _repeated_words(triples: Column) -> Column:
     def equals_neighbour(triple: Column, at: Column) -> Column:
-        return (triple["words"] == F.get(triples, at - 1)["words"]) | (triple["words"] == F.get(triples, at + 1)["words"])
+        return triple["words"].isin(F.get(triples, at - 1)["words"], F.get(triples, at + 1)["words"])
 
     starts = F.filter(triples, equals_neighbour)["start"]
     return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))))
