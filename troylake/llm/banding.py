@@ -14,6 +14,7 @@ fetched and the full sets compared, and a tile reports no more links than it nee
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
@@ -35,10 +36,12 @@ from troylake.session import Workspace, spool
 # A set with this many shingles counts as one more set towards the size of a tile.
 _SHINGLES_PER_SET = 4096
 _PAIRS_AT_ONCE = 8192
+_LINKS_AT_ONCE = 1_000_000
 # A pair is verified unless its estimate lies this many standard errors below the threshold.
 _STANDARD_ERRORS = 5
 
 _SKETCHED = "doc_id long, doc_key long, n_shingles long, digest binary, sketch binary"
+_LINKS = "node long, root long"
 _SCREENED = "tile long, node long, component long, partners array<long>"
 
 
@@ -146,12 +149,41 @@ def _link(texts: DataFrame, sets: DataFrame, search: Search) -> DataFrame:
             sides = work.spool(sides.join(contested.select("node", "n_shingles"), "node"))
             tiles = _tiles(sides, search.tile_sets, work).join(contested.select("node", "sketch"), "node")
             screened = map_groups(tiles, "tile", ["probing"], partial(_screen, search), _SCREENED)
-            return map_groups(screened.join(texts, "node"), "tile", [], partial(_verify, search), "node long, root long")
+            return map_groups(screened.join(texts, "node"), "tile", [], partial(_verify, search), _LINKS)
 
         others = members.where("node != pivot")
-        roots = component_roots(links(_against_pivots(others)))
+        roots = _components(links(_against_pivots(others)), work)
         settled = work.spool(_with_component(others.drop("pivot"), roots))
-        return component_roots(links(_strays_against_all(settled, work)).unionByName(roots))
+        return _components(links(_strays_against_all(settled, work)).unionByName(roots), work)
+
+
+def _components(links: DataFrame, work: Workspace) -> DataFrame:
+    """`component_roots`, after each task has contracted a bounded share of the links, which saves most rounds."""
+    links = work.spool(links)
+    return component_roots(links.coalesce(1 + links.count() // _LINKS_AT_ONCE).mapInArrow(_contract, _LINKS))
+
+
+def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, count = [], 0
+    for batch in batches:
+        held.append(batch)
+        count += batch.num_rows
+        if count >= _LINKS_AT_ONCE:
+            yield _as_stars(pa.concat_batches(held))
+            held, count = [], 0
+    if held:
+        yield _as_stars(pa.concat_batches(held))
+
+
+def _as_stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    """Links from each node to the smallest one that `links` connect it with."""
+    nodes, ends = np.unique(np.stack([end.to_numpy() for end in links.columns]), return_inverse=True)
+    roots = np.arange(len(nodes))
+    while np.not_equal(*roots[ends]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return pa.record_batch([nodes, nodes[roots]], ["node", "root"])
 
 
 def _with_component(nodes: DataFrame, roots: DataFrame) -> DataFrame:
