@@ -48,8 +48,10 @@ def test_odd_rows_make_the_round_trip(spark):
     expected = []
     for doc_id, text, _ in odd_documents():
         tokens = expected_ids(text or "")
-        expected.append((doc_id, struct.pack(f"<{len(tokens)}I", *tokens), (text or "").encode()))
-    assert_rows(docs.select("doc_id", bpe.pack_ids(ids), bpe.decode(ids, vocabulary)), expected)
+        expected.append((doc_id, tokens, struct.pack(f"<{len(tokens)}I", *tokens), (text or "").encode()))
+    trips = docs.select("doc_id", bpe.round_trip(F.col("text"), vocabulary).alias("trip"))
+    assert_rows(trips.select("doc_id", "trip.*"), expected)
+    assert_rows(docs.select(ids, bpe.decode(ids, vocabulary)), [row[1::2] for row in expected])
     assert docs.limit(0).select(ids).isEmpty()
 
 

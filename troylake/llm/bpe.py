@@ -22,7 +22,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from troylake.llm.batches import SLICE_BYTES, lists, offsets_of, portions, run_starts, text_slices
+from troylake.llm.batches import lists, offsets_of, portions, run_starts, text_slices
 
 # The pieces that are encoded separately: contractions, and runs of letters, digits, other signs or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -69,41 +69,54 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(vocabulary)
-        for texts in batches:
-            yield pa.concat_arrays([encoder.encode(part) for part in text_slices(texts, _REPLAY_BYTES)])
+        yield from map(_Encoder(vocabulary).encode, batches)
 
     return token_ids(F.coalesce(text, F.lit("")))
 
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of token ids stands for; null if the array or an id is null, or an id is unknown."""
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    unknown = max(by_id) + 1
-    tokens = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
-
-    def spell(texts: pa.Array) -> pa.Array:
-        flat = texts.flatten()
-        known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, unknown)), flat, unknown)
-        joined = pc.binary_join(lists(tokens.take(known), _lengths(texts)), pa.scalar(b""))
-        return pc.if_else(texts.is_valid(), joined, None)
+    decoder = _Decoder(vocabulary)
 
     @F.arrow_udf("binary")
     def decoded(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([spell(texts[part]) for part in portions(_lengths(texts), SLICE_BYTES)])
+        return decoder.decode(texts)
 
     return decoded(ids)
 
 
-def pack_ids(ids: Column) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the layout of training shards. A null array stays null."""
+def round_trip(text: Column, vocabulary: Vocabulary) -> Column:
+    """`encode` and `decode` in one Python step, as a struct of the `ids` and the bytes `decoded` from them.
 
-    @F.arrow_udf("binary")
-    def packed(texts: pa.Array) -> pa.Array:
-        values = (own.values.to_numpy().astype("<u4").tobytes() if own.is_valid else None for own in texts)
-        return pa.array(values, pa.binary(), size=len(texts))
+    `packed` holds the ids as little-endian unsigned 32-bit integers, the layout of training shards.
+    """
+
+    @F.arrow_udf("ids array<int>, packed binary, decoded binary")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = _Encoder(vocabulary), _Decoder(vocabulary)
+        for ids in map(encoder.encode, batches):
+            packed = pa.array([own.values.to_numpy().astype("<u4").tobytes() for own in ids], pa.binary())
+            yield pa.StructArray.from_arrays([ids, packed, decoder.decode(ids)], ["ids", "packed", "decoded"])
 
-    return packed(ids)
+    return both_ways(F.coalesce(text, F.lit("")))
+
+
+class _Decoder:
+    """The bytes of each token by id. Unknown ids are sent to the null after the last one."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+        self.unknown = max(by_id) + 1
+        self.tokens = pa.array([by_id.get(rank) for rank in range(self.unknown + 1)], pa.binary())
+
+    def decode(self, texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([self._spell(texts[part]) for part in portions(_lengths(texts), _CELLS_AT_ONCE)])
+
+    def _spell(self, texts: pa.Array) -> pa.Array:
+        ids = texts.flatten()
+        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, self.unknown)), ids, self.unknown)
+        joined = pc.binary_join(lists(self.tokens.take(known), _lengths(texts)), pa.scalar(b""))
+        return pc.if_else(texts.is_valid(), joined, None)
 
 
 def _lengths(arrays: pa.Array) -> np.ndarray:
@@ -121,6 +134,9 @@ class _Encoder:
         self.may_end_space[[space.encode()[-1] for space in spaces]] = True
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([self._encode_slice(part) for part in text_slices(texts, _REPLAY_BYTES)])
+
+    def _encode_slice(self, texts: pa.Array) -> pa.Array:
         words, firsts = self._words(texts)
         known = min(len(self.words), _REMEMBERED_WORDS)
         numbered = pa.concat_arrays([self.words[:known], words]).dictionary_encode()

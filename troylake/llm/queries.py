@@ -108,13 +108,12 @@ def token_report(docs: DataFrame, vocabulary: bpe.Vocabulary) -> DataFrame:
     Rows are encoded one by one and whole. A null text has no tokens, and other columns are ignored.
     """
     prefer_small_transfers(docs.sparkSession)
-    ids = F.col("token_ids")
-    return docs.select("doc_id", bpe.encode(F.col("text"), vocabulary).alias("token_ids")).select(
+    return docs.select("doc_id", bpe.round_trip(F.col("text"), vocabulary).alias("trip")).select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(bpe.pack_ids(ids), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(ids, vocabulary), 256).alias("decoded_sha256"),
-        ids,
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.sha2("trip.packed", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+        F.col("trip.ids").alias("token_ids"),
     )
 
 
