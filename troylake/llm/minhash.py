@@ -8,6 +8,7 @@ stored and compared later. Two of them agree in a position with the probability
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from troylake.llm.banding import Search, similarity_classes
-from troylake.llm.batches import pack_rows, run_starts, text_slices
+from troylake.llm.batches import lists, pack_rows, run_starts, text_slices
 from troylake.llm.words import ShingleSets
 
 _VALUE_BYTES = 4
@@ -58,14 +59,22 @@ def fingerprint(text: Column, shingle_words: int = 5, permutations: int = 128) -
     It depends only on the set of word shingles, with A-Z in lower case. A text with fewer words than a shingle is
     one shingle. Null, empty and blank texts share one fingerprint.
     """
+    return fingerprints([text], shingle_words, permutations)[0]
+
+
+def fingerprints(texts: Sequence[Column], shingle_words: int = 5, permutations: int = 128) -> Column:
+    """An array with the `fingerprint` of each of several text columns. Equal texts of a batch are hashed once."""
     sketcher = MinHash(permutations)
 
-    @F.arrow_udf("binary")
-    def signatures(texts: pa.Array) -> pa.Array:
-        sets = (ShingleSets.of(part, shingle_words) for part in text_slices(texts))
-        return pa.concat_arrays([pack_rows(sketcher.sketch(part)) for part in sets])
+    @F.arrow_udf("array<binary>")
+    def signatures(*columns: pa.Array) -> pa.Array:
+        numbered = pa.concat_arrays(columns).dictionary_encode()
+        sets = (ShingleSets.of(part, shingle_words) for part in text_slices(numbered.dictionary))
+        distinct = pa.concat_arrays([pack_rows(sketcher.sketch(part)) for part in sets])
+        by_row = numbered.indices.to_numpy().reshape(len(columns), -1).T
+        return lists(distinct.take(by_row.ravel()), np.full(len(by_row), len(columns)))
 
-    return signatures(F.coalesce(text, F.lit("")))
+    return signatures(*(F.coalesce(text, F.lit("")) for text in texts))
 
 
 def likeness(left: Column, right: Column) -> Column:
