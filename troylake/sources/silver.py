@@ -10,16 +10,17 @@ from troylake.sources import storage
 from troylake.sources.table import Table
 
 
-def silver_table(spark: SparkSession, path: str, file_format: str = "parquet") -> Table:
+def silver_table(spark: SparkSession, path: str, file_format: str = "parquet", by_feed: bool = True) -> Table:
     """The silver table at `path`, partitioned by year and sorted by day.
 
     Within a year, live quotes lie apart from history. Live rows are the bulk of the table, so correcting history
-    never rewrites them, and merging quotes never reads history. A table that another tool has partitioned by year
-    alone keeps that layout.
+    never rewrites them, and merging quotes never reads history. Without `by_feed`, a new table is partitioned by year
+    alone. A table that has rows keeps its layout either way.
     """
     is_live = F.col("source") == LIVE_SOURCE
     partitions = {"year": F.col("year")}
-    if storage.matching(spark, f"{path}/year=*/feed=*") or not storage.matching(spark, f"{path}/year=*/part-*"):
+    has_feeds = storage.matching(spark, f"{path}/year=*/feed=*")
+    if has_feeds or (by_feed and not storage.matching(spark, f"{path}/year=*/part-*")):
         partitions["feed"] = F.when(is_live, "live").otherwise("history")
     return Table(
         spark,
