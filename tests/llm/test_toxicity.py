@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from tests.llm.support import DOCUMENTS, LABELS, concurrent, odd_documents, prose, with_clashing_columns
 from tests.support import assert_rows, frame
 from troylake.llm.string_kernel import Landmarks, SubsequenceKernel
-from troylake.llm.toxicity import Training, score_toxicity, train_toxicity_model
+from troylake.llm.toxicity import Training, choose_allowance, score_toxicity, train_toxicity_model
 
 INSULTS = ("blockhead", "nincompoop", "dimwitted", "scoundrel")
 
@@ -71,6 +72,32 @@ def test_labels_of_whole_documents_are_enough_and_the_last_sentence_counts(spark
     assert predictions(spark, model, [long, f"{long} You scoundrel"]) == [0, 1]
 
 
+@pytest.mark.parametrize(
+    ("clean", "toxic", "allowance"),
+    [
+        ([-1.0] * 50, [2.0] * 20, 0.0),
+        ([-1.0] * 50 + [3.0], [9.0] * 20, 0.0),
+        ([-1.0] * 50 + [3.0] * 10, [9.0] * 20, 3.25),
+        ([-1.0] * 50 + [3.0] * 10, [2.0] * 20, 0.0),
+        ([], [], 0.0),
+    ],
+    ids=["separable", "one outlier", "stray alarms", "costs more than it saves", "no examples"],
+)
+def test_allowance_is_only_as_high_as_the_labels_demand(clean, toxic, allowance):
+    assert choose_allowance(np.array(clean + toxic), np.arange(len(clean + toxic)) >= len(clean)) == allowance
+
+
+@concurrent
+def test_alarms_of_several_sentences_add_up_against_the_allowance(spark):
+    texts = [sentence(number, "blockhead" if number < 20 else "") for number in range(200)]
+    labels = frame(spark, LABELS, [(number, int(number < 20)) for number in range(200)])
+    model = train_toxicity_model(frame(spark, DOCUMENTS, enumerate(texts)), labels)
+    (effect,) = Landmarks(model.kernel, model.landmarks).weigh(["blockhead"], np.array(model.coefficients))
+    cases = ["", "Blockhead.", "Blockhead. Blockhead."]
+    assert predictions(spark, model, cases) == [0, 1, 1]
+    assert predictions(spark, replace(model, allowance=1.5 * float(model.bias + effect)), cases) == [0, 0, 1]
+
+
 @concurrent
 def test_odd_rows_and_labels(spark):
     docs = with_clashing_columns(spark, DOCUMENTS, odd_documents())

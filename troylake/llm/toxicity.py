@@ -3,23 +3,26 @@
 The kernel of two sentences is the sum of the `string_kernel` over their pairs of words, so an insult is still
 recognised with letters put in or left out. Signs inside words are dropped, and spaced-out letters are joined. The
 kernel is approximated on a set of landmark words (the Nystrom method; Williams and Seeger, 2001), which makes the
-machine linear and a sentence's margin a sum over its words. A text is as toxic as its worst sentence.
+machine linear and a sentence's margin a sum over its words.
 
 The machine learns from sentences. Where a label belongs to a longer text, all sentences of a clean text are clean,
 and the toxic sentences of a toxic text are those with the words that best explain the labels. These words are also
 shown to it with a character inserted, which sets how far from a known insult it still raises the alarm.
+
+A text's margin is the sum of its sentences' positive margins, or the highest one if none is positive. Where the labels
+show that clean texts have a stray alarm now and then, the model learns an allowance that a text must exceed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from troylake.llm.batches import ranges, run_starts, text_slices
@@ -44,6 +47,7 @@ _MIN_EVIDENCE = 3
 _INSERTED = "*"
 # What is left of a text's say in the choice of landmarks each time that one of its words is chosen.
 _SAY_LEFT = 0.8
+_ALLOWANCE_STEP = 0.25
 
 
 @dataclass(frozen=True)
@@ -51,7 +55,7 @@ class Training:
     """The machine sees, of each class, at most `examples_per_class` whole texts and `characters_per_class` characters.
 
     Of those, it trains on about `sentences_per_class` sentences with at most `landmarks` landmarks. `cost` weighs its
-    errors against the width of its margin.
+    errors against the width of its margin. The allowance is set on all the examples, also those beyond the characters.
     """
 
     examples_per_class: int = 3000
@@ -64,12 +68,16 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's margin is `bias` plus, for each of its words, the kernel with `landmarks` times `coefficients`."""
+    """A sentence's margin is `bias` plus, for each of its words, the kernel with `landmarks` times `coefficients`.
+
+    A text is toxic once its margin reaches `allowance`. With an allowance of 0, any toxic sentence is enough.
+    """
 
     kernel: SubsequenceKernel
     landmarks: tuple[str, ...]
     coefficients: tuple[float, ...]
     bias: float
+    allowance: float = 0.0
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
@@ -85,7 +93,19 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
         lengths = sample.select("draw", "label", F.length("text").alias("length")).withColumn("so_far", so_far)
         fitting = lengths.where(F.col("so_far") <= training.characters_per_class).select("draw")
         examples = sample.join(F.broadcast(fitting), "draw").toArrow().sort_by("draw")
-    return _fit(_Sentences(examples["text"].combine_chunks()), examples["label"].to_numpy(), training)
+        model = _fit(_Sentences(examples["text"].combine_chunks()), examples["label"].to_numpy(), training)
+        judged = sample.select("label", _text_margin(model).alias("margin")).toArrow()
+    if not model.landmarks:
+        return model
+    return replace(model, allowance=choose_allowance(judged["margin"].to_numpy(), judged["label"].to_numpy()))
+
+
+def choose_allowance(margins: np.ndarray, toxic: np.ndarray) -> float:
+    """The lowest allowance whose errors on texts with these `margins` are within a standard error of the fewest."""
+    of_clean, of_toxic = np.sort(margins[~toxic]), np.sort(margins[toxic])
+    candidates = np.append(0.0, (of_clean[of_clean >= 0] // _ALLOWANCE_STEP + 1) * _ALLOWANCE_STEP)
+    errors = len(of_clean) - of_clean.searchsorted(candidates) + of_toxic.searchsorted(candidates)
+    return float(candidates[errors <= errors.min() + np.sqrt(errors.min() + 1)][0])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -94,16 +114,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     The score depends on the whole `text` and on nothing else, so null ids and repeated rows are nothing special. A null
     or empty text gets the score of a sentence without words. This is one pass without a shuffle.
     """
+    # Rounding hides the last bits, which depend on the order in which a sentence's words are added up.
+    score = F.round(1 / (1 + F.exp(-_SCORE_SLOPE * (_text_margin(model) - model.allowance))), 6)
+    return docs.withColumn("score", score).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
 
+def _text_margin(model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
-    def worst_margin(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def text_margin(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = _Scorer(model)
         for texts in batches:
-            yield pa.array(np.concatenate([scorer.worst_margins(part) for part in text_slices(texts)]))
+            yield pa.array(np.concatenate([scorer.text_margins(part) for part in text_slices(texts)]))
 
-    # Rounding hides the last bits, which depend on the order in which a sentence's words are added up.
-    score = F.round(1 / (1 + F.exp(-_SCORE_SLOPE * worst_margin(whole_text()))), 6)
-    return docs.withColumn("score", score).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return text_margin(whole_text())
 
 
 class _Sentences:
@@ -160,7 +183,7 @@ class _Scorer:
         self.coefficients = np.array(model.coefficients)
         self.known: dict[str, float] = {}
 
-    def worst_margins(self, texts: pa.Array) -> np.ndarray:
+    def text_margins(self, texts: pa.Array) -> np.ndarray:
         sentences = _Sentences(texts)
         if len(self.known) > _REMEMBERED_WORDS:
             self.known.clear()
@@ -168,7 +191,9 @@ class _Scorer:
         new = np.isnan(effects)
         effects[new] = self.landmarks.weigh(sentences.vocabulary[new], self.coefficients)
         self.known.update(zip(sentences.vocabulary[new], effects[new].tolist()))
-        return self.bias + _highest(sentences.text, sentences.total(effects), len(texts))
+        totals = sentences.total(effects)
+        alarms = np.bincount(sentences.text, np.maximum(self.bias + totals, 0), len(texts))
+        return np.where(alarms > 0, alarms, self.bias + _highest(sentences.text, totals, len(texts)))
 
 
 def _highest(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
