@@ -2,10 +2,12 @@
 
 import random
 import struct
+import sys
 from itertools import product
 
 import pyarrow as pa
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from tests.llm.support import DOCUMENTS, concurrent, encoder_of, odd_documents, with_clashing_columns
@@ -25,6 +27,16 @@ def test_awkward_texts_get_the_same_ids_whatever_is_remembered(monkeypatch):
         assert encoder.encode(pa.array(batch)).to_pylist() == list(map(expected, batch))
 
 
+def test_letters_and_digits_of_every_unicode_version_are_split_alike():
+    tokens = [bytes([byte]) for byte in range(256)]
+    tokens += [opening + byte for opening in (b"a", b"1", b"!") for byte in tokens]
+    vocabulary = bpe.Vocabulary({token: rank for rank, token in enumerate(tokens)})
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(sys.maxunicode + 1))))
+    text = " ".join(f"a{character} 1{character} !{character}" for character in characters)
+    (ids,) = bpe._Encoder(vocabulary).encode(pa.array([text]))
+    assert ids.values.equals(pa.array(encoder_of(vocabulary)(text), pa.int32()))
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_vocabulary_whose_ranks_are_in_no_order(seed):
     rng = random.Random(seed)

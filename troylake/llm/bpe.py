@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import base64
 import heapq
+import sys
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import count, pairwise
 from pathlib import Path
 
@@ -19,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +38,16 @@ _LAST_SPACE = ord("\N{IDEOGRAPHIC SPACE}")
 _NONE = -1
 
 
+@cache
+def _unassigned_characters() -> frozenset[str]:
+    """The letters and digits of the `regex` package that are too new for the Unicode tables of `tiktoken`."""
+    either = r"[\p{L}\p{N}]"
+    characters = "".join(regex.findall(f"{either}+", "".join(map(chr, range(sys.maxunicode + 1)))))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    probe = tiktoken.Encoding("probe", pat_str=either, mergeable_ranks=single_bytes, special_tokens={})
+    return frozenset(characters).difference(bytes(probe.encode_ordinary(characters)).decode())
+
+
 class Vocabulary:
     """Tokens by id. The id is also the rank: of two possible merges, that with the smaller resulting id comes first."""
 
@@ -42,6 +55,7 @@ class Vocabulary:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
         self.ranks = ranks
+        self.unassigned = _unassigned_characters()
         self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         merges = sorted(
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
@@ -127,7 +141,7 @@ class _Encoder:
     """Encodes the texts of one task, and remembers the tokens of a bounded number of words."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self.vocabulary, self.split = vocabulary, regex.compile(SPLIT_PATTERN).findall
+        self.vocabulary, self.matches = vocabulary, regex.compile(SPLIT_PATTERN).findall
         self.words, self.tokens = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
         self.may_end_space = np.zeros(256, bool)
         spaces = regex.findall(r"\s", "".join(map(chr, range(_LAST_SPACE + 1))))
@@ -158,11 +172,19 @@ class _Encoder:
     def _encode_words(self, words: pa.Array) -> pa.Array:
         numbers, pieces, firsts = defaultdict(count().__next__), [], [0]
         for word in words.to_numpy(zero_copy_only=False):
-            pieces.extend(map(numbers.__getitem__, self.split(word)))
+            pieces.extend(map(numbers.__getitem__, self._split(word)))
             firsts.append(len(pieces))
         tokens = _Replay(self.vocabulary, [piece.encode() for piece in numbers]).run()
         return _joined(tokens.take(np.array(pieces, np.int32)), firsts)
 
+    def _split(self, word: str) -> list[str]:
+        """The matches of `SPLIT_PATTERN`, with the characters that `tiktoken` does not know counted as signs."""
+        unassigned = self.vocabulary.unassigned
+        if word.isascii() or unassigned.isdisjoint(word):
+            return self.matches(word)
+        masked = "".join("?" if character in unassigned else character for character in word)
+        return [word[start:stop] for start, stop in pairwise(offsets_of(list(map(len, self.matches(masked)))))]
+
 
 def _joined(parts: pa.ListArray, firsts: Sequence[int]) -> pa.ListArray:
     """The lists from each of `firsts` up to the next as one list."""
