@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 import uuid
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
@@ -22,6 +23,9 @@ from troylake.sources import storage
 MAX_BROADCAST_FINGERPRINTS = 4_000_000
 
 _TASKS_PER_CLUSTER = 4
+_STAGED_REVISION = "staged_revision"
+# All files of one write carry the same id in their names.
+_WRITE_ID = r"/part-\d+-([0-9a-f-]{36})[^/]*$"
 
 
 def _date(days_since_epoch: int) -> Column:
@@ -143,10 +147,6 @@ class Table:
         part = replace(self, path=f"{self.path}/{name}={value}", schema=schema, partitions=dict(inner))
         part.replace(rows.where(expression == value))
 
-    def missing(self, rows: DataFrame, keys: Sequence[str], among: Column | None = None) -> DataFrame:
-        """Those of `rows` whose `keys` no stored row has, or none `among` some. `rows` are read several times."""
-        return self._missing(rows, keys, self._extent(rows), among)
-
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> Extent:
         """Add those of `rows` whose `keys` are not stored yet, so that a repeat adds only what is still missing.
 
@@ -155,8 +155,8 @@ class Table:
         self.settled()
         with Workspace("candidates") as work:
             rows = work.spool(rows.select(*self.schema.names))
-            extent = self._extent(rows)
-            self.append(self.arranged(self._missing(rows, keys, extent)))
+            extent = self.extent(rows)
+            self.append(self.arranged(self.missing(rows, keys, extent)))
         return extent
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> Extent:
@@ -185,7 +185,7 @@ class Table:
         self.settled()
         with Workspace("changes") as work:
             changes = work.spool(rows.select(*self.schema.names))
-            extent = self._extent(changes.unionByName(neighbours(changes)) if neighbours else changes)
+            extent = self.extent(changes.unionByName(neighbours(changes)) if neighbours else changes)
             if extent.rows and not self._is_staged(revision):
                 self._stage(combine(self.read(extent), changes), revision)
                 if neighbours:
@@ -203,7 +203,7 @@ class Table:
         The old files are given up only after as many rows have been staged.
         """
         rows = self.settled().read(Extent([self._folder([value])], Counter()))
-        extent = self._extent(rows)
+        extent = self.extent(rows)
         tasks = math.ceil(extent.rows / rows_per_file)
         # A task writes one more file wherever it passes from one inner partition to the next.
         if not extent.rows or len(rows.inputFiles()) < tasks + len(extent.folders):
@@ -216,6 +216,14 @@ class Table:
         self._overwrite(self._staged_rows().repartitionByRange(tasks, *order), "dynamic")
         self._mark("_PUBLISHED")
 
+    def compact_fragmented(self, extent: Extent, max_writes: int) -> None:
+        """Compact the top-level partitions of `extent` whose files come from more than `max_writes` writes."""
+        origin = re.compile(f".*/{next(iter(self.partitions))}=([^/]*).*{_WRITE_ID}")
+        writes = {write for file in self.settled().read(extent).inputFiles() for write in origin.findall(file)}
+        for value, count in Counter(value for value, _ in writes).items():
+            if count > max_writes:
+                self.compact(value)
+
     def side_folder(self, name: str) -> str:
         """A place for working data that lives and goes with the table, hidden from its readers."""
         return f"{self.path}/_work/{name}"
@@ -228,14 +236,14 @@ class Table:
         return storage.exists(self.spark, f"{self._staging}/{name}")
 
     def _is_staged(self, revision: str) -> bool:
-        return self._has_marker("_STAGED") and self._has_marker(f"revision={revision}")
+        return self._has_marker("_STAGED") and self._has_marker(f"{_STAGED_REVISION}={revision}")
 
     def _mark(self, name: str) -> None:
         storage.touch(self.spark, f"{self._staging}/{name}")
 
     def _stage(self, rows: DataFrame, revision: str) -> None:
-        staging = rows.select(*self.schema.names, F.lit(revision).alias("revision")).write.partitionBy("revision")
-        staging.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._staging)
+        staging = rows.select(*self.schema.names, F.lit(revision).alias(_STAGED_REVISION)).write.mode("overwrite")
+        staging.partitionBy(_STAGED_REVISION).option("partitionOverwriteMode", "static").parquet(self._staging)
 
     def _staged_rows(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._staging)
@@ -247,15 +255,16 @@ class Table:
     def _day(self) -> Column:
         return F.col(self.sorted_by) if self.sorted_by else _date(0)
 
-    def _extent(self, rows: DataFrame) -> Extent:
+    def extent(self, rows: DataFrame) -> Extent:
+        """Where `rows` belong in this table."""
         folders, rows_by_day = set(), Counter()
         for *values, day, count in rows.groupBy(*self.partitions.values(), F.unix_date(self._day)).count().collect():
             folders.add(self._folder(values))
             rows_by_day[day] += count
         return Extent(sorted(folders), rows_by_day)
 
-    def _missing(self, rows: DataFrame, keys: Sequence[str], extent: Extent, among: Column | None = None) -> DataFrame:
-        """`rows` less those that match a stored key.
+    def missing(self, rows: DataFrame, keys: Sequence[str], extent: Extent, among: Column | None = None) -> DataFrame:
+        """Those of `rows`, which lie in `extent`, whose `keys` no stored row has, or none `among` some.
 
         A batch mostly holds the latest day, with a thin tail of late rows. Stored rows of the tail's days are checked
         against its broadcast fingerprints inside the scan, so that a few late rows do not shuffle weeks of data.
