@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import components
 from tests.support import assert_rows, frame
+from troylake.analytics.intraday import trailing_range
 from troylake.operators.components import component_roots
 from troylake.operators.ordered import BLOCK_ROWS_SETTING, Series
 from troylake.operators.quantiles import exact_quantiles
@@ -44,6 +45,37 @@ def test_running_aggregates_in_both_directions(rows):
     assert_rows(SERIES.running(copies, forward={"total": F.sum("total")}, backward={"ahead": F.max("ahead")}), expected)
 
 
+def test_derived_running_aggregates_take_in_ties_from_later_blocks(rows):
+    value, is_odd = F.col("value"), F.col("value") % 2 != 0
+    scanned = SERIES.running(
+        rows,
+        forward={"total": F.sum("total")},
+        backward={"ahead": F.sum("ahead")},
+        derived={"total": F.when(~is_odd, value), "ahead": value},
+        ties=("position",),
+        backward_only=is_odd,
+    )
+    expected = rows.withColumns(
+        {
+            "total": F.sum(F.when(~is_odd, value)).over(Window.partitionBy("key").orderBy("position")),
+            "ahead": F.sum(value).over(whole_series().rowsBetween(0, Window.unboundedFollowing)),
+        }
+    )
+    assert_rows(scanned.select(*expected.columns), expected.where(~is_odd))
+
+
+def test_trailing_range_of_repeated_ticks_and_ticks_with_nulls(rows):
+    ticks = rows.union(rows.where("value % 3 = 0")).select(
+        F.col("key").alias("currency"),
+        F.timestamp_seconds(F.nullif("position", F.lit(0)) * 3600).alias("event_ts"),
+        F.nullif("value", F.lit(0)).cast("double").alias("price"),
+    )
+    span = Window.partitionBy("currency").orderBy(F.unix_seconds("event_ts")).rangeBetween(-86_399, 0)
+    expected = ticks.select("*", *(total.over(span) for total in (F.min("price"), F.max("price"), F.count("*"))))
+    assert_rows(trailing_range(ticks), expected)
+    assert_rows(trailing_range(ticks.limit(0)), [])
+
+
 def test_nearby_rows_reach_across_several_blocks(rows):
     def nearby(window):
         return F.collect_list("value").over(window.rowsBetween(-3, 3))

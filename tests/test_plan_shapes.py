@@ -3,8 +3,12 @@
 import re
 from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.support import assert_rows, side_by_side
 from troylake.analytics.dashboard import price_trend
+from troylake.analytics.intraday import trailing_range
 from troylake.catalog import QUERIES
 from troylake.operators.cleaning import add_calendar
 from troylake.operators.star import build_fact, stage_prices
@@ -33,6 +37,43 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffled(rows, metric):
+    """The sum of a metric over the shuffles that computing `rows` has written."""
+
+    def total(node):
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName() == "Exchange" else 0
+        return own + sum(total(node.children().apply(index)) for index in range(node.children().size()))
+
+    rows.toArrow()
+    return total(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
+@pytest.fixture
+def ticks(spark):
+    """A tick every ten seconds, in four currencies by turns."""
+    return spark.range(40_000).select(
+        F.lit(["USD", "EUR", "GBP", "JPY"])[F.col("id") % 4].alias("currency"),
+        F.timestamp_seconds(F.col("id") * 10).alias("event_ts"),
+        (100 + F.sin("id")).alias("price"),
+    )
+
+
+def test_trailing_range_shuffles_little_more_than_each_tick_and_its_echo(ticks):
+    records = shuffled(trailing_range(ticks), "shuffleRecordsWritten")
+    assert records < 2.1 * ticks.count()
+    assert shuffled(trailing_range(ticks), "dataSize") < 80 * records
+
+
+def test_trailing_range_spreads_a_rush_at_one_instant_over_tasks(spark, ticks):
+    rush = ticks.withColumns({"currency": F.lit("USD"), "event_ts": F.timestamp_seconds(F.col("price") * 0)})
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        tasks = trailing_range(rush).groupBy(F.spark_partition_id(), "ticks").count().collect()
+    assert {task["ticks"] for task in tasks} == {rush.count()}
+    assert max(task["count"] for task in tasks) < 0.6 * rush.count()
+
+
 @side_by_side("awkward", each=BLOCKWISE)
 def test_blockwise_queries_scan_the_quotes_once(spark, snapshot, name):
     plan = final_plan(QUERIES[name](spark, snapshot))

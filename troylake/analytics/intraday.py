trailing_day_range: run ticks through the window directly

Symptom: trailing_day_range wrote over six times its input as shuffle.
Evidence: On 2 million quotes (42 MB) it wrote 269 MB and read 389 MB. Ticks were regrouped per instant, sent to the window with six aggregate columns (117 MB) and shuffled again for a join back to the ticks (65 MB).
Fix: Each tick and its echo go through Series.running as narrow rows, with the aggregate inputs derived after the shuffle, so the regrouping and the join are gone. Totals are carried only for series that are cut, and across a cut inside one instant, so a rush is still spread over tasks.
Effect: at 1 GB of input CPU 974 -> 653 s, shuffle 2.61 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 3284 -> 2325 s, shuffle 14.37 -> 6.35 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 805 -> 604 MB; with hot keys, at 1 GB of input CPU 862 -> 511 s, shuffle 2.61 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -11,7 +11,7 @@ from troylake.functions.clock import DAY, SECOND, floor_time, micros, micros_bet
 from troylake.functions.prices import strays
 from troylake.operators.ordered import Series
 from troylake.operators.quantiles import exact_quantiles, sorted_median
-from troylake.operators.relational import evaluate_once, join_null_safe
+from troylake.operators.relational import evaluate_once
 from troylake.operators.series import TICK_COLUMNS, TICK_SERIES, prices_in_force
 
 
@@ -134,37 +134,34 @@ def trailing_range(ticks: DataFrame, span: timedelta = DAY) -> DataFrame:
     """Each tick with the `low`, `high` and number of `ticks` of its currency over the `span` that ends with it.
 
     A sliding window would visit a whole span for every tick. Instead, time is divided into laps of one span. What
-    a tick looks back on is then the start of its own lap and the end of the lap before. Each instant is echoed one
-    span later, so both parts are running aggregates within a lap: forward over instants, backward over echoes.
+    a tick looks back on is then the start of its own lap and the end of the lap before. Each tick is echoed one
+    span later, so both parts are running aggregates within a lap: forward over ticks, backward over echoes.
     """
     totals = {"low": F.min, "high": F.max, "ticks": F.sum}
-    instants = ticks.groupBy("currency", "event_ts").agg(
-        F.min("price").alias("low"), F.max("price").alias("high"), F.count("*").alias("ticks")
-    )
+    of_tick = {"low": F.col("price"), "high": F.col("price"), "ticks": F.lit(1)}
     is_own = F.col("is_own")
     position = F.when(is_own, F.col("event_ts")).otherwise(shift_time(F.col("event_ts"), span))
-    laps = instants.withColumn("is_own", F.explode(F.array(F.lit(True), F.lit(False)))).select(
-        "currency",
-        floor_time(position, span).alias("lap"),
-        position.alias("event_ts"),
-        is_own,
-        *(F.when(is_own, F.col(name)).alias(name) for name in totals),
-        *(F.when(~is_own, F.col(name)).alias(f"echo_{name}") for name in totals),
+    laps = ticks.withColumn("is_own", F.explode(F.array(F.lit(True), F.lit(False)))).select(
+        "currency", floor_time(position, span).alias("lap"), position.alias("event_ts"), is_own, "price"
     )
-    # An echo sorts before an instant at the same position, so a tick that is exactly one span old is left out.
-    scanned = Series(keys=("currency", "lap"), order=("event_ts", "is_own")).running(
+    # An echo sorts before a tick at the same position, so a tick that is exactly one span old is left out.
+    scanned = Series(keys=("currency", "lap"), order=("event_ts", "is_own", "price")).running(
         laps,
         forward={name: total(name) for name, total in totals.items()},
         backward={f"echo_{name}": total(f"echo_{name}") for name, total in totals.items()},
+        derived={
+            **{name: F.when(is_own, value) for name, value in of_tick.items()},
+            **{f"echo_{name}": F.when(~is_own, value) for name, value in of_tick.items()},
+        },
+        ties=("event_ts",),
+        backward_only=~is_own,
     )
-    spans = scanned.where(is_own).select(
-        "currency",
-        "event_ts",
+    return scanned.select(
+        *TICK_COLUMNS,
         F.least("low", "echo_low").alias("low"),
         F.greatest("high", "echo_high").alias("high"),
         (F.col("ticks") + F.coalesce("echo_ticks", F.lit(0))).alias("ticks"),
     )
-    return join_null_safe(ticks, spans, ["currency", "event_ts"]).select(*TICK_COLUMNS, *totals)
 
 
 def monthly_price_quartiles(ticks: DataFrame) -> DataFrame:

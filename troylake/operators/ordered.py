@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from troylake.operators.relational import evaluate_once, join_null_safe
+from troylake.operators.relational import evaluate_once, join_null_safe, shared
 
 BLOCK_ROWS_SETTING = "spark.troylake.blockRows"
 
@@ -32,6 +32,10 @@ def _block_sizing(spark: SparkSession) -> tuple[int, int]:
     return block_rows, min(partitions * _CUTS_PER_PARTITION - 1, MAX_CUTS)
 
 
+def _over(aggregates: dict[str, Column], window: WindowSpec) -> dict[str, Column]:
+    return {name: value.over(window) for name, value in aggregates.items()}
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows grouped by `keys` and sorted by `order`. The `order` columns must be non-null and unique per key."""
@@ -51,11 +55,12 @@ class Series:
         """For a table of one row per block: the blocks after this one."""
         return Window.partitionBy(*self.keys).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
 
-    def in_blocks(self, rows: DataFrame) -> DataFrame:
+    def in_blocks(self, rows: DataFrame, cut_only: bool = False) -> DataFrame:
         """Add `block`, which rises along each series, and `before_block`, the last position of the block before.
 
         The cuts are chosen by a hash of whole rows, so they come from the same shuffle as the rows themselves and
         a retried task finds the same blocks. No column may vary between evaluations, as a sum of doubles would.
+        With `cut_only`, series that form a single block are left out.
         """
         block_rows, max_cuts = _block_sizing(rows.sparkSession)
         position = F.struct(*self.order)
@@ -65,9 +70,9 @@ class Series:
             .orderBy("_draw", *self.keys, *self.order)
             .limit(max_cuts)
             .groupBy(*self.keys)
-            .agg(F.sort_array(F.collect_list(position)).alias("_cuts"))
+            .agg(F.sort_array(F.collect_set(position)).alias("_cuts"))
         )
-        located = join_null_safe(rows, F.broadcast(cuts), self.keys, "left")
+        located = join_null_safe(rows, F.broadcast(cuts), self.keys, "inner" if cut_only else "left")
         located = located.withColumns({"_position": position, "_below": F.lit(0)})
         # A binary search for the number of cuts below the row, unrolled so that it stays in generated code.
         for step in (1 << bit for bit in reversed(range(max_cuts.bit_length()))):
@@ -82,39 +87,76 @@ class Series:
         return self.in_blocks(rows).withColumn("previous", previous).drop("block", "before_block")
 
     def running(
-        self, rows: DataFrame, forward: dict[str, Column], backward: dict[str, Column] | None = None
+        self,
+        rows: DataFrame,
+        forward: dict[str, Column],
+        backward: dict[str, Column] | None = None,
+        *,
+        derived: dict[str, Column] | None = None,
+        ties: tuple[str, ...] = (),
+        backward_only: Column | None = None,
     ) -> DataFrame:
         """Replace columns by their running aggregates, up to and including each row.
 
         `forward` aggregates run from the start of the series and `backward` ones from its end. Each must read
-        only the replaced columns and be able to combine its own results, as `sum`, `min`, `max` and `max_by` are.
-        What the other blocks contribute enters a block as an extra row at either end.
-        """
-        backward = backward or {}
-        aggregates = forward | backward
-
-        def over(before: WindowSpec, after: WindowSpec) -> dict[str, Column]:
-            return {name: value.over(after if name in backward else before) for name, value in aggregates.items()}
+        only the columns replaced in its direction and be able to combine its own results, as `sum`, `min`, `max`
+        and `max_by` are. What the other blocks contribute enters a block as an extra row.
 
-        def up_to_row(direction: Callable[[str], Column]) -> WindowSpec:
-            in_order = Window.partitionBy(*self.keys, "block").orderBy(*map(direction, ("_end", *self.order)))
-            return in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        Replaced columns that follow from the rest of a row can be given as `derived` instead of being part of `rows`,
+        and are then neither shuffled nor sorted. With `ties`, some leading `order` columns, forward aggregates also
+        take in the later rows that are equal in those. Rows that are `backward_only` must add nothing to the forward
+        aggregates; they are left out of the forward sort and of the result.
+        """
+        backward, derived = backward or {}, derived or {}
+        block, is_extra = (*self.keys, "block"), F.isnotnull("_carried")
+
+        def scan(blocks: DataFrame, aggregates: dict[str, Column], order: list[Column], with_ties: bool) -> DataFrame:
+            in_order = Window.partitionBy(*block).orderBy(*order)
+            frame = in_order.rangeBetween if with_ties else in_order.rowsBetween
+            values = {
+                name: F.when(is_extra, F.col("_carried")[name]).otherwise(derived.get(name, F.col(name)))
+                for name in aggregates
+            }
+            so_far = _over(aggregates, frame(Window.unboundedPreceding, Window.currentRow))
+            return blocks.sortWithinPartitions(*block, *order).withColumns(values).withColumns(so_far)
+
+        extra = self._extra_rows(self.in_blocks(rows, cut_only=True).withColumns(derived), forward, backward, ties)
+        blocks = self.in_blocks(rows).drop("before_block").unionByName(extra, allowMissingColumns=True)
+        # Left to the windows, the shuffle and the sorts would come after the derived columns have been added.
+        blocks = blocks.repartition(*block)
+        if backward:
+            blocks = scan(blocks, backward, [F.desc_nulls_first(name) for name in self.order], with_ties=False)
+        if backward_only is not None:
+            blocks = blocks.where(is_extra | ~backward_only)
+        blocks = scan(blocks, forward, [F.asc_nulls_first(name) for name in ties or self.order], with_ties=bool(ties))
+        return blocks.where(~is_extra).drop("block", "_carried")
+
+    def _extra_rows(
+        self, blocks: DataFrame, forward: dict[str, Column], backward: dict[str, Column], ties: tuple[str, ...]
+    ) -> DataFrame:
+        """What each block needs from the others, as `_carried`.
 
-        blocks = self.in_blocks(rows).drop("before_block")
-        carried = (
+        One row has the totals of the earlier and the later blocks; it has no position, so it sorts first either way.
+        If the block ends within a tie, a second row at that tie has the totals of the rest of it.
+        """
+        aggregates = forward | backward
+        totals = [value.alias(name) for name, value in aggregates.items()]
+        if ties:
+            tie, at_cut = F.struct(*ties), F.struct(*(f"before_block.{name}" for name in ties))
+            blocks = shared(blocks.groupBy(*self.keys, "block", F.when(tie == at_cut, tie).alias("_tie")).agg(*totals))
+        extra = (
             blocks.groupBy(*self.keys, "block")
-            .agg(*(value.alias(name) for name, value in aggregates.items()))
-            .withColumns(over(self.earlier_blocks(), self.later_blocks()))
-            .dropna(how="all", subset=list(aggregates))
-            .withColumn("_end", F.explode(F.lit([-1, 1])))
-        )
-        return (
-            blocks.withColumn("_end", F.lit(0))
-            .unionByName(carried, allowMissingColumns=True)
-            .withColumns(over(up_to_row(F.asc), up_to_row(F.desc)))
-            .where(F.col("_end") == 0)
-            .drop("block", "_end")
+            .agg(*totals)
+            .withColumns(_over(forward, self.earlier_blocks()) | _over(backward, self.later_blocks()))
         )
+        if ties:
+            rest_of_tie = (
+                blocks.where(F.isnotnull("_tie"))
+                .withColumns(_over(forward, Window.partitionBy(*self.keys, "_tie").orderBy(F.desc("block"))))
+                .select(*self.keys, (F.col("block") - 1).alias("block"), "_tie.*", *forward)
+            )
+            extra = extra.unionByName(rest_of_tie, allowMissingColumns=True)
+        return extra.select(*self.keys, "block", *ties, F.struct(*aggregates).alias("_carried"))
 
     def with_nearby(self, rows: DataFrame, name: str, reach: int, value: Callable[[WindowSpec], Column]) -> DataFrame:
         """Add column `name` as `value(window)`, a window expression that looks at most `reach` rows either way.
