@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import components
 from tests.support import assert_rows, frame
 from troylake.analytics.intraday import trailing_range
+from troylake.analytics.rates import implied_exchange_rates
 from troylake.operators.components import component_roots
 from troylake.operators.ordered import BLOCK_ROWS_SETTING, Series
 from troylake.operators.quantiles import exact_quantiles
@@ -76,6 +77,24 @@ def test_trailing_range_of_repeated_ticks_and_ticks_with_nulls(rows):
     assert_rows(trailing_range(ticks.limit(0)), [])
 
 
+def test_implied_rates_of_repeated_ticks_and_ticks_without_a_currency(rows):
+    quoted = rows.select(
+        F.expr("if(key = 'hot' AND position % 5 = 1, 'USD', key)").alias("currency"),
+        (F.col("position") * 1200).alias("event_ts"),
+        (F.col("value") + 100.0).alias("price"),
+    )
+    points, expected = quoted.collect(), []
+    dollars = [(second, price) for currency, second, price in points if currency == "USD"]
+    for currency, second, price in points:
+        if currency not in (None, "USD"):
+            usd_second, usd = max((tick for tick in dollars if 0 <= second - tick[0] <= 3600), default=(None, None))
+            expected.append((currency, second, price, usd_second, usd, usd and price / usd))
+    ticks = quoted.union(quoted).withColumn("event_ts", F.timestamp_seconds("event_ts"))
+    in_seconds = {name: F.unix_seconds(name) for name in ("event_ts", "usd_ts")}
+    assert_rows(implied_exchange_rates(ticks).withColumns(in_seconds), expected)
+    assert_rows(implied_exchange_rates(ticks.limit(0)), [])
+
+
 def test_nearby_rows_reach_across_several_blocks(rows):
     def nearby(window):
         return F.collect_list("value").over(window.rowsBetween(-3, 3))

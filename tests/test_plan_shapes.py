@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, side_by_side
 from troylake.analytics.dashboard import price_trend
 from troylake.analytics.intraday import trailing_range
+from troylake.analytics.rates import implied_exchange_rates
 from troylake.catalog import QUERIES
 from troylake.operators.cleaning import add_calendar
 from troylake.operators.star import build_fact, stage_prices
@@ -74,6 +75,12 @@ def test_trailing_range_spreads_a_rush_at_one_instant_over_tasks(spark, ticks):
     assert max(task["count"] for task in tasks) < 0.6 * rush.count()
 
 
+def test_implied_rates_shuffle_no_copies_of_a_price_or_an_instant(ticks):
+    one_shuffle = shuffled(ticks.distinct(), "shuffleBytesWritten")
+    assert shuffled(implied_exchange_rates(ticks), "shuffleBytesWritten") < 2.4 * one_shuffle
+    assert shuffled(implied_exchange_rates(ticks), "dataSize") < 128 * ticks.count()
+
+
 @side_by_side("awkward", each=BLOCKWISE)
 def test_blockwise_queries_scan_the_quotes_once(spark, snapshot, name):
     plan = final_plan(QUERIES[name](spark, snapshot))

@@ -36,20 +36,21 @@ def implied_exchange_rates(ticks: DataFrame, max_age: timedelta = HOUR) -> DataF
     instant, is_foreign = F.col("event_ts"), F.col("currency") != BASE_CURRENCY
     lap = max(DAY, max_age)
     last_use = F.when(is_foreign, instant).otherwise(shift_time(instant, max_age))
+    of_usd_tick = {"usd_ts": F.when(~is_foreign, instant), "usd_price": F.when(~is_foreign, F.col("price"))}
+    # A foreign price is part of the key and a USD price is the maximum, so that no row is shuffled with both.
     merged = (
         ticks.where(F.isnotnull("currency"))
         .groupBy("currency", "event_ts", F.when(is_foreign, F.col("price")).alias("foreign_price"))
-        .agg(F.max("price").alias("price"))
+        .agg(F.max(of_usd_tick["usd_price"]).alias("usd_price"))
+        .withColumn("price", F.coalesce("foreign_price", "usd_price"))
         .select(
             *TICK_COLUMNS,
             F.explode(F.array_distinct(F.array(floor_time(instant, lap), floor_time(last_use, lap)))).alias("lap"),
             is_foreign.alias("is_foreign"),
-            F.when(~is_foreign, instant).alias("usd_ts"),
-            F.when(~is_foreign, F.col("price")).alias("usd_price"),
         )
     )
     carried = Series(keys=("lap",), order=("event_ts", "is_foreign", "price", "currency")).running(
-        merged, forward={"usd_ts": F.max("usd_ts"), "usd_price": F.max_by("usd_price", "usd_ts")}
+        merged, forward={"usd_ts": F.max("usd_ts"), "usd_price": F.max_by("usd_price", "usd_ts")}, derived=of_usd_tick
     )
     is_fresh = instant <= shift_time(F.col("usd_ts"), max_age)
     return (
